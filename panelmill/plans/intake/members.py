@@ -1,0 +1,38 @@
+"""Staging the member table from the panel's database, so that the jobs read files and leave the database alone."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from panelmill.functions.conditions import exactly_one_of
+from panelmill.sources.jdbc import Database, read_database
+from panelmill.sources.sinks import publish
+
+MEMBER_EXTRACT_SCHEMA = """
+    p_id bigint, p_codigo string, p_pais string, p_sexo int, p_fecha_nacimiento string,
+    p_fecha_registro timestamp_ntz, p_estado int"""
+
+
+def extract_members(
+    spark: SparkSession,
+    database: Database,
+    table_or_query: str,
+    countries: Sequence[str],
+    target: str,
+    connections: int = 8,
+    split_column: str = "p_id",
+) -> DataFrame:
+    """Stage the members of some countries in place of the last extract, and return a scan of it.
+
+    The country filter runs in the database to save transfer, and again in Spark, because many databases
+    ignore case or trailing spaces when they compare text.
+    """
+    scan = read_database(spark, database, table_or_query, split_column, connections)
+    members = scan.where(F.col("p_pais").isin(*countries)).where(exactly_one_of("p_pais", countries))
+    fields = StructType.fromDDL(MEMBER_EXTRACT_SCHEMA)
+    typed = members.select([F.col(field.name).cast(field.dataType).alias(field.name) for field in fields])
+    return publish(typed, target)
