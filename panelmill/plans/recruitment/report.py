@@ -32,6 +32,10 @@ from panelmill.sources.scratch import materialize, scratch_folder, scratch_scope
 from panelmill.sources.sinks import publish
 from panelmill.sources.tables import PanelTables
 
+REPORT_SOURCES = """
+    panelistas eventos_panelista catalogos panelistas_variables_select panelistas_devices geoloc_state
+    behav_activity_ft device_dm daily_records""".split()
+
 # The report's fixed columns. The mail lists' own columns, one column per date and ``Days`` follow them.
 REPORT_COLUMNS = """
     p_codigo enc_nombre SEL p_pais p_sexo p_fecha_nacimiento p_fecha_registro p_estado pdev_p_id

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import tomllib
 from dataclasses import dataclass
 from datetime import date, datetime
+from pathlib import Path
 
 
 @dataclass(frozen=True)
@@ -70,3 +72,18 @@ AUDIT = AuditSettings()
 
 # The closing day of the 2022 study. Jobs never read the clock, so that a rerun gives the same result.
 AS_OF = date(2022, 7, 1)
+
+
+def load_settings(path: str) -> tuple[StudySettings, AuditSettings]:
+    """Read a TOML file whose ``[study]`` and ``[audit]`` tables override the defaults. Unknown names are an error."""
+
+    def frozen(table: dict) -> dict:
+        return {name: tuple(value) if isinstance(value, list) else value for name, value in table.items()}
+
+    document = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+    study, audit = frozen(document.pop("study", {})), frozen(document.pop("audit", {}))
+    if document:
+        raise TypeError(f"Unknown settings: {', '.join(document)}")
+    if "waves" in study:
+        study["waves"] = tuple(Wave(**frozen(wave)) for wave in study["waves"])
+    return StudySettings(**study), AuditSettings(**audit)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import os
 from collections import Counter
 from collections.abc import Iterable, Mapping
@@ -78,6 +79,18 @@ def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
+def csv_records(folder: Path, separator: str = ",") -> tuple[list[str], Counter]:
+    """The header, which all parts must share, and the records of an export, read without Spark."""
+    headers, records = set(), Counter()
+    for part in folder.glob("part-*"):
+        with open(part, newline="", encoding="utf-8") as file:
+            header, *rows = csv.reader(file, delimiter=separator)
+        headers.add(tuple(header))
+        records += bag(rows)
+    (header,) = headers
+    return list(header), records
+
+
 def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Both have the same column names and types, and the same rows in any order. Doubles may differ by rounding."""
     actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
@@ -94,3 +107,28 @@ def _same_values(ours: pa.ChunkedArray, theirs: pa.ChunkedArray) -> bool:
     if pa.types.is_floating(ours.type):
         return np.allclose(ours.to_numpy(), theirs.to_numpy(), rtol=1e-9, atol=1e-12, equal_nan=True)
     return ours.equals(theirs)
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan as text, as adaptive execution left it if the rows have been computed."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_per_task(rows: DataFrame) -> list[int]:
+    return [row["count"] for row in rows.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop_at_call(monkeypatch, owner, function: str, is_fatal) -> None:
+    """Make a function raise ``Stopped`` instead of running whenever ``is_fatal`` holds for its arguments."""
+    original = getattr(owner, function)
+
+    def guarded(*arguments):
+        if is_fatal(*arguments):
+            raise Stopped
+        return original(*arguments)
+
+    monkeypatch.setattr(owner, function, guarded)
