@@ -149,7 +149,7 @@ def build_parser() -> ArgumentParser:
     queried.add_argument("name", choices=QUERIES, metavar="name")
     queried.add_argument("--target", help=shared["--target"]["help"])
     reported = command(report, "--tables", "--as-of", "--target", "--settings")
-    reported.add_argument("--mail-lists", nargs=2, metavar=("OPENS", "CLICKS"), help="CSV lists to use, not the mail log")
+    reported.add_argument("--mail-lists", nargs=2, metavar=("OPENS", "CLICKS"), help="CSV lists for the mail flags")
     reported.add_argument("--csv-copy", help="folder for a copy with semicolons and NA")
     for run in (audit, register, repair):
         command(run, "--tables", "--as-of", "--folder", "--settings")

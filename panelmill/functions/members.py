@@ -69,5 +69,5 @@ def cutoff_flags(created: ColumnOrName, last_login: ColumnOrName, cutoff: Column
 
 
 def meter_class(activity_rows: ColumnOrName, invited_on: date, as_of: date) -> Column:
-    """1 for a device with a row for every day since the invitation, allowing one missed day; else 2. Null stays null."""
+    """1 for at least a row per day since the invitation, allowing one missed day; else 2. Null stays null."""
     return banded(activity_rows, {as_of.toordinal() - invited_on.toordinal() - 1: 1}, below=2)

@@ -35,10 +35,11 @@ def k_means(points: DataFrame, key: str, coordinates: Sequence[str], clusters: i
     probe = points.orderBy(F.xxhash64(key), key).selectExpr(*coordinates).take(PROBE_POINTS)
     means = _best_start(np.array(probe), clusters) if probe else np.zeros((1, len(coordinates)))
     mean = F.expr(f"array({', '.join(f'avg({name})' for name in coordinates)}) AS mean")
+    nearest = "int(array_position(distances, array_min(distances)) - 1) AS cluster"
     for _ in range(MAX_PASSES):
         centres = means.copy()
         measured = points.selectExpr("*", f"{_squared_distances(coordinates, centres)} AS distances")
-        assigned = measured.selectExpr(*points.columns, "int(array_position(distances, array_min(distances)) - 1) AS cluster")
+        assigned = measured.selectExpr(*points.columns, nearest)
         found = assigned.groupBy("cluster").agg(F.expr("count(*) AS size"), mean).collect()
         for row in found:
             means[row.cluster] = row.mean

@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Sequence, Set
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelmill.operators.sizing import fits_broadcast, has_small_input, reusable
 from panelmill.operators.skew import hot_keys, salted_join, skew_join
+from panelmill.session import run_together
+
+NO_HOT_KEYS: Set = frozenset()
+
+
+def with_lookups(base: DataFrame, key: str, *lookups: DataFrame) -> DataFrame:
+    """Left-join tables that, like ``base``, have at most one row per key. Such joins can't be skewed."""
+    for lookup in lookups:
+        base = base.join(lookup, key, "left")
+    return base
 
 
 def left_enrich(
@@ -16,19 +27,19 @@ def left_enrich(
     key: str,
     lists: Sequence[DataFrame] = (),
     lookups: Sequence[DataFrame] = (),
-    even_base: bool = False,
+    hot_in_base: Set | None = None,
 ) -> DataFrame:
     """Left-join several tables to ``base`` on one key: first the ``lists``, then the ``lookups``.
 
     Several rows for a key multiply; none keeps the row, with nulls. A column on both sides of a join gets
-    the suffixes ``_x`` and ``_y``. A key may hold any share of the base or of a list. Lookups, and an
-    ``even_base``, have few rows per key, which spares them the search for hot keys. Without hot keys all
-    joins share one partitioning, so each table is shuffled once.
+    the suffixes ``_x`` and ``_y``. A key may hold any share of the base or of a list. Lookups have few rows
+    per key, which spares them the search for hot keys; so does naming the base's as ``hot_in_base``. Without
+    hot keys all joins share one partitioning, so each table is shuffled once.
     """
-    hot = frozenset() if even_base else hot_keys(base, key)
-    for rows in lists:
-        rows = rows.where(F.isnotnull(key))
-        hot_in_list = hot_keys(rows, key)
+    hot = hot_keys(base, key) if hot_in_base is None else frozenset(hot_in_base)
+    lists = [rows.where(F.isnotnull(key)) for rows in lists]
+    hot_in_lists = run_together(base.sparkSession, [partial(hot_keys, rows, key) for rows in lists])
+    for rows, hot_in_list in zip(lists, hot_in_lists, strict=True):
         base = salted_join(*_told_apart(base, rows, key), [key], "left", hot, hot_in_list)
         hot |= hot_in_list
     for rows in lookups:

@@ -19,12 +19,13 @@ _VALUES_PER_BUCKET = 4096
 
 
 def global_row_number(rows: DataFrame, order: Sequence[Column | str], name: str) -> tuple[DataFrame, int]:
-    """Number all rows from 1 in the given order. Returns the rows and how many there are.
+    """Number all rows from 1 in the given order, or in any if none is given. Returns the rows and how many there are.
 
     A distributed sort gives each row a partition and a place in it. The result is stored, because the sort's
     ranges are sampled anew each time. Only one count per partition is collected, to offset the places.
     """
-    placed = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()), "sorted")
+    ordered = rows.orderBy(*order) if order else rows
+    placed = materialize(ordered.withColumn(name, F.monotonically_increasing_id()), "numbered")
     partition = f"CAST(shiftright({name}, {_PLACE_BITS}) AS int)"
     sizes = dict(placed.groupBy(F.expr(partition)).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)

@@ -57,13 +57,14 @@ def row_total(counts: str | Sequence[str]) -> Column:
 
 
 def coerce_types(rows: DataFrame) -> DataFrame:
-    """Keep text columns and turn all others into doubles, dates as days since 1970, for tools that know no more types."""
+    """Keep text columns and turn all others into doubles, dates as days since 1970, for tools with only these types."""
 
     def coerced(field) -> Column:
         column = F.col(_quoted(field.name))
         if isinstance(field.dataType, StringType):
             return column
-        return (F.unix_date(column) if isinstance(field.dataType, DateType) else column).cast("double").alias(field.name)
+        number = F.unix_date(column) if isinstance(field.dataType, DateType) else column
+        return number.cast("double").alias(field.name)
 
     return rows.select([coerced(field) for field in rows.schema])
 

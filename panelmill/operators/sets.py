@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelmill.operators.ordering import global_row_number
-from panelmill.operators.sizing import task_count
-from panelmill.operators.skew import skew_join
+from panelmill.operators.skew import skew_join, spread
 
 _WORD_BITS = 64
 
@@ -31,7 +30,7 @@ def absent_pairs(groups: DataFrame, items: DataFrame, present: DataFrame) -> Dat
     as many tasks as it has words.
     """
     keys, (item,) = groups.columns, items.columns
-    numbered, count = global_row_number(items.where(F.isnotnull(item)).distinct(), [item], "item_number")
+    numbered, count = global_row_number(items.where(F.isnotnull(item)).distinct(), [], "item_number")
     numbered = numbered.withColumn("item_number", F.expr("item_number - 1"))
 
     known = skew_join(present.select(*keys, item), numbered, item).selectExpr(
@@ -39,10 +38,10 @@ def absent_pairs(groups: DataFrame, items: DataFrame, present: DataFrame) -> Dat
     )
     words = f"explode(sequence(0L, {max(count - 1, 0) // _WORD_BITS}L)) AS word"
     blank = groups.distinct().selectExpr("*", words, "0L AS bits", "true AS wanted")
-    masks = union_all([known, blank]).groupBy(*keys, "word").agg(F.expr("bit_or(bits) AS bits"), F.expr("any(wanted) AS wanted"))
+    per_word = union_all([known, blank]).groupBy(*keys, "word")
+    masks = per_word.agg(F.expr("bit_or(bits) AS bits"), F.expr("any(wanted) AS wanted"))
 
-    # Each word may grow into 64 rows, which adaptive execution can't foresee from its few bytes.
-    incomplete = masks.where("wanted AND bits != -1").repartition(task_count(groups.sparkSession), *keys, "word")
+    incomplete = spread(masks.where("wanted AND bits != -1"))
     numbers = f"explode(sequence(word * {_WORD_BITS}, word * {_WORD_BITS} + {_WORD_BITS - 1})) AS item_number"
     unset = incomplete.selectExpr(*keys, "bits", numbers).where(
         f"item_number < {count} AND getbit(bits, int(item_number % {_WORD_BITS})) = 0"

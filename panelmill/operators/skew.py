@@ -92,18 +92,26 @@ def salted_join(
     return joined.where(F.isnotnull("join_matched") | ~_is_among(on[0], hot_right)).drop(_SALT, "join_matched")
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out to all tasks before each grows into many.
+
+    The partition count is fixed, because adaptive execution would see only the rows' few bytes and put
+    them together again.
+    """
+    hashed = rows.selectExpr("*", "xxhash64(*) AS row_hash")
+    return hashed.repartition(task_count(rows.sparkSession), "row_hash").drop("row_hash")
+
+
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Replace each row by as many copies as its column ``copies`` says, at least one, and drop that column.
 
     Jobs carry repeats through their joins as a number and expand them here, last. A large number is cut into
-    chunks that go to different tasks. The partition count is fixed because adaptive execution would judge
-    the chunks by their few bytes and put them together again.
+    chunks that go to different tasks.
     """
     chunks = rows.selectExpr("*", f"explode(sequence(0L, {copies} - 1L, {COPIES_PER_CHUNK}L)) AS first_copy")
-    spread = chunks.selectExpr("*", "xxhash64(*) AS chunk").repartition(task_count(rows.sparkSession), "chunk")
     chunk_size = f"CAST(least({copies} - first_copy, {COPIES_PER_CHUNK}) AS int)"
-    repeated = spread.selectExpr("*", f"explode(array_repeat(true, {chunk_size})) AS is_copy")
-    return repeated.drop(copies, "first_copy", "chunk", "is_copy")
+    repeated = spread(chunks).selectExpr("*", f"explode(array_repeat(true, {chunk_size})) AS is_copy")
+    return repeated.drop(copies, "first_copy", "is_copy")
 
 
 def _is_among(key: str, values: Set) -> Column:

@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelmill.operators.groups import top_one_per_group
-from panelmill.operators.sizing import task_count
-from panelmill.operators.skew import skew_join
+from panelmill.operators.skew import skew_join, spread
 
 # Patterns grow with the square of a word's length, so longer words are matched by segments.
 LONGEST_PATTERN_WORD = 40
@@ -32,8 +31,6 @@ def close_entries(words: DataFrame, dictionary: DataFrame, preference: Sequence[
     returned at its true distance. That is all a nearest-entry search needs, and it lets crowded
     neighbourhoods shrink to one entry before the join.
     """
-    # Few bytes grow into many patterns here, so the words are spread over all tasks first.
-    words = words.repartition(task_count(words.sparkSession), "word")
     short = _match_patterns(
         words.where(f"length(word) <= {LONGEST_PATTERN_WORD}"),
         dictionary.where(f"length(entry) <= {LONGEST_PATTERN_WORD + max_distance}"),
@@ -64,7 +61,7 @@ def _patterns(rows: DataFrame, text: str, kinds: Sequence[tuple[str, int]], edit
                         distance + 1 AS distance))"""
         for put, taken in kinds
     ]
-    patterns = rows.selectExpr("*", f"{text} AS pattern", "1 AS place", "0 AS distance")
+    patterns = spread(rows).selectExpr("*", f"{text} AS pattern", "1 AS place", "0 AS distance")
     unchanged = "array(struct(pattern, place, distance))"
     for done in range(edits):
         variants = f"if(distance = {done}, concat({unchanged}, {', '.join(edited)}), {unchanged})"

@@ -17,6 +17,10 @@ SECONDS_PER_DAY = 86_400
 
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _ROWS_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+_ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
+# Two bits of a word stay free, so that adding one can't overflow.
+_DAYS_PER_WORD = 62
 
 
 def sessionize(rows: DataFrame, key: str, second: str, item: str, gap: int) -> DataFrame:
@@ -33,24 +37,23 @@ def sessionize(rows: DataFrame, key: str, second: str, item: str, gap: int) -> D
         F.expr(f"max({second}) AS last_second"),
         F.expr("count(*) AS row_count"),
     )
-    in_day = _with_run_start(slots, f"{key}, day", gap, "piece_start")
-    whole_day = f"OVER (PARTITION BY {key}, day)"
-    at_midnight = f"""piece_start - day * {SECONDS_PER_DAY} < {gap} OR (piece_start = max(piece_start) {whole_day}
-        AND (day + 1) * {SECONDS_PER_DAY} - max(last_second) {whole_day} <= {gap})"""
+    in_day = _with_runs(slots, f"{key}, day", gap)
+    at_midnight = f"""run_start - day * {SECONDS_PER_DAY} < {gap}
+        OR (run_start = last_run_start AND (day + 1) * {SECONDS_PER_DAY} - last_run_end <= {gap})"""
 
     # A piece away from midnight is a whole session. The others keep one row per item, to be counted once joined.
     end, size = F.expr("max(last_second) AS last_second"), F.expr("sum(row_count) AS row_count")
-    piece = [key, "day", "piece_start", "at_midnight"]
+    piece = [key, "day", "run_start", "at_midnight"]
     uses = in_day.withColumn("at_midnight", F.expr(at_midnight)).groupBy(*piece, item).agg(end, size)
     pieces = uses.groupBy(*piece, F.expr(f"if(at_midnight, {item}, NULL) AS open_item")).agg(
         end, size, F.expr(f"count({item}) AS item_count")
     )
-    pieces = materialize(pieces.drop("day").withColumnRenamed("piece_start", "first_second"), "session-pieces")
+    pieces = materialize(pieces.drop("day").withColumnRenamed("run_start", "first_second"), "session-pieces")
 
     open_pieces = pieces.where("at_midnight")
     spans = open_pieces.groupBy(key, "first_second").agg(end)
-    starts = _with_run_start(spans, key, gap, "session_start").drop("last_second")
-    joined = open_pieces.join(starts, [key, "first_second"]).groupBy(key, F.expr("session_start AS first_second"))
+    starts = _with_runs(spans, key, gap).select(key, "first_second", "run_start")
+    joined = open_pieces.join(starts, [key, "first_second"]).groupBy(key, F.expr("run_start AS first_second"))
     across_days = joined.agg(end, size, F.expr("count(DISTINCT open_item) AS item_count"))
     return pieces.where("NOT at_midnight").select(across_days.columns).unionByName(across_days)
 
@@ -112,9 +115,33 @@ def next_event(starts: DataFrame, events: DataFrame, keys: Sequence[str], start:
     return answered.selectExpr(*keys, f"instant AS {start}", f"coalesce(on_same_day, on_later_day) AS {event}")
 
 
-def _with_run_start(spans: DataFrame, partition: str, gap: int, name: str) -> DataFrame:
-    """Give each span of seconds the first second of its run: spans that overlap or lie at most a gap apart."""
+def day_stretches(rows: DataFrame, key: str, day: str) -> DataFrame:
+    """Each key's distinct non-null dates as stretches of consecutive days: key, ``first_day``, ``days``.
+
+    Dates are gathered as bits of words, which removes repeats and shrinks a regular sender's rows some
+    fifty-fold. A stretch ends with its word, so two stretches may touch.
+    """
+    number = f"unix_date({day})"
+    origin = F.expr(f"{number} - pmod({number}, {_DAYS_PER_WORD}) AS origin")
+    per_word = rows.where(F.isnotnull(day)).groupBy(key, origin)
+    words = per_word.agg(F.expr(f"bit_or(shiftleft(1L, pmod({number}, {_DAYS_PER_WORD}))) AS bits"))
+    places = words.selectExpr("*", f"explode(sequence(0, {_DAYS_PER_WORD - 1})) AS place")
+    onwards = "shiftright(bits, place)"
+    return places.where("getbit(bits & ~shiftleft(bits, 1), place) = 1").selectExpr(
+        key, "date_from_unix_date(origin + place) AS first_day", f"bit_count({onwards} & ~({onwards} + 1)) AS days"
+    )
+
+
+def _with_runs(spans: DataFrame, partition: str, gap: int) -> DataFrame:
+    """Give each span of seconds its ``run_start``, and the start and end of its partition's last run.
+
+    A run is a chain of spans that overlap or lie at most a gap apart. All windows share one order, so one sort.
+    """
     ordered = f"PARTITION BY {partition} ORDER BY first_second"
     pause = f"first_second - max(last_second) OVER ({ordered} {_EARLIER_ROWS})"
-    marked = spans.selectExpr("*", f"if({pause} <= {gap}, NULL, first_second) AS {name}")
-    return marked.withColumn(name, F.expr(f"max({name}) OVER ({ordered})"))
+    return spans.selectExpr("*", f"if({pause} <= {gap}, NULL, first_second) AS new_start").selectExpr(
+        *spans.columns,
+        f"max(new_start) OVER ({ordered}) AS run_start",
+        f"max(new_start) OVER ({ordered} {_ALL_ROWS}) AS last_run_start",
+        f"max(last_second) OVER ({ordered} {_ALL_ROWS}) AS last_run_end",
+    )

@@ -69,7 +69,9 @@ def target_votes(snapshot: DataFrame) -> DataFrame:
     voters = snapshot.where(f"{VARIABLE} IS NOT NULL AND vd_nombre IS NOT NULL")
     votes = voters.groupBy(*variable, "vd_nombre").agg(F.expr("count(*) AS votes"))
     best = f"OVER (PARTITION BY {', '.join(variable)} ORDER BY votes DESC, vd_nombre)"
-    return votes.selectExpr("*", f"first(vd_nombre) {best} AS majority_target", f"first(votes) {best} AS majority_votes")
+    return votes.selectExpr(
+        "*", f"first(vd_nombre) {best} AS majority_target", f"first(votes) {best} AS majority_votes"
+    )
 
 
 def majority_targets(snapshot: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from panelmill.sources.csv_files import dated_export, dated_name, write_csv
 from panelmill.sources.files import exists, join_path, read_text, write_text
 from panelmill.sources.literals import literal_table
 from panelmill.sources.scratch import materialize, scratch_scope
-from panelmill.sources.stored_table import StoredTable
+from panelmill.sources.stored_table import StoredTable, added, highest, lowest
 from panelmill.sources.tables import PanelTables
 
 # The names under which the alarm mail looks for the three reports, and for the undated missing links.
@@ -106,12 +106,12 @@ class FindingsRegister:
         pending = sorted(set(days) - set(self._run_dates()))
         if not pending:
             return
-        combine = {"first_seen": "min(first_seen)", "last_seen": "max(last_seen)", "runs_seen": "sum(runs_seen)"}
+        seen_again = lowest("first_seen") | highest("last_seen") | added("runs_seen")
         with scratch_scope(tables.spark):
             found = materialize(findings(_snapshots_by_run(tables, audit, pending)), "findings")
             seen = found.selectExpr("*", "as_of AS first_seen", "as_of AS last_seen", "1L AS runs_seen")
             for day in pending:
-                self.table.merge(day.isoformat(), seen.where(F.col("as_of") == day_literal(day)), combine)
+                self.table.merge(day.isoformat(), seen.where(F.col("as_of") == day_literal(day)), seen_again)
 
     def read(self) -> DataFrame:
         """The findings with their ``standing`` after the latest run: ``new``, ``known`` or ``gone``."""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from panelmill.functions.dates import day_literal, moment, within_trailing_months
 from panelmill.operators.joins import left_enrich
-from panelmill.operators.sizing import reusable
+from panelmill.operators.sizing import has_small_input, reusable
 from panelmill.operators.skew import skew_join
 from panelmill.settings import AuditSettings
 from panelmill.sources.scratch import materialize
@@ -72,8 +72,11 @@ def snapshot_of(tables: PanelTables, audit: AuditSettings, panels: DataFrame) ->
     the two meet. So neither a large campaign nor repeated mappings multiply the join.
     """
     scope = [name for name in panels.columns if name not in ("cam_id", "pa_nombre")]
-    campaigns = reusable(panels.join(audited_campaigns(tables, audit), "cam_id"), "campaign-panels")
-    used = skew_join(tables.mappings, campaigns.select("comp_co_id").distinct(), "comp_co_id", "left_semi")
+    campaigns = panels.join(audited_campaigns(tables, audit), "cam_id")
+    used = tables.mappings
+    if not has_small_input(campaigns):
+        campaigns = materialize(campaigns, "campaign-panels")
+        used = skew_join(used, campaigns.select("comp_co_id").distinct(), "comp_co_id", "left_semi")
     links = with_target_names(used, tables).select("comp_co_id", VARIABLE, "vd_nombre").distinct()
     linked = left_enrich(campaigns, "comp_co_id", [reusable(links, "links")])
     return linked.select(*scope, *SNAPSHOT_COLUMNS).distinct()

@@ -16,8 +16,8 @@ from panelmill.sources.tables import PanelTables
 
 def member_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Each member's birth and registration as dates; an unreadable birth date is null."""
-    born = parse_date("p_fecha_nacimiento").alias("born_on")
-    return PanelTables(spark, folder).members.select("p_codigo", born, F.expr("date(p_fecha_registro) AS registered_on"))
+    dates = [parse_date("p_fecha_nacimiento").alias("born_on"), F.expr("date(p_fecha_registro) AS registered_on")]
+    return PanelTables(spark, folder).members.select("p_codigo", *dates)
 
 
 def member_ages(spark: SparkSession, folder: str) -> DataFrame:

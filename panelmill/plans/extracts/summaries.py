@@ -21,7 +21,7 @@ from panelmill.settings import AS_OF, AUDIT, STUDY
 from panelmill.sources.tables import PanelTables
 
 # The mail log's event types and the columns that count them.
-MAIL_EVENT_COLUMNS = {"Send": "sends", "Open": "opens", "Click": "clicks", "Bounce": "bounces", "Complaint": "complaints"}
+MAIL_EVENT_COLUMNS = {kind: f"{kind.lower()}s" for kind in ("Send", "Open", "Click", "Bounce", "Complaint")}
 
 
 def last_app_use(spark: SparkSession, folder: str) -> DataFrame:

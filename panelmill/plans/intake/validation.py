@@ -81,7 +81,8 @@ def validate_sources(tables: PanelTables, quarantine: str, rules: Sequence[KeyRu
 
     def write_quarantine() -> DataFrame:
         with scratch_scope(spark):
-            return publish(union_all(run_together(spark, [partial(quarantined_by, rule) for rule in rules])), quarantine)
+            bad_rows = run_together(spark, [partial(quarantined_by, rule) for rule in rules])
+            return publish(union_all(bad_rows), quarantine)
 
     def count_rows() -> DataFrame:
         columns = {table: [rule.column for rule in rules if rule.table == table] for table in checked}
@@ -116,6 +117,7 @@ def profile_coverage(tables: PanelTables) -> DataFrame:
     summary = reusable(equi_join(respondents, commonest, question, null_safe=True), "coverage")
     named = skew_join(summary, tables.names("variable", "pv_vd_id", "vd_nombre"), "pv_vd_id", "left")
     countries = tables.members.groupBy("p_pais").agg(F.expr("count(*) AS members"))
+    coverage = "answered / members AS coverage"
     return skew_join(named, countries, "p_pais", null_safe=True).selectExpr(
-        "p_pais", "pv_vd_id", "vd_nombre", "answered", "conflicting", "answered / members AS coverage", "commonest_value"
+        "p_pais", "pv_vd_id", "vd_nombre", "answered", "conflicting", coverage, "commonest_value"
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelmill.functions.dates import seconds_between
-from panelmill.operators.joins import left_enrich
+from panelmill.operators.joins import NO_HOT_KEYS, left_enrich
 from panelmill.plans.mail.lists import mail_counts, mail_lists
 from panelmill.plans.recruitment.cohort import cohort_members
 from panelmill.settings import StudySettings
@@ -36,7 +36,7 @@ def cohort_mail_detail(tables: PanelTables, study: StudySettings) -> DataFrame:
     """
     opens, clicks = mail_lists(tables, study)
     lists = [opens.withColumn("opened", F.lit(1)), clicks.drop("click_link_tags").withColumn("clicked", F.lit(1))]
-    return left_enrich(cohort_members(tables, study).select("p_codigo"), "p_codigo", lists, even_base=True)
+    return left_enrich(cohort_members(tables, study).select("p_codigo"), "p_codigo", lists, hot_in_base=NO_HOT_KEYS)
 
 
 def open_delay_quantiles(tables: PanelTables) -> DataFrame:

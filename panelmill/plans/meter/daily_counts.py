@@ -12,14 +12,14 @@ from panelmill.session import run_together
 from panelmill.sources.files import join_path
 from panelmill.sources.schemas import SCHEMAS
 from panelmill.sources.scratch import materialize, scratch_scope
-from panelmill.sources.stored_table import StoredTable
+from panelmill.sources.stored_table import StoredTable, added, highest
 
 UNDATED_LOAD = "undated"
 
 _SCHEMA = """
     device_key bigint, activity_date date, activity_rows bigint, all_rows bigint, last_load_date date,
     activity_month date"""
-_COMBINE = {"activity_rows": "sum(activity_rows)", "all_rows": "sum(all_rows)", "last_load_date": "max(last_load_date)"}
+_ADD_LOAD = added("activity_rows", "all_rows") | highest("last_load_date")
 
 
 class DailyActivityCounts:
@@ -88,7 +88,7 @@ class DailyActivityCounts:
         with scratch_scope(self.spark):
             staged, _ = run_together(self.spark, writes)
             for name in names:
-                self.table.merge(name, staged.where(F.col("load_name") == name), _COMBINE)
+                self.table.merge(name, staged.where(F.col("load_name") == name), _ADD_LOAD)
 
 
 def _load_name(load_date: date | None) -> str:

@@ -3,7 +3,7 @@ WITH timed AS (
            activity_date + try_strptime(lpad(activity_time_key::VARCHAR, 6, '0'), '%H%M%S')::TIME AS happened
     FROM ${dated_activity} WHERE panelist_key IS NOT NULL AND activity_time_key BETWEEN 0 AND 235959
 ), marked AS (
-    SELECT *, happened > lag(happened) OVER (PARTITION BY panelist_key ORDER BY happened) + INTERVAL 1800 SECOND AS starts
+    SELECT *, happened > lag(happened) OVER (PARTITION BY panelist_key ORDER BY happened) + INTERVAL 30 MINUTE AS starts
     FROM timed WHERE happened IS NOT NULL
 ), numbered AS (
     SELECT *, count(*) FILTER (starts) OVER (PARTITION BY panelist_key ORDER BY happened) AS session FROM marked

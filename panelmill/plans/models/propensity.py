@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelmill.functions.dates import moment
-from panelmill.operators.joins import left_enrich
+from panelmill.operators.joins import with_lookups
 from panelmill.operators.sizing import reusable
 from panelmill.operators.skew import skew_join
 from panelmill.plans.models.logistic import Scored, fit_logistic, ranking_quality
@@ -67,7 +67,7 @@ def _before_invitation(tables: PanelTables, study: StudySettings, as_of: date) -
     installs = installed.groupBy("p_id").agg(
         F.expr("count(*) AS installs"), F.expr("count_if(lower(pdev_platform) = 'android') AS android_installs")
     )
-    members = left_enrich(with_age(tables.members, as_of), "p_id", lookups=[history, events, installs], even_base=True)
+    members = with_lookups(with_age(tables.members, as_of), "p_id", history, events, installs)
     return members.select(
         "p_codigo",
         "p_sexo",

@@ -20,7 +20,7 @@ logger = logging.getLogger(__name__)
 
 def activation_propensity(spark: SparkSession, folder: str) -> DataFrame:
     """Every member's probability of activating when invited."""
-    return _reported("activation-propensity", propensity.activation_propensity(PanelTables(spark, folder), STUDY, AS_OF))
+    return _reported("propensity", propensity.activation_propensity(PanelTables(spark, folder), STUDY, AS_OF))
 
 
 def sharing_churn_risk(spark: SparkSession, folder: str) -> DataFrame:

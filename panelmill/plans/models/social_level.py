@@ -22,6 +22,7 @@ from panelmill.sources.scratch import materialize
 from panelmill.sources.tables import PanelTables
 
 LEVELS = range(1, 6)
+OWN_TRAITS = ("p_pais", "p_sexo", "age_range")
 
 # Each trait's counts start from this many imagined members at the overall shares, so rare traits say little.
 SMOOTHING_MEMBERS = 20
@@ -59,14 +60,14 @@ def _with_known_level(tables: PanelTables, study: StudySettings, as_of: date) ->
     valid = profile_answers(tables, study.sel_variables, "SEL").where(f"SEL BETWEEN {LEVELS[0]} AND {LEVELS[-1]}")
     known = valid.groupBy("p_id").agg(F.expr("if(min(SEL) = max(SEL), min(SEL), NULL) AS known_sel"))
     members = with_age(tables.members, as_of).join(known, "p_id", "left")
-    return members.selectExpr("p_id", "p_codigo", "p_pais", "p_sexo", "age_range", "known_sel", f"{HELD_OUT} AS held_out")
+    return members.selectExpr("p_id", "p_codigo", *OWN_TRAITS, "known_sel", f"{HELD_OUT} AS held_out")
 
 
 def _traits(tables: PanelTables, study: StudySettings, members: DataFrame) -> DataFrame:
     """Each member's distinct traits as hashes: country, sex and age band, which all have, and their other answers."""
     others = tables.answers.dropna().where(~F.col("pv_vd_id").isin(*study.sel_variables))
     answered = others.selectExpr("pv_p_id AS p_id", "xxhash64(pv_vd_id, pv_valor) AS trait").distinct()
-    own = ", ".join(f"xxhash64('{name}', {name})" for name in ("p_pais", "p_sexo", "age_range"))
+    own = ", ".join(f"xxhash64('{name}', {name})" for name in OWN_TRAITS)
     return answered.unionByName(members.selectExpr("p_id", f"explode(array({own})) AS trait"))
 
 

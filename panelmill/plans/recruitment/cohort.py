@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelmill.operators.skew import skew_join
+from panelmill.operators.joins import left_enrich
+from panelmill.operators.skew import hot_keys, salted_join, skew_join
 from panelmill.settings import StudySettings
 from panelmill.sources.tables import PanelTables
 
@@ -47,14 +48,17 @@ def invitations_and_activations(tables: PanelTables, study: StudySettings, named
     return study_events(tables, study, is_invitation(study) | is_activation(study), named)
 
 
-def member_invitations(tables: PanelTables, study: StudySettings) -> DataFrame:
-    """Every invitation of a known member, with the member's columns. Repeats stay."""
-    return skew_join(invitations(tables, study), tables.members, "p_id")
+def member_invitations(tables: PanelTables, study: StudySettings, *lists: DataFrame) -> DataFrame:
+    """Every invitation of a known member, with the member's columns, left-joined to some lists by ``p_id``."""
+    invited = invitations(tables, study)
+    hot = hot_keys(invited, "p_id")
+    return left_enrich(salted_join(invited, tables.members, ["p_id"], hot_left=hot), "p_id", lists, hot_in_base=hot)
 
 
 def study_activations(tables: PanelTables, study: StudySettings) -> DataFrame:
     """Every activation of a known member, invited or not. Repeats stay."""
-    rows = skew_join(activations(tables, study, named=False), tables.members, "p_id")
+    members = tables.members.select("p_id", "p_codigo", "p_estado")
+    rows = skew_join(activations(tables, study, named=False), members, "p_id")
     return rows.select("p_codigo", "p_estado", "evt_subtipo_participacion")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from panelmill.functions.dates import moment, seconds_between
 from panelmill.functions.members import launch_phase
 from panelmill.operators.groups import top_one_per_group
-from panelmill.operators.joins import left_enrich
+from panelmill.operators.joins import NO_HOT_KEYS, left_enrich, with_lookups
 from panelmill.operators.ordering import exact_quantiles
 from panelmill.operators.sets import union_all
 from panelmill.plans.mail.lists import mail_counts, mail_lists
@@ -37,8 +37,7 @@ def recruitment_funnel(tables: PanelTables, study: StudySettings) -> DataFrame:
     Stages are counted independently, whatever their order in time. The overall row is there even without
     invitations.
     """
-    lookups = [mail_counts(tables, study), record_totals(tables)]
-    members = left_enrich(cohort_history(tables, study), "p_codigo", lookups=lookups, even_base=True)
+    members = with_lookups(cohort_history(tables, study), "p_codigo", mail_counts(tables, study), record_totals(tables))
     groups = invitations(tables, study).selectExpr("p_id", f"explode(array(enc_nombre, '{ALL_SURVEYS}')) AS enc_nombre")
     reached = groups.distinct().join(members.select("p_id", "open_rows", "click_rows", "activations", "Days"), "p_id")
     rows = union_all([reached, literal_table(tables.spark, [(ALL_SURVEYS,)], "enc_nombre string")])
@@ -83,7 +82,7 @@ def ab_test_activation(tables: PanelTables, study: StudySettings, as_of: date, d
 
     answers = activations(tables, study, named=False).select("p_id", "evt_fecha_creacion")
     in_time = F.expr(f"any(evt_fecha_creacion BETWEEN entered AND entered + INTERVAL {days} DAYS) AS succeeded")
-    outcomes = left_enrich(entries, "p_id", [answers], even_base=True).groupBy("p_id", "in_test").agg(in_time)
+    outcomes = left_enrich(entries, "p_id", [answers], hot_in_base=NO_HOT_KEYS).groupBy("p_id", "in_test").agg(in_time)
     counts = outcomes.selectExpr(
         "count_if(NOT in_test) AS control_members",
         "count_if(NOT in_test AND succeeded) AS control_successes",
@@ -104,8 +103,10 @@ def time_to_activation(tables: PanelTables, study: StudySettings) -> DataFrame:
     """
     dated = invitations(tables, study).where("evt_fecha_creacion IS NOT NULL")
     first = dated.groupBy("p_id", "enc_nombre").agg(F.expr("min(evt_fecha_creacion) AS invited_at"))
-    answers = activations(tables, study).selectExpr("p_id", "enc_nombre AS answered", "evt_fecha_creacion AS answered_at")
-    paired = left_enrich(first.join(tables.members, "p_id", "left_semi"), "p_id", [answers], even_base=True)
+    answers = activations(tables, study).selectExpr(
+        "p_id", "enc_nombre AS answered", "evt_fecha_creacion AS answered_at"
+    )
+    paired = left_enrich(first.join(tables.members, "p_id", "left_semi"), "p_id", [answers], hot_in_base=NO_HOT_KEYS)
     waits = paired.groupBy("p_id", "enc_nombre", "invited_at").agg(
         F.expr("min(answered_at) FILTER (WHERE answered = enc_nombre AND answered_at >= invited_at) AS activated_at")
     )
@@ -127,7 +128,7 @@ def time_to_activation(tables: PanelTables, study: StudySettings) -> DataFrame:
 def activation_mail_attribution(tables: PanelTables, study: StudySettings, days: int = 7) -> DataFrame:
     """Credit each member's first activation to the study mail they last opened in the ``days`` before it."""
     opens = mail_lists(tables, study).opens.select("p_codigo", "mail_tags_project", "open_timestamp").distinct()
-    paired = left_enrich(first_activations(tables, study), "p_codigo", [opens], even_base=True)
+    paired = left_enrich(first_activations(tables, study), "p_codigo", [opens], hot_in_base=NO_HOT_KEYS)
     candidate = f"open_timestamp BETWEEN activated_at - INTERVAL {days} DAYS AND activated_at"
     nearest = "struct(activated_at - open_timestamp AS lead_time, mail_tags_project, open_timestamp)"
     credited = paired.groupBy("p_codigo", "activated_at").agg(

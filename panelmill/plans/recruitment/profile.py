@@ -19,7 +19,6 @@ from panelmill.functions.members import (
     wave_start,
 )
 from panelmill.operators.groups import latest_with_ties
-from panelmill.operators.joins import left_enrich
 from panelmill.operators.skew import skew_join
 from panelmill.plans.recruitment.cohort import member_invitations
 from panelmill.settings import StudySettings
@@ -71,7 +70,7 @@ def invited_cohort(tables: PanelTables, study: StudySettings) -> DataFrame:
         profile_answers(tables, study.sel_variables, "SEL"),
         latest_devices(tables),
     ]
-    return left_enrich(member_invitations(tables, study), "p_id", lists).select(INVITED_COHORT_COLUMNS)
+    return member_invitations(tables, study, *lists).select(INVITED_COHORT_COLUMNS)
 
 
 def with_device_flags(rows: DataFrame, study: StudySettings) -> DataFrame:
@@ -83,7 +82,7 @@ def with_device_flags(rows: DataFrame, study: StudySettings) -> DataFrame:
 
 def invitation_devices(tables: PanelTables, study: StudySettings) -> DataFrame:
     """One row per invitation and latest device, ``with_device_flags``. An invitation without a device stays."""
-    return with_device_flags(left_enrich(member_invitations(tables, study), "p_id", [latest_devices(tables)]), study)
+    return with_device_flags(member_invitations(tables, study, latest_devices(tables)), study)
 
 
 def install_cutoff_flags(tables: PanelTables, study: StudySettings) -> DataFrame:

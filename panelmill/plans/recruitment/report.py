@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelmill.operators.groups import top_one_per_group
-from panelmill.operators.joins import left_enrich
+from panelmill.operators.joins import left_enrich, with_lookups
 from panelmill.operators.pivot import spread_counts
 from panelmill.operators.sizing import reusable
 from panelmill.operators.skew import repeat_rows
@@ -79,7 +79,11 @@ def build_report(tables: PanelTables, study: StudySettings, as_of: date, mail: M
         columns = ["p_codigo", "activated", "activations", "meter_status", "region", "device_key", "N"]
         return materialize(member_facts(tables, study).select(columns), "member-facts")
 
-    parts = [invitation_rows, facts_by_code, partial(packed_matrix, tables, study), partial(_lists, tables, study, mail)]
+    def stored_matrix() -> tuple[DataFrame, list[str]]:
+        counts, names = packed_matrix(tables, study)
+        return materialize(counts, "matrix"), names
+
+    parts = [invitation_rows, facts_by_code, stored_matrix, partial(_lists, tables, study, mail)]
     rows, facts, (matrix, date_columns), lists = run_together(tables.spark, parts)
     joined = left_enrich(rows, "p_codigo", list(lists.values()), lookups=[facts, matrix])
 
@@ -115,7 +119,7 @@ def report_by_member(tables: PanelTables, study: StudySettings) -> DataFrame:
     first = top_one_per_group(invited, ["p_id"], ["first_invited IS NULL", "first_invited", "enc_nombre"])
     permission = latest_permissions(tables.geoloc).selectExpr("panelist_code AS p_codigo", "geo_state AS geoloc_state")
     lookups = [permission, mail_counts(tables, study), record_totals(tables)]
-    rows = left_enrich(member_facts(tables, study).join(first, "p_id"), "p_codigo", lookups=lookups, even_base=True)
+    rows = with_lookups(member_facts(tables, study).join(first, "p_id"), "p_codigo", *lookups)
     flags = {"opened": F.expr("if(open_rows > 0, 1, 0)"), "clicked": F.expr("if(click_rows > 0, 1, 0)")}
     return rows.withColumns(flags).select(MEMBER_REPORT_COLUMNS)
 
@@ -129,8 +133,8 @@ def report_fanout(tables: PanelTables, study: StudySettings) -> DataFrame:
     devices = latest_devices(tables).groupBy("p_id").agg(F.expr("count(*) AS latest_devices"))
     permissions = tables.geoloc.groupBy(F.expr("panelist_code AS p_codigo")).agg(F.expr("count(*) AS geoloc_rows"))
 
-    by_id = left_enrich(cohort_history(tables, study), "p_id", lookups=[answers, devices], even_base=True)
-    counts = left_enrich(by_id, "p_codigo", lookups=[permissions, mail_counts(tables, study)], even_base=True)
+    by_id = with_lookups(cohort_history(tables, study), "p_id", answers, devices)
+    counts = with_lookups(by_id, "p_codigo", permissions, mail_counts(tables, study))
     filled = counts.select("p_codigo", *FANOUT_FACTORS).fillna(0)
     return filled.withColumn("report_rows", F.expr(_product(FANOUT_FACTORS)))
 

@@ -1,7 +1,7 @@
 """How regularly and how long members share data.
 
-Records are reduced to distinct days before any window, so a window over a member never sees more rows than
-the calendar has days, however many records the member sent.
+Records are reduced to days, weeks or stretches before any window or join, so a member never has more rows
+there than the calendar has days, however many records the member sent.
 """
 
 from __future__ import annotations
@@ -12,13 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelmill.functions.dates import date_from_key, date_key, day_literal, week_start
-from panelmill.operators.sets import union_all
 from panelmill.operators.skew import skew_join
+from panelmill.operators.timelines import day_stretches
 from panelmill.plans.meter.devices import cohort_keys, on_smartphones, summary_activity
 from panelmill.plans.recruitment.cohort import first_activations
 from panelmill.plans.sharing.matrix import dated_records
 from panelmill.settings import StudySettings
-from panelmill.sources.scratch import materialize
 from panelmill.sources.tables import PanelTables
 
 _WORD_BITS = 64
@@ -45,18 +44,18 @@ def sharing_retention(tables: PanelTables, study: StudySettings, as_of: date) ->
 
 def sharing_streaks(tables: PanelTables, as_of: date) -> DataFrame:
     """Per code: its runs of consecutive sharing days, the longest silence, and the run that reaches ``as_of``."""
-    in_order = "OVER (PARTITION BY p_codigo ORDER BY record_date)"
-    days = records_before(tables, as_of).select("p_codigo", "record_date").distinct()
-    numbered = days.selectExpr(
+    in_order = "OVER (PARTITION BY p_codigo ORDER BY first_day)"
+    # The days without a record so far stay the same within a streak and grow between two, so they name it.
+    numbered = day_stretches(records_before(tables, as_of), "p_codigo", "record_date").selectExpr(
         "*",
-        f"unix_date(record_date) - row_number() {in_order} AS streak",
-        f"datediff(record_date, lag(record_date) {in_order}) - 1 AS silent_days",
+        f"unix_date(first_day) + days - sum(days) {in_order} AS streak",
+        f"datediff(first_day, lag(first_day + days) {in_order}) AS silent_days",
     )
     streaks = numbered.groupBy("p_codigo", "streak").agg(
-        F.expr("count(*) AS days"),
-        F.expr("min(record_date) AS first_day"),
+        F.expr("sum(days) AS days"),
+        F.expr("min(first_day) AS first_day"),
         F.expr("max(silent_days) AS silent_days"),
-        (F.max("record_date") == day_literal(as_of - timedelta(1))).alias("is_current"),
+        (F.expr("max(first_day + days)") == day_literal(as_of)).alias("is_current"),
     )
     summary = streaks.groupBy("p_codigo").agg(
         F.expr("sum(days) AS shared_days"),
@@ -92,30 +91,31 @@ def rolling_active_members(
 ) -> DataFrame:
     """Per country and day, the exact number of members with a record in each period of days that ends on it.
 
-    On any day a member is represented by their latest record, so each record stands until the member's next
-    one. Records are counted by country, date and how long they stand, and only those counts are spread over
-    the days, which avoids a distinct count per day.
+    A stretch of sharing days makes its member active until a period after its end, or until their next stretch
+    takes over. That is one step up and one step down in the country's count, so a running sum over the calendar
+    replaces a distinct count per day.
     """
-    longest = max(periods)
-    reaching = F.col("record_date").between(day_literal(first - timedelta(longest - 1)), day_literal(last))
-    # Records outside the range shrink to one undated row per member, which keeps the country in the result.
-    days = dated_records(tables).select("p_codigo", F.when(reaching, F.col("record_date")).alias("day")).distinct()
-    stands_for = f"least(datediff(lead(day) OVER (PARTITION BY p_codigo ORDER BY day), day), {longest}) AS stands_for"
-    standing = days.selectExpr("*", stands_for).join(tables.members, "p_codigo")
-    counts = standing.groupBy("p_pais", "day", "stands_for").agg(F.expr("count(*) AS members"))
-
-    spread = counts.selectExpr("*", "explode(sequence(0, stands_for - 1)) AS age")
     names = {f"active_{period}d": period for period in periods}
-    active = spread.groupBy("p_pais", F.expr("date_add(day, age) AS report_date")).agg(
-        *(F.expr(f"sum(if(age < {period}, members, 0)) AS {name}") for name, period in names.items())
+    following = "lead(first_day) OVER (PARTITION BY p_codigo ORDER BY first_day) AS next_stretch"
+    stretches = day_stretches(dated_records(tables), "p_codigo", "record_date").selectExpr("*", following)
+    moves = ", ".join(
+        f"{period}, first_day, 1, {period}, least(first_day + days + {period - 1}, next_stretch), -1"
+        for period in periods
+    )
+    steps = stretches.join(tables.members, "p_codigo").selectExpr(
+        "p_pais", f"stack({2 * len(periods)}, {moves}) AS (period, day, step)"
+    )
+    net = steps.groupBy("p_pais", "day").agg(
+        *(F.expr(f"sum(if(period = {period}, step, 0)) AS {name}") for name, period in names.items())
     )
-    active = materialize(active, "active-members")
 
-    calendar = F.explode(F.sequence(day_literal(first), day_literal(last))).alias("report_date")
-    in_range = active.where(F.col("report_date").between(day_literal(first), day_literal(last)))
-    padded = union_all([in_range, active.select("p_pais").distinct().select("p_pais", calendar)])
-    totals = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in names]
-    return padded.groupBy("p_pais", "report_date").agg(*totals)
+    # Each level holds until the country's next step. The first one also fills the days before it, with zeros.
+    by_day = Window.partitionBy("p_pais").orderBy("day")
+    start = F.greatest(F.when(F.row_number().over(by_day) > 1, F.col("day")), day_literal(first))
+    end = F.least(F.lead("day").over(by_day) - 1, day_literal(last))
+    levels = net.withColumns({"start": start, "end": end, **{name: F.sum(name).over(by_day) for name in names}})
+    days = levels.where("start <= end").selectExpr("*", "explode(sequence(start, end)) AS report_date")
+    return days.selectExpr("p_pais", "report_date", *(f"if(report_date < day, 0, {name}) AS {name}" for name in names))
 
 
 def sharing_meter_agreement(tables: PanelTables, study: StudySettings, as_of: date) -> DataFrame:

@@ -16,7 +16,8 @@ from panelmill.sources.stored_table import StoredTable
 from panelmill.sources.tables import PanelTables
 
 _SCHEMA = "panelist_code string, geo_id bigint, geo_state string, geo_date timestamp_ntz"
-_KEEP_LATEST = {name: f"max_by({name}, struct(geo_date, geo_id))" for name in ("geo_id", "geo_state", "geo_date")}
+_IS_NEWER = "(new.geo_date, new.geo_id) > (old.geo_date, old.geo_id)"
+_KEEP_LATEST = {name: f"if({_IS_NEWER}, new.{name}, old.{name})" for name in ("geo_id", "geo_state", "geo_date")}
 
 
 def latest_permissions(changes: DataFrame) -> DataFrame:

@@ -57,9 +57,11 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read them from there.
 
     This cuts the lineage, gives every consumer the same rows, and replaces Spark's size estimate by the
-    real file size, which is what decides whether the table may be broadcast.
+    real file size, which is what decides whether the table may be broadcast. Dictionary encoding is off, because
+    it can make a table look a hundred times smaller than it is in memory.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
-    rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
+    options = {"parquet.enable.dictionary": False, "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+    rows.write.options(**options).parquet(folder, mode="append")
     return spark.read.schema(rows.schema).parquet(folder)

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Mapping, Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelmill.operators.sizing import has_small_input
-from panelmill.operators.skew import skew_join
+from panelmill.operators.skew import equi_join, skew_join
 from panelmill.sources.files import create_marker, join_path, list_names
 from panelmill.sources.literals import literal_table
 
-DELETED = "row_deleted"
+_BATCH_NAME = re.compile(r"[\w-]+", re.ASCII)
 
 
 class Commit(NamedTuple):
@@ -59,6 +59,7 @@ class StoredTable:
         self.partition_by = partition_by
         self.max_changes = max_changes
         self.columns = StructType.fromDDL(schema).names
+        self.values = [name for name in self.columns if name not in self.keys]
         if partition_by and partition_by not in self.keys:
             raise ValueError("The partition column must be part of the key.")
 
@@ -68,13 +69,24 @@ class StoredTable:
 
     def read(self, scope: DataFrame | None = None) -> DataFrame:
         """The current rows. ``scope`` holds some of the key columns and keeps the rows that match one of its own."""
-        return self._current(self._commits(), scope)
+        live = _live(self._commits())
+        if not live:
+            return literal_table(self.spark, [], self.schema)
+        versions = self._versions(live, scope)
+        if len(live) == 1:
+            return versions.select(self.columns)
+        if scope is not None or has_small_input(versions):
+            return self._newest(versions)
+        # The full version is joined, not aggregated, so that it isn't shuffled while the changes can be broadcast.
+        changes = self._versions(live[1:])
+        untouched = equi_join(self._versions(live[:1]), changes.select(self.keys), self.keys, "left_anti", True)
+        return untouched.select(self.columns).unionByName(self._newest(changes))
 
     def superseded_folders(self) -> list[str]:
         """Folders of old versions and unfinished writes, for a retention policy to expire while no job is writing."""
-        live = {commit.name for commit in _live(self._commits())}
         data = join_path(self.path, "data")
-        return [join_path(data, name) for name in list_names(self.spark, data) if name not in live]
+        folders = {join_path(data, name) for name in list_names(self.spark, data)}
+        return sorted(folders - set(map(self._folder, _live(self._commits()))))
 
     def replace(self, batch: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -86,88 +98,99 @@ class StoredTable:
         """Insert the rows with a new key and overwrite those with a known one. Keys must not repeat."""
         commits = self._commits()
         if _is_new(batch, commits):
-            self._apply(batch, commits, _marked(rows.select(self.columns), deleted=False))
+            self._apply(batch, commits, rows.select(self.columns))
 
-    def merge(self, batch: str, increments: DataFrame, combine: Mapping[str, str]) -> None:
-        """Fold one row per key into the table. ``increments`` is read twice, so it should be cheap or stored.
+    def merge(self, batch: str, rows: DataFrame, when_matched: Mapping[str, str]) -> None:
+        """``upsert`` where a known key's columns become SQL expressions on both rows, like ``old.n + new.n``.
 
-        ``combine`` gives each other column as a SQL aggregate over the stored and the new row, like ``sum(n)``.
+        ``rows`` is read twice, so it should be cheap or stored.
         """
         commits = self._commits()
         if not _is_new(batch, commits):
             return
-        rows = increments.select(self.columns)
+        changes = rows.select(self.columns)
         if commits:
-            both = self._current(commits, rows.select(self.keys)).unionByName(rows)
-            rows = both.groupBy(self.keys).agg(*(F.expr(f"{fold} AS {name}") for name, fold in combine.items()))
-        self._apply(batch, commits, _marked(rows, deleted=False))
+            merged = [f"if(old IS NULL, new.{name}, {when_matched[name]}) AS {name}" for name in self.values]
+            changes = self._paired(commits, changes, rows.select(self.keys)).selectExpr(*self.keys, *merged)
+        self._apply(batch, commits, changes)
 
     def sync(self, batch: str, rows: DataFrame, scope: DataFrame | None = None) -> None:
         """Make the stored rows within ``scope`` equal to ``rows``, writing only inserts, updates and deletions."""
         commits = self._commits()
         if not _is_new(batch, commits):
             return
-        changes = _marked(rows.select(self.columns), deleted=False)
+        changes = rows.select(self.columns)
         if commits:
-            both = changes.unionByName(_marked(self._current(commits, scope), deleted=True))
-            row = F.struct(*self.columns)
-            compared = both.groupBy(self.keys).agg(
-                F.max(F.when(F.col(DELETED), row)).alias("old"), F.max(F.when(~F.col(DELETED), row)).alias("new")
-            )
-            changed = compared.where("NOT old <=> new")
-            changes = changed.selectExpr("inline(array(coalesce(new, old)))", f"new IS NULL AS {DELETED}")
+            differing = self._paired(commits, changes, scope).where("NOT old <=> new")
+            changes = differing.selectExpr(*self.keys, "new.*", "new IS NULL AS row_deleted")
         self._apply(batch, commits, changes)
 
     def _commits(self) -> list[Commit]:
         return [Commit(*name.split(".")) for name in list_names(self.spark, join_path(self.path, "commits"))]
 
-    def _current(self, commits: list[Commit], scope: DataFrame | None = None) -> DataFrame:
-        if not commits:
-            return literal_table(self.spark, [], self.schema)
-        versions = [self._scan(commit) for commit in _live(commits)]
-        rows = reduce(DataFrame.unionByName, versions)
-        if scope is not None:
-            if self.partition_by in scope.columns and not has_small_input(rows):
-                touched = [row[0] for row in scope.select(self.partition_by).distinct().collect()]
-                rows = rows.where(F.col(self.partition_by).isin(touched) | F.isnull(self.partition_by))
-            rows = skew_join(rows, scope, scope.columns, "left_semi", null_safe=True)
-        return self._newest(rows) if len(versions) > 1 else rows.select(self.columns)
-
-    def _scan(self, commit: Commit) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, {DELETED} boolean")
-        return reader.parquet(join_path(self.path, "data", commit.name)).selectExpr(
-            "*", f"{int(commit.version)} AS row_version"
-        )
+    def _folder(self, commit: Commit) -> str:
+        return join_path(self.path, "data", f"commit={commit.name}")
+
+    def _versions(self, commits: list[Commit], scope: DataFrame | None = None) -> DataFrame:
+        """Every version of the rows in scope that some commits wrote, with ``row_version`` and ``row_deleted``."""
+        reader = self.spark.read.schema(f"{self.schema}, row_version int, row_deleted boolean")
+        rows = reader.option("basePath", join_path(self.path, "data")).parquet(*map(self._folder, commits))
+        if scope is None:
+            return rows
+        if self.partition_by in scope.columns and not has_small_input(rows):
+            touched = [row[0] for row in scope.select(self.partition_by).distinct().collect()]
+            rows = rows.where(F.col(self.partition_by).isin(touched) | F.isnull(self.partition_by))
+        join = equi_join if set(scope.columns) == set(self.keys) else skew_join
+        return join(rows, scope, scope.columns, "left_semi", null_safe=True)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        values = ", ".join(f"`{name}`" for name in [*self.columns, DELETED] if name not in self.keys)
-        newest = versions.groupBy(self.keys).agg(F.expr(f"max_by(struct({values}), row_version) AS newest"))
-        return newest.where(f"newest.{DELETED} IS NOT TRUE").select(*self.keys, "newest.*").select(self.columns)
+        newest = versions.groupBy(self.keys).agg(F.expr(f"{_newest_of([*self.values, 'row_deleted'])} AS newest"))
+        return newest.where("newest.row_deleted IS NOT TRUE").select(*self.keys, "newest.*").select(self.columns)
+
+    def _paired(self, commits: list[Commit], rows: DataFrame, scope: DataFrame | None) -> DataFrame:
+        """Per key, the stored values as ``old`` and the given ones as ``new``. A missing side is null."""
+        both = self._versions(_live(commits), scope).unionByName(rows.selectExpr("*", "1 AS row_given"), True)
+        is_stored = "max(row_version) IS NOT NULL AND max_by(row_deleted, row_version) IS NOT TRUE"
+        return both.groupBy(self.keys).agg(
+            F.expr(f"if({is_stored}, {_newest_of(self.values)}, NULL) AS old"),
+            F.expr(f"if(max(row_given) = 1, {_newest_of(self.values, by='row_given')}, NULL) AS new"),
+        )
 
     def _apply(self, batch: str, commits: list[Commit], changes: DataFrame) -> None:
         live = _live(commits)
-        if not live:
-            self._write(batch, commits, "full", changes.drop(DELETED))
-        elif len(live) <= self.max_changes:
-            self._write(batch, commits, "changes", changes)
+        if len(live) > self.max_changes:
+            versions = self._versions(live).unionByName(changes.withColumn("row_version", F.lit(len(commits))), True)
+            self._write(batch, commits, "full", self._newest(versions))
         else:
-            versions = [*map(self._scan, live), changes.withColumn("row_version", F.lit(len(commits)))]
-            self._write(batch, commits, "full", self._newest(reduce(DataFrame.unionByName, versions)))
+            self._write(batch, commits, "changes" if live else "full", changes)
 
     def _write(self, batch: str, commits: list[Commit], kind: str, rows: DataFrame) -> None:
         commit = Commit(f"{len(commits):09d}", kind, batch, uuid.uuid4().hex)
+        rows = rows.withColumn("row_version", F.lit(len(commits)))
         if self.partition_by:
-            clustered = rows.hint("rebalance", self.partition_by).sortWithinPartitions(self.partition_by, *self.keys)
-            writer = clustered.write.partitionBy(self.partition_by)
-        else:
-            writer = rows.write
-        writer.parquet(join_path(self.path, "data", commit.name))
+            rows = rows.sortWithinPartitions(self.partition_by, *self.keys)
+        rows.write.parquet(self._folder(commit), partitionBy=self.partition_by)
         create_marker(self.spark, join_path(self.path, "commits", commit.name))
 
 
+def added(*columns: str) -> dict[str, str]:
+    """The ``when_matched`` expressions of counts that add up."""
+    return {name: f"old.{name} + new.{name}" for name in columns}
+
+
+def lowest(*columns: str) -> dict[str, str]:
+    """The ``when_matched`` expressions that keep the lower non-null value."""
+    return {name: f"least(old.{name}, new.{name})" for name in columns}
+
+
+def highest(*columns: str) -> dict[str, str]:
+    """The ``when_matched`` expressions that keep the higher non-null value."""
+    return {name: f"greatest(old.{name}, new.{name})" for name in columns}
+
+
 def _is_new(batch: str, commits: list[Commit]) -> bool:
-    if not batch or "." in batch or "/" in batch:
-        raise ValueError(f"A batch name must not be empty or hold dots or slashes: {batch!r}")
+    if not _BATCH_NAME.fullmatch(batch):
+        raise ValueError(f"A batch name may hold only letters, digits, hyphens and underscores: {batch!r}")
     return all(commit.batch != batch for commit in commits)
 
 
@@ -176,5 +199,6 @@ def _live(commits: list[Commit]) -> list[Commit]:
     return commits[max((place for place, commit in enumerate(commits) if commit.kind == "full"), default=0) :]
 
 
-def _marked(rows: DataFrame, deleted: bool) -> DataFrame:
-    return rows.withColumn(DELETED, F.lit(deleted))
+def _newest_of(columns: Sequence[str], by: str = "row_version") -> str:
+    """Column by column, not as one struct, so that Spark can aggregate numbers and times without sorting."""
+    return f"struct({', '.join(f'max_by({name}, {by}) AS {name}' for name in columns)})"

@@ -15,11 +15,10 @@ from panelmill.plans.audit.snapshot import audited_campaigns, campaign_panels, r
 from panelmill.session import run_together
 from panelmill.settings import AuditSettings
 from panelmill.sources.scratch import materialize
+from panelmill.sources.stored_table import added, lowest
 from panelmill.sources.tables import PanelTables
 from panelmill.streaming.live_table import LiveTable
 
-_ADD_SIGNUPS = {"signups": "sum(signups)", "first_signup": "min(first_signup)"}
-
 
 class SignupAlarm(LiveTable):
     """The open findings, with how many members each faulty campaign name has recruited and since when.
@@ -48,11 +47,11 @@ class SignupAlarm(LiveTable):
         )
         writes = [
             partial(self.panels.upsert, batch, campaign_panels(rows)),
-            partial(self.merge, self.totals, batch, new, _ADD_SIGNUPS),
+            partial(self.merge, self.totals, batch, new, added("signups") | lowest("first_signup")),
         ]
         run_together(rows.sparkSession, writes)
 
         snapshot = materialize(snapshot_of(self.tables, self.audit, self.panels.read()), "snapshot")
         per_name = self.totals.read().join(audited_campaigns(self.tables, self.audit), "cam_id").groupBy("cam_nombre")
-        recruited = per_name.agg(*(F.expr(f"{total} AS {name}") for name, total in _ADD_SIGNUPS.items()))
+        recruited = per_name.agg(F.expr("sum(signups) AS signups"), F.expr("min(first_signup) AS first_signup"))
         self.result.sync(batch, equi_join(findings(snapshot), recruited, ["cam_nombre"], null_safe=True))

@@ -40,6 +40,9 @@ class LiveTable(ABC):
         self.folder = folder
         self.result = self.stored("result", self.schema, self.keys)
 
+    def prepare(self) -> None:
+        """Derive what all batches need from the standing sources. It runs at each start, so a restart refreshes it."""
+
     @abstractmethod
     def transform(self, arriving: PanelTables) -> DataFrame:
         """The streaming part of the job, on tables in which ``source`` is a stream."""
@@ -60,6 +63,7 @@ class LiveTable(ABC):
         With ``every``, such as ``"10 minutes"``, the query keeps running. Without it, it works off the files
         that are there and ends.
         """
+        self.prepare()
         stream = self._arriving_files(inbox or self.tables.path(self.source), files_per_batch)
         writer = self.transform(self.tables.replacing(**{self.source: stream})).writeStream.outputMode("update")
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
@@ -73,9 +77,9 @@ class LiveTable(ABC):
     def stored(self, name: str, schema: str, keys: Sequence[str]) -> StoredTable:
         return StoredTable(self.tables.spark, join_path(self.folder, name), schema, keys)
 
-    def merge(self, table: StoredTable, batch: str, increments: DataFrame, combine: dict[str, str]) -> None:
-        """``StoredTable.merge`` for increments that come from the state store, which must be run through only once."""
-        table.merge(batch, materialize(increments, "increments") if table.batches() else increments, combine)
+    def merge(self, table: StoredTable, batch: str, rows: DataFrame, when_matched: dict[str, str]) -> None:
+        """``StoredTable.merge`` for rows computed from a batch, which should pass the state store only once."""
+        table.merge(batch, materialize(rows, "increments") if table.batches() else rows, when_matched)
 
     def _arriving_files(self, inbox: str, files_per_batch: int | None) -> DataFrame:
         spark = self.tables.spark

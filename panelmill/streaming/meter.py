@@ -9,6 +9,7 @@ from panelmill.operators.skew import skew_join
 from panelmill.plans.meter.devices import busiest_devices, cohort_keys, cohort_usage, smartphone_usage, study_activity
 from panelmill.settings import StudySettings
 from panelmill.sources.scratch import materialize
+from panelmill.sources.stored_table import added
 from panelmill.sources.tables import PanelTables
 from panelmill.streaming.live_table import LiveTable
 
@@ -30,16 +31,18 @@ class PrimaryDevices(LiveTable):
         schema = "panelist_key bigint, device_key bigint, activity_rows bigint"
         self.usage = self.stored("usage", schema, ["panelist_key", "device_key"])
 
+    def prepare(self) -> None:
+        self.cohort = cohort_keys(self.tables, self.study)
+
     def transform(self, arriving: PanelTables) -> DataFrame:
         return study_activity(arriving, self.study).drop("activity_time_key", "load_date")
 
     def update(self, rows: DataFrame, batch: str) -> None:
-        cohort = cohort_keys(self.tables, self.study)
         arrived = smartphone_usage(self.tables.replacing(behav_activity_ft=rows), self.study)
-        new = materialize(cohort_usage(cohort, arrived), "usage")
-        self.usage.merge(batch, new, {"activity_rows": "sum(activity_rows)"})
+        new = materialize(cohort_usage(self.cohort, arrived), "usage")
+        self.usage.merge(batch, new, added("activity_rows"))
         best = self._reranked(new.select("device_key")) if self.result.batches() else busiest_devices(new)
-        self.result.upsert(batch, skew_join(cohort, best, "panelist_key"))
+        self.result.upsert(batch, skew_join(self.cohort, best, "panelist_key"))
 
     def _reranked(self, touched: DataFrame) -> DataFrame:
         """The busiest device of each user of a touched device, among all of that user's devices."""

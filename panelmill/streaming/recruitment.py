@@ -11,6 +11,7 @@ from panelmill.operators.timelines import next_event
 from panelmill.plans.recruitment.cohort import event_summary, invitations_and_activations, is_invitation
 from panelmill.settings import StudySettings
 from panelmill.sources.scratch import materialize
+from panelmill.sources.stored_table import added, highest, lowest
 from panelmill.sources.tables import PanelTables
 from panelmill.streaming.live_table import LiveTable, first_sightings
 
@@ -33,15 +34,9 @@ class RecruitmentStatus(LiveTable):
 
     def update(self, rows: DataFrame, batch: str) -> None:
         members = event_summary(rows, self.study).join(self.tables.members.select("p_id", "p_codigo"), "p_id")
-        combine = {
-            "invitations": "sum(invitations)",
-            "activations": "sum(activations)",
-            "first_invited": "min(first_invited)",
-            "last_invited": "max(last_invited)",
-            "first_activated": "min(first_activated)",
-            "activated": "max(activated)",
-        }
-        self.merge(self.result, batch, members.withColumn("activated", F.expr("int(activations > 0)")), combine)
+        news = members.withColumn("activated", F.expr("int(activations > 0)"))
+        counts, first_times = added("invitations", "activations"), lowest("first_invited", "first_activated")
+        self.merge(self.result, batch, news, counts | first_times | highest("last_invited", "activated"))
 
 
 class InvitationMatches(LiveTable):

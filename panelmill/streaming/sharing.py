@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from panelmill.functions.dates import day_literal
 from panelmill.operators.sets import union_all
+from panelmill.operators.sizing import fits_broadcast, reusable
 from panelmill.plans.recruitment.cohort import cohort_members
 from panelmill.plans.sharing.matrix import dated_records
 from panelmill.settings import StudySettings
 from panelmill.sources.scratch import materialize
+from panelmill.sources.stored_table import added
 from panelmill.sources.tables import PanelTables
 from panelmill.streaming.live_table import LiveTable, first_sightings
 
@@ -28,6 +30,9 @@ class DailySharing(LiveTable):
         super().__init__(tables, folder)
         self.study = study
 
+    def prepare(self) -> None:
+        self.cohort = reusable(cohort_members(self.tables, self.study).select("p_codigo", "p_pais"), "cohort")
+
     def transform(self, arriving: PanelTables) -> DataFrame:
         """Every record adds to its day's records, and a member's first record of a day adds to its members."""
         records = dated_records(arriving)
@@ -36,11 +41,13 @@ class DailySharing(LiveTable):
         return union_all([records.selectExpr("p_codigo", "record_date", "1L AS records", late), member_days])
 
     def update(self, rows: DataFrame, batch: str) -> None:
-        combine = {name: f"coalesce(sum({name}), 0)" for name in ("records", "members", "late_records")}
-        totals = [F.expr(f"{total} AS {name}") for name, total in combine.items()]
-        per_member = rows.groupBy("p_codigo", "record_date").agg(*totals)
-        in_cohort = per_member.join(cohort_members(self.tables, self.study).select("p_codigo", "p_pais"), "p_codigo")
-        self.merge(self.result, batch, in_cohort.groupBy(*self.keys).agg(*totals), combine)
+        counts = ("records", "members", "late_records")
+        totals = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts]
+        if not fits_broadcast(self.cohort):
+            # The join will shuffle by member, so a member's flood of records shrinks to a row per day first.
+            rows = rows.groupBy("p_codigo", "record_date").agg(*totals)
+        per_day = rows.join(self.cohort, "p_codigo").groupBy(*self.keys).agg(*totals)
+        self.merge(self.result, batch, per_day, added(*counts))
 
 
 class SharingLapses(LiveTable):

@@ -72,17 +72,19 @@ def awkward_rows(seed: int = 0) -> dict[str, list[tuple]]:
         return hot([*ids, 999, None], 11), pick([101, 104, 201, 205, 105, 2, 3, 4, None]), pick([1, 2, 5, 99, -1, None])
 
     def install() -> tuple:
-        times = near(BOUNDARIES[:5], [0]), near(BOUNDARIES, [0, -7])
+        times = near(BOUNDARIES[:5], [0, 0, 0, -7]), near(BOUNDARIES, [0, -7])
         return hot([*ids, 999, None], 12), *times, pick(["OPEN", "CLOSED", None]), "ios", pick(SYSTEMS), 1, pick(TEXTS)
 
     def record() -> tuple:
         shared = day()
-        return hot([*codes[:45], "gone"], "m14"), pick([shared] * 12 + [None]), pick([shared + timedelta(1), day(), None])
+        loaded = pick([shared + timedelta(1), day(), None])
+        return hot([*codes[:45], "gone"], "m14"), pick([shared] * 12 + [None]), loaded
 
     def activity() -> tuple:
         key = hot(keys, 3)
         device = pick([key, key, (key or 0) // 4 * 4, 35, None]) if key != 3 else pick(devices[:5])
-        return key, device, pick(DATE_KEYS), pick(TIME_KEYS), pick(["all"] * 4 + ["ALL", "web", None]), pick([day(), None])
+        kind = pick(["all"] * 4 + ["ALL", "web", None])
+        return key, device, pick(DATE_KEYS), pick(TIME_KEYS), kind, pick([day(), None])
 
     def mail() -> tuple:
         kind = pick(["Open"] * 12 + ["Click"] * 4 + ["Send", "Send", "open", "Bounce", "Complaint", None])
@@ -95,6 +97,9 @@ def awkward_rows(seed: int = 0) -> dict[str, list[tuple]]:
         usual = {"age": 1, "kids": 2, "zip": 4}.get(variable, 5)
         return hot([*range(12), None], 0), variable, pick([usual, pick([*range(11), None])])
 
+    sharers = [*codes[:40], "gone"]
+    device_types = ["smartphone"] * 4 + ["Smartphone", None]
+    lookalike_connectors = [(20, "a", 1), (21, "a", 1), (22, None, 1), (23, "", 1), (24, "1", None)]
     states = ["ALWAYS", "ALWAYS", "always", "DENIED", None]
     titles = ["FIRST_ACTIVITY_ES"] * 6 + ["FIRST ACTIVITY", "FIRST\nACTIVITY", "FIRSTACTIVITY", "first_activity", None]
     regions = [f"region_{country}" for country in ("ES", "MX", "CL", "PE")]
@@ -103,13 +108,13 @@ def awkward_rows(seed: int = 0) -> dict[str, list[tuple]]:
         "eventos_panelista": log(550, event),
         "panelistas_variables_select": log(300, answer),
         "panelistas_devices": log(160, install),
-        "geoloc_state": [(n * n, hot([*codes[:40], "gone"], "m13"), pick(states), near(BOUNDARIES)) for n in range(150)],
+        "geoloc_state": [(n * n, hot(sharers, "m13"), pick(states), near(BOUNDARIES)) for n in range(150)],
         "daily_records": log(700, record),
         "behav_activity_ft": log(1200, activity),
-        "device_dm": [(key, pick(["smartphone"] * 4 + ["Smartphone", None]), pick(TEXTS), "idle", 0) for key in range(36)],
+        "device_dm": [(key, pick(device_types), pick(TEXTS), "idle", 0) for key in range(36)],
         "mail_log": log(350, mail),
         "campanyas": [(key, pick([*TEXTS, "A", "B"]), pick([*range(14), None]), pick(titles)) for key in range(13)],
-        "connector_mappings": [*log(130, mapping), (20, "a", 1), (21, "a", 1), (22, None, 1), (23, "", 1), (24, "1", None)],
+        "connector_mappings": [*log(130, mapping), *lookalike_connectors],
         "catalogos": [
             *((key, "encuesta", name) for key, name in enumerate(SURVEYS)),
             *((key, "variable", name) for key, name in enumerate(TARGETS)),

@@ -44,7 +44,8 @@ def arrow_schema(table: str) -> pa.Schema:
 def arrow_table(table: str, rows: Iterable[tuple | dict]) -> pa.Table:
     """Rows of a source table, as dicts or as tuples of the leading columns. What a row leaves out is null."""
     schema = arrow_schema(table)
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, schema)
 
 
 def write_tables(folder: Path, rows: Mapping[str, Iterable[tuple | dict]]) -> str:
@@ -57,7 +58,7 @@ def write_tables(folder: Path, rows: Mapping[str, Iterable[tuple | dict]]) -> st
 
 def panel(spark: SparkSession, **rows: Iterable[tuple | dict]) -> PanelTables:
     """All source tables in memory, empty unless rows are given."""
-    frames = {table: spark.createDataFrame(arrow_table(table, rows.pop(table, [])), SCHEMAS[table]) for table in SCHEMAS}
+    frames = {name: spark.createDataFrame(arrow_table(name, rows.pop(name, [])), SCHEMAS[name]) for name in SCHEMAS}
     return PanelTables(spark, **frames, **rows)
 
 
@@ -100,7 +101,7 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
         ours, theirs = (side.order("ALL").to_arrow_table() for side in (left, right))
     if ours.num_rows != theirs.num_rows or not all(map(_same_values, ours.columns, theirs.columns)):
         found, wanted = (bag(tuple(row.values()) for row in side.to_pylist()) for side in (ours, theirs))
-        raise AssertionError(f"Unexpected: {list((found - wanted).items())[:3]}; missing: {list((wanted - found).items())[:3]}")
+        raise AssertionError(f"Extra: {(found - wanted).most_common(3)}; missing: {(wanted - found).most_common(3)}")
 
 
 def _same_values(ours: pa.ChunkedArray, theirs: pa.ChunkedArray) -> bool:

@@ -84,7 +84,8 @@ def test_an_audit_rerun_replaces_only_its_own_day(faulty_panel, tmp_path):
     deviation_columns = ["source_variable", "wrong_target", "Campaign_change_connection"]
     assert csv_records(tmp_path / "output_df1_2022_07_01.csv") == (deviation_columns, {})
     assert csv_records(tmp_path / "output_df1_2022_06_30.csv") == (deviation_columns, bag([("kids", "kids2", "C")]))
-    assert csv_records(tmp_path / "missing_campaigns_df_.csv") == (["Variable_Name", "Campaign_with_UnconnectedVariables"], {})
+    link_columns = ["Variable_Name", "Campaign_with_UnconnectedVariables"]
+    assert csv_records(tmp_path / "missing_campaigns_df_.csv") == (link_columns, {})
 
 
 def test_a_restarted_backfill_completes_unfinished_days_and_leaves_finished_ones(faulty_panel, tmp_path, monkeypatch):

@@ -45,7 +45,8 @@ def test_stored_summaries_answer_any_range_of_days(large_scale, sample, tmp_path
 
 
 def test_heavy_devices_keep_their_bounds(spark, folder):
-    exact = dict(sql_rows(folder, "SELECT device_key, count(*) FROM behav_activity_ft WHERE device_key NOT NULL GROUP BY 1"))
+    exact = dict(sql_rows(folder, "SELECT device_key, count(*) FROM behav_activity_ft GROUP BY 1"))
+    exact.pop(None)
     total, found = sum(exact.values()), approx_heavy_devices(spark, folder).collect()
     assert {device for device, rows in exact.items() if rows >= 0.005 * total} <= {row.device_key for row in found}
     for device, estimate, total_rows in found:

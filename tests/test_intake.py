@@ -45,7 +45,8 @@ def test_validation_quarantines_whole_rows_and_a_rerun_replaces_them(spark, tmp_
     rules = [rule for rule in RULES if rule.column in ("pv_p_id", "p_fecha_nacimiento")]
     members = [{"p_id": 1, "p_codigo": "a", "p_fecha_nacimiento": "1987-02-30"}]
     tables = panel(spark, panelistas=members, panelistas_variables_select=[(1, 5), (2, 5), (2, 5), (None, 5)])
-    assert bag(validate_sources(tables, tmp_path, rules)) == bag([("pv_p_id", 4, 1, 2), ("p_fecha_nacimiento", 1, 0, 1)])
+    counts = validate_sources(tables, tmp_path, rules)
+    assert bag(counts) == bag([("pv_p_id", 4, 1, 2), ("p_fecha_nacimiento", 1, 0, 1)])
     quarantined = {row[:2]: json.loads(row.record) for row in spark.read.parquet(str(tmp_path)).collect()}
     assert quarantined == {
         ("panelistas_variables_select", "pv_p_id"): {"pv_p_id": 2, "pv_vd_id": 5},

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelmill import PanelTables
+from panelmill.functions.dates import moment
 from panelmill.plans.models.churn import sharing_churn_risk
 from panelmill.plans.models.propensity import activation_propensity
 from panelmill.plans.models.social_level import sel_imputation
@@ -45,7 +46,7 @@ def test_propensity_labels_everyone_and_ignores_held_out_outcomes_and_later_even
     assert bag(rows.drop("score")) == bag(sql_rows(small.folder, labels))
     assert all(0 < row.score < 1 for row in rows.collect())
 
-    later = small.events.withColumns({"evt_enc_id": F.lit(77), "evt_fecha_creacion": F.expr("TIMESTAMP_NTZ '2023-01-01'")})
+    later = small.events.withColumns({"evt_enc_id": F.lit(77), "evt_fecha_creacion": moment(date(2023, 1, 1))})
     unanswered = small.events.where("(evt_p_id % 5 = 0 AND evt_tipo = 21 AND evt_enc_id < 5) IS NOT TRUE")
     changed = activation_propensity(small.replacing(eventos_panelista=unanswered.union(later)), STUDY, AS_OF).rows
     assert bag(changed.select("p_codigo", "label")) != bag(rows.select("p_codigo", "label"))
@@ -63,7 +64,8 @@ def test_churn_risk_beats_counting_recent_days(full):
 def test_churn_labels_follow_the_records_and_scores_ignore_the_future(small):
     rows = sharing_churn_risk(small, PREDICTION_DATE).rows
     labels = """
-        SELECT panelist_code, count(DISTINCT record_date) FILTER (record_date BETWEEN '2022-06-03' AND '2022-06-16') AS n,
+        SELECT panelist_code,
+               count(DISTINCT record_date) FILTER (record_date BETWEEN '2022-06-03' AND '2022-06-16') AS n,
                (count(*) FILTER (record_date BETWEEN '2022-06-17' AND '2022-06-30') = 0)::INT
         FROM daily_records GROUP BY 1 HAVING n > 0"""
     assert bag(rows.drop("score")) == bag(sql_rows(small.folder, labels))
@@ -84,7 +86,8 @@ def test_sel_is_known_only_when_answers_agree_and_held_out_levels_change_no_pred
     known = """
         SELECT p_codigo, (SELECT CASE WHEN count(DISTINCT pv_valor) = 1 THEN min(pv_valor) END
                           FROM panelistas_variables_select
-                          WHERE pv_p_id = p_id AND pv_vd_id BETWEEN 201 AND 205 AND pv_valor BETWEEN 1 AND 5), p_id % 5 = 0
+                          WHERE pv_p_id = p_id AND pv_vd_id BETWEEN 201 AND 205 AND pv_valor BETWEEN 1 AND 5),
+               p_id % 5 = 0
         FROM panelistas"""
     assert bag(rows.drop("predicted_sel")) == bag(sql_rows(small.folder, known))
     assert {row.predicted_sel for row in rows.collect()} <= {1, 2, 3, 4, 5}
@@ -110,7 +113,8 @@ def test_time_segments_are_tight_and_their_means_are_published(spark, awkward, t
     assert found.activity_rows.to_dict() == counts.sum(axis=1).to_dict()
     means = profiles.groupby(found.segment).mean()
     distances = np.linalg.norm(profiles.to_numpy()[:, None] - means.to_numpy(), axis=2)
-    assert np.allclose(found.distance, np.linalg.norm(profiles - means.loc[found.segment].to_numpy(), axis=1), atol=1e-9)
+    to_own_mean = np.linalg.norm(profiles - means.loc[found.segment].to_numpy(), axis=1)
+    assert np.allclose(found.distance, to_own_mean, rtol=0, atol=1e-9)
     assert np.allclose([row[2:] for row in sorted(spark.read.parquet(str(tmp_path)).collect())], means)
     if len(found) >= 200:
         assert list(means.index) == [0, 1, 2, 3]

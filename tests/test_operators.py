@@ -20,7 +20,7 @@ from panelmill.operators.groups import group_mode, latest_with_ties, string_coll
 from panelmill.operators.ordering import exact_quantiles, global_row_number
 from panelmill.operators.pivot import coerce_types, count_pivot, pivot_values
 from panelmill.operators.sets import absent_pairs, set_fingerprints
-from panelmill.operators.timelines import next_event, sessionize, state_periods
+from panelmill.operators.timelines import day_stretches, next_event, sessionize, state_periods
 from panelmill.sources.literals import literal_table
 from tests.brute_force import components, edit_distance
 from tests.support import at, bag
@@ -72,14 +72,27 @@ def test_periods_match_one_pass_in_time_order(large_scale, changes):
         starts = [(next(run)[1], state) for state, run in groupby(rows, key=changes.get)]
         ends = [start for start, _ in starts[1:]] + [None]
         expected += [(key, start, end, state) for (start, state), end in zip(starts, ends)]
-    table = literal_table(large_scale, [(*change, state) for change, state in changes.items()], "k int, t timestamp_ntz, s string")
+    rows = [(*change, state) for change, state in changes.items()]
+    table = literal_table(large_scale, rows, "k int, t timestamp_ntz, s string")
     assert bag(state_periods(table, "k", "t", "s")) == bag(expected)
 
 
+@few_examples
+@given(rows_of(KEYS, st.integers(-70, 70)))
+@example([(0, day) for day in range(-130, 130)])
+def test_stretches_cover_each_distinct_day_once(large_scale, rows):
+    days = {(key, date(1970, 1, 1) + timedelta(number)) for key, number in rows}
+    stretches = day_stretches(literal_table(large_scale, [*days, *days, (0, None)], "k int, d date"), "k", "d")
+    covered = [(key, first + timedelta(n)) for key, first, length in stretches.collect() for n in range(length)]
+    assert bag(covered) == bag(days)
+
+
 @few_examples
 @given(rows_of(KEYS, TIMES), st.lists(st.tuples(KEYS, TIMES), min_size=5, max_size=12))
 def test_next_event_matches_a_search_of_all_events(large_scale, starts, events):
-    expected = {(key, start, min((t for k, t in events if k == key and t >= start), default=None)) for key, start in starts}
+    expected = {
+        (key, start, min((t for k, t in events if k == key and t >= start), default=None)) for key, start in starts
+    }
     asked = literal_table(large_scale, [*starts, (0, None), (None, starts[0][1])], "k int, asked timestamp_ntz")
     answered = literal_table(large_scale, [*events, (0, None)], "k int, answered timestamp_ntz")
     assert bag(next_event(asked, answered, ["k"], "asked", "answered")) == bag(expected)
@@ -104,7 +117,8 @@ def test_group_winners_ignore_row_order_and_compare_bytes(large_scale, rows):
         values[group].append(value)
     votes = {group: Counter(value for value in found if value is not None) for group, found in values.items()}
 
-    assert dict(top_one_per_group(table, ["g"], ["v"]).collect()) == {g: min(v, key=nulls_first) for g, v in values.items()}
+    lowest = {group: min(found, key=nulls_first) for group, found in values.items()}
+    assert dict(top_one_per_group(table, ["g"], ["v"]).collect()) == lowest
     assert bag(group_mode(table, ["g"], "v")) == bag(
         (group, *min(counts.items(), key=lambda vote: (-vote[1], vote[0]))) for group, counts in votes.items() if counts
     )
@@ -150,7 +164,8 @@ def test_fingerprints_are_equal_exactly_for_equal_sets(spark):
         [("1", None)],
         [(None, None)],
     ]
-    rows = literal_table(spark, [(key, *link) for key, links in enumerate(sets) for link in links], "k int, s string, n int")
+    links = [(key, *link) for key, members in enumerate(sets) for link in members]
+    rows = literal_table(spark, links, "k int, s string, n int")
     found = {row.k: row.fingerprint for row in set_fingerprints(rows, "k", ["s", "n"]).collect()}
     assert found[0] == found[1]
     assert len(set(found.values())) == len(sets) - 1
@@ -163,7 +178,8 @@ def test_components_of_a_long_chain_a_hub_and_scattered_edges(large_scale, edges
     edges = [*zip(chain, chain[1:]), *((2**40, 1000 + n) for n in range(100)), (5000, 5000), (7, None)]
     edges += [(chance.randrange(2000, 2200), chance.randrange(2000, 2200)) for _ in range(80)]
     groups = defaultdict(set)
-    for node, label in connected_components(literal_table(large_scale, edges, "a bigint, b bigint"), edges_per_task).collect():
+    graph = literal_table(large_scale, edges, "a bigint, b bigint")
+    for node, label in connected_components(graph, edges_per_task).collect():
         groups[label].add(node)
     assert all(label in nodes for label, nodes in groups.items())
     assert set(map(frozenset, groups.values())) == components((a, b) for a, b in edges if b not in (a, None))
@@ -184,7 +200,8 @@ def test_close_entries_find_the_nearest_entry_by_patterns_and_by_segments(spark,
 
 
 def test_pivot_fills_zeros_skips_nulls_and_refuses_to_drop_columns(spark):
-    rows = literal_table(spark, [("a", "x.1"), ("a", "x.1"), ("b", "z"), ("c", None), (None, "y`")], "k string, v string")
+    pairs = [("a", "x.1"), ("a", "x.1"), ("b", "z"), ("c", None), (None, "y`")]
+    rows = literal_table(spark, pairs, "k string, v string")
     assert pivot_values(rows, "v") == ["x.1", "y`", "z"]
     assert bag(count_pivot(rows, "k", "v", {"x.1": "x", "y`": "y"})) == bag([("a", 2, 0), ("b", 0, 0)])
 

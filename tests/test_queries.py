@@ -22,6 +22,8 @@ CASES = [
     *(("empty", name) for name in STATED if name in JOBS),
 ]
 
+UNPARTITIONED_WINDOW = re.compile(r"windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC) )")
+
 
 class Outcome(NamedTuple):
     rows: pa.Table
@@ -37,9 +39,9 @@ def outcomes(request, spark, large_scale):
         return Outcome(result.toArrow(), executed_plan(result))
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(6)
+    sessions, pool = {"awkward": large_scale}, ThreadPoolExecutor(8)
     yield {
-        (tables, name): pool.submit(run, large_scale if tables == "awkward" else spark, request.getfixturevalue(tables), name)
+        (tables, name): pool.submit(run, sessions.get(tables, spark), request.getfixturevalue(tables), name)
         for tables, name in dict.fromkeys((case["tables"], case["name"]) for case in selected)
     }
     pool.shutdown(cancel_futures=True)
@@ -62,7 +64,7 @@ def test_query_without_sql_returns_no_rows_for_none(outcomes, tables, name):
 def test_large_scale_plan_has_no_step_that_cannot_scale(outcomes, tables, name):
     plan = outcomes[tables, name].result().plan
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BroadcastHashJoin|EvalPython", plan)
-    assert not re.search(r"windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC) )", plan), "unpartitioned window"
+    assert not UNPARTITIONED_WINDOW.search(plan)
 
 
 @pytest.mark.parametrize(

@@ -69,7 +69,8 @@ def test_the_report_multiplies_lists_adds_date_columns_and_is_replaced_whole(spa
 def test_delivered_mail_lists_pass_their_own_columns_into_the_report(spark, small_study, tmp_path):
     (tmp_path / "opens.csv").write_text("p_codigo,wave\nb,1\nb,1\nb,2\nunknown,1\n")
     (tmp_path / "clicks.csv").write_text("p_codigo,wave,link name\nb,2,button\n")
-    schemas = {"opens_schema": "p_codigo string, wave int", "clicks_schema": "p_codigo string, wave int, `link name` string"}
+    opens_schema = "p_codigo string, wave int"
+    schemas = {"opens_schema": opens_schema, "clicks_schema": f"{opens_schema}, `link name` string"}
     mail = read_code_lists(spark, tmp_path / "opens.csv", tmp_path / "clicks.csv", **schemas)
     report = build_report(small_study, STUDY, AS_OF, mail).where("p_codigo != 'a'")
     assert bag(report.select("p_codigo", "opened", "clicked", "wave_x", "wave_y", "link name")) == {
@@ -98,7 +99,8 @@ def test_ab_test_by_hand(spark):
     events = [invitation(1), invitation(1, survey=2), invitation(2), invitation(3, survey=2), invitation(4, survey=2)]
     events += [activation(1, at("2022-03-16 10:00:01")), activation(3, at("2022-03-16 10:00")), activation(4)]
     events += [invitation(5, when=at("2022-06-17")), invitation(99)]
-    tables = panel(spark, catalogos=SURVEYS, panelistas=[member(n, f"m{n}") for n in range(1, 6)], eventos_panelista=events)
+    members = [member(n, f"m{n}") for n in range(1, 6)]
+    tables = panel(spark, catalogos=SURVEYS, panelistas=members, eventos_panelista=events)
     assert ab_test_activation(tables, STUDY, AS_OF).collect() == [(2, 0, 2, 2, 1.0, 2.0)]
 
 
@@ -107,15 +109,16 @@ def test_raking_matches_member_by_member_fitting(request, large_scale, tables):
     folder = request.getfixturevalue(tables)
     population = run_sql(
         folder,
-        f"""SELECT p_codigo, p_pais, p_sexo, age_range, p_id IN (SELECT p_id FROM ({statement("activations")})) AS sampled
+        f"""SELECT *, p_id IN (SELECT p_id FROM ({statement("activations")})) AS sampled
             FROM ({statement("aged_members")})
             WHERE p_estado = 70 AND p_pais IN {STUDY.countries} AND p_sexo IN (1, 2) AND age_range IS NOT NULL""",
     ).to_pandas()
     sample = population[population.sampled].assign(weight=1.0)
     for margin in ["p_pais", "p_sexo", "age_range"] * 20:
-        sample.weight *= sample[margin].map(population[margin].value_counts()) / sample.groupby(margin).weight.transform("sum")
+        wanted = sample[margin].map(population[margin].value_counts())
+        sample.weight *= wanted / sample.groupby(margin).weight.transform("sum")
 
-    found = {row.p_codigo: row.weight for row in raking_weights(PanelTables(large_scale, folder), STUDY, AS_OF).collect()}
+    found = dict(raking_weights(PanelTables(large_scale, folder), STUDY, AS_OF).select("p_codigo", "weight").collect())
     assert len(found) > 3
     assert found == pytest.approx(dict(zip(sample.p_codigo, sample.weight)))
 

@@ -86,7 +86,7 @@ def test_hot_keys_are_only_those_that_would_overload_a_task(many_tasks):
 
 
 def test_heavy_hitters_keep_their_error_bound_among_far_more_values_than_they_track(spark):
-    rows = spark.range(0, 400_000, 1, 7).selectExpr("CASE WHEN id < 8000 THEN -1 WHEN id % 90 = 0 THEN -2 ELSE id END AS x")
+    rows = spark.range(0, 400_000, 1, 7).selectExpr("if(id < 8000, -1, if(id % 90 = 0, -2, id)) AS x")
     found = {row.x: row for row in heavy_hitters(rows, "x", min_share=0.01, max_error=0.001).collect()}
     assert {value: row.total_rows for value, row in found.items()} == {-1: 400_000, -2: 400_000}
     assert [found[-1].estimated_rows, found[-2].estimated_rows] == pytest.approx([8000, 4356], abs=400)

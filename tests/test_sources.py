@@ -34,7 +34,8 @@ def test_csv_gives_back_every_value(large_scale, tmp_path, dialect):
     rows.append((None,) * 5)
     write_csv(literal_table(large_scale, rows, schema), tmp_path, dialect)
     lost = dialect.null_text or object()
-    assert bag(read_csv(large_scale, tmp_path, schema, dialect)) == bag([None if v == lost else v for v in row] for row in rows)
+    expected = [[None if value == lost else value for value in row] for row in rows]
+    assert bag(read_csv(large_scale, tmp_path, schema, dialect)) == bag(expected)
 
 
 def test_other_csv_readers_understand_an_export(spark, tmp_path):
@@ -131,7 +132,9 @@ def database(spark) -> Database:
     return Database(url)
 
 
-@pytest.mark.parametrize(("source", "connections"), [("panelistas", 1), ("panelistas", 5), ("SELECT * FROM panelistas", 3)])
+@pytest.mark.parametrize(
+    ("source", "connections"), [("panelistas", 1), ("panelistas", 5), ("SELECT * FROM panelistas", 3)]
+)
 def test_member_extract_is_exact_for_any_number_of_connections(large_scale, database, tmp_path, source, connections):
     extract_members(large_scale, database, source, ["es"], tmp_path, connections)
     staged = extract_members(large_scale, database, source, ["ES", "MX"], tmp_path, connections)

@@ -8,21 +8,21 @@ import pytest
 
 from panelmill.sources import stored_table
 from panelmill.sources.literals import literal_table
-from panelmill.sources.stored_table import StoredTable
+from panelmill.sources.stored_table import StoredTable, added
 from tests.support import Stopped, bag, stop_at_call
 
 SCHEMA = "team string, player string, points bigint"
-ADD = {"points": "sum(points)"}
+ADD = added("points")
 
 
 @pytest.fixture
-def table(spark, tmp_path) -> StoredTable:
-    return StoredTable(spark, tmp_path, SCHEMA, ["team", "player"], max_changes=2)
+def table(large_scale, tmp_path) -> StoredTable:
+    return StoredTable(large_scale, tmp_path, SCHEMA, ["team", "player"], max_changes=2)
 
 
 @pytest.fixture
-def rows(spark):
-    return lambda *given: literal_table(spark, given, SCHEMA)
+def rows(large_scale):
+    return lambda *given: literal_table(large_scale, given, SCHEMA)
 
 
 def test_a_new_table_is_empty_and_typed(table):

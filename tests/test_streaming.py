@@ -133,7 +133,8 @@ def test_a_finding_is_withdrawn_when_its_target_becomes_the_majority(spark, tmp_
     def findings_after(*campaigns: int):
         recent = {"p_pais": "ES", "p_estado": 70, "p_fecha_registro": at("2022-06-10")}
         signups = arrow_table("panelistas", [{"p_cam_id": campaign, **recent} for campaign in campaigns])
-        return job.catch_up(deliver(tmp_path / "inbox", signups)).select("wrong_target", "cam_nombre", "signups").collect()
+        findings = job.catch_up(deliver(tmp_path / "inbox", signups))
+        return findings.select("wrong_target", "cam_nombre", "signups").collect()
 
     assert findings_after(0, 1) == [("kids2", "B", 1)]
     assert findings_after(0, 2) == [("kids", "A", 2)]
