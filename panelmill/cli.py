@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from panelmill.catalog import QUERIES
 from panelmill.plans.audit.repair import repair_mappings
 from panelmill.plans.audit.runs import FindingsRegister, backfill_audits, run_mapping_audit
+from panelmill.plans.intake.database import extract_members, stage_table
 from panelmill.plans.intake.mail_files import Delivery, ingest_mail_lists
-from panelmill.plans.intake.members import extract_members
 from panelmill.plans.intake.validation import validate_sources
 from panelmill.plans.mail.lists import export_mail_lists, read_code_lists
 from panelmill.plans.meter.daily_counts import DailyActivityCounts
@@ -23,7 +23,8 @@ from panelmill.plans.sharing.permissions import CurrentPermissions
 from panelmill.session import build_session
 from panelmill.settings import AUDIT, STUDY, load_settings
 from panelmill.sources.csv_files import COMMA_NA, SEMICOLON_NA
-from panelmill.sources.jdbc import Database
+from panelmill.sources.jdbc import Database, read_database
+from panelmill.sources.schemas import SCHEMAS
 from panelmill.sources.sinks import publish
 from panelmill.sources.tables import PanelTables
 from panelmill.streaming.audit import SignupAlarm
@@ -85,8 +86,14 @@ def validate(tables: PanelTables, given: Namespace) -> DataFrame:
 
 def extract(tables: PanelTables, given: Namespace) -> None:
     """Stage the members of the study's countries from a database."""
-    database = Database(given.url, given.user, os.environ.get(PASSWORD_VARIABLE))
-    extract_members(tables.spark, database, given.source, given.study.countries, given.target, given.connections)
+    source = _database(given), given.source
+    extract_members(tables.spark, *source, given.study.countries, given.target, given.connections, given.split_by)
+
+
+def stage(tables: PanelTables, given: Namespace) -> None:
+    """Replace one source table by a table or query of a database."""
+    scan = read_database(tables.spark, _database(given), given.source, given.split_by, given.connections)
+    stage_table(scan, given.name, given.tables)
 
 
 def export_mail(tables: PanelTables, given: Namespace) -> None:
@@ -122,6 +129,10 @@ def query(tables: PanelTables, given: Namespace) -> DataFrame:
     return publish(rows, given.target) if given.target else rows
 
 
+def _database(given: Namespace) -> Database:
+    return Database(given.url, given.user, os.environ.get(PASSWORD_VARIABLE))
+
+
 def build_parser() -> ArgumentParser:
     shared = {
         "--tables": {"required": True, "help": "folder with one NAME.parquet per source table"},
@@ -155,11 +166,14 @@ def build_parser() -> ArgumentParser:
         command(run, "--tables", "--as-of", "--folder", "--settings")
     command(backfill, "--tables", "--first", "--last", "--folder", "--settings")
     command(validate, "--tables", "--quarantine")
-    extracted = command(extract, "--target", "--settings")
-    extracted.add_argument("url", help="JDBC address without credentials")
-    extracted.add_argument("source", help="table name or SQL query")
-    extracted.add_argument("--user", help=f"the password is read from {PASSWORD_VARIABLE}")
-    extracted.add_argument("--connections", type=int, default=8)
+    staged = command(stage, "--tables")
+    staged.add_argument("name", choices=SCHEMAS)
+    for reading in (staged, command(extract, "--target", "--settings")):
+        reading.add_argument("url", help="JDBC address without credentials")
+        reading.add_argument("source", help="table name or SQL query")
+        reading.add_argument("--user", help=f"the password is read from {PASSWORD_VARIABLE}")
+        reading.add_argument("--split-by", default="p_id", help="integer column whose ranges the connections share")
+        reading.add_argument("--connections", type=int, default=8)
     command(export_mail, "--tables", "--folder", "--settings")
     ingested = command(ingest_mail, "--target", "--quarantine")
     ingested.add_argument("opens")

@@ -17,3 +17,13 @@ def source_validation(spark: SparkSession, folder: str) -> DataFrame:
 def profile_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How completely and consistently each profile variable is answered, per country."""
     return validation.profile_coverage(PanelTables(spark, folder))
+
+
+def load_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """How late rows reach the warehouse, and so when a day's figures are final."""
+    return validation.load_lateness(PanelTables(spark, folder))
+
+
+def erased_member_residue(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that erased members have left in other tables."""
+    return validation.erased_member_residue(PanelTables(spark, folder))

@@ -1,4 +1,4 @@
-"""Checking the sources before the jobs run: dangling keys, unreadable dates and gaps in the profiles."""
+"""Checking the sources before the jobs run: dangling keys, unreadable dates, gaps in profiles, late loads."""
 
 from __future__ import annotations
 
@@ -61,6 +61,13 @@ RULES = (
     KeyRule("connector_mappings", "comp_destination_vd_id", "catalogos", "cat_id", "cat_tipo = 'variable'"),
 )
 
+# Every column that identifies a member, including two that the jobs can do without.
+MEMBER_LINKS = (
+    *(rule for rule in RULES if isinstance(rule, KeyRule) and rule.parent_table == "panelistas"),
+    KeyRule("geoloc_state", "panelist_code", "panelistas", "p_codigo"),
+    KeyRule("mail_log", "mail_tags_panelist", "panelistas", "p_codigo"),
+)
+
 
 def validate_sources(tables: PanelTables, quarantine: str, rules: Sequence[KeyRule | FormatRule] = RULES) -> DataFrame:
     """Replace the quarantine by the rows that break a rule, and return each checked column's counts.
@@ -121,3 +128,37 @@ def profile_coverage(tables: PanelTables) -> DataFrame:
     return skew_join(named, countries, "p_pais", null_safe=True).selectExpr(
         "p_pais", "pv_vd_id", "vd_nombre", "answered", "conflicting", coverage, "commonest_value"
     )
+
+
+def load_lateness(tables: PanelTables) -> DataFrame:
+    """Per warehouse table and delay in days, the rows that came that late and the share that had come by then.
+
+    It tells how long to wait before a day's figures are final. Rows without both dates are left out.
+    """
+    dated = {
+        "daily_records": tables.daily_records.withColumnRenamed("record_date", "day"),
+        "behav_activity_ft": tables.activity.withColumn("day", date_from_key("activity_date_key")),
+    }
+    delays = union_all(
+        rows.selectExpr(f"'{name}' AS table_name", "datediff(load_date, day) AS delay_days")
+        for name, rows in dated.items()
+    )
+    counts = delays.dropna().groupBy("table_name", "delay_days").agg(F.expr("count(*) AS loaded_rows"))
+    total = "sum(loaded_rows) OVER (PARTITION BY table_name{})"
+    return counts.selectExpr("*", f"{total.format(' ORDER BY delay_days')} / {total.format('')} AS share_loaded")
+
+
+def erased_member_residue(tables: PanelTables) -> DataFrame:
+    """The work list for completing erasures: per table and member identifier that is gone, the rows still there."""
+
+    def residue(rule: KeyRule) -> DataFrame:
+        counts = tables.read(rule.table).where(F.isnotnull(rule.column)).groupBy(rule.column).count()
+        known = tables.members.select(rule.parent_column).toDF(rule.column).distinct()
+        return counts.join(known, rule.column, "left_anti").selectExpr(
+            f"'{rule.table}' AS table_name",
+            f"'{rule.parent_column}' AS identifier_kind",
+            f"string({rule.column}) AS identifier",
+            "count AS remaining_rows",
+        )
+
+    return union_all(map(residue, MEMBER_LINKS))

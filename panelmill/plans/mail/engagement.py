@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelmill.functions.dates import seconds_between
+from panelmill.functions.dates import seconds_between, week_start
 from panelmill.operators.joins import NO_HOT_KEYS, left_enrich
 from panelmill.plans.mail.lists import mail_counts, mail_lists
 from panelmill.plans.recruitment.cohort import cohort_members
@@ -50,3 +50,19 @@ def open_delay_quantiles(tables: PanelTables) -> DataFrame:
     return summary.selectExpr(
         "mail_tags_project", "opens", "delays[0] AS p50_seconds", "delays[1] AS p90_seconds", "delays[2] AS p99_seconds"
     )
+
+
+def mail_deliverability(tables: PanelTables) -> DataFrame:
+    """Per project and week of sending, the mails and the shares of them opened, clicked, bounced and complained about.
+
+    A mail is a recipient, project and sending time, so repeated events count once, and a mail whose Send event
+    was lost still counts.
+    """
+    outcomes = {"Open": "open_rate", "Click": "click_rate", "Bounce": "bounce_rate", "Complaint": "complaint_rate"}
+    log = tables.mail_log.dropna(subset=["mail_tags_panelist", "mail_timestamp"])
+    mails = log.groupBy("mail_tags_panelist", "mail_tags_project", "mail_timestamp").agg(
+        *(F.expr(f"max(int(event_type <=> '{kind}')) AS {name}") for kind, name in outcomes.items())
+    )
+    return mails.groupBy("mail_tags_project", week_start("mail_timestamp").alias("week")).agg(
+        F.expr("count(*) AS mails"), *(F.expr(f"avg({name}) AS {name}") for name in outcomes.values())
+    )

@@ -30,3 +30,8 @@ def cohort_mail_detail(spark: SparkSession, folder: str) -> DataFrame:
 def approx_open_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """How long recipients take to open a mail, per project."""
     return engagement.open_delay_quantiles(PanelTables(spark, folder))
+
+
+def mail_deliverability(spark: SparkSession, folder: str) -> DataFrame:
+    """Open, click, bounce and complaint rates per project and week."""
+    return engagement.mail_deliverability(PanelTables(spark, folder))

@@ -20,6 +20,7 @@ from panelmill.plans.recruitment.cohort import (
     cohort_history,
     first_activations,
     invitations,
+    study_history,
 )
 from panelmill.plans.recruitment.profile import invitation_devices, with_age
 from panelmill.plans.sharing.matrix import record_totals
@@ -146,5 +147,22 @@ def app_readiness(tables: PanelTables, study: StudySettings) -> DataFrame:
     return _with_rate(counts)
 
 
+def campaign_yield(tables: PanelTables, study: StudySettings) -> DataFrame:
+    """Per sign-up campaign, its members and how many of them are still active, were invited, activated and shared.
+
+    It shows which campaigns are worth paying for. A campaign without sign-ups has zeros.
+    """
+    members = with_lookups(tables.members, "p_id", study_history(tables, study))
+    per_campaign = with_lookups(members, "p_codigo", record_totals(tables)).groupBy(F.expr("p_cam_id AS cam_id"))
+    counts = per_campaign.agg(
+        F.expr("count(*) AS members"),
+        F.expr(f"count_if(p_estado = {study.active_status}) AS still_active"),
+        F.expr("count(invitations) AS invited"),
+        F.expr("count_if(activations > 0) AS activated"),
+        F.expr("count_if(activations > 0 AND Days > 0) AS sharing"),
+    )
+    return _with_rate(with_lookups(tables.campaigns.select("cam_id", "cam_nombre"), "cam_id", counts).fillna(0))
+
+
 def _with_rate(counts: DataFrame) -> DataFrame:
     return counts.withColumn("activation_rate", F.expr("try_divide(activated, invited)"))

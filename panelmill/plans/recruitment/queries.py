@@ -87,6 +87,11 @@ def app_readiness(spark: SparkSession, folder: str) -> DataFrame:
     return outcomes.app_readiness(PanelTables(spark, folder), STUDY)
 
 
+def campaign_yield(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each sign-up campaign's members stay, activate and share data."""
+    return outcomes.campaign_yield(PanelTables(spark, folder), STUDY)
+
+
 def reminder_list(spark: SparkSession, folder: str) -> DataFrame:
     """The invited members who haven't activated and can be sent a reminder."""
     return targeting.reminder_list(PanelTables(spark, folder), STUDY, AS_OF)

@@ -47,7 +47,7 @@ class SignupAlarm(LiveTable):
         )
         writes = [
             partial(self.panels.upsert, batch, campaign_panels(rows)),
-            partial(self.merge, self.totals, batch, new, added("signups") | lowest("first_signup")),
+            partial(self.totals.merge, batch, new, added("signups") | lowest("first_signup")),
         ]
         run_together(rows.sparkSession, writes)
 

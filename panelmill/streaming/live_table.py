@@ -7,15 +7,16 @@ the life of a study; use the RocksDB state store, as ``build_session`` does, so
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelmill.sources.files import is_folder, join_path
 from panelmill.sources.schemas import SCHEMAS
-from panelmill.sources.scratch import materialize, scratch_scope
+from panelmill.sources.scratch import scratch_scope
 from panelmill.sources.stored_table import StoredTable
 from panelmill.sources.tables import PanelTables
 
@@ -49,7 +50,11 @@ class LiveTable(ABC):
 
     @abstractmethod
     def update(self, rows: DataFrame, batch: str) -> None:
-        """Bring the stored tables up to date with one batch of ``transform``'s output."""
+        """Bring the stored tables up to date with one batch of ``transform``'s output, the result last.
+
+        Rows that pass the state store must be computed exactly once, so store their aggregate before joining
+        it: Spark skips one side of a join if the other turns out to be empty.
+        """
 
     def read(self) -> DataFrame:
         """The table after the last finished batch."""
@@ -67,7 +72,8 @@ class LiveTable(ABC):
         stream = self._arriving_files(inbox or self.tables.path(self.source), files_per_batch)
         writer = self.transform(self.tables.replacing(**{self.source: stream})).writeStream.outputMode("update")
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.foreachBatch(self._on_batch).start(checkpointLocation=join_path(self.folder, "checkpoint"))
+        with _local_state_partitions(self.tables.spark):
+            return writer.foreachBatch(self._on_batch).start(checkpointLocation=join_path(self.folder, "checkpoint"))
 
     def catch_up(self, inbox: str | None = None, files_per_batch: int | None = None) -> DataFrame:
         """Work off the files that arrived since the last run, and return the table."""
@@ -77,10 +83,6 @@ class LiveTable(ABC):
     def stored(self, name: str, schema: str, keys: Sequence[str]) -> StoredTable:
         return StoredTable(self.tables.spark, join_path(self.folder, name), schema, keys)
 
-    def merge(self, table: StoredTable, batch: str, rows: DataFrame, when_matched: dict[str, str]) -> None:
-        """``StoredTable.merge`` for rows computed from a batch, which should pass the state store only once."""
-        table.merge(batch, materialize(rows, "increments") if table.batches() else rows, when_matched)
-
     def _arriving_files(self, inbox: str, files_per_batch: int | None) -> DataFrame:
         spark = self.tables.spark
         limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
@@ -108,3 +110,17 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     stamped = stream.withColumn("batch_time", F.current_timestamp())
     seen = stamped.groupBy(stream.columns).agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
     return seen.where("is_new").drop("is_new")
+
+
+@contextmanager
+def _local_state_partitions(spark: SparkSession) -> Iterator[None]:
+    """On one machine, start a query with a state partition per core, not Spark's 200, unless a number was chosen."""
+    setting = "spark.sql.shuffle.partitions"
+    if spark.conf.get(setting, None) or not spark.sparkContext.master.startswith("local"):
+        yield
+        return
+    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelmill.functions.dates import hour_start
+from panelmill.sources.scratch import materialize
 from panelmill.sources.stored_table import added
 from panelmill.sources.tables import PanelTables
 from panelmill.streaming.live_table import LiveTable, first_sightings
@@ -30,4 +31,4 @@ class HourlyOpens(LiveTable):
             F.expr("count(opened_at) AS opens"),
             F.expr("count(mail_tags_panelist) FILTER (WHERE opened_at IS NULL) AS openers"),
         )
-        self.merge(self.result, batch, new, added("opens", "openers"))
+        self.result.merge(batch, materialize(new, "new-opens"), added("opens", "openers"))

@@ -33,10 +33,11 @@ class RecruitmentStatus(LiveTable):
         return first_sightings(invitations_and_activations(arriving, self.study, named=False))
 
     def update(self, rows: DataFrame, batch: str) -> None:
-        members = event_summary(rows, self.study).join(self.tables.members.select("p_id", "p_codigo"), "p_id")
+        summary = materialize(event_summary(rows, self.study), "new-events")
+        members = summary.join(self.tables.members.select("p_id", "p_codigo"), "p_id")
         news = members.withColumn("activated", F.expr("int(activations > 0)"))
         counts, first_times = added("invitations", "activations"), lowest("first_invited", "first_activated")
-        self.merge(self.result, batch, news, counts | first_times | highest("last_invited", "activated"))
+        self.result.merge(batch, news, counts | first_times | highest("last_invited", "activated"))
 
 
 class InvitationMatches(LiveTable):

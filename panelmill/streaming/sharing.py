@@ -46,8 +46,9 @@ class DailySharing(LiveTable):
         if not fits_broadcast(self.cohort):
             # The join will shuffle by member, so a member's flood of records shrinks to a row per day first.
             rows = rows.groupBy("p_codigo", "record_date").agg(*totals)
-        per_day = rows.join(self.cohort, "p_codigo").groupBy(*self.keys).agg(*totals)
-        self.merge(self.result, batch, per_day, added(*counts))
+        flagged = rows.join(self.cohort.withColumn("in_cohort", F.lit(True)), "p_codigo", "left")
+        per_day = materialize(flagged.groupBy("in_cohort", *self.keys).agg(*totals), "new-records")
+        self.result.merge(batch, per_day.where("in_cohort"), added(*counts))
 
 
 class SharingLapses(LiveTable):
@@ -74,9 +75,8 @@ class SharingLapses(LiveTable):
     def update(self, rows: DataFrame, batch: str) -> None:
         days = rows.selectExpr("*", "posexplode(dates) AS (place, last_shared)")
         gaps = days.selectExpr("panelist_code", "last_shared", "get(dates, place + 1) AS resumed_on")
-        silences = gaps.where(f"resumed_on IS NULL OR datediff(resumed_on, last_shared) > {self.days}")
-        if self.result.batches():
-            silences = materialize(silences, "silences")
+        is_silence = f"resumed_on IS NULL OR datediff(resumed_on, last_shared) > {self.days}"
+        silences = materialize(gaps.where(is_silence), "silences")
         self.result.sync(batch, silences, silences.where("resumed_on IS NULL").select("panelist_code"))
 
     def read(self) -> DataFrame:

@@ -8,13 +8,16 @@ from datetime import date
 import pytest
 
 from panelmill import PanelTables
+from panelmill.plans.intake.database import assemble_catalog, assemble_members, stage_table
 from panelmill.plans.intake.mail_files import Delivery, ingest_mail_lists
 from panelmill.plans.intake.validation import RULES, validate_sources
 from panelmill.plans.meter.daily_counts import DailyActivityCounts
+from panelmill.plans.recruitment.profile import member_region
 from panelmill.plans.sharing.permissions import CurrentPermissions
 from panelmill.plans.statements import statement
 from panelmill.sources import stored_table
 from panelmill.sources.csv_files import COMMA_NA, SEMICOLON_NA
+from panelmill.sources.literals import literal_table
 from panelmill.sources.tables import SchemaError
 from tests.support import Stopped, assert_same_table, at, bag, panel, run_sql, stop_at_call
 
@@ -41,6 +44,35 @@ def test_unreadable_mail_records_are_quarantined_with_their_text(spark, tmp_path
     )
 
 
+def test_normalised_tables_are_staged_as_the_tables_that_the_jobs_read(large_scale, tmp_path):
+    def table(schema: str, *rows: tuple):
+        return literal_table(large_scale, rows, schema)
+
+    rows = [{"p_id": 1, "p_codigo": "a", "p_pais": "MX", "p_ub_id": 5}, {"p_id": 2, "p_codigo": "b"}]
+    added = ["pa_nombres", "panelist_key", "panelist_state", "meter_status"]
+    members = assemble_members(
+        panel(large_scale, panelistas=rows).members.drop(*added),
+        table("ppa_p_id int, ppa_pa_id int", (1, 7), (1, 7), (1, 99), (3, 7)),
+        table("pa_id int, pa_nombre string", (7, "panel_MX")),
+        table("panelist_code string, panelist_key int, panelist_state string", ("a", 70, "active")),
+        table("public_id string, status string", ("a", "running"), ("erased", "running")),
+    )
+    catalog = assemble_catalog(
+        table("enc_id int, enc_nombre string", (1, "app_MX")),
+        table("vd_id int, vd_nombre string", (1, "age")),
+        table("ub_id int, ub_nivel_1 int", (5, 1)),
+        {country: table("id int, nombre string", (1, name)) for country, name in [("MX", "Colima"), ("ES", "Álava")]},
+    )
+    stage_table(members, "panelistas", tmp_path)
+    stage_table(catalog, "catalogos", tmp_path)
+
+    staged = PanelTables(large_scale, tmp_path)
+    staged.check_schemas(["panelistas", "catalogos"])
+    expected = [([None, "panel_MX"], 70, "active", "running"), (None, None, None, None)]
+    assert staged.members.orderBy("p_id").select(added).collect() == expected
+    assert bag(member_region(staged)) == bag([("a", "MX", "Colima"), ("b", None, None)])
+
+
 def test_validation_quarantines_whole_rows_and_a_rerun_replaces_them(spark, tmp_path):
     rules = [rule for rule in RULES if rule.column in ("pv_p_id", "p_fecha_nacimiento")]
     members = [{"p_id": 1, "p_codigo": "a", "p_fecha_nacimiento": "1987-02-30"}]

@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from panelmill import PanelTables
-from panelmill.plans.intake.members import extract_members
+from panelmill.plans.intake.database import extract_members
 from panelmill.session import run_together
 from panelmill.sources.csv_files import PLAIN, SEMICOLON_NA, dated_export, read_csv, write_csv
 from panelmill.sources.jdbc import Database, read_database

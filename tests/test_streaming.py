@@ -138,3 +138,12 @@ def test_a_finding_is_withdrawn_when_its_target_becomes_the_majority(spark, tmp_
 
     assert findings_after(0, 1) == [("kids2", "B", 1)]
     assert findings_after(0, 2) == [("kids", "A", 2)]
+
+
+@pytest.mark.parametrize("name", ["stream_recruitment_status", "stream_daily_sharing"])
+def test_a_stateful_stream_goes_on_when_no_row_has_a_member(spark, awkward, tmp_path, name):
+    job = STREAMS[name](PanelTables(spark, awkward, panelistas=panel(spark).members), str(tmp_path / "job"))
+    for _ in range(2):
+        inbox = deliver(tmp_path / "inbox", pq.read_table(f"{awkward}/{job.source}.parquet"))
+    assert job.catch_up(inbox, files_per_batch=1).isEmpty()
+    assert len(job.result.batches()) == 2
