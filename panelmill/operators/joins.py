@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence, Set
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelmill.operators.sizing import fits_broadcast, has_small_input, reusable
-from panelmill.operators.skew import hot_keys, salted_join, skew_join
+from panelmill.operators.sizing import fits_broadcast, has_small_input
+from panelmill.operators.skew import SALT, hot_keys, is_among, skew_join, with_salt
 from panelmill.session import run_together
-
-NO_HOT_KEYS: Set = frozenset()
+from panelmill.sources.scratch import materialize
 
 
 def with_lookups(base: DataFrame, key: str, *lookups: DataFrame) -> DataFrame:
-    """Left-join tables that, like ``base``, have at most one row per key. Such joins can't be skewed."""
+    """Left-join tables on a key that has few rows in each of them and in ``base``, so that nothing can be skewed.
+
+    A column on both sides of a join gets the suffixes ``_x`` and ``_y``.
+    """
     for lookup in lookups:
-        base = base.join(lookup, key, "left")
+        base = _left_join(base, lookup, [key])
     return base
 
 
@@ -27,24 +29,31 @@ def left_enrich(
     key: str,
     lists: Sequence[DataFrame] = (),
     lookups: Sequence[DataFrame] = (),
-    hot_in_base: Set | None = None,
+    even_base: bool = False,
 ) -> DataFrame:
-    """Left-join several tables to ``base`` on one key: first the ``lists``, then the ``lookups``.
+    """``with_lookups`` where a key may hold any share of the base or of one of the ``lists``, which are joined first.
 
-    Several rows for a key multiply; none keeps the row, with nulls. A column on both sides of a join gets
-    the suffixes ``_x`` and ``_y``. A key may hold any share of the base or of a list. Lookups have few rows
-    per key, which spares them the search for hot keys; so does naming the base's as ``hot_in_base``. Without
-    hot keys all joins share one partitioning, so each table is shuffled once.
+    Several rows for a key multiply; none keeps the row, with nulls. ``lookups``, and an ``even_base``, have few
+    rows per key and are not searched for hot keys. A hot key is scattered in the first table where it is hot and
+    copied in all others. All joins thus share one salt and one partitioning, and each table is shuffled once.
     """
-    hot = hot_keys(base, key) if hot_in_base is None else frozenset(hot_in_base)
     lists = [rows.where(F.isnotnull(key)) for rows in lists]
-    hot_in_lists = run_together(base.sparkSession, [partial(hot_keys, rows, key) for rows in lists])
-    for rows, hot_in_list in zip(lists, hot_in_lists, strict=True):
-        base = salted_join(*_told_apart(base, rows, key), [key], "left", hot, hot_in_list)
-        hot |= hot_in_list
-    for rows in lookups:
-        base = salted_join(*_told_apart(base, rows, key), [key], "left", hot)
-    return base
+    searches = [frozenset if even_base else partial(hot_keys, base, key), *(partial(hot_keys, r, key) for r in lists)]
+    scattered, *hot_in_lists = run_together(base.sparkSession, searches)
+    hot = scattered.union(*hot_in_lists)
+    if not hot:
+        return with_lookups(base, key, *lists, *lookups)
+
+    joined = with_salt(base, key, scattered, hot - scattered)
+    for rows, hot_here in zip([*lists, *lookups], hot_in_lists + [frozenset()] * len(lookups), strict=True):
+        own = hot_here - scattered
+        salted = with_salt(rows, key, own, hot - own).withColumn("join_matched", F.lit(True))
+        joined = _left_join(joined, salted, [key, SALT])
+        if own:
+            # These keys have a match under some salt, so their copies that found none are not unmatched rows.
+            joined = joined.where(F.isnotnull("join_matched") | ~is_among(key, own))
+        joined, scattered = joined.drop("join_matched"), scattered | own
+    return joined.drop(SALT)
 
 
 def presence_flag(
@@ -62,24 +71,23 @@ def presence_flag(
     return flagged if default is None else flagged.fillna({name: default})
 
 
-def dangling_rows(rows: DataFrame, key: str, known: DataFrame) -> DataFrame:
-    """The rows whose non-null ``key`` is not among the values of the one-column table ``known``.
+def dangling_flag(rows: DataFrame, key: str, known: DataFrame, name: str) -> DataFrame:
+    """Add a column that is true where ``key`` is not null and not among the values of the one-column table ``known``.
 
     If that table is too large to broadcast, only distinct keys are shuffled to find the unknown ones. These
     are normally few, so Spark can broadcast them and the rows themselves stay where they are.
     """
-    rows, known = rows.where(F.isnotnull(key)), known.toDF(key)
+    known = known.toDF(key).distinct()
     if has_small_input(known) or fits_broadcast(known):
-        return rows.join(known, key, "left_anti")
-    unknown = rows.select(key).distinct().join(known.distinct(), key, "left_anti")
-    return skew_join(rows, reusable(unknown, "unknown-keys"), key, "left_semi")
-
-
-def _told_apart(left: DataFrame, right: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    clashing = (set(left.columns) & set(right.columns)) - {key}
-    if not clashing:
-        return left, right
-    return (
-        left.withColumnsRenamed({name: f"{name}_x" for name in clashing}),
-        right.withColumnsRenamed({name: f"{name}_y" for name in clashing}),
-    )
+        matched = rows.join(known.withColumn(name, F.lit(False)), key, "left")
+        return matched.withColumn(name, F.expr(f"coalesce({name}, {key} IS NOT NULL)"))
+    unknown = materialize(rows.select(key).dropna().distinct().join(known, key, "left_anti"), "unknown-keys")
+    return skew_join(rows, unknown.withColumn(name, F.lit(True)), key, "left").fillna({name: False})
+
+
+def _left_join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+    clashing = set(left.columns) & set(right.columns) - set(on)
+    if clashing:
+        left = left.withColumnsRenamed({name: f"{name}_x" for name in clashing})
+        right = right.withColumnsRenamed({name: f"{name}_y" for name in clashing})
+    return left.join(right, on, "left")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import date
+from itertools import groupby
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -25,27 +27,38 @@ def pivot_values(rows: DataFrame, column: str) -> list:
 def count_pivot(rows: DataFrame, key: str, column: str, names: Mapping[Any, str]) -> DataFrame:
     """One row per key and one count column per listed value, named by ``names`` and 0 where there are no rows.
 
-    Rows with a null key or value are left out. A key whose values are all unlisted has a row of zeros.
+    Rows with a null key or value are left out. A key whose values are all unlisted has a row of zeros. Spark's
+    pivot shuffles every partial row at full width, so for many dates use ``with_dense_counts``.
     """
-    return spread_counts(count_vectors(rows, key, column, list(names), "counts"), "counts", list(names.values()))
+    wide = rows.dropna(subset=[key, column]).groupBy(key).pivot(column, list(names)).count()
+    return wide.toDF(key, *names.values()).fillna(0)
 
 
-def count_vectors(rows: DataFrame, key: str, column: str, values: Sequence, name: str) -> DataFrame:
-    """``count_pivot`` with the counts packed in one array, in the order of ``values``.
+def with_dense_counts(rows: DataFrame, counts: str, dates: Sequence[date]) -> DataFrame:
+    """Turn a column of ``(day, count)`` entries into an array with a count for each of the distinct ``dates``.
 
-    Spark generates no code for rows of over a hundred columns, so jobs carry the array through their joins
-    and spread it last.
+    Entries of other days are dropped. An entry finds its place by arithmetic within a range of consecutive
+    dates, and zeros fill the gap before it, so the work per row is linear in the number of dates.
     """
-    known = rows.where(f"`{key}` IS NOT NULL AND `{column}` IS NOT NULL")
-    if not values:
-        return known.select(key).distinct().withColumn(name, F.expr("CAST(array() AS array<bigint>)"))
-    wide = known.groupBy(key).pivot(column, [str(value) for value in values]).count()
-    cells = ", ".join(f"coalesce({_quoted(cell)}, 0L)" for cell in wide.columns[1:])
-    return wide.selectExpr(key, f"array({cells}) AS {name}")
+    ranges = [list(run) for _, run in groupby(enumerate(dates), lambda placed: placed[1].toordinal() - placed[0])]
+    cases = [
+        f"WHEN e.day >= DATE '{first}' AND e.day <= DATE '{last}' THEN {start} + datediff(e.day, DATE '{first}')"
+        for (start, first), (_, last) in ((run[0], run[-1]) for run in ranges)
+    ]
+    place = f"CASE {' '.join(cases)} END" if cases else "int(NULL)"
+    placed = f"filter(transform({counts}, e -> struct({place} AS place, e.count AS count)), e -> e.place IS NOT NULL)"
+    closed = f"array_append(sort_array({placed}), struct({len(dates)} AS place, 0L AS count))"
+    gap = f"e.place - coalesce(get({counts}, i - 1).place, -1) - 1"
+    filled = f"flatten(transform({counts}, (e, i) -> array_append(array_repeat(0L, {gap}), e.count)))"
+    return rows.withColumn(counts, F.expr(closed)).withColumn(counts, F.expr(f"slice({filled}, 1, {len(dates)})"))
 
 
 def spread_counts(rows: DataFrame, array: str, names: Sequence[str]) -> DataFrame:
-    """Replace an array column, in its place, by one column per element. A null array gives nulls."""
+    """Replace an array column, in its place, by one column per element. A null array gives nulls.
+
+    Spark generates no code for rows of over a hundred columns, so jobs carry the array through their joins
+    and spread it last.
+    """
     cells = [f"{array}[{place}] AS {_quoted(name)}" for place, name in enumerate(names)]
     return rows.selectExpr(*(term for name in rows.columns for term in (cells if name == array else [_quoted(name)])))
 

@@ -21,7 +21,7 @@ MIN_HOT_SHARE = 0.001
 # The most copies of one row that are made in one go.
 COPIES_PER_CHUNK = 50_000
 
-_SALT = "join_salt"
+SALT = "join_salt"
 
 
 def equi_join(
@@ -35,14 +35,6 @@ def equi_join(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def hot_keys(rows: DataFrame, key: str) -> frozenset:
-    """The values of ``key`` that alone would fill over half a task's fair share. Small input has none."""
-    if has_small_input(rows):
-        return frozenset()
-    share = max(MIN_HOT_SHARE, 0.5 / task_count(rows.sparkSession))
-    return frozenset(row[0] for row in heavy_hitters(rows, key, share, share / 2).collect())
-
-
 def skew_join(
     many: DataFrame,
     few: DataFrame,
@@ -59,37 +51,40 @@ def skew_join(
     """
     on = [on] if isinstance(on, str) else list(on)
     counted = many if skewed_like is None else skewed_like
-    if many.isStreaming or has_small_input(counted) or fits_broadcast(few):
+    cannot_skew = many.isStreaming or has_small_input(counted) or fits_broadcast(few)
+    hot = frozenset() if cannot_skew else hot_keys(counted, on[0])
+    if not hot:
         return equi_join(many, few, on, how, null_safe)
-    return salted_join(many, few, on, how, hot_left=hot_keys(counted, on[0]), null_safe=null_safe)
+    scattered, copied = with_salt(many, on[0], scatter=hot), with_salt(few, on[0], copy=hot)
+    return equi_join(scattered, copied, [*on, SALT], how, null_safe).drop(SALT)
 
 
-def salted_join(
-    left: DataFrame,
-    right: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    hot_left: Set = frozenset(),
-    hot_right: Set = frozenset(),
-    null_safe: bool = False,
-) -> DataFrame:
-    """``equi_join`` that scatters the rows of the given hot values of ``on[0]`` and copies their partners.
+def hot_keys(rows: DataFrame, key: str) -> frozenset:
+    """The values of ``key`` that alone would fill over half a task's fair share. Small input has none."""
+    if has_small_input(rows):
+        return frozenset()
+    share = max(MIN_HOT_SHARE, 0.5 / task_count(rows.sparkSession))
+    return frozenset(row[0] for row in heavy_hitters(rows, key, share, share / 2).collect())
+
 
-    ``hot_right`` is for inner and left joins on a single column, and must hold only values that occur in ``right``.
+def with_salt(rows: DataFrame, key: str, scatter: Set = frozenset(), copy: Set = frozenset()) -> DataFrame:
+    """Give each row of a ``scatter`` key one of all salts, a ``copy`` key all of them, and other keys salt 0.
+
+    The salt hashes the row and its partition: identical rows still spread, and a retried task gives every row
+    the salt it had before, which a random number would not.
     """
-    hot_right = hot_right - hot_left
-    if not hot_left and not hot_right:
-        return equi_join(left, right, on, how, null_safe)
-    if hot_right and (len(on) > 1 or how not in ("inner", "left")):
-        raise ValueError("Only inner and left joins on one column can scatter their right side.")
+    salts = task_count(rows.sparkSession)
+    scattered = F.expr(f"CAST(pmod(xxhash64(spark_partition_id(), *), {salts}) AS int)")
+    salt = F.when(is_among(key, scatter), scattered).otherwise(0) if scatter else F.lit(0)
+    if copy:
+        salt = F.explode(F.when(is_among(key, copy), F.expr(f"sequence(0, {salts - 1})")).otherwise(F.array(salt)))
+    return rows.withColumn(SALT, salt)
 
-    left = _with_salt(left, on[0], scatter=hot_left, copy=hot_right)
-    right = _with_salt(right, on[0], scatter=hot_right, copy=hot_left)
-    if how != "left" or not hot_right:
-        return equi_join(left, right, [*on, _SALT], how, null_safe).drop(_SALT)
-    # A hot right key has a match under some salt, so its copies that found none must not stay as unmatched rows.
-    joined = equi_join(left, right.withColumn("join_matched", F.lit(True)), [*on, _SALT], how, null_safe)
-    return joined.where(F.isnotnull("join_matched") | ~_is_among(on[0], hot_right)).drop(_SALT, "join_matched")
+
+def is_among(key: str, values: Set) -> Column:
+    """Membership in a set that may hold null; never unknown."""
+    listed = F.col(key).isin([value for value in values if value is not None])
+    return F.when(F.isnull(key), None in values).otherwise(listed)
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -98,7 +93,7 @@ def spread(rows: DataFrame) -> DataFrame:
     The partition count is fixed, because adaptive execution would see only the rows' few bytes and put
     them together again.
     """
-    hashed = rows.selectExpr("*", "xxhash64(*) AS row_hash")
+    hashed = rows.selectExpr("*", "xxhash64(spark_partition_id(), *) AS row_hash")
     return hashed.repartition(task_count(rows.sparkSession), "row_hash").drop("row_hash")
 
 
@@ -112,22 +107,3 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     chunk_size = f"CAST(least({copies} - first_copy, {COPIES_PER_CHUNK}) AS int)"
     repeated = spread(chunks).selectExpr("*", f"explode(array_repeat(true, {chunk_size})) AS is_copy")
     return repeated.drop(copies, "first_copy", "is_copy")
-
-
-def _is_among(key: str, values: Set) -> Column:
-    listed = F.col(key).isin([value for value in values if value is not None])
-    return F.when(F.isnull(key), None in values).otherwise(listed)
-
-
-def _with_salt(rows: DataFrame, key: str, scatter: Set, copy: Set) -> DataFrame:
-    """Give each row of a ``scatter`` key one of all salts, a ``copy`` key all of them, and other keys salt 0.
-
-    The salt hashes the row and its partition: identical rows still spread, and a retried task gives every row
-    the salt it had before, which a random number would not.
-    """
-    salts = task_count(rows.sparkSession)
-    scattered = F.expr(f"CAST(pmod(xxhash64(spark_partition_id(), *), {salts}) AS int)")
-    salt = F.when(_is_among(key, scatter), scattered).otherwise(0) if scatter else F.lit(0)
-    if copy:
-        salt = F.explode(F.when(_is_among(key, copy), F.expr(f"sequence(0, {salts - 1})")).otherwise(F.array(salt)))
-    return rows.withColumn(_SALT, salt)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelmill.operators.joins import NO_HOT_KEYS, left_enrich, presence_flag
+from panelmill.operators.joins import left_enrich, presence_flag
 from panelmill.operators.sets import absent_pairs, union_all
 from panelmill.operators.skew import skew_join
 from panelmill.plans.audit.snapshot import VARIABLE, campaign_panels, snapshot_of
@@ -23,7 +23,7 @@ def member_states(spark: SparkSession, folder: str) -> DataFrame:
     sessions = tables.app_devices.selectExpr("pdev_p_id AS p_id", "pdev_session_status AS state")
     permissions = tables.geoloc.selectExpr("panelist_code AS p_codigo", "geo_state AS state")
     cohort = cohort_members(tables, STUDY).select("p_id", "p_codigo")
-    members = left_enrich(cohort, "p_id", [sessions], hot_in_base=NO_HOT_KEYS)
+    members = left_enrich(cohort, "p_id", [sessions], even_base=True)
     return left_enrich(members.drop("p_id"), "p_codigo", [permissions])
 
 
@@ -37,7 +37,7 @@ def member_attributes(spark: SparkSession, folder: str) -> DataFrame:
     tables = PanelTables(spark, folder)
     attributes = {"interest": STUDY.interest_variables, "SEL": STUDY.sel_variables}
     answers = [profile_answers(tables, variables, name) for name, variables in attributes.items()]
-    return left_enrich(tables.members, "p_id", answers, hot_in_base=NO_HOT_KEYS).select("p_codigo", *attributes)
+    return left_enrich(tables.members, "p_id", answers, even_base=True).select("p_codigo", *attributes)
 
 
 def cohort_permission_changes(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from panelmill.functions.dates import date_from_key, parse_date
 from panelmill.operators.groups import group_mode
-from panelmill.operators.joins import dangling_rows
+from panelmill.operators.joins import dangling_flag
 from panelmill.operators.sets import union_all
 from panelmill.operators.sizing import reusable
 from panelmill.operators.skew import equi_join, skew_join
@@ -31,9 +31,9 @@ class KeyRule(NamedTuple):
     parent_column: str
     parent_filter: str = "true"
 
-    def bad_rows(self, tables: PanelTables) -> DataFrame:
+    def flagged(self, rows: DataFrame, tables: PanelTables, flag: str) -> DataFrame:
         known = tables.read(self.parent_table).where(self.parent_filter).select(self.parent_column)
-        return dangling_rows(tables.read(self.table), self.column, known)
+        return dangling_flag(rows, self.column, known, flag)
 
 
 class FormatRule(NamedTuple):
@@ -43,10 +43,12 @@ class FormatRule(NamedTuple):
     column: str
     parser: Callable[[str], Column]
 
-    def bad_rows(self, tables: PanelTables) -> DataFrame:
-        return tables.read(self.table).where(F.isnotnull(self.column) & self.parser(self.column).isNull())
+    def flagged(self, rows: DataFrame, tables: PanelTables, flag: str) -> DataFrame:
+        return rows.withColumn(flag, F.isnotnull(self.column) & self.parser(self.column).isNull())
 
 
+Rule = KeyRule | FormatRule
+
 RULES = (
     KeyRule("eventos_panelista", "evt_p_id", "panelistas", "p_id"),
     KeyRule("eventos_panelista", "evt_enc_id", "catalogos", "cat_id", "cat_tipo = 'encuesta'"),
@@ -69,42 +71,47 @@ MEMBER_LINKS = (
 )
 
 
-def validate_sources(tables: PanelTables, quarantine: str, rules: Sequence[KeyRule | FormatRule] = RULES) -> DataFrame:
+def validate_sources(tables: PanelTables, quarantine: str, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Replace the quarantine by the rows that break a rule, and return each checked column's counts.
 
     A quarantined row has its ``table_name``, the failed ``column_name`` and the whole ``record`` as JSON.
     Nulls break no rule and are counted apart. Raises ``SchemaError`` first if a source has drifted.
     """
-    spark, checked = tables.spark, sorted({rule.table for rule in rules})
-    tables.check_schemas(sorted({*checked, *(rule.parent_table for rule in rules if isinstance(rule, KeyRule))}))
-
-    def quarantined_by(rule: KeyRule | FormatRule) -> DataFrame:
-        fields = ", ".join(tables.read(rule.table).columns)
-        return rule.bad_rows(tables).selectExpr(
-            f"'{rule.table}' AS table_name",
-            f"'{rule.column}' AS column_name",
-            f"to_json(struct({fields}), map('timestampNTZFormat', '{TIME_FORMAT}')) AS record",
-        )
+    spark = tables.spark
+    by_table = {rule.table: [other for other in rules if other.table == rule.table] for rule in rules}
+    tables.check_schemas(sorted({*by_table, *(rule.parent_table for rule in rules if isinstance(rule, KeyRule))}))
 
     def write_quarantine() -> DataFrame:
         with scratch_scope(spark):
-            bad_rows = run_together(spark, [partial(quarantined_by, rule) for rule in rules])
+            bad_rows = run_together(spark, [partial(_bad_rows, tables, *checks) for checks in by_table.items()])
             return publish(union_all(bad_rows), quarantine)
 
     def count_rows() -> DataFrame:
-        columns = {table: [rule.column for rule in rules if rule.table == table] for table in checked}
-        return materialize(union_all(_column_totals(tables, *table) for table in columns.items()), "totals")
+        return materialize(union_all(_column_totals(tables, *checks) for checks in by_table.items()), "totals")
 
     bad, totals = run_together(spark, [write_quarantine, count_rows])
     bad_counts = bad.groupBy("table_name", "column_name").agg(F.expr("count(*) AS bad_rows"))
     return totals.join(bad_counts, ["table_name", "column_name"], "left").fillna({"bad_rows": 0}).drop("table_name")
 
 
-def _column_totals(tables: PanelTables, table: str, columns: list[str]) -> DataFrame:
-    """The row and null counts of several columns of one table, from one scan."""
+def _bad_rows(tables: PanelTables, table: str, rules: Sequence[Rule]) -> DataFrame:
+    """A table's rows once for each rule they break, from one scan of all its columns."""
+    rows = tables.read(table)
+    record = f"to_json(struct({', '.join(rows.columns)}), map('timestampNTZFormat', '{TIME_FORMAT}')) AS record"
+    flags = {rule.column: f"bad_{rule.column}" for rule in rules}
+    for rule in rules:
+        rows = rule.flagged(rows, tables, flags[rule.column])
+    failed = ", ".join(f"if({flag}, '{column}', NULL)" for column, flag in flags.items())
+    return rows.where(" OR ".join(flags.values())).selectExpr(
+        f"'{table}' AS table_name", f"explode(array_compact(array({failed}))) AS column_name", record
+    )
+
+
+def _column_totals(tables: PanelTables, table: str, rules: Sequence[Rule]) -> DataFrame:
+    """The row and null counts of a table's checked columns, from one scan of just those."""
     counts = ", ".join(
         f"struct('{name}' AS column_name, count(*) AS total_rows, count_if({name} IS NULL) AS null_rows)"
-        for name in columns
+        for name in (rule.column for rule in rules)
     )
     totals = tables.read(table).selectExpr(f"array({counts}) AS counts")
     return totals.selectExpr(f"'{table}' AS table_name", "inline(counts)")

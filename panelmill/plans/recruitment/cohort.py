@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelmill.operators.joins import left_enrich
-from panelmill.operators.skew import hot_keys, salted_join, skew_join
+from panelmill.operators.skew import skew_join
 from panelmill.settings import StudySettings
 from panelmill.sources.tables import PanelTables
 
@@ -50,9 +50,7 @@ def invitations_and_activations(tables: PanelTables, study: StudySettings, named
 
 def member_invitations(tables: PanelTables, study: StudySettings, *lists: DataFrame) -> DataFrame:
     """Every invitation of a known member, with the member's columns, left-joined to some lists by ``p_id``."""
-    invited = invitations(tables, study)
-    hot = hot_keys(invited, "p_id")
-    return left_enrich(salted_join(invited, tables.members, ["p_id"], hot_left=hot), "p_id", lists, hot_in_base=hot)
+    return left_enrich(invitations(tables, study), "p_id", lists, [tables.members]).where("p_codigo IS NOT NULL")
 
 
 def study_activations(tables: PanelTables, study: StudySettings) -> DataFrame:

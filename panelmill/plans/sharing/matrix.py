@@ -8,11 +8,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelmill.operators.pivot import count_vectors, pivot_values, row_total, spread_counts
-from panelmill.operators.sizing import reusable
-from panelmill.operators.skew import skew_join
+from panelmill.functions.dates import day_literal
+from panelmill.operators.pivot import pivot_values, row_total, spread_counts, with_dense_counts
 from panelmill.plans.recruitment.cohort import cohort_members
 from panelmill.settings import StudySettings
+from panelmill.sources.scratch import materialize
 from panelmill.sources.tables import PanelTables
 
 DAY_COUNTS = "day_counts"
@@ -33,20 +33,31 @@ def record_totals(tables: PanelTables) -> DataFrame:
     return dated_records(tables).groupBy("p_codigo").agg(F.expr("count(*) AS Days"))
 
 
-def cohort_records(tables: PanelTables, study: StudySettings) -> DataFrame:
-    """The cohort's dated records. This is the matrix in long form, which suits any number of dates."""
-    cohort = reusable(cohort_members(tables, study).select("p_codigo"), "cohort")
-    return skew_join(dated_records(tables).select("p_codigo", "record_date"), cohort, "p_codigo", "left_semi")
+def daily_counts(tables: PanelTables, study: StudySettings, dates: Sequence[date] | None = None) -> DataFrame:
+    """The matrix in long form, which suits any number of dates: the cohort's ``count`` of records per code and ``day``.
+
+    With ``dates``, a member's records on all other days are counted together under a null day.
+    """
+    day = F.col("record_date")
+    if dates is not None:
+        day = F.when(day.isin([day_literal(listed) for listed in dates]), day)
+    counts = dated_records(tables).groupBy("p_codigo", day.alias("day")).count()
+    return counts.join(cohort_members(tables, study), "p_codigo", "left_semi")
 
 
 def packed_matrix(
     tables: PanelTables, study: StudySettings, dates: Sequence[date] | None = None
 ) -> tuple[DataFrame, list[str]]:
     """The matrix with its counts in the array ``day_counts``, and the column name of each element."""
-    records = cohort_records(tables, study)
-    dates = pivot_values(records, "record_date") if dates is None else list(dict.fromkeys(dates))
-    vectors = count_vectors(records, "p_codigo", "record_date", dates, DAY_COUNTS)
-    return vectors.withColumn("Days", row_total(DAY_COUNTS)), [date_column(day) for day in dates]
+    # A member has one entry per day, so the calendar bounds the list.
+    entries = F.expr(f"collect_list(struct(day, count)) AS {DAY_COUNTS}")
+    members = daily_counts(tables, study, dates).groupBy("p_codigo").agg(entries)
+    if dates is None:
+        members = materialize(members, "day-counts")
+        dates = pivot_values(members.selectExpr(f"inline({DAY_COUNTS})"), "day")
+    dates = list(dict.fromkeys(dates))
+    matrix = with_dense_counts(members, DAY_COUNTS, dates).withColumn("Days", row_total(DAY_COUNTS))
+    return matrix, [date_column(day) for day in dates]
 
 
 def activity_matrix(tables: PanelTables, study: StudySettings, dates: Sequence[date] | None = None) -> DataFrame:

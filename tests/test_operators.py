@@ -18,7 +18,7 @@ from panelmill.operators.clustering import k_means
 from panelmill.operators.graph import connected_components
 from panelmill.operators.groups import group_mode, latest_with_ties, string_collapse, top_one_per_group
 from panelmill.operators.ordering import exact_quantiles, global_row_number
-from panelmill.operators.pivot import coerce_types, count_pivot, pivot_values
+from panelmill.operators.pivot import coerce_types, count_pivot, pivot_values, with_dense_counts
 from panelmill.operators.sets import absent_pairs, set_fingerprints
 from panelmill.operators.timelines import day_stretches, next_event, sessionize, state_periods
 from panelmill.sources.literals import literal_table
@@ -211,6 +211,15 @@ def test_pivot_fills_zeros_skips_nulls_and_refuses_to_drop_columns(spark):
         pivot_values(narrow.range(3), "id")
 
 
+@pytest.mark.parametrize("listed", [[1, 2, 3, 7, 8, 30], [8, 9, 2, 1], [5], []])
+def test_dense_counts_follow_the_given_dates_in_any_order(spark, listed):
+    members = [{}, {1: 4}, {30: 1, 2: 2, 8: 3}, {day: day for day in range(1, 31)}]
+    entries = [([{"day": date(2022, 6, day), "count": n} for day, n in counts.items()],) for counts in members]
+    rows = literal_table(spark, entries, "counts array<struct<day date, count bigint>>")
+    dense = with_dense_counts(rows, "counts", [date(2022, 6, day) for day in listed])
+    assert [row.counts for row in dense.collect()] == [[counts.get(day, 0) for day in listed] for counts in members]
+
+
 def test_coerce_types_leaves_only_text_and_doubles(spark):
     rows = literal_table(spark, [("7", 7, True, date(1970, 1, 3))], "text string, n int, flag boolean, day date")
     assert coerce_types(rows).collect() == [("7", 7.0, 1.0, 2.0)]

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from panelmill.operators import skew
 from panelmill.operators.groups import latest_with_ties, with_group_totals
-from panelmill.operators.joins import dangling_rows, left_enrich, presence_flag
+from panelmill.operators.joins import dangling_flag, left_enrich, presence_flag, with_lookups
 from panelmill.operators.sketches import heavy_hitters
-from panelmill.operators.skew import equi_join, hot_keys, repeat_rows, salted_join, skew_join
+from panelmill.operators.skew import equi_join, hot_keys, repeat_rows, skew_join
 from panelmill.sources.literals import literal_table
 from tests.support import bag, executed_plan, rows_per_task
 
@@ -62,15 +64,30 @@ def test_repeat_rows_spreads_the_copies_of_one_row(many_tasks, monkeypatch):
     assert_balanced(repeated, sum(counts.values()))
 
 
+def keyed(session, value: str, **sizes: int):
+    """A table with so many rows, partly identical, for each key. ``none`` stands for the null key."""
+    rows = [(None if key == "none" else key, n % 7) for key, size in sizes.items() for n in range(size)]
+    return literal_table(session, rows, f"key string, {value} int")
+
+
 @pytest.mark.parametrize("null_safe", [False, True])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_changes_no_row(large_scale, how, null_safe):
-    left = literal_table(large_scale, [(key, n % 2) for key in (1, 2, 3, 4, None) for n in range(5)], "key int, a int")
-    right = literal_table(large_scale, [(key, n % 2) for key in (1, 2, 5, None) for n in range(3)], "key int, b int")
-    expected = bag(equi_join(left, right, ["key"], how, null_safe))
-    assert bag(salted_join(left, right, ["key"], how, {1, 3, None}, null_safe=null_safe)) == expected
-    if how in ("inner", "left"):
-        assert bag(salted_join(left, right, ["key"], how, {1, 4}, {1, 2, 5}, null_safe)) == expected
+    many = keyed(large_scale, "a", hot=20, hot_alone=20, none=20, cold=2, cold_alone=1)
+    few = keyed(large_scale, "b", hot=2, none=2, cold=2, unused=1)
+    salted = skew_join(many, few, "key", how, null_safe)
+    assert "join_salt" in executed_plan(salted)
+    assert bag(salted) == bag(equi_join(many, few, ["key"], how, null_safe))
+
+
+def test_left_enrich_shuffles_each_table_once_and_changes_no_row(many_tasks):
+    base = keyed(many_tasks, "a", in_base=40, none=40, everywhere=9, in_first=1, in_second=2, in_lists=1, cold=1)
+    first = keyed(many_tasks, "b", in_first=40, none=40, everywhere=9, in_lists=9, in_base=1, unused=40)
+    second = keyed(many_tasks, "c", in_second=40, everywhere=9, in_lists=9, cold=1)
+    lookup = keyed(many_tasks, "d", in_base=1, in_second=2, cold=1)
+    enriched = left_enrich(base, "key", [first, second], [lookup])
+    assert bag(enriched) == bag(with_lookups(base, "key", first, second, lookup))
+    assert len(re.findall(r"Exchange hashpartitioning\(key#\d+, join_salt", executed_plan(enriched))) == 4
 
 
 def test_a_small_side_is_broadcast_without_salting(spark):
@@ -108,7 +125,8 @@ def test_presence_flag_repeats_rows_unless_told_not_to(spark):
 
 
 @pytest.mark.parametrize("session", ["spark", "large_scale"])
-def test_dangling_rows_keep_repeats_and_leave_out_nulls(request, session):
+def test_dangling_flag_keeps_repeats_and_passes_nulls(request, session):
     session = request.getfixturevalue(session)
     rows = literal_table(session, [(1,), (2,), (2,), (None,)], "key int")
-    assert bag(dangling_rows(rows, "key", literal_table(session, [(1,), (1,), (None,)], "id int"))) == {(2,): 2}
+    flagged = dangling_flag(rows, "key", literal_table(session, [(1,), (1,), (None,)], "id int"), "dangles")
+    assert bag(flagged) == {(1, False): 1, (2, True): 2, (None, False): 1}
