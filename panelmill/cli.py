@@ -115,7 +115,7 @@ def load_activity(tables: PanelTables, given: Namespace) -> None:
 
 def load_permissions(tables: PanelTables, given: Namespace) -> None:
     """Merge the permission log into the table of current permissions."""
-    CurrentPermissions(tables.spark, given.folder).replay(tables.geoloc)
+    CurrentPermissions(tables.spark, given.folder).catch_up(tables.geoloc)
 
 
 def stream(tables: PanelTables, given: Namespace) -> None:

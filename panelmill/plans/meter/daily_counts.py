@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from panelmill.functions.dates import date_from_key, day_literal, is_date_key
 from panelmill.session import run_together
-from panelmill.sources.files import join_path
+from panelmill.sources.files import create_marker, join_path, list_names
 from panelmill.sources.schemas import SCHEMAS
 from panelmill.sources.scratch import materialize, scratch_scope
 from panelmill.sources.stored_table import StoredTable, added, highest
@@ -32,6 +33,7 @@ class DailyActivityCounts:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.quarantine_path = join_path(folder, "quarantine")
+        self.sizes_path = join_path(folder, "load-sizes")
         keys = ["activity_date", "device_key", "activity_month"]
         self.table = StoredTable(spark, join_path(folder, "counts"), _SCHEMA, keys, partition_by="activity_month")
 
@@ -54,13 +56,15 @@ class DailyActivityCounts:
         """Merge the loads of ``activity`` that are still missing and return their names.
 
         There is one load per month of ``load_date``, and a last one of the rows without one. Offer a month only
-        when it is complete.
+        when it is complete: a load that has grown since it was merged is an error.
         """
-        named = activity.withColumn("load_name", F.expr(f"coalesce(left(string(load_date), 7), '{UNDATED_LOAD}')"))
+        rows_by_date = dict(activity.groupBy("load_date").count().collect())
         finished = set(self.table.batches())
-        load_dates = [day for (day,) in activity.select("load_date").distinct().collect()]
-        new_dates = [day for day in load_dates if _load_name(day) not in finished]
-        if len(new_dates) < len(load_dates):
+        self._check_sizes(rows_by_date, finished)
+
+        new_dates = [day for day in rows_by_date if _load_name(day) not in finished]
+        named = activity.withColumn("load_name", F.expr(f"coalesce(left(string(load_date), 7), '{UNDATED_LOAD}')"))
+        if finished:
             # The bound on the plain column lets the scan skip the files of finished loads.
             since = F.col("load_date") >= day_literal(min(filter(None, new_dates), default=date.max))
             named = named.where((since | F.isnull("load_date")) & ~F.col("load_name").isin(*finished))
@@ -69,6 +73,19 @@ class DailyActivityCounts:
             self._merge_loads(pending, named)
         return pending
 
+    def _check_sizes(self, rows_by_date: dict[date | None, int], finished: set[str]) -> None:
+        """Note each new load's size in a marker's name, and refuse to skip rows that a finished load didn't have."""
+        sizes = Counter()
+        for day, rows in rows_by_date.items():
+            sizes[_load_name(day)] += rows
+        noted = [marker.split(".") for marker in list_names(self.spark, self.sizes_path)]
+        for name, size in sizes.items():
+            earlier = [int(rows) for load, rows in noted if load == name]
+            if name in finished and size > max(earlier, default=size):
+                raise ValueError(f"Load {name} has grown since it was merged. Load an open month with merge_load.")
+            if name not in finished and size not in earlier:
+                create_marker(self.spark, join_path(self.sizes_path, f"{name}.{size}"))
+
     def _merge_loads(self, names: list[str], rows: DataFrame) -> None:
         """Count all the loads in one scan, then commit them one by one, each after its rejects are safe."""
         usable = F.coalesce(F.isnotnull("device_key") & is_date_key("activity_date_key"), F.lit(False))

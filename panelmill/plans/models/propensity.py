@@ -65,7 +65,7 @@ def _before_invitation(tables: PanelTables, study: StudySettings, as_of: date) -
     )
     installed = earlier(tables.app_devices.withColumnRenamed("pdev_p_id", "p_id"), "pdev_creation_timestamp")
     installs = installed.groupBy("p_id").agg(
-        F.expr("count(*) AS installs"), F.expr("count_if(lower(pdev_platform) = 'android') AS android_installs")
+        F.expr("count(*) AS installs"), F.expr("count_if(pdev_platform RLIKE '(?i)android') AS android_installs")
     )
     members = with_lookups(with_age(tables.members, as_of), "p_id", history, events, installs)
     return members.select(

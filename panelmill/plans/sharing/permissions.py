@@ -16,6 +16,7 @@ from panelmill.sources.stored_table import StoredTable
 from panelmill.sources.tables import PanelTables
 
 _SCHEMA = "panelist_code string, geo_id bigint, geo_state string, geo_date timestamp_ntz"
+_UP_TO = "ids_up_to_"
 _IS_NEWER = "(new.geo_date, new.geo_id) > (old.geo_date, old.geo_id)"
 _KEEP_LATEST = {name: f"if({_IS_NEWER}, new.{name}, old.{name})" for name in ("geo_id", "geo_state", "geo_date")}
 
@@ -40,14 +41,19 @@ class CurrentPermissions:
             with scratch_scope(self.table.spark):
                 self.table.merge(name, reusable(latest_permissions(changes), "permissions"), _KEEP_LATEST)
 
-    def replay(self, log: DataFrame, batches: int = 3) -> None:
-        """Merge a backlog in equal ranges of ``geo_id``, so that a restart goes on with the first unfinished range."""
-        lowest, highest = log.selectExpr("min(geo_id)", "max(geo_id)").first()
+    def catch_up(self, log: DataFrame, batches: int = 3) -> None:
+        """Merge the changes that arrived after the last finished batch, in equal ranges of ``geo_id``.
+
+        Ids rise with arrival, so a restart, like the next day's run, goes on where the table ends.
+        """
+        merged = [int(name.removeprefix(_UP_TO)) for name in self.table.batches() if name.startswith(_UP_TO)]
+        backlog = log.where(f"geo_id > {max(merged)}") if merged else log
+        lowest, highest = backlog.selectExpr("min(geo_id)", "max(geo_id)").first()
         if lowest is None:
             return
-        span = max(highest - lowest + 1, batches)
-        for start, end in pairwise(lowest + span * cut // batches for cut in range(batches + 1)):
-            self.merge_batch(f"ids_{start}_to_{end - 1}", log.where(f"geo_id BETWEEN {start} AND {end - 1}"))
+        cuts = sorted({lowest + (highest - lowest + 1) * cut // batches for cut in range(batches + 1)})
+        for start, end in pairwise(cuts):
+            self.merge_batch(f"{_UP_TO}{end - 1}", log.where(f"geo_id BETWEEN {start} AND {end - 1}"))
 
 
 def permission_periods(tables: PanelTables) -> DataFrame:

@@ -53,7 +53,7 @@ def sharing_meter_agreement(spark: SparkSession, folder: str) -> DataFrame:
 def geoloc_current_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the permission log batch by batch into a new table of current permissions."""
     current = permissions.CurrentPermissions(spark, scratch_folder(spark, "permissions"))
-    current.replay(PanelTables(spark, folder).geoloc)
+    current.catch_up(PanelTables(spark, folder).geoloc)
     return current.read()
 
 

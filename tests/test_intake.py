@@ -91,15 +91,16 @@ def test_validation_quarantines_whole_rows_and_a_rerun_replaces_them(spark, tmp_
         validate_sources(tables.replacing(panelistas=tables.members.drop("p_pais")), tmp_path, rules)
 
 
-def test_a_permission_replay_resumes_and_does_not_depend_on_its_cuts(spark, awkward, tmp_path, monkeypatch):
+def test_current_permissions_resume_and_do_not_depend_on_the_cuts(spark, awkward, tmp_path, monkeypatch):
     log, current = PanelTables(spark, awkward).geoloc, CurrentPermissions(spark, tmp_path)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         stop_at_call(patch, stored_table, "create_marker", lambda *_: len(current.table.batches()) == 1)
-        current.replay(log, batches=3)
+        current.catch_up(log, batches=3)
     assert not current.read().isEmpty()
 
-    current.replay(log, batches=3)
-    assert len(current.table.batches()) == 3
+    for _ in range(2):
+        current.catch_up(log, batches=2)
+    assert current.table.batches() == ["ids_up_to_7399", "ids_up_to_14884", "ids_up_to_22201"]
     current.merge_batch("oldest_again", log.where("geo_id < 2000"))
     assert_same_table(current.read(), run_sql(awkward, statement("geoloc_current_upsert")))
 
@@ -120,3 +121,5 @@ def test_late_activity_goes_to_its_own_day_and_no_load_counts_twice(spark, tmp_p
     assert counts.read(last=date(2022, 3, 31)).collect() == [(7, date(2022, 3, 2), 3, 2, april)]
     assert counts.read(first=date(2022, 4, 19)).collect() == [(7, date(2022, 4, 19), 1, 1, april)]
     assert bag(counts.rejected().select("load_name", "device_key")) == bag([("2022-03", None), ("2022-04", 7)])
+    with pytest.raises(ValueError, match="Load 2022-04 has grown"):
+        counts.catch_up(panel(spark, behav_activity_ft=[*rows, rows[-1]]).activity)
