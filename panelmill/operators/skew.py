@@ -70,11 +70,11 @@ def hot_keys(rows: DataFrame, key: str) -> frozenset:
 def with_salt(rows: DataFrame, key: str, scatter: Set = frozenset(), copy: Set = frozenset()) -> DataFrame:
     """Give each row of a ``scatter`` key one of all salts, a ``copy`` key all of them, and other keys salt 0.
 
-    The salt hashes the row and its partition: identical rows still spread, and a retried task gives every row
-    the salt it had before, which a random number would not.
+    The salt comes from the row and its partition: identical rows still spread, and a retried task gives every
+    row the salt it had before, which a random number would not.
     """
     salts = task_count(rows.sparkSession)
-    scattered = F.expr(f"CAST(pmod(xxhash64(spark_partition_id(), *), {salts}) AS int)")
+    scattered = F.expr(f"int(pmod(bigint(hash(*)) + spark_partition_id(), {salts}))")
     salt = F.when(is_among(key, scatter), scattered).otherwise(0) if scatter else F.lit(0)
     if copy:
         salt = F.explode(F.when(is_among(key, copy), F.expr(f"sequence(0, {salts - 1})")).otherwise(F.array(salt)))

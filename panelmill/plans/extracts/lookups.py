@@ -72,7 +72,7 @@ def response_flags(spark: SparkSession, folder: str) -> DataFrame:
     tables = PanelTables(spark, folder)
     members = cohort_members(tables, STUDY).select("p_id", "p_codigo")
     opened = presence_flag(members, mail_lists(tables, STUDY).opens, "p_codigo", "opened", dedupe=True)
-    flagged = presence_flag(opened, activations(tables, STUDY, named=False), "p_id", "activated", default=0)
+    flagged = presence_flag(opened, activations(tables, STUDY), "p_id", "activated", default=0)
     return flagged.select("p_codigo", "activated", "opened")
 
 

@@ -26,26 +26,29 @@ def study_surveys(tables: PanelTables, study: StudySettings) -> DataFrame:
     return tables.names("encuesta", "evt_enc_id", "enc_nombre").where(F.col("enc_nombre").isin(*study.surveys))
 
 
-def study_events(tables: PanelTables, study: StudySettings, wanted: Column, named: bool = True) -> DataFrame:
-    """The wanted events on a study survey, with the member's id as ``p_id``, whether or not the member still exists.
+def study_events(tables: PanelTables, study: StudySettings, wanted: Column) -> DataFrame:
+    """The wanted events on a study survey, with ``enc_nombre`` and ``p_id``, whether or not the member still exists.
 
-    ``named`` adds ``enc_nombre``. Without it the join is a semi-join, whose result Spark knows to be no larger
-    than the events, so that later joins can broadcast it when it is small.
+    A study normally has a handful of survey ids. These become a filter, which reaches the scan as a join wouldn't.
     """
     events = tables.events.where(wanted).where("evt_p_id IS NOT NULL").withColumnRenamed("evt_p_id", "p_id")
-    return skew_join(events, study_surveys(tables, study), "evt_enc_id", "inner" if named else "left_semi")
+    names = tables.ids_named("encuesta", tuple(study.surveys))
+    if not names:
+        return skew_join(events, study_surveys(tables, study), "evt_enc_id")
+    name = F.try_element_at(F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values()))), "evt_enc_id")
+    return events.where(F.col("evt_enc_id").isin(*names)).withColumn("enc_nombre", name)
 
 
-def invitations(tables: PanelTables, study: StudySettings, named: bool = True) -> DataFrame:
-    return study_events(tables, study, is_invitation(study), named)
+def invitations(tables: PanelTables, study: StudySettings) -> DataFrame:
+    return study_events(tables, study, is_invitation(study))
 
 
-def activations(tables: PanelTables, study: StudySettings, named: bool = True) -> DataFrame:
-    return study_events(tables, study, is_activation(study), named)
+def activations(tables: PanelTables, study: StudySettings) -> DataFrame:
+    return study_events(tables, study, is_activation(study))
 
 
-def invitations_and_activations(tables: PanelTables, study: StudySettings, named: bool = True) -> DataFrame:
-    return study_events(tables, study, is_invitation(study) | is_activation(study), named)
+def invitations_and_activations(tables: PanelTables, study: StudySettings) -> DataFrame:
+    return study_events(tables, study, is_invitation(study) | is_activation(study))
 
 
 def member_invitations(tables: PanelTables, study: StudySettings, *lists: DataFrame) -> DataFrame:
@@ -56,16 +59,16 @@ def member_invitations(tables: PanelTables, study: StudySettings, *lists: DataFr
 def study_activations(tables: PanelTables, study: StudySettings) -> DataFrame:
     """Every activation of a known member, invited or not. Repeats stay."""
     members = tables.members.select("p_id", "p_codigo", "p_estado")
-    rows = skew_join(activations(tables, study, named=False), members, "p_id")
+    rows = skew_join(activations(tables, study), members, "p_id")
     return rows.select("p_codigo", "p_estado", "evt_subtipo_participacion")
 
 
 def invited_ids(tables: PanelTables, study: StudySettings) -> DataFrame:
-    return invitations(tables, study, named=False).select("p_id").distinct()
+    return invitations(tables, study).select("p_id").distinct()
 
 
 def activated_ids(tables: PanelTables, study: StudySettings) -> DataFrame:
-    return activations(tables, study, named=False).select("p_id").distinct()
+    return activations(tables, study).select("p_id").distinct()
 
 
 def cohort_members(tables: PanelTables, study: StudySettings) -> DataFrame:
@@ -87,7 +90,7 @@ def event_summary(events: DataFrame, study: StudySettings) -> DataFrame:
 
 def study_history(tables: PanelTables, study: StudySettings) -> DataFrame:
     """The ``event_summary`` of every invited id, from one scan of the event log."""
-    return event_summary(invitations_and_activations(tables, study, named=False), study).where("invitations > 0")
+    return event_summary(invitations_and_activations(tables, study), study).where("invitations > 0")
 
 
 def cohort_history(tables: PanelTables, study: StudySettings) -> DataFrame:
@@ -97,6 +100,6 @@ def cohort_history(tables: PanelTables, study: StudySettings) -> DataFrame:
 
 def first_activations(tables: PanelTables, study: StudySettings) -> DataFrame:
     """``p_codigo`` and ``activated_at`` of each member with a dated activation."""
-    dated = activations(tables, study, named=False).where("evt_fecha_creacion IS NOT NULL")
+    dated = activations(tables, study).where("evt_fecha_creacion IS NOT NULL")
     first = dated.groupBy("p_id").agg(F.expr("min(evt_fecha_creacion) AS activated_at"))
     return tables.members.join(first, "p_id").select("p_codigo", "activated_at")

@@ -81,7 +81,7 @@ def ab_test_activation(tables: PanelTables, study: StudySettings, as_of: date, d
     ).where(F.col("entered") < moment(as_of - timedelta(days)))
     entries = top_one_per_group(offers, ["p_id"], ["entered", "in_test"]).join(tables.members, "p_id", "left_semi")
 
-    answers = activations(tables, study, named=False).select("p_id", "evt_fecha_creacion")
+    answers = activations(tables, study).select("p_id", "evt_fecha_creacion")
     in_time = F.expr(f"any(evt_fecha_creacion BETWEEN entered AND entered + INTERVAL {days} DAYS) AS succeeded")
     outcomes = left_enrich(entries, "p_id", [answers], even_base=True).groupBy("p_id", "in_test").agg(in_time)
     counts = outcomes.selectExpr(

@@ -13,6 +13,8 @@ from panelmill.session import run_together
 from panelmill.sources.files import exists, join_path
 from panelmill.sources.schemas import SCHEMAS
 
+MAX_LISTED_IDS = 200
+
 
 class SchemaError(ValueError):
     """A source lacks a declared column or holds it with another type."""
@@ -50,6 +52,7 @@ class PanelTables:
         self.folder = folder
         self._given = frames
         self._scans: dict[str, DataFrame] = {}
+        self._ids: dict[tuple, dict[int, str] | None] = {}
 
     def replacing(self, **frames: DataFrame) -> PanelTables:
         """The same sources with some tables swapped, for example for one batch of a stream."""
@@ -72,6 +75,13 @@ class PanelTables:
         """One list of the catalog, such as ``encuesta`` or ``variable``, as an id and a name per row."""
         return self.catalog.where(F.col("cat_tipo") == kind).select("cat_id", "cat_nombre").toDF(id_column, name_column)
 
+    def ids_named(self, kind: str, names: tuple[str, ...]) -> dict[int, str] | None:
+        """The ids that have one of some names in a list of the catalog, or None if they are too many for a filter."""
+        if (kind, names) not in self._ids:
+            found = self.names(kind, "id", "name").where(F.col("name").isin(*names)).take(MAX_LISTED_IDS + 1)
+            self._ids.setdefault((kind, names), dict(found) if len(found) <= MAX_LISTED_IDS else None)
+        return self._ids[kind, names]
+
     def check_schemas(self, names: Iterable[str] = tuple(SCHEMAS)) -> None:
         """Raise ``SchemaError`` listing every missing table, missing column and wrong type.
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from panelmill.sources.files import is_folder, join_path
+from panelmill.sources.files import exists, is_folder, join_path
 from panelmill.sources.schemas import SCHEMAS
 from panelmill.sources.scratch import scratch_scope
 from panelmill.sources.stored_table import StoredTable
@@ -68,12 +68,15 @@ class LiveTable(ABC):
         With ``every``, such as ``"10 minutes"``, the query keeps running. Without it, it works off the files
         that are there and ends.
         """
+        checkpoint = join_path(self.folder, "checkpoint")
+        if self.result.batches() and not exists(self.tables.spark, checkpoint):
+            raise RuntimeError(f"{checkpoint} is gone, so it is unknown which files were counted. Use a new folder.")
         self.prepare()
         stream = self._arriving_files(inbox or self.tables.path(self.source), files_per_batch)
         writer = self.transform(self.tables.replacing(**{self.source: stream})).writeStream.outputMode("update")
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         with _local_state_partitions(self.tables.spark):
-            return writer.foreachBatch(self._on_batch).start(checkpointLocation=join_path(self.folder, "checkpoint"))
+            return writer.foreachBatch(self._on_batch).start(checkpointLocation=checkpoint)
 
     def catch_up(self, inbox: str | None = None, files_per_batch: int | None = None) -> DataFrame:
         """Work off the files that arrived since the last run, and return the table."""

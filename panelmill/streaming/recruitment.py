@@ -30,7 +30,7 @@ class RecruitmentStatus(LiveTable):
         self.study = study
 
     def transform(self, arriving: PanelTables) -> DataFrame:
-        return first_sightings(invitations_and_activations(arriving, self.study, named=False))
+        return first_sightings(invitations_and_activations(arriving, self.study).drop("enc_nombre"))
 
     def update(self, rows: DataFrame, batch: str) -> None:
         summary = materialize(event_summary(rows, self.study), "new-events")

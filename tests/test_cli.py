@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 import pytest
 
@@ -10,6 +11,7 @@ from panelmill import Wave
 from panelmill.catalog import QUERIES
 from panelmill.cli import main
 from panelmill.plans.statements import statement
+from panelmill.session import run_together
 from panelmill.settings import load_settings
 from tests.support import assert_same_table, csv_records, run_sql, sql_rows
 
@@ -34,6 +36,24 @@ def test_audit_takes_its_country_from_a_settings_file(spark, awkward, tmp_path):
     assert csv_records(tmp_path / "output_df1_2022_07_01.csv")[1].total() == len(findings) > 0
 
 
+def test_each_job_command_leaves_its_output(spark, sample, tmp_path):
+    commands = {
+        "report --as-of 2022-07-01 --target": "part-*",
+        "validate --quarantine": "part-*",
+        "export-mail --folder": "open.csv/part-*",
+        "backfill --first 2022-06-30 --last 2022-07-01 --folder": "output_df2_2022_06_30.csv/part-*",
+        "register --as-of 2022-07-01T06:00 --folder": "commits/*.2022-07-01.*",
+        "repair --as-of 2022-07-01 --folder": "commits/*.repair_2022_07_01.*",
+        "load-activity --folder": "counts/commits/*.2022-06.*",
+        "load-permissions --folder": "commits/*",
+        "stream sharing-lapses --as-of 2022-07-01 --folder": "result/commits/*",
+    }
+    outputs = {command: tmp_path / command.split()[0] for command in commands}
+    runs = [partial(main, [*command.split(), str(outputs[command]), "--tables", sample]) for command in commands]
+    run_together(spark, runs)
+    assert [command for command, written in commands.items() if not any(outputs[command].glob(written))] == []
+
+
 def test_settings_files_override_only_what_they_name(tmp_path):
     path = tmp_path / "study.toml"
     path.write_text('[study]\nsurveys = ["app_PT"]\nwaves = [{start = 2023-01-09T08:00:00, countries = ["PT"]}]\n')

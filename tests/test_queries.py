@@ -71,7 +71,7 @@ def test_large_scale_plan_has_no_step_that_cannot_scale(outcomes, tables, name):
     ("tables", "name", "pushed", "unread"),
     [
         ("sample", "primary_device", "GreaterThan(activity_date_key,20220301)", "activity_time_key"),
-        ("sample", "invited_cohort", "EqualTo(evt_tipo,20)", "pa_nombres"),
+        ("sample", "invited_cohort", "In(evt_enc_id, [41,", "pa_nombres"),
         ("sample", "mapping_snapshot", "EqualTo(p_pais,ES)", "p_codigo"),
         ("sample", "mail_engagement_flags", "In(event_type, [Click,Open])", "click_link"),
         ("sample", "sharing_streaks", "LessThan(record_date,2022-07-01)", "load_date"),

@@ -10,11 +10,13 @@ import pytest
 from panelmill import PanelTables
 from panelmill.plans.mail.lists import MailLists, export_mail_lists, read_code_lists
 from panelmill.plans.meter.devices import primary_device
+from panelmill.plans.recruitment.cohort import invitations
 from panelmill.plans.recruitment.outcomes import ab_test_activation
 from panelmill.plans.recruitment.report import REPORT_COLUMNS, build_report, run_recruitment_report
 from panelmill.plans.recruitment.targeting import raking_weights
 from panelmill.plans.statements import statement
 from panelmill.settings import AS_OF, STUDY
+from panelmill.sources.tables import MAX_LISTED_IDS
 from tests.support import at, bag, csv_records, panel, run_sql, sql_rows
 
 SURVEYS = [(1, "encuesta", "app_MX"), (2, "encuesta", "app_MX_AB")]
@@ -95,6 +97,13 @@ def test_a_shared_device_counts_all_its_cohort_users_and_ties_go_to_the_lowest_k
     assert bag(primary_device(tables, STUDY)) == bag([("a", 2, 3), ("b", 2, 3), ("c", 3, 1)])
 
 
+@pytest.mark.parametrize("ids", [MAX_LISTED_IDS, MAX_LISTED_IDS + 1])
+def test_every_id_of_a_survey_name_counts_however_many_there_are(spark, ids):
+    surveys = [(2**40 + n, "encuesta", "app_MX") for n in range(ids)]
+    tables = panel(spark, catalogos=surveys, eventos_panelista=[invitation(1, 2**40 + n) for n in range(ids + 5)])
+    assert bag(invitations(tables, STUDY).select("p_id", "enc_nombre")) == {(1, "app_MX"): ids}
+
+
 def test_ab_test_by_hand(spark):
     events = [invitation(1), invitation(1, survey=2), invitation(2), invitation(3, survey=2), invitation(4, survey=2)]
     events += [activation(1, at("2022-03-16 10:00:01")), activation(3, at("2022-03-16 10:00")), activation(4)]

@@ -147,3 +147,10 @@ def test_a_stateful_stream_goes_on_when_no_row_has_a_member(spark, awkward, tmp_
         inbox = deliver(tmp_path / "inbox", pq.read_table(f"{awkward}/{job.source}.parquet"))
     assert job.catch_up(inbox, files_per_batch=1).isEmpty()
     assert len(job.result.batches()) == 2
+
+
+def test_a_table_without_its_checkpoint_is_not_continued(spark, awkward, tmp_path):
+    job = HourlyOpens(PanelTables(spark, awkward), str(tmp_path))
+    job.result.upsert("batch_0", job.read())
+    with pytest.raises(RuntimeError, match="checkpoint is gone"):
+        job.catch_up()
