@@ -134,6 +134,7 @@ def _database(given: Namespace) -> Database:
 
 
 def build_parser() -> ArgumentParser:
+    """One sub-command per job function, named and described by it."""
     shared = {
         "--tables": {"required": True, "help": "folder with one NAME.parquet per source table"},
         "--as-of": {"required": True, "type": datetime.fromisoformat, "help": "date or time that counts as now"},
@@ -188,6 +189,7 @@ def build_parser() -> ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command, and show the first rows of its result if it has one."""
     given = build_parser().parse_args(arguments)
     if given.run is None:
         for name, function in QUERIES.items():

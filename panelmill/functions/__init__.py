@@ -9,4 +9,5 @@ ColumnOrName = Column | str
 
 
 def as_column(column: ColumnOrName) -> Column:
+    """A column as it is, or the column of a name."""
     return F.col(column) if isinstance(column, str) else column

@@ -44,6 +44,7 @@ def moment(when: date) -> Column:
 
 
 def day_literal(day: date) -> Column:
+    """A date literal; a time loses its time of day."""
     return F.expr(f"DATE '{at_midnight(day).date().isoformat()}'")
 
 

@@ -1,4 +1,4 @@
-"""Sessions, periods and as-of lookups on per-key timelines.
+"""Sessions, periods, as-of lookups and stretches of days on per-key timelines.
 
 A window over a key would send all of a hot key's rows to one task. These operators work day by day instead,
 and then connect the days through a window that sees only a row or two per key and day.

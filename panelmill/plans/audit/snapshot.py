@@ -25,6 +25,7 @@ SNAPSHOT_COLUMNS = [VARIABLE, "vd_nombre", "pa_nombre", "cam_nombre"]
 
 
 def scope_of(snapshot: DataFrame) -> list[str]:
+    """The columns that tell several snapshots in one table apart; none for a single snapshot."""
     return [name for name in snapshot.columns if name not in SNAPSHOT_COLUMNS]
 
 

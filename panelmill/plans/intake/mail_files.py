@@ -39,6 +39,7 @@ class Intake(NamedTuple):
     quarantined: DataFrame
 
     def all_records(self) -> DataFrame:
+        """Every delivered record once, with its verdict."""
         return self.accepted.unionByName(self.quarantined.select(RECORD_COLUMNS))
 
 

@@ -32,6 +32,7 @@ class KeyRule(NamedTuple):
     parent_filter: str = "true"
 
     def flagged(self, rows: DataFrame, tables: PanelTables, flag: str) -> DataFrame:
+        """Add a column ``flag`` that is true for the rows that break the rule."""
         known = tables.read(self.parent_table).where(self.parent_filter).select(self.parent_column)
         return dangling_flag(rows, self.column, known, flag)
 
@@ -44,6 +45,7 @@ class FormatRule(NamedTuple):
     parser: Callable[[str], Column]
 
     def flagged(self, rows: DataFrame, tables: PanelTables, flag: str) -> DataFrame:
+        """Add a column ``flag`` that is true for the rows that break the rule."""
         return rows.withColumn(flag, F.isnotnull(self.column) & self.parser(self.column).isNull())
 
 

@@ -12,6 +12,7 @@ from panelmill.sources.tables import PanelTables
 
 
 def is_invitation(study: StudySettings) -> Column:
+    """Whether an event invites its member, on whichever survey."""
     return F.col("evt_tipo") == study.invitation_type
 
 
@@ -40,14 +41,17 @@ def study_events(tables: PanelTables, study: StudySettings, wanted: Column) -> D
 
 
 def invitations(tables: PanelTables, study: StudySettings) -> DataFrame:
+    """The ``study_events`` that are invitations."""
     return study_events(tables, study, is_invitation(study))
 
 
 def activations(tables: PanelTables, study: StudySettings) -> DataFrame:
+    """The ``study_events`` that are activations."""
     return study_events(tables, study, is_activation(study))
 
 
 def invitations_and_activations(tables: PanelTables, study: StudySettings) -> DataFrame:
+    """Both kinds of ``study_events`` from one scan."""
     return study_events(tables, study, is_invitation(study) | is_activation(study))
 
 
@@ -64,10 +68,12 @@ def study_activations(tables: PanelTables, study: StudySettings) -> DataFrame:
 
 
 def invited_ids(tables: PanelTables, study: StudySettings) -> DataFrame:
+    """Each ``p_id`` with an invitation, once."""
     return invitations(tables, study).select("p_id").distinct()
 
 
 def activated_ids(tables: PanelTables, study: StudySettings) -> DataFrame:
+    """Each ``p_id`` with an activation, once."""
     return activations(tables, study).select("p_id").distinct()
 
 

@@ -24,6 +24,7 @@ _WORD_BITS = 64
 
 
 def records_before(tables: PanelTables, as_of: date) -> DataFrame:
+    """The records of the days that were over by ``as_of``."""
     return dated_records(tables).where(F.col("record_date") < day_literal(as_of))
 
 

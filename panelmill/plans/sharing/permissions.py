@@ -33,6 +33,7 @@ class CurrentPermissions:
         self.table = StoredTable(spark, folder, _SCHEMA, ["panelist_code"])
 
     def read(self) -> DataFrame:
+        """One row per code, as of the last finished batch."""
         return self.table.read()
 
     def merge_batch(self, name: str, changes: DataFrame) -> None:

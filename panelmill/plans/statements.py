@@ -13,6 +13,7 @@ from string import Template
 
 @cache
 def statement_files() -> dict[str, Path]:
+    """Each statement's file by its name, which is that of its query if it has one."""
     return {path.stem: path for path in Path(__file__).parent.parent.glob("**/sql/*.sql")}
 
 

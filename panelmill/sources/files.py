@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 
 def join_path(folder: str, *names: str) -> str:
+    """Append names to a folder or URI."""
     return "/".join([str(folder).rstrip("/"), *names])
 
 
@@ -19,6 +20,7 @@ def locate(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
     system, location = locate(spark, path)
     return system.exists(location)
 
@@ -57,6 +59,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
     system, location = locate(spark, path)
     with closing(system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode("utf-8")

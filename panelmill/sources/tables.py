@@ -59,6 +59,7 @@ class PanelTables:
         return PanelTables(self.spark, self.folder, **{**self._given, **frames})
 
     def path(self, name: str) -> str:
+        """Where a table's file or folder of parts lies."""
         if self.folder is None:
             raise ValueError(f"Table {name} was not given and there is no folder to read it from.")
         return join_path(self.folder, f"{name}.parquet")

@@ -84,6 +84,7 @@ class LiveTable(ABC):
         return self.read()
 
     def stored(self, name: str, schema: str, keys: Sequence[str]) -> StoredTable:
+        """A table in the job's folder."""
         return StoredTable(self.tables.spark, join_path(self.folder, name), schema, keys)
 
     def _arriving_files(self, inbox: str, files_per_batch: int | None) -> DataFrame:

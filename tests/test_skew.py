@@ -11,7 +11,7 @@ from panelmill.operators import skew
 from panelmill.operators.groups import latest_with_ties, with_group_totals
 from panelmill.operators.joins import dangling_flag, left_enrich, presence_flag, with_lookups
 from panelmill.operators.sketches import heavy_hitters
-from panelmill.operators.skew import equi_join, hot_keys, repeat_rows, skew_join
+from panelmill.operators.skew import equi_join, hot_keys, repeat_rows, skew_join, with_salt
 from panelmill.sources.literals import literal_table
 from tests.support import bag, executed_plan, rows_per_task
 
@@ -90,6 +90,12 @@ def test_left_enrich_shuffles_each_table_once_and_changes_no_row(many_tasks):
     assert len(re.findall(r"Exchange hashpartitioning\(key#\d+, join_salt", executed_plan(enriched))) == 4
 
 
+def test_a_retried_task_gives_the_same_salts_whatever_order_its_rows_come_in(large_scale):
+    rows = large_scale.range(0, 300, 1, 3).selectExpr("7 AS key", "id % 40 AS value")
+    first_try, retry = (rows.sortWithinPartitions("value", ascending=up) for up in (True, False))
+    assert bag(with_salt(first_try, "key", scatter={7})) == bag(with_salt(retry, "key", scatter={7}))
+
+
 def test_a_small_side_is_broadcast_without_salting(spark):
     joined = skew_join(spark.range(10**9).toDF("key"), spark.range(10).toDF("key"), "key")
     assert "BroadcastHashJoin" in executed_plan(joined)
