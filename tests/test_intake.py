@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from datetime import date
 
 import pytest
@@ -19,7 +20,7 @@ from panelmill.sources import stored_table
 from panelmill.sources.csv_files import COMMA_NA, SEMICOLON_NA
 from panelmill.sources.literals import literal_table
 from panelmill.sources.tables import SchemaError
-from tests.support import Stopped, assert_same_table, at, bag, panel, run_sql, stop_at_call
+from tests.support import Stopped, assert_same_table, at, bag, executed_plan, panel, run_sql, stop_at_call
 
 HEADER = "p_codigo,mail_tags_project,mail_timestamp,click_link,click_link_tags\n"
 
@@ -119,7 +120,9 @@ def test_late_activity_goes_to_its_own_day_and_no_load_counts_twice(spark, tmp_p
     assert counts.catch_up(activity) == []
     counts.merge_load("2022-03", activity)
     assert counts.read(last=date(2022, 3, 31)).collect() == [(7, date(2022, 3, 2), 3, 2, april)]
-    assert counts.read(first=date(2022, 4, 19)).collect() == [(7, date(2022, 4, 19), 1, 1, april)]
+    from_april = counts.read(first=date(2022, 4, 19))
+    assert from_april.collect() == [(7, date(2022, 4, 19), 1, 1, april)]
+    assert re.search(r"PartitionFilters: [^]]*activity_month#\d+ >= 2022-04-01", executed_plan(from_april))
     assert bag(counts.rejected().select("load_name", "device_key")) == bag([("2022-03", None), ("2022-04", 7)])
     with pytest.raises(ValueError, match="Load 2022-04 has grown"):
         counts.catch_up(panel(spark, behav_activity_ft=[*rows, rows[-1]]).activity)

@@ -83,6 +83,13 @@ def test_a_scope_on_the_partition_column_reads_only_its_partitions(large_scale,
     assert table.read(literal_table(large_scale, [("a",)], "team string")).collect() == [("a", "x", 1)]
 
 
+def test_a_partitioned_table_takes_empty_batches_and_is_folded_too(large_scale, rows, tmp_path):
+    table = StoredTable(large_scale, tmp_path, SCHEMA, ["player", "team"], partition_by="team", max_changes=2)
+    for number, batch in enumerate([[], [("a", "x", 1), (None, "x", 1)], [], [("a", "x", 1)], [(None, "x", 5)]]):
+        table.merge(f"b{number}", rows(*batch), ADD)
+    assert bag(table.read()) == bag([("a", "x", 2), (None, "x", 6)])
+
+
 def test_batch_names_must_be_usable_as_file_names(table, rows):
     with pytest.raises(ValueError, match="batch name"):
         table.upsert("../elsewhere", rows())

@@ -35,8 +35,10 @@ STREAMS = {
 
 
 def deliver(inbox: Path, rows: pa.Table) -> str:
+    """Add a file to an inbox. It is hidden until it is whole, as a running stream needs."""
     inbox.mkdir(exist_ok=True)
-    pq.write_table(rows, inbox / f"delivery-{len(list(inbox.iterdir()))}.parquet")
+    pq.write_table(rows, inbox / "_draft")
+    (inbox / "_draft").rename(inbox / f"delivery-{len(list(inbox.iterdir()))}.parquet")
     return str(inbox)
 
 
@@ -154,3 +156,18 @@ def test_a_table_without_its_checkpoint_is_not_continued(spark, awkward, tmp_pat
     job.result.upsert("batch_0", job.read())
     with pytest.raises(RuntimeError, match="checkpoint is gone"):
         job.catch_up()
+
+
+def test_a_running_stream_picks_up_files_as_they_arrive(spark, tmp_path):
+    opened = ("a", "study_1", "Open", at("2022-03-02 09:00"), at("2022-03-02 10:15"))
+    job = HourlyOpens(PanelTables(spark), str(tmp_path / "job"))
+    (tmp_path / "inbox").mkdir()
+    query = job.start(str(tmp_path / "inbox"), every="100 milliseconds")
+    try:
+        for rows in ([opened], [opened, (*opened[:4], at("2022-03-02 10:45"))]):
+            deliver(tmp_path / "inbox", arrow_table("mail_log", rows))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert job.result.batches()
+    assert job.catch_up(str(tmp_path / "inbox")).collect() == [("study_1", at("2022-03-02 10:00"), 2, 1)]
