@@ -6,36 +6,30 @@ analysis", ICDE 2020), which needs a number of passes logarithmic in the nodes,
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelmill.operators.skew import skew_join
 from panelmill.sources.scratch import materialize
 
-# At 16 bytes an edge, a remainder of this size is settled by one task faster than one more pass could start.
-EDGES_PER_TASK = 1_000_000
-
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` that has an edge to another node with its ``component``, one of the component's nodes.
 
     ``edges`` has two bigint columns; direction and repeats don't matter. Each pass merges every node into the
-    neighbour with the lowest hash and stores the smaller graph, until at most ``edges_per_task`` edges remain.
+    neighbour with the lowest hash and stores the smaller graph, until no edge is left. The merges are then
+    followed back, from the last pass to the first.
     """
     edges = _stored_simple_graph(edges.toDF("node", "other"))
     passes = []
-    while edges.count() > edges_per_task:
+    while not edges.isEmpty():
         leaders = materialize(_leaders(edges, seed=len(passes)), "leaders")
         passes.append(leaders)
         half = skew_join(edges, leaders, "node").selectExpr("leader AS merged", "other")
         merged = skew_join(half, leaders.toDF("other", "leader"), "other", skewed_like=edges)
         edges = _stored_simple_graph(merged.selectExpr("merged AS node", "leader AS other"))
 
-    labels = materialize(_label_remainder(edges), "components")
+    labels = (passes.pop() if passes else edges).toDF("node", "component")
     for leaders in reversed(passes):
         followed = skew_join(leaders, labels.toDF("leader", "component"), "leader", "left")
         labels = materialize(followed.selectExpr("node", "coalesce(component, leader) AS component"), "components")
@@ -53,22 +47,3 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     offers = edges.selectExpr(lower, "explode(array(node, other)) AS endpoint")
     leader = F.expr(f"min_by(candidate, xxhash64({seed}, candidate)) AS leader")
     return offers.groupBy(F.expr("endpoint AS node")).agg(leader)
-
-
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    # Nested, so that it travels by value and executors don't need this package.
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [np.column_stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-        if not pairs:
-            return
-        nodes, ends = np.unique(np.concatenate(pairs).ravel(), return_inverse=True)
-        ends, parent = ends.reshape(-1, 2), np.arange(len(nodes))
-        while len(ends):
-            np.minimum.at(parent, ends.max(axis=1), ends.min(axis=1))
-            while not np.array_equal(parent, parent[parent]):
-                parent = parent[parent]
-            ends = parent[ends]
-            ends = ends[ends[:, 0] != ends[:, 1]]
-        yield pa.record_batch([nodes, nodes[parent]], names=["node", "component"])
-
-    return edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")

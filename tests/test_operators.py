@@ -171,15 +171,14 @@ def test_fingerprints_are_equal_exactly_for_equal_sets(spark):
     assert len(set(found.values())) == len(sets) - 1
 
 
-@pytest.mark.parametrize("edges_per_task", [40, 10**6])
-def test_components_of_a_long_chain_a_hub_and_scattered_edges(large_scale, edges_per_task):
+def test_components_of_a_long_chain_a_hub_and_scattered_edges(large_scale):
     chance = random.Random(1)
     chain = chance.sample(range(-200, 200), 400)
     edges = [*zip(chain, chain[1:]), *((2**40, 1000 + n) for n in range(100)), (5000, 5000), (7, None)]
     edges += [(chance.randrange(2000, 2200), chance.randrange(2000, 2200)) for _ in range(80)]
     groups = defaultdict(set)
     graph = literal_table(large_scale, edges, "a bigint, b bigint")
-    for node, label in connected_components(graph, edges_per_task).collect():
+    for node, label in connected_components(graph).collect():
         groups[label].add(node)
     assert all(label in nodes for label, nodes in groups.items())
     assert set(map(frozenset, groups.values())) == components((a, b) for a, b in edges if b not in (a, None))
