@@ -31,6 +31,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isDirectory()
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder unless it exists, and return its full address, with the file system's scheme."""
+    system, location = locate(spark, path)
+    system.mkdirs(location)
+    return system.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it doesn't exist."""
     system, location = locate(spark, folder)
