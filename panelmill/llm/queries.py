@@ -7,12 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelmill.llm.decontamination import find_leaks
+from panelmill.llm.licenses import scan_licenses
+from panelmill.llm.neighbour_graph import build_graph
+from panelmill.llm.neighbour_search import nearest_neighbours
 from panelmill.llm.ngram_model import score_documents, train_ngram_model
 from panelmill.llm.packing import pack_pieces
+from panelmill.llm.quality import OFFENSIVE, grade_documents, graded_ratings, train_quality_model
 from panelmill.llm.simhash import near_duplicate_groups
 from panelmill.llm.substring_dedup import remove_repeated_passages
 from panelmill.llm.tables import read_table
 from panelmill.llm.tokenization import token_pieces
+from panelmill.llm.toxicity import score_toxicity, train_toxicity_model
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
@@ -34,6 +40,19 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity")
 
 
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document that holds a benchmark item with at most a fifth of its words edited, once per item."""
+    return find_leaks(_texts(spark, sf_dir), read_table(spark, sf_dir, "benchmark"))
+
+
+def quality_grades(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's expected grade, its probability of being better than junk, and whether to ``keep`` it."""
+    documents = _texts(spark, sf_dir)
+    model = train_quality_model(documents, graded_ratings(read_table(spark, sf_dir, "labels")))
+    graded = grade_documents(documents, model, min_grade=OFFENSIVE)
+    return graded.selectExpr("doc_id", "expected_grade", "tail_probability", "tail_probability >= 0.5 AS keep")
+
+
 def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's fingerprint of 3-word shingles, and the group that distances of up to 2 bits put it in."""
     groups = near_duplicate_groups(_texts(spark, sf_dir), shingle_words=3, radius=2)
@@ -45,6 +64,25 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     return packing_plan(_texts(spark, sf_dir))
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's probability of being toxic, learned from the labels of four fifths of the corpus."""
+    documents = _texts(spark, sf_dir)
+    model = train_toxicity_model(documents, read_table(spark, sf_dir, "labels").where(~_held_out(5)))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return score_toxicity(documents, model).select("doc_id", _held_out(5).alias("held_out"), "score", predicted)
+
+
+def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licences that each document declares, and where."""
+    return scan_licenses(_texts(spark, sf_dir))
+
+
+def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the largest inner product that the graph search finds."""
+    embeddings = read_table(spark, sf_dir, "embeddings")
+    return nearest_neighbours(build_graph(embeddings), embeddings.where("vec_id % 20 = 0"), k=20)
+
+
 def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the 2048-token training sequences, with a checksum of its ids.
 
