@@ -68,22 +68,21 @@ class MappedTable:
         self._addresses, self._width = addresses, width
         self._mapped = lru_cache(_MAPPED_SHARDS)(_map_shard)
 
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each hash a small number that no other entry has, and its columns of counts; -1 and zeros if absent."""
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The columns of counts of some hashes, with zeros for those that are absent."""
         shards = len(self._addresses)
         targets = (hashes % np.uint64(shards)).astype(np.min_scalar_type(shards))
         order = np.argsort(targets, kind="stable")
-        numbers, counts = np.full(len(hashes), -1), np.zeros((len(hashes), self._width), np.int64)
+        counts = np.zeros((len(hashes), self._width), np.int64)
         for start, length in zip(*runs(targets[order])):
             asked = order[start : start + length]
-            shard = int(targets[asked[0]])
-            if self._addresses[shard] is None:
+            address = self._addresses[targets[asked[0]]]
+            if address is None:
                 continue
-            arrays = self._mapped(self._addresses[shard])
+            arrays = self._mapped(address)
             found, entries = _search(arrays["bounds"], arrays["hashes"], hashes[asked])
-            numbers[asked[found]] = entries * shards + shard
             counts[asked[found]] = arrays["counts"].reshape(self._width, -1).T[arrays["codes"][entries]]
-        return numbers, counts.T
+        return counts.T
 
 
 def _search(bounds: np.ndarray, stored: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

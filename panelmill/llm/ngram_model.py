@@ -27,7 +27,7 @@ from panelmill.sources.scratch import scratch_folder
 
 SCORES = "n_tokens bigint, n_known bigint, base_score double, score double, perplexity double"
 
-# Token ids are the vocabulary's entry numbers, moved up to make room for these two.
+# Token ids. Frequent words get low ones, which take fewer bits in the shuffles.
 _START, _UNKNOWN, _FIRST_WORD = 0, 1, 2
 
 # An n-gram below the top order has its own count and, as a context, four sums over the n-grams that extend it:
@@ -111,7 +111,7 @@ def score_documents(documents: DataFrame, model: NgramModel) -> DataFrame:
     base_total = model.train_tokens + _BASE_PSEUDOCOUNT * (model.distinct_tokens + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = MappedTable(model.vocabulary, 1)
+        vocabulary = MappedTable(model.vocabulary, 2)
         tables = [*(MappedTable(table, _STATISTICS) for table in model.tables[:-1]), MappedTable(model.tables[-1], 1)]
         for rows in chunks(batches):
             tokens = _tokens(rows)
@@ -144,8 +144,8 @@ def _tokens(rows: pa.RecordBatch) -> Words:
 
 def _look_up(tokens: Words, vocabulary: MappedTable) -> tuple[np.ndarray, np.ndarray]:
     """Each token's id in the model, and its count in training."""
-    numbers, (counts,) = vocabulary.find(hash_strings(tokens.vocabulary))
-    return np.where(numbers < 0, _UNKNOWN, numbers + _FIRST_WORD)[tokens.ids], counts[tokens.ids]
+    ids, counts = vocabulary.find(hash_strings(tokens.vocabulary))
+    return np.where(counts > 0, ids, _UNKNOWN)[tokens.ids], counts[tokens.ids]
 
 
 def _ngrams(ids: np.ndarray, tokens: Words, order: int) -> list[np.ndarray]:
@@ -180,16 +180,17 @@ def _count_words(texts: DataFrame, shards: int, folder: str) -> DataFrame:
 
     def store(blocks: pa.Table) -> pa.Table:
         hashes, counts = gather(blocks, 2)
-        hashes, _, counts = _sum_by(hashes.view(np.uint64), [], [counts])
-        address = write_shard(folder, hashes, np.stack(counts), stored_bits=64)
-        return pa.table(_receipt(blocks, address, tokens=[int(counts[0].sum()), len(hashes)]))
+        hashes, _, (counts,) = _sum_by(hashes.view(np.uint64), [], [counts])
+        ids = np.argsort(np.argsort(-counts, kind="stable")) * shards + blocks["shard"][0].as_py() + _FIRST_WORD
+        address = write_shard(folder, hashes, np.stack([ids, counts]), stored_bits=64)
+        return pa.table(_receipt(blocks, address, tokens=[int(counts.sum()), len(hashes)]))
 
     return texts.mapInArrow(count, BLOCKS).groupBy("shard").applyInArrow(store, BLOCKS)
 
 
 def _count_longest(texts: DataFrame, vocabulary: list[str | None], order: int, shards: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = MappedTable(vocabulary, 1)
+        table = MappedTable(vocabulary, 2)
         for tokens in map(_tokens, chunks(batches)):
             ids, _ = _look_up(tokens, table)
             yield _deal_sums(_ngrams(ids, tokens, order), [np.ones_like(ids)], shards)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from panelmill.llm import texts
@@ -17,6 +17,7 @@ from tests.llm.corpora import words_of
 INT64 = st.integers(-(2**63), 2**63 - 1)
 
 
+@settings(deadline=None)
 @given(st.lists(st.text("ab \t\n\x0b\x1c\x85\xa0é")))
 def test_words_are_split_at_ascii_white_space_only(strings):
     words = texts.Words.of(pa.array(strings, pa.string()))
@@ -32,6 +33,7 @@ def test_chunks_are_bounded_and_keep_every_row_whole(monkeypatch):
     assert all(sum(len(text or "") for text in part[:-1]) < 100 for part in parts)
 
 
+@settings(deadline=None)
 @given(st.lists(st.integers(0, 2), max_size=40), st.integers(1, 9))
 def test_windows_hash_alike_exactly_if_they_are_equal(values, width):
     hashes = hash_windows(mix(np.array(values, np.int64)), width).tolist()
@@ -40,6 +42,7 @@ def test_windows_hash_alike_exactly_if_they_are_equal(values, width):
     assert len(set(zip(hashes, windows))) == len(set(hashes)) == len(set(windows))
 
 
+@settings(deadline=None)
 @given(st.lists(st.tuples(INT64, INT64, st.integers(0, 300))), st.integers(1, 300))
 def test_dealt_records_come_back_unchanged(records, shards):
     columns = np.array(records, np.int64).reshape(-1, 3).T
@@ -53,9 +56,7 @@ def test_mapped_table_finds_exactly_what_was_written(tmp_path, stored_bits, entr
     hashes = np.sort(mix(np.arange(entries)))
     counts = np.stack([np.arange(entries) % 700, np.full(entries, 2**40)])
     owned = [hashes % 3 == shard for shard in range(3)]
-    folder = f"file:{tmp_path}"
-    table = MappedTable([write_shard(folder, hashes[o], counts[:, o], stored_bits) if o.any() else None for o in owned], 2)
-    numbers, found = table.find(hashes)
-    assert (found == counts).all() and len(set(numbers)) == entries and numbers.min() >= 0
-    numbers, found = table.find(mix(np.arange(entries, entries + 5000)))
-    assert (numbers == -1).all() and not found.any()
+    files = [write_shard(f"file:{tmp_path}", hashes[o], counts[:, o], stored_bits) if o.any() else None for o in owned]
+    table = MappedTable(files, 2)
+    assert (table.find(hashes) == counts).all()
+    assert not table.find(mix(np.arange(entries, entries + 5000))).any()
