@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections import deque
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +17,11 @@ from panelmill.llm.texts import chunks, texts_of
 
 log = logging.getLogger(__name__)
 
+# A feature of fewer rows could only memorise them, and keeps the weight 0.
+_MIN_SUPPORT = 3
+
 _MAX_ITERATIONS = 1000
-_RELATIVE_TOLERANCE = 1e-7
+_RELATIVE_TOLERANCE = 1e-6
 _REMEMBERED_STEPS = 8
 
 
@@ -38,6 +41,16 @@ class SparseRows:
         cells = cells[starts]
         return cls(np.searchsorted(cells >> 31, np.arange(height + 1)), (cells & 2**31 - 1).astype(np.int32), counts)
 
+    @classmethod
+    def from_dense(cls, matrix: np.ndarray) -> SparseRows:
+        """All cells of a matrix."""
+        height, width = matrix.shape
+        return cls(np.arange(height + 1) * width, np.tile(np.arange(width, dtype=np.int32), height), matrix.ravel())
+
+    def row_numbers(self) -> np.ndarray:
+        """The row of each value."""
+        return np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
+
     def times(self, weights: np.ndarray) -> np.ndarray:
         """The product with a vector."""
         sums = np.add.reduceat(np.append(weights[self.columns] * self.values, 0), self.offsets[:-1])
@@ -100,8 +113,12 @@ def fit_on_sample(
         return OrdinalModel(np.array([float(default_grade)]), np.empty(0), np.zeros(width), converged=True)
     table = table.sort_by("doc_id")
     columns, offsets = flatten(table["columns"])
-    matrix = SparseRows(offsets, columns, flatten(table["values"])[0])
-    return fit_ordinal(matrix, table["grade"].to_numpy(), width, penalty)
+    supported = np.bincount(columns, minlength=width) >= _MIN_SUPPORT
+    kept, renumbered = supported[columns], np.cumsum(supported) - 1
+    matrix = SparseRows(offsets_of(kept)[offsets], renumbered[columns[kept]], flatten(table["values"])[0][kept])
+    model, weights = fit_ordinal(matrix, table["grade"].to_numpy(), int(supported.sum()), penalty), np.zeros(width)
+    weights[supported] = model.weights
+    return replace(model, weights=weights)
 
 
 def fit_ordinal(features: SparseRows, observed: np.ndarray, width: int, penalty: float) -> OrdinalModel:

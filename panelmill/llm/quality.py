@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelmill.llm.arrays import hash_rows, mix, ranges
+from panelmill.llm.arrays import hash_rows, ranges
 from panelmill.llm.ordinal import OrdinalModel, SparseRows, fit_on_sample, labelled_sample
 from panelmill.llm.texts import Words, annotate, hash_strings
 
@@ -25,6 +25,12 @@ JUNK, OFFENSIVE, CLEAN = 0, 1, 2
 
 _LONGEST_WORD_CLASS = 16
 
+# Shares count this many neutral words on top of a text's own, so that one word can't decide about a short text.
+_PRIOR_WORDS = 20
+
+# Repetition is one feature among thousands of words. It is scaled up, so that the penalty holds it back less.
+_REPEAT_COLUMN, _REPEAT_SCALE = 0, 3.0
+
 
 def graded_ratings(labels: DataFrame) -> DataFrame:
     """One scale from the 0/1 judgements ``quality`` and ``toxic``: junk, well written but offensive, and clean.
@@ -80,10 +86,11 @@ def text_features(texts: pa.Array) -> SparseRows:
     spelling, shape = hash_strings(pc.utf8_lower(words.vocabulary)), _shapes(words.vocabulary)
     text = words.text_numbers()
     repeats = np.flatnonzero((words.ids == np.roll(words.ids, 1)) & (ranges(0, words.lengths) > 0))
-    columns = [_column(spelling)[words.ids], _column(shape)[words.ids], _column(mix(np.zeros_like(repeats)))]
+    columns = [_column(spelling)[words.ids], _column(shape)[words.ids], np.full(len(repeats), _REPEAT_COLUMN)]
     counts = SparseRows.counting(np.concatenate([text, text, text[repeats]]), np.concatenate(columns), len(texts))
-    shares = counts.values / np.repeat(words.lengths, np.diff(counts.offsets))
-    return SparseRows(counts.offsets, counts.columns, np.sqrt(shares))
+    shares = counts.values / (words.lengths + _PRIOR_WORDS)[counts.row_numbers()]
+    scale = np.where(counts.columns == _REPEAT_COLUMN, _REPEAT_SCALE, 1.0)
+    return SparseRows(counts.offsets, counts.columns, scale * np.sqrt(shares))
 
 
 def _shapes(vocabulary: pa.Array) -> np.ndarray:
@@ -94,4 +101,4 @@ def _shapes(vocabulary: pa.Array) -> np.ndarray:
 
 
 def _column(hashes: np.ndarray) -> np.ndarray:
-    return (hashes % np.uint64(FEATURES)).astype(np.int32)
+    return (hashes % np.uint64(FEATURES - 1)).astype(np.int32) + 1
