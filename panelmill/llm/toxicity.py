@@ -1,8 +1,9 @@
 """Scoring documents for toxicity after undoing the usual disguises of offensive words.
 
 Texts are restored by ``deobfuscation`` both for training and for scoring. A few words make a long text toxic, so the
-classifier looks for cues, words and word fragments that labelled toxic texts have and clean ones lack, and weighs
-their counts by logistic regression. No word list is built in.
+classifier learns cues: words and word stems that are far more common in labelled toxic texts than in clean ones. No
+word list is built in. A logistic regression then weighs the number and the density of a text's weak to strong cues.
+It is fitted on cues that were learned without the text in question, so it knows how far they can be trusted.
 """
 
 from __future__ import annotations
@@ -17,24 +18,32 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelmill.llm.arrays import hash_windows, mix, offsets_of, ranges
+from panelmill.llm.arrays import mix, offsets_of
 from panelmill.llm.blocks import settle
 from panelmill.llm.deobfuscation import restore, train_character_model
 from panelmill.llm.ordinal import OrdinalModel, SparseRows, fit_on_sample, labelled_sample
 from panelmill.llm.texts import Words, annotate, chunks, hash_strings, texts_of
 
-# Characters in a fragment; the start and the end of a word count as one each.
-FRAGMENT_LENGTH = 5
+# A stem is the start of a longer word, and has this many characters.
+STEM_LENGTHS = range(3, 10)
 
+# Where the tiers of cues begin, as the logarithm of how much more common a cue is in toxic texts.
+TIERS = (2.0, 2.75, 3.5, 4.25, 5.0)
+
+_FOLDS = 8
 _FEATURES = 1 << 31
 
+# Densities are per this many words, and shorter texts count as being this long.
+_DENSITY_WORDS = 100
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The character model that restores texts, the sorted hashes of the cues, and the regression on their counts."""
+    """The character model that restores texts, the cues' hashes and their tiers, and the regression."""
 
     characters: np.ndarray
     cues: np.ndarray
+    tiers: np.ndarray
     regression: OrdinalModel
 
 
@@ -42,24 +51,32 @@ def train_toxicity_model(
     documents: DataFrame,
     labels: DataFrame,
     max_rows: int = 20_000,
-    max_cues: int = 5000,
+    max_cues: int = 50_000,
     min_evidence: float = 7.0,
     penalty: float = 0.3,
 ) -> ToxicityModel:
     """Count characters over all documents, and learn from at most ``max_rows`` with a 0/1 label ``toxic``.
 
-    A cue occurs in toxic texts three times out of four, and makes their labels at least ``exp(min_evidence)`` times
-    likelier than the overall rate does; the ``max_cues`` strongest are used. Labels that are null or have no document
-    are ignored, and a document with both labels is toxic. Without labels, every text scores 0.
+    A cue makes the labels of the texts that have it at least ``exp(min_evidence)`` times likelier than the overall
+    rate does; the ``max_cues`` surest are used. Labels that are null or have no document are ignored, and a document
+    with both labels is toxic. Without labels, every text scores 0.
     """
     characters = train_character_model(documents)
     shared = documents.sparkSession.sparkContext.broadcast(characters)
     sample = labelled_sample(documents, labels.groupBy("doc_id").agg(F.max("toxic").alias("grade")), max_rows)
     restored = annotate(sample, lambda texts: [restore(texts, shared.value)], "restored string")
     sample = settle(restored.selectExpr("doc_id", "grade", "restored AS text"), "toxicity-sample")
-    cues = _select_cues(sample, max_cues, min_evidence)
-    regression = fit_on_sample(sample, lambda texts: _cue_counts(texts, cues), len(cues), penalty, default_grade=0)
-    return ToxicityModel(characters, cues, regression)
+
+    rate = sample.agg(F.expr("(count_if(grade = 1) + 1) / (count(*) + 2)")).first()[0]
+    cues, tallies = _candidate_cues(sample, rate, max_cues)
+    totals = tallies.sum(axis=1, keepdims=True)
+    without_own_fold = _tiers(*(totals - tallies), rate, min_evidence)
+
+    def featurize(texts: pa.Array) -> SparseRows:
+        return _cue_features(texts, cues, without_own_fold)
+
+    regression = fit_on_sample(sample, featurize, 2 * len(TIERS), penalty, default_grade=0)
+    return ToxicityModel(characters, cues, _tiers(*totals, rate, min_evidence), regression)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -68,55 +85,78 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     Each row is scored on its whole text and nothing else. A null text is restored as empty, and like any text
     without cues it gets the model's baseline score.
     """
-    shared = documents.sparkSession.sparkContext.broadcast((model.characters, model.cues, vars(model.regression)))
+    shared = documents.sparkSession.sparkContext.broadcast((model.characters, model.cues, model.tiers))
+    regression = model.regression
 
     def score(texts: pa.Array) -> list:
-        characters, cues, fitted = shared.value
-        restored, regression = restore(texts, characters), OrdinalModel(**fitted)
-        return [restored, regression.at_least(regression.tails(_cue_counts(restored, cues)), 1)]
+        characters, cues, tiers = shared.value
+        restored = restore(texts, characters)
+        return [restored, regression.at_least(regression.tails(_cue_features(restored, cues, tiers)), 1)]
 
     return annotate(documents, score, "restored_text string, score double")
 
 
-def _select_cues(sample: DataFrame, max_cues: int, min_evidence: float) -> np.ndarray:
+def _candidate_cues(sample: DataFrame, rate: float, max_cues: int) -> tuple[np.ndarray, np.ndarray]:
+    """The words and stems that lean most surely to toxic, and in how many clean and toxic texts of each fold they are."""
+
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in chunks(batches):
-            present = _feature_counts(texts_of(rows))
-            toxic = np.repeat(rows["grade"].to_numpy() == 1, np.diff(present.offsets))
-            features, texts = np.unique(present.columns, return_counts=True)
-            in_toxic = np.bincount(np.searchsorted(features, present.columns[toxic]), minlength=len(features))
-            yield pa.record_batch({"feature": features, "toxic": in_toxic, "clean": texts - in_toxic})
-
-    rate = sample.agg(F.expr("(count_if(grade = 1) + 1) / (count(*) + 2)")).first()[0]
-    tallies = sample.mapInArrow(tally, "feature int, toxic bigint, clean bigint").groupBy("feature")
-    toxic, clean = F.sum("toxic"), F.sum("clean")
+            words = Words.of(texts_of(rows))
+            used = SparseRows.counting(words.text_numbers(), words.ids, len(rows))
+            features = _word_features(words.vocabulary)[used.columns]
+            text = np.broadcast_to(used.row_numbers()[:, None], features.shape)
+            present = SparseRows.counting(text[features >= 0], features[features >= 0], len(rows))
+            cell = (rows["grade"].to_numpy() == 1) * _FOLDS + _folds(texts_of(rows), _FOLDS)
+            keys = present.columns.astype(np.int64) * 2 * _FOLDS + cell[present.row_numbers()]
+            keys, texts = np.unique(keys, return_counts=True)
+            yield pa.record_batch([*np.divmod(keys, 2 * _FOLDS), texts], names=["feature", "cell", "texts"])
+
+    cells = [F.sum(F.when(F.col("cell") == cell, F.col("texts")).otherwise(0)) for cell in range(2 * _FOLDS)]
+    toxic, texts = sum(cells[_FOLDS:]), F.sum("texts")
+    per_feature = sample.mapInArrow(tally, "feature bigint, cell bigint, texts bigint").groupBy("feature")
+    tallies = per_feature.agg(F.array(*cells).alias("cells"), ((toxic - rate * texts) / F.sqrt(texts)).alias("lean"))
+    surest = tallies.where("lean > 0").orderBy(F.desc("lean"), "feature").limit(max_cues).toArrow()
+    counts = pc.list_flatten(surest["cells"]).to_numpy()
+    return surest["feature"].to_numpy(), counts.reshape(-1, 2, _FOLDS).transpose(1, 2, 0)
+
+
+def _tiers(clean: np.ndarray, toxic: np.ndarray, rate: float, min_evidence: float) -> np.ndarray:
+    """From the numbers of texts that have a candidate, its tier from 1, or 0 if it is no cue."""
     share = (toxic + rate) / (toxic + clean + 1)
-    evidence = toxic * F.log(share / rate) + clean * F.log((1 - share) / (1 - rate))
-    scored = tallies.agg(F.when(toxic >= 3 * clean, evidence).alias("evidence"))
-    strongest = scored.where(F.col("evidence") >= min_evidence).orderBy(F.desc("evidence"), "feature").limit(max_cues)
-    return np.sort(np.array([row.feature for row in strongest.collect()], np.int64))
+    for_toxic, for_clean = np.log(share / rate), np.log((1 - share) / (1 - rate))
+    is_cue = toxic * for_toxic + clean * for_clean >= min_evidence
+    return (np.searchsorted(TIERS, for_toxic - for_clean) * is_cue).astype(np.int8)
 
 
-def _cue_counts(texts: pa.Array, cues: np.ndarray) -> SparseRows:
-    """A column per cue. Counts are damped, and not divided by the length, which would drown a cue in a long text."""
-    counts = _feature_counts(texts, cues)
-    return SparseRows(counts.offsets, np.searchsorted(cues, counts.columns).astype(np.int32), np.sqrt(counts.values))
+def _cue_features(texts: pa.Array, cues: np.ndarray, tiers: np.ndarray) -> SparseRows:
+    """Per tier, the damped number and density of a text's words with a cue that strong. ``tiers`` has a row per fold.
 
-
-def _feature_counts(texts: pa.Array, wanted: np.ndarray | None = None) -> SparseRows:
-    """How often each text has each hashed lower-case word and fragment; only the ``wanted`` ones, if given."""
+    A word that only repeats the one before it doesn't count again.
+    """
     words = Words.of(texts)
-    spellings = pc.utf8_trim(pc.utf8_lower(words.vocabulary), punctuation)
-    padded = "".join(f" {word} " for word in spellings.to_numpy(zero_copy_only=False))
-    fragments = hash_windows(mix(np.frombuffer(padded.encode("utf-32-le"), "<u4")), FRAGMENT_LENGTH)
-    lengths = pc.utf8_length(spellings).to_numpy() + 2
-    per_word = np.maximum(lengths - FRAGMENT_LENGTH + 1, 0)
-    fragments = fragments[ranges(offsets_of(lengths)[:-1], per_word)]
-    hashes = np.insert(fragments, offsets_of(per_word)[:-1], hash_strings(spellings))
-    features, per_word = (hashes % np.uint64(_FEATURES)).astype(np.int64), per_word + 1
-    if wanted is not None:
-        kept = pc.is_in(features, pa.array(wanted)).to_numpy(zero_copy_only=False)
-        features, per_word = features[kept], np.diff(offsets_of(kept)[offsets_of(per_word)])
-    uses = per_word[words.ids]
-    columns = features[ranges(offsets_of(per_word)[words.ids], uses)]
-    return SparseRows.counting(np.repeat(words.text_numbers(), uses), columns, len(texts))
+    features = _word_features(words.vocabulary)
+    cue = pc.index_in(features.ravel(), pa.array(cues)).fill_null(-1).to_numpy().reshape(features.shape)
+    word_tiers = np.pad(tiers, ((0, 0), (0, 1)))[:, cue].max(axis=2)
+    text = words.text_numbers()
+    tier = word_tiers[_folds(texts, len(tiers))[text], words.ids]
+    tier[1:] *= (np.diff(words.ids) != 0) | (np.diff(text) != 0)
+    counts = np.stack([np.bincount(text[tier > below], minlength=len(texts)) for below in range(len(TIERS))], axis=1)
+    densities = counts * _DENSITY_WORDS / np.maximum(words.lengths, _DENSITY_WORDS)[:, None]
+    return SparseRows.from_dense(np.log1p(np.hstack([counts, densities])))
+
+
+def _word_features(vocabulary: pa.Array) -> np.ndarray:
+    """A row per word: the hashes of its lower-case spelling and of its stems, with -1 where it is too short for one."""
+    spellings = pc.utf8_trim(pc.utf8_lower(vocabulary), punctuation)
+    lengths = pc.utf8_length(spellings).to_numpy()
+    points = np.frombuffer(("".join(spellings.to_numpy(zero_copy_only=False)) + " ").encode("utf-32-le"), "<u4")
+    starts, stems = offsets_of(lengths)[:-1], [np.zeros(len(lengths), np.uint64)]
+    for place in range(max(STEM_LENGTHS)):
+        stems.append(mix(stems[-1] ^ points.take(starts + place, mode="clip")))
+    hashes = np.stack([hash_strings(spellings), *(stems[length] for length in STEM_LENGTHS)], axis=1)
+    return np.where(lengths[:, None] > [0, *STEM_LENGTHS], hashes.view(np.int64) & _FEATURES - 1, -1)
+
+
+def _folds(texts: pa.Array, count: int) -> np.ndarray:
+    """By the text, so that its copies can't vouch for it."""
+    return (hash_strings(texts) % np.uint64(count)).astype(np.int64)
