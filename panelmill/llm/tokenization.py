@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import batched, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +21,9 @@ ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_WORDS = 600_000
 _WORDS_PER_CALL = 1000
-_SPACING_PROBE = " It's  4 2,\tnaïve\n\n(words) ,\x0b\x0c\r\n'll end. "
+_SEPARATOR = "\x7f"
+_TRAILING_MARKS = r"([A-Za-zß-öø-ÿ])([.,;:!?#$%&*]+)$"
+_PROBE = " It's  4 2,\tnaïve.\n\n(words) ,\x0b\x0c\r\n'll so, end?! a;: b#$%&* "
 
 
 def token_pieces(documents: DataFrame, tokenizer_file: str, piece_tokens: int = 2048, end_id: int = 0) -> DataFrame:
@@ -57,36 +59,57 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, piece_tokens: int =
 
 
 class _Encoder:
-    """A task's tokenizer. One that drops white space gives a word the same ids anywhere, so it sees each word once."""
+    """A task's tokenizer.
+
+    One that drops white space and parts letters from punctuation gives a word the same ids anywhere. If a probe
+    shows that, each distinct word is encoded once. Any other tokenizer is given the whole texts.
+    """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._known: dict[str, bytes] = {}
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._by_word = all(
-            self._encode_text(probe) == b"".join(self._encode_words(probe.split()))
-            for probe in (_SPACING_PROBE, *added)
-        )
+        self._separator = self._ids(_SEPARATOR)
+        probes = [_PROBE, *(token.content for token in self._tokenizer.get_added_tokens_decoder().values())]
+        self._by_word = self._encode_by_word(pa.array(probes)) == self._encode_whole(probes)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
-        if not self._by_word:
-            return [self._encode_text(text) for text in texts.to_pylist()]
+        return self._encode_by_word(texts) if self._by_word else self._encode_whole(texts.to_pylist())
+
+    def _encode_whole(self, texts: list[str]) -> list[bytes]:
+        return [self._ids(text).tobytes() for text in texts]
+
+    def _encode_by_word(self, texts: pa.Array) -> list[bytes]:
+        words = Words.of(texts)
+        parts = Words.of(pc.replace_substring_regex(words.vocabulary, _TRAILING_MARKS, r"\1 \2"))
+        encoded = self._remembered(parts.vocabulary.to_numpy(zero_copy_only=False))
+        for level in (parts, words):
+            encoded = pc.binary_join(as_lists(encoded.take(level.ids), level.offsets), pa.scalar(b"", encoded.type))
+        return encoded.to_pylist()
+
+    def _remembered(self, vocabulary: np.ndarray) -> pa.Array:
         if len(self._known) > _REMEMBERED_WORDS:
             self._known.clear()
-        words = Words.of(texts)
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
-        for unknown in batched([word for word in vocabulary if word not in self._known], _WORDS_PER_CALL):
-            self._known.update(zip(unknown, self._encode_words(unknown)))
-        word_ids = pa.array([self._known[word] for word in vocabulary], pa.large_binary()).take(words.ids)
-        return pc.binary_join(as_lists(word_ids, words.offsets), pa.scalar(b"", pa.large_binary())).to_pylist()
-
-    def _encode_text(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
-
-    def _encode_words(self, words: list[str] | tuple[str, ...]) -> list[bytes]:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        stream = np.array(encoding.ids, ID_TYPE).tobytes()
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
-        return [stream[low:high] for low, high in pairwise(bounds.tolist())]
+        encoded = np.fromiter(map(self._known.get, vocabulary), object, len(vocabulary))
+        unknown = np.flatnonzero(np.equal(encoded, None))
+        for start in range(0, len(unknown), _WORDS_PER_CALL):
+            places = unknown[start : start + _WORDS_PER_CALL]
+            encoded[places] = self._encode_words(vocabulary[places].tolist())
+        self._known.update(zip(vocabulary[unknown], encoded[unknown]))
+        return pa.array(encoded, pa.large_binary())
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """One call for many words is much cheaper than one each, so they go in as one text with separators.
+
+        The separators' ids mark the words' ends, unless some word has that id too.
+        """
+        ids = self._ids(f" {_SEPARATOR} ".join([*words, ""]))
+        ends = (np.flatnonzero(np.isin(ids, self._separator[-1:])) + 1) * ID_TYPE.itemsize
+        if len(ends) != len(words):
+            return self._encode_whole(words)
+        stream, skipped = ids.tobytes(), self._separator.nbytes
+        return [stream[low : high - skipped] for low, high in pairwise([0, *ends.tolist()])]

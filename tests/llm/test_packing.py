@@ -49,9 +49,10 @@ def test_best_fit_takes_the_fullest_bin_with_room():
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "byte_bpe_50k.json"])
 def test_pieces_hold_the_tokenizers_ids_for_whole_texts(spark, name):
     tricky = ["It'S 'll  ΟΔΟΣ e ́x\x0b\x85\x1cq", "a<|endoftext|>b <|startoftext|>", "  \xa0", "x" * 3000]
+    tricky += [f"{prose(1, 9)} {control}" for control in ("\x7f", "\x00")]
     rows = [*enumerate(tricky), *odd_rows()]
     pieces = token_pieces(documents(spark, rows).withColumn("ids", F.lit(1)), tokenizer_path(name), 64)
-    assert bag((*row[:4], bytes(row.ids)) for row in pieces.collect()) == bag(plain_pieces(rows, tokenizer_path(name), 64))
+    assert bag(pieces) == bag(plain_pieces(rows, tokenizer_path(name), 64))
 
 
 def test_merging_residues_beats_packing_each_group_alone(large_scale):
@@ -78,9 +79,13 @@ def test_impossible_length_is_refused(spark, length):
 
 def test_assembled_sequences_give_every_piece_back(spark):
     rows = [(doc_id, prose(doc_id, doc_id)) for doc_id in range(50)]
-    sequences = assemble_sequences(pack_pieces(token_pieces(documents(spark, rows), tokenizer_path(), 32), 32)).collect()
-    cut = [(p.doc_id, p.piece, bytes(s.ids[4 * p.offset : 4 * (p.offset + p.length)])) for s in sequences for p in s.pieces]
-    assert bag(cut) == bag((doc_id, piece, ids) for doc_id, piece, _, _, ids in plain_pieces(rows, tokenizer_path(), 32))
+    placed = pack_pieces(token_pieces(documents(spark, rows), tokenizer_path(), 32), 32)
+    cut = [
+        (doc_id, piece, 32 * piece, length, sequence.ids[4 * offset : 4 * (offset + length)])
+        for sequence in assemble_sequences(placed).collect()
+        for doc_id, piece, offset, length in sequence.pieces
+    ]
+    assert bag(cut) == bag(plain_pieces(rows, tokenizer_path(), 32))
 
 
 def test_no_documents(spark):
