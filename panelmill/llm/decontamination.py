@@ -57,7 +57,7 @@ class LeakSettings:
 
 
 class _SizeClass(NamedTuple):
-    """The items' windows of one size: each window's item and offset there, and per walk sorted keys and their windows."""
+    """The items' windows of one size: each one's item and offset there, and per walk sorted keys and their windows."""
 
     size: int
     edits: int

@@ -80,7 +80,8 @@ def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataF
 def _pieces(known: DataFrame, min_containment: float) -> DataFrame:
     """Tile each template. A text that holds a share of all shingles holds that share, ``needed``, of some piece."""
     last = f"greatest(size(shingles) - {PIECE_SHINGLES}, 0)"
-    tiles = known.selectExpr("*", f"explode(array_union(sequence(0, {last}, {PIECE_SHINGLES}), array({last}))) AS offset")
+    offsets = f"array_union(sequence(0, {last}, {PIECE_SHINGLES}), array({last}))"
+    tiles = known.selectExpr("*", f"explode({offsets}) AS offset")
     piece = f"array_distinct(slice(shingles, offset + 1, {PIECE_SHINGLES}))"
     return tiles.selectExpr(
         "template",
@@ -136,6 +137,7 @@ def _best_matches(matches: DataFrame) -> DataFrame:
     best = F.expr("max(struct(containment, -start_word AS earliness, start_word, end_word)) AS best")
     per_license = matches.groupBy("doc_id", "row_key", "license", "category").agg(best)
     found = F.expr("collect_list(struct(license, category, best.containment, best.start_word, best.end_word)) AS found")
-    beats = "other.containment > own.containment AND other.start_word < own.end_word AND own.start_word < other.end_word"
+    overlaps = "other.start_word < own.end_word AND own.start_word < other.end_word"
+    beats = f"other.containment > own.containment AND {overlaps}"
     unbeaten = f"inline(filter(found, own -> NOT exists(found, other -> {beats})))"
     return per_license.groupBy("doc_id", "row_key").agg(found).selectExpr("doc_id", unbeaten).drop("end_word")

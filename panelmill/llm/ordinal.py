@@ -153,7 +153,9 @@ def fit_ordinal(features: SparseRows, observed: np.ndarray, width: int, penalty:
     return OrdinalModel(grades, thresholds_of(best), best[:width], converged)
 
 
-def _minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> tuple[np.ndarray, bool]:
+def _minimize(
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray
+) -> tuple[np.ndarray, bool]:
     """Limited-memory BFGS with a backtracking line search. Returns the best point, and whether it converged."""
     loss, gradient = objective(point)
     history: deque[tuple[np.ndarray, np.ndarray, float]] = deque(maxlen=_REMEMBERED_STEPS)

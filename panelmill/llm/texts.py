@@ -50,7 +50,7 @@ def make_room(documents: DataFrame, added: str) -> tuple[DataFrame, StructType]:
 
 
 def annotate(documents: DataFrame, compute: Callable[[pa.Array], Sequence], added: str) -> DataFrame:
-    """Append the columns of the schema ``added``, which ``compute`` makes from each chunk's texts. Nothing is shuffled."""
+    """Append the columns of the schema ``added``, which ``compute`` makes from each chunk's texts."""
     documents, schema = make_room(documents, added)
 
     def append(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -97,7 +97,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _candidate_cues(sample: DataFrame, rate: float, max_cues: int) -> tuple[np.ndarray, np.ndarray]:
-    """The words and stems that lean most surely to toxic, and in how many clean and toxic texts of each fold they are."""
+    """The words and stems that lean most surely to toxic, and their clean and toxic texts in each fold."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in chunks(batches):

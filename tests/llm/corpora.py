@@ -27,7 +27,7 @@ def prose(seed: int, words: int, vocabulary: Sequence[str] = VOCABULARY) -> str:
     return " ".join(random.Random(seed).choices(vocabulary, k=words))
 
 
-def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]], id_column: str = "doc_id") -> DataFrame:
+def documents(spark: SparkSession, rows: Iterable[tuple], id_column: str = "doc_id") -> DataFrame:
     schema = pa.schema({id_column: pa.int64(), "text": pa.string()})
     return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
 

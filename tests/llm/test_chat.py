@@ -53,7 +53,8 @@ def test_optional_joined_and_null_fields(spark):
 
 def test_fingerprint_depends_on_nested_paths_only(spark):
     same = [{"a": [{"b": 1}, {"c": 2}], "d": "x"}, {"d": None, "a": [{"c": "y", "b": False}]}]
-    others = [{"a": {"b": 1, "c": 2}, "d": "x"}, {"a": [{"b": 1}], "d": "x"}, {"a": [{"b": 1, "c": {"e": 1}}], "d": "x"}]
+    others = [{"a": {"b": 1, "c": 2}, "d": "x"}, {"a": [{"b": 1}], "d": "x"}]
+    others.append({"a": [{"b": 1, "c": {"e": 1}}], "d": "x"})
     prints = [row.fingerprint for row in convert(spark, same + others)]
     assert prints[0] == prints[1] and len(set(prints)) == 4
 
@@ -64,8 +65,9 @@ def test_unknown_and_broken_records_are_kept_without_turns(spark):
 
 
 def test_a_new_layout_takes_no_code(spark):
-    layout = Layout("ticket", (Turn("user", ("ticket.body",)), TurnList("replies", "by.kind", "body", {"agent": "assistant"})))
-    (row,) = convert(spark, [{"ticket": {"body": "Q"}, "replies": [{"by": {"kind": "agent"}, "body": "A"}]}], layouts=[layout])
+    parts = Turn("user", ("ticket.body",)), TurnList("replies", "by.kind", "body", {"agent": "assistant"})
+    record = {"ticket": {"body": "Q"}, "replies": [{"by": {"kind": "agent"}, "body": "A"}]}
+    (row,) = convert(spark, [record], layouts=[Layout("ticket", parts)])
     assert list(map(tuple, row.turns)) == EXCHANGE
 
 
@@ -79,7 +81,8 @@ def test_hostile_texts_and_roles_survive_the_round_trip(spark):
     chats = [[(choose.choice(["assistant", noise()]), noise()) for _ in range(n % 6)] for n in range(400)]
     chats.append([("assistant", "long é " * 100)] * 3000)
     formatted = format_chats(conversations(spark, chats))
-    read_back = {"parsed": parse_turns(F.col("formatted")), "masked": masked_texts(F.col("formatted"), F.col("loss_spans"))}
+    whole = F.col("formatted")
+    read_back = {"parsed": parse_turns(whole), "masked": masked_texts(whole, F.col("loss_spans"))}
     for turns, row in zip(chats, formatted.withColumns(read_back).collect(), strict=True):
         trained = [text for role, text in turns if role == "assistant"]
         assert list(map(tuple, row.parsed)) == turns and row.masked == trained
@@ -90,7 +93,8 @@ def test_hostile_texts_and_roles_survive_the_round_trip(spark):
 
 def test_nulls_and_no_rows(spark):
     rows = format_chats(conversations(spark, [None, [], [(None, "Q"), ("assistant", None)]])).collect()
-    assert [row.formatted for row in rows] == [None, "", "<|im_start|>\nQ<|im_end|>\n<|im_start|>assistant\n<|im_end|>\n"]
+    with_holes = "<|im_start|>\nQ<|im_end|>\n<|im_start|>assistant\n<|im_end|>\n"
+    assert [row.formatted for row in rows] == [None, "", with_holes]
     assert [row.loss_spans and list(map(tuple, row.loss_spans)) for row in rows] == [None, [], [(47, 0, 47, 0)]]
     assert convert(spark, []) == format_chats(conversations(spark, [])).collect() == []
 

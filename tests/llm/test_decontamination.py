@@ -53,19 +53,21 @@ def test_copies_at_the_edit_limit_reach_the_recall_with_exact_distances(spark, w
         item_id, text = items[doc_id % len(items)]
         limit = len(text.split()) // 5
         copy = edited(text, limit * (3 if doc_id % 5 == 0 else 1), choose)
-        rows.append((doc_id, f"{prose(doc_id + 100, choose.randrange(3) * 9)} {copy} {prose(doc_id + 900, doc_id % 3 * 9)}"))
+        before, after = prose(doc_id + 100, choose.randrange(3) * 9), prose(doc_id + 900, doc_id % 3 * 9)
+        rows.append((doc_id, f"{before} {copy} {after}"))
         distance, end = table_distance(text.split(), rows[-1][1].split())
         if distance <= limit:
             expected.add((doc_id, item_id, len(text.split()), distance, end))
-    settings = LeakSettings(words_per_index=words_per_index)
-    found = set(bag(find_leaks(documents(spark, rows), documents(spark, items, "item_id"), settings)))
+    blocked = LeakSettings(words_per_index=words_per_index)
+    found = set(bag(find_leaks(documents(spark, rows), documents(spark, items, "item_id"), blocked)))
     assert found <= expected
     assert 400 <= len(expected) < 500 and len(found) >= 0.98 * len(expected)
 
 
 def test_odd_rows_and_changed_case_and_punctuation(large_scale):
     item = prose(1, 30)
-    items = documents(large_scale, [(1, item), (1, item), (None, prose(2, 8)), (3, None), (4, ""), (5, "one")], "item_id")
+    listed = [(1, item), (1, item), (None, prose(2, 8)), (3, None), (4, ""), (5, "one")]
+    items = documents(large_scale, listed, "item_id")
     leaking = [(1, item.upper().replace(" ", ",\n- ")), (2, item), (2, item), (None, item), (8999, prose(2, 8))]
     leaking.append((3, f"{prose(3, 50_000)} {item}"))
     halves = [(4, item[:60]), (5, item[60:])]
@@ -83,7 +85,8 @@ def test_no_documents_no_words_or_no_items(spark):
 
 
 def test_query_finds_every_verbatim_item_and_nothing_false(spark):
-    texts, items = dict(sample_rows("sf0.01", "documents", "doc_id", "text")), dict(sample_rows("sf0.01", "benchmark", "item_id", "text"))
+    texts = dict(sample_rows("sf0.01", "documents", "doc_id", "text"))
+    items = dict(sample_rows("sf0.01", "benchmark", "item_id", "text"))
     leaks = benchmark_leaks(spark, data_folder("sf0.01")).collect()
     verbatim = {(doc_id, item_id) for doc_id, text in texts.items() for item_id, item in items.items() if item in text}
     assert verbatim and verbatim <= {leak[:2] for leak in leaks}

@@ -26,7 +26,8 @@ def checked_recall(found: list, vectors: dict[int, list[float]], queries: list[i
     for query, rows in by_query.items():
         assert [row["rank"] for row in rows] == list(range(1, k + 1))
         assert rows == sorted(rows, key=lambda row: (-row.score, row.vec_id))
-        assert [r.score for r in rows] == pytest.approx([np.dot(vectors[query], vectors[r.vec_id]) for r in rows], abs=1e-12)
+        products = [np.dot(vectors[query], vectors[row.vec_id]) for row in rows]
+        assert [row.score for row in rows] == pytest.approx(products, abs=1e-12)
         nearest = [other for other in ids[np.lexsort((ids, -(matrix * vectors[query]).sum(axis=1)))] if other != query]
         hits += len(set(nearest[:k]) & {row.vec_id for row in rows})
     return hits / (k * len(queries))
@@ -34,7 +35,7 @@ def checked_recall(found: list, vectors: dict[int, list[float]], queries: list[i
 
 def test_clusters_uneven_norms_and_a_third_of_copies(large_scale):
     choose = np.random.default_rng(0)
-    points = (choose.normal(size=(8, 12))[choose.integers(8, size=1500)] * 2 + choose.normal(size=(1500, 12)))
+    points = choose.normal(size=(8, 12))[choose.integers(8, size=1500)] * 2 + choose.normal(size=(1500, 12))
     points *= choose.uniform(0.5, 1.5, size=(1500, 1))
     points[::3] = points[0]
     vectors = dict(enumerate(points.tolist()))

@@ -89,5 +89,6 @@ def test_query_counts_exactly_and_beats_the_baseline_on_held_out_documents(spark
     for row in rows:
         own = [counts[token] for token in tokens[row.doc_id]]
         assert row[1:5] == (row.doc_id in held_out, len(own), sum(map(bool, own)), total)
-        assert row.base_score == pytest.approx(sum(math.log10((c + 0.1) / (total + 0.1 * (len(counts) + 1))) for c in own))
+        smoothed = [(count + 0.1) / (total + 0.1 * (len(counts) + 1)) for count in own]
+        assert row.base_score == pytest.approx(sum(map(math.log10, smoothed)))
     assert sum(row.score - row.base_score for row in rows if row.held_out) > 0

@@ -7,7 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelmill.llm.ordinal import SparseRows, fit_ordinal, labelled_sample
-from panelmill.llm.quality import CLEAN, OFFENSIVE, grade_documents, graded_ratings, select_documents, train_quality_model
+from panelmill.llm.quality import (
+    CLEAN,
+    OFFENSIVE,
+    grade_documents,
+    graded_ratings,
+    select_documents,
+    train_quality_model,
+)
 from panelmill.llm.queries import quality_grades
 from panelmill.llm.tables import read_table
 from panelmill.sources.literals import literal_table

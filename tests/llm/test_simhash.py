@@ -52,7 +52,8 @@ def test_bit_slices_find_the_same_pairs_as_counting_bits(radius):
     values = [choose.choice(centres) ^ flipped for flipped in flips]
     ends = [1] + [64] * 63 + [70] * 6 + [333] * 263
     batches = close_pairs(np.array(values, np.uint64), np.array(ends), radius)
-    expected = [(i, j) for i in range(333) for j in range(i + 1, ends[i]) if (values[i] ^ values[j]).bit_count() <= radius]
+    in_bucket = ((i, j) for i in range(333) for j in range(i + 1, ends[i]))
+    expected = [(i, j) for i, j in in_bucket if (values[i] ^ values[j]).bit_count() <= radius]
     assert sorted(pair for left, right in batches for pair in zip(left, right)) == expected
 
 

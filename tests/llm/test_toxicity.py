@@ -42,10 +42,8 @@ def path_costs(text: str, characters: np.ndarray) -> dict[str, float]:
     """Every reading of a text with its lowest cost, by walking all paths of the lattice."""
     points, _ = deobfuscation._code_points(pa.array([text]))
     drops = deobfuscation._drop_costs(points, deobfuscation._symbols(points))[3:]
-    steps = [
-        [(written, 0.0), *((meant, LOOKALIKE_COST) for meant in LOOKALIKES.get(written, "")), *[("", drop)] * (drop < 99)]
-        for written, drop in zip(text, drops.tolist())
-    ]
+    steps = [[(written, 0.0), *((meant, LOOKALIKE_COST) for meant in LOOKALIKES.get(written, ""))] for written in text]
+    steps = [arcs + [("", drop)] * (drop < np.inf) for arcs, drop in zip(steps, drops.tolist())]
     costs: dict[str, float] = {}
     for path in itertools.product(*steps):
         reading = "".join(letter for letter, _ in path)
@@ -70,7 +68,8 @@ def test_disguised_insults_are_restored_and_flagged(spark, model):
 
 
 def test_clean_text_is_nearly_always_left_alone(model):
-    clean = {doc_id for doc_id, *judged in sample_rows("sf0.01", "labels", "doc_id", "quality", "toxic") if judged == [1, 0]}
+    labels = sample_rows("sf0.01", "labels", "doc_id", "quality", "toxic")
+    clean = {doc_id for doc_id, *judged in labels if judged == [1, 0]}
     texts = [text for doc_id, text in sample_rows("sf0.01", "documents", "doc_id", "text") if doc_id in clean]
     restored = restore(pa.array(texts), model.characters).to_pylist()
     changed = sum(len(set(before.split()) - set(after.split())) for before, after in zip(texts, restored))
@@ -91,7 +90,7 @@ def test_odd_rows_get_a_score_and_insults_count_at_the_end_of_a_long_text(spark,
 def test_too_few_labels_give_every_text_their_rate(spark, labels, score):
     rows = documents(spark, odd_rows() if labels else [])
     model = train_toxicity_model(rows, literal_table(spark, labels, LABELS))
-    assert [row.score for row in score_toxicity(documents(spark, [(1, "one")]), model).collect()] == pytest.approx([score])
+    assert score_toxicity(documents(spark, [(1, "one")]), model).first().score == pytest.approx(score)
     assert score_toxicity(rows.limit(0), model).collect() == []
 
 
@@ -99,5 +98,6 @@ def test_query_is_accurate_on_held_out_labels(spark):
     scored = {row.doc_id: row for row in toxicity_scores(spark, data_folder("sf0.1")).collect()}
     assert all(row.held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0) for doc_id, row in scored.items())
     labels = sample_rows("sf0.1", "labels", "doc_id", "toxic")
-    truth, predicted = np.array([(toxic, scored[doc_id].predicted) for doc_id, toxic in labels if scored[doc_id].held_out]).T
+    held_out = [(toxic, scored[doc_id].predicted) for doc_id, toxic in labels if scored[doc_id].held_out]
+    truth, predicted = np.array(held_out).T
     assert predicted[truth == 1].mean() >= 0.95 and predicted[truth == 0].mean() <= 0.005
