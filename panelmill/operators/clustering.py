@@ -1,25 +1,25 @@
-"""k-means as repeated aggregation.
+"""k-means in which every step, the seeding too, is an aggregate over all points.
 
-MLlib's k-means takes no starting centres and now and then settles on a poor optimum, and restarting it means
-reading all the data again. Here the restarts are tried on a small probe, and only the best start is refined on
-all the points.
+MLlib's k-means takes no starting centres, now and then settles on a poor optimum, and depends on how the rows are
+partitioned. Greedy k-means++ (Arthur and Vassilvitskii, 2007) with draws from the keys' hashes avoids that.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PROBE_POINTS = 2_000
-RESTARTS = 12
-MAX_PASSES = 30
+logger = logging.getLogger(__name__)
 
-# The refinement stops when no coordinate of a centre moves further than this.
-TOLERANCE = 1e-3
+# Each centre is the best of this many random candidates and the farthest point.
+DRAWS_PER_CENTRE = 12
+
+# The refinement has converged when no coordinate of a centre moves further than this.
+TOLERANCE = 1e-4
 
 
 class Clusters(NamedTuple):
@@ -28,50 +28,66 @@ class Clusters(NamedTuple):
     points: DataFrame
     sizes: dict[int, int]
     means: dict[int, list[float]]
+    converged: bool
+
 
+def k_means(points: DataFrame, key: str, coordinates: Sequence[str], clusters: int, max_passes: int = 200) -> Clusters:
+    """Cluster points, which are read once per pass and so should be stored. The result doesn't depend on row order.
 
-def k_means(points: DataFrame, key: str, coordinates: Sequence[str], clusters: int) -> Clusters:
-    """Cluster points, which are read once per pass and so should be stored. The result doesn't depend on row order."""
-    probe = points.orderBy(F.xxhash64(key), key).selectExpr(*coordinates).take(PROBE_POINTS)
-    means = _best_start(np.array(probe), clusters) if probe else np.zeros((1, len(coordinates)))
+    With fewer distinct points than clusters, there are fewer clusters. A fit that ``max_passes`` cut short is marked
+    and logged.
+    """
+    means = _seeds(points, key, coordinates, clusters) or [[0.0] * len(coordinates)]
     mean = F.expr(f"array({', '.join(f'avg({name})' for name in coordinates)}) AS mean")
     nearest = "int(array_position(distances, array_min(distances)) - 1) AS cluster"
-    for _ in range(MAX_PASSES):
-        centres = means.copy()
-        measured = points.selectExpr("*", f"{_squared_distances(coordinates, centres)} AS distances")
+    for _ in range(max_passes):
+        measured = points.selectExpr("*", f"{_squared_distances(coordinates, means)} AS distances")
         assigned = measured.selectExpr(*points.columns, nearest)
         found = assigned.groupBy("cluster").agg(F.expr("count(*) AS size"), mean).collect()
+        converged = all(abs(new - old) <= TOLERANCE for row in found for new, old in zip(row.mean, means[row.cluster]))
         for row in found:
             means[row.cluster] = row.mean
-        if np.abs(means - centres).max() <= TOLERANCE:
+        if converged:
             break
+    else:
+        logger.warning("k-means did not converge in %d passes.", max_passes)
     return Clusters(
         assigned.selectExpr("*", f"sqrt({_squared_distances(coordinates, means)}[cluster]) AS distance"),
         {row.cluster: row.size for row in found},
         {row.cluster: row.mean for row in found},
+        converged,
     )
 
 
-def _squared_distances(coordinates: Sequence[str], centres: np.ndarray) -> str:
-    sums = (" + ".join(f"pow({name} - {value}D, 2)" for name, value in zip(coordinates, centre)) for centre in centres)
-    return f"array({', '.join(sums)})"
+def _seeds(points: DataFrame, key: str, coordinates: Sequence[str], clusters: int) -> list[list[float]]:
+    """Draw points in proportion to their squared ``gap`` to the centres so far, and add the one that helps most.
+
+    The point with the least ``-ln(uniform) / gap`` is such a draw, so all draws for one centre are one aggregate.
+    """
+    uniforms = (f"(pmod(xxhash64({key}, chosen, {n}), {2**53}) + 1) / {2**53}" for n in range(DRAWS_PER_CENTRE))
+    races = ["-gap", *(f"-ln({uniform}) / gap" for uniform in uniforms)]
+    draws = [f"min_by(array({', '.join(coordinates)}), ({race}, {key}))" for race in races]
+    centres: list[list[float]] = []
+    while len(centres) < clusters:
+        gap = f"array_min({_squared_distances(coordinates, centres)})" if centres else "1e300D"
+        apart = points.selectExpr("*", f"{gap} AS gap", f"{len(centres)} AS chosen").where("gap > 0")
+        candidates = list(apart.selectExpr(*draws).first())
+        if candidates[0] is None:
+            break
+        tried = apart.select("*", F.posexplode(F.expr(_array(map(_point, candidates)))).alias("draw", "centre"))
+        distance = " + ".join(f"pow({name} - centre[{place}], 2)" for place, name in enumerate(coordinates))
+        costs = tried.groupBy("draw").agg(F.expr(f"float(sum(least(gap, {distance}))) AS cost"))
+        centres.append(candidates[min(costs.select("cost", "draw").collect()).draw])
+    return centres
+
 
+def _squared_distances(coordinates: Sequence[str], centres: Sequence[Sequence[float]]) -> str:
+    return _array(" + ".join(f"pow({name} - {at}D, 2)" for name, at in zip(coordinates, centre)) for centre in centres)
 
-def _best_start(probe: np.ndarray, clusters: int) -> np.ndarray:
-    """The tightest of several k-means++ starts. With fewer distinct points than clusters, there are fewer centres."""
-    generator = np.random.default_rng(0)
 
-    def squared(centres: np.ndarray) -> np.ndarray:
-        return ((probe[:, None, :] - centres) ** 2).sum(axis=2)
+def _point(values: Sequence[float]) -> str:
+    return _array(f"{value}D" for value in values)
 
-    def start() -> np.ndarray:
-        centres = probe[[generator.integers(len(probe))]]
-        while len(centres) < clusters and (gaps := squared(centres).min(axis=1)).any():
-            centres = np.vstack([centres, probe[generator.choice(len(probe), p=gaps / gaps.sum())]])
-        for _ in range(3):
-            nearest = squared(centres).argmin(axis=1)
-            for cluster in np.unique(nearest):
-                centres[cluster] = probe[nearest == cluster].mean(axis=0)
-        return centres
 
-    return min((start() for _ in range(RESTARTS)), key=lambda centres: squared(centres).min(axis=1).sum())
+def _array(elements) -> str:
+    return f"array({', '.join(elements)})"

@@ -1,21 +1,29 @@
-"""Matching words to a dictionary within an edit distance, exactly, without comparing every word with every entry."""
+"""Matching words to a dictionary within an edit distance, exactly, without comparing every word with every entry.
+
+Cut into ``edits + 1`` segments, an entry keeps one intact in any close word, so only texts that share a segment can
+match. A bucket that many share, as names under one prefix do, is split again on the text that remains. When too little
+remains for that, its variants are spelled out with wildcards and joined. No step pairs up a crowded bucket.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelmill.operators.groups import top_one_per_group
+from panelmill.operators.groups import top_one_per_group, with_group_totals
+from panelmill.operators.sets import union_all
 from panelmill.operators.skew import skew_join, spread
+from panelmill.sources.scratch import materialize
 
-# Patterns grow with the square of a word's length, so longer words are matched by segments.
-LONGEST_PATTERN_WORD = 40
+# A word is compared with all entries of a bucket only if there are no more than this.
+BUCKET_ENTRIES = 16
 
-# Folded text has no capital letters, which frees one to stand for any character.
-_WILDCARD = "X"
+# Folded text has no capital letters. That frees one to stand for any character, and the others to mark where a
+# bucket's shared segments were taken out.
+_WILDCARD, *_MARKS = ascii_uppercase
 
 
 def fold(text: str) -> Column:
@@ -26,62 +34,106 @@ def fold(text: str) -> Column:
 def close_entries(words: DataFrame, dictionary: DataFrame, preference: Sequence[str], max_distance: int) -> DataFrame:
     """Join ``words`` to the dictionary rows whose ``entry`` is within ``max_distance`` edits of their ``word``.
 
-    Both texts must be folded. ``distance`` is an upper bound for the pair, and pairs may repeat. For every
-    distance, the word's most preferred entry within it, in the order of the ``preference`` expressions, is
-    returned at its true distance. That is all a nearest-entry search needs, and it lets crowded
-    neighbourhoods shrink to one entry before the join.
+    Both texts must be folded. Pairs have their ``distance`` and may repeat. For every distance, the word's most
+    preferred entry within it, in the order of the ``preference`` expressions, is among them. That is all a
+    nearest-entry search needs, and it lets crowded neighbourhoods shrink to one entry before the join.
     """
-    short = _match_patterns(
-        words.where(f"length(word) <= {LONGEST_PATTERN_WORD}"),
-        dictionary.where(f"length(entry) <= {LONGEST_PATTERN_WORD + max_distance}"),
-        preference,
-        max_distance,
+    pairs = candidate_pairs(words, dictionary, preference, max_distance)
+    return pairs.withColumn("distance", F.levenshtein("word", "entry", max_distance)).where("distance >= 0")
+
+
+def candidate_pairs(words: DataFrame, dictionary: DataFrame, preference: Sequence[str], edits: int) -> DataFrame:
+    """The pairs whose distance ``close_entries`` computes."""
+    asking = words.selectExpr("struct(*) AS asker", "word AS rest")
+    rows = union_all([asking, dictionary.selectExpr("struct(*) AS listing", "entry AS rest")])
+    return union_all(_pairs_by_level(rows.withColumn("bucket", F.lit("")), preference, edits))
+
+
+def _pairs_by_level(rows: DataFrame, preference: Sequence[str], edits: int) -> Iterator[DataFrame]:
+    """``rows`` are the words and entries of each ``bucket``, with the ``rest`` of their text that it doesn't share."""
+    sizes = [F.count("asker").alias("askers"), F.count("listing").alias("listings")]
+    for mark in _MARKS:
+        segments = with_group_totals(materialize(_segments(rows, edits, mark), "segments"), ["bucket"], *sizes)
+        segments = materialize(segments.where("askers > 0 AND listings > 0"), "buckets")
+        is_crowded = (F.col("listings") > BUCKET_ENTRIES) & F.lit(mark != _MARKS[-1])
+        sparse, crowded = segments.where(~is_crowded), segments.where(is_crowded)
+        yield skew_join(_side(sparse, "asker", "bucket"), _side(sparse, "listing", "bucket"), "bucket").drop("bucket")
+        if crowded.isEmpty():
+            return
+        trimmed = materialize(_without_shared_ends(crowded), "crowded")
+        is_short = F.col("longest") < 3 * (edits + 1)
+        yield _match_patterns(trimmed.where(is_short), preference, edits)
+        rows = trimmed.where(~is_short)
+
+
+def _side(rows: DataFrame, side: str, *columns: str) -> DataFrame:
+    return rows.where(F.isnotnull(side)).select(*columns, f"{side}.*")
+
+
+def _segments(rows: DataFrame, edits: int, mark: str) -> DataFrame:
+    """Put an entry in a bucket per segment, and a word in those of all segments that a close entry can have intact."""
+    reach = f"if(asker IS NULL, 0, {edits})"
+    sizes = f"explode(sequence(greatest(length(rest) - {reach}, 0), length(rest) + {reach})) AS size"
+    parts = rows.selectExpr("*", sizes).selectExpr("*", f"explode(sequence(0, {edits})) AS part")
+    # The edits before a segment shift it, and those after it make up the remaining difference in length.
+    shifted = parts.selectExpr("*", f"explode(sequence(-{reach}, {reach})) AS shift").where(
+        f"abs(shift) + abs(length(rest) - size - shift) <= {edits}"
     )
-    long = _match_segments(
-        words.where(f"length(word) > {LONGEST_PATTERN_WORD}"),
-        dictionary.where(f"length(entry) > {LONGEST_PATTERN_WORD - max_distance}"),
-        max_distance,
+    cut = f"int(({{}}) * size DIV {edits + 1}) + shift"
+    return (
+        shifted.selectExpr("*", f"{cut.format('part')} AS low", f"{cut.format('part + 1')} AS high")
+        .where("low >= 0 AND high <= length(rest)")
+        .selectExpr(
+            "asker",
+            "listing",
+            "md5(concat_ws(' ', bucket, size, part, substr(rest, low + 1, high - low))) AS bucket",
+            f"overlay(rest, '{mark}', low + 1, high - low) AS rest",
+        )
+        .distinct()
     )
-    return short.unionByName(long)
 
 
-def _match_patterns(words: DataFrame, dictionary: DataFrame, preference: Sequence[str], edits: int) -> DataFrame:
+def _without_shared_ends(rows: DataFrame) -> DataFrame:
+    """Drop the start and the end that all of a bucket's texts share, which changes no distance between them."""
+
+    def shared_start(text: str) -> str:
+        differing = f"zip_with(split(min({text}), ''), split(max({text}), ''), (one, other) -> NOT one <=> other)"
+        return f"int(array_position(array_append({differing}, true), true)) - 1"
+
+    head = f"least({shared_start('rest')}, min(length(rest)))"
+    tail = f"least({shared_start('reverse(rest)')}, min(length(rest)) - {head})"
+    ends = [F.expr(f"{head} AS head"), F.expr(f"{tail} AS tail"), F.expr("max(length(rest)) AS longest")]
+    rest = "substr(rest, head + 1, length(rest) - head - tail) AS rest"
+    measured = with_group_totals(rows, ["bucket"], *ends)
+    return measured.selectExpr("asker", "listing", "bucket", rest, "longest - head - tail AS longest")
+
+
+def _match_patterns(rows: DataFrame, preference: Sequence[str], edits: int) -> DataFrame:
     """A word edited with wildcards equals an entry masked with wildcards only if those edits lead to the entry."""
     deletion, replacement, insertion = ("", 1), (_WILDCARD, 1), (_WILDCARD, 0)
-    probes = _patterns(words, "word", [deletion, replacement, insertion], edits)
-    masks = _patterns(dictionary, "entry", [replacement], edits).drop("distance")
-    return skew_join(probes, top_one_per_group(masks, ["pattern"], preference), "pattern").drop("pattern")
+    probes = _patterns(_side(rows, "asker", "bucket", "rest"), [deletion, replacement, insertion], edits)
+    masks = _patterns(_side(rows, "listing", "bucket", "rest"), [replacement], edits)
+    keys = ["pattern", "bucket"]
+    return skew_join(probes, top_one_per_group(masks, keys, preference), keys).drop(*keys).distinct()
 
 
-def _patterns(rows: DataFrame, text: str, kinds: Sequence[tuple[str, int]], edits: int) -> DataFrame:
-    """Every result of up to ``edits`` edits, made from left to right. A kind is (text put in, characters taken out)."""
+def _patterns(rows: DataFrame, kinds: Sequence[tuple[str, int]], edits: int) -> DataFrame:
+    """Every result of up to ``edits`` edits of ``rest`` that spare its marks, made from left to right.
+
+    A kind of edit is the text put in and the number of characters taken out.
+    """
     edited = [
-        f"""transform(filter(sequence(place, length(pattern) + 1), i -> i + {taken} <= length(pattern) + 1),
-            i -> struct(overlay(pattern, '{put}', i, {taken}) AS pattern, i + {len(put)} AS place,
-                        distance + 1 AS distance))"""
+        f"""transform(
+            filter(
+                sequence(place, length(pattern) + 1),
+                i -> i + {taken} <= length(pattern) + 1 AND substr(pattern, i, {taken}) NOT BETWEEN 'A' AND 'Z'),
+            i -> struct(overlay(pattern, '{put}', i, {taken}) AS pattern, i + {len(put)} AS place, done + 1 AS done))"""
         for put, taken in kinds
     ]
-    patterns = spread(rows).selectExpr("*", f"{text} AS pattern", "1 AS place", "0 AS distance")
-    unchanged = "array(struct(pattern, place, distance))"
+    carried = rows.drop("rest").columns
+    patterns = spread(rows).selectExpr(*carried, "rest AS pattern", "1 AS place", "0 AS done")
+    unchanged = "array(struct(pattern, place, done))"
     for done in range(edits):
-        variants = f"if(distance = {done}, concat({unchanged}, {', '.join(edited)}), {unchanged})"
-        patterns = patterns.selectExpr(*rows.columns, f"inline({variants})")
-    return patterns.drop("place")
-
-
-def _match_segments(words: DataFrame, dictionary: DataFrame, edits: int) -> DataFrame:
-    """Cut into ``edits + 1`` segments, an entry keeps one intact in any close word, moved by at most ``edits``."""
-    parts = f"explode(sequence(0, {edits})) AS part"
-    width = f"int(size DIV {edits + 1})"
-    segment = f"xxhash64(size, part, substr({{}}, part * {width} + 1 + shift, {width})) AS segment"
-    segments = dictionary.selectExpr("*", "length(entry) AS size", "0 AS shift", parts).selectExpr(
-        *dictionary.columns, segment.format("entry")
-    )
-    probes = (
-        words.selectExpr("*", f"explode(sequence(length(word) - {edits}, length(word) + {edits})) AS size")
-        .selectExpr("*", parts)
-        .selectExpr("*", f"explode(sequence(-{edits}, {edits})) AS shift")
-        .selectExpr(*words.columns, segment.format("word"))
-    )
-    compared = skew_join(probes, segments, "segment").withColumn("distance", F.levenshtein("word", "entry", edits))
-    return compared.where("distance >= 0").drop("segment")
+        variants = f"if(done = {done}, concat({unchanged}, {', '.join(edited)}), {unchanged})"
+        patterns = patterns.selectExpr(*carried, f"inline({variants})")
+    return patterns.drop("place", "done")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
-from itertools import groupby, product
+from itertools import batched, groupby, product
 from math import ceil
 
 import numpy as np
@@ -184,11 +184,12 @@ def test_components_of_a_long_chain_a_hub_and_scattered_edges(large_scale):
     assert set(map(frozenset, groups.values())) == components((a, b) for a, b in edges if b not in (a, None))
 
 
-@pytest.mark.parametrize("longest_pattern_word", [40, 5])
-def test_close_entries_find_the_nearest_entry_by_patterns_and_by_segments(spark, monkeypatch, longest_pattern_word):
-    monkeypatch.setattr(spelling, "LONGEST_PATTERN_WORD", longest_pattern_word)
-    chance = random.Random(2)
-    texts = sorted({"".join(chance.choices("abé📱", k=chance.randrange(9))) for _ in range(250)})
+@pytest.mark.parametrize(("bucket_entries", "frame"), [(16, "{}"), (1, "{}"), (2, "one_long_start_{}_middle_{}_end")])
+def test_close_entries_find_the_nearest_entry_however_buckets_are_split(spark, monkeypatch, bucket_entries, frame):
+    monkeypatch.setattr(spelling, "BUCKET_ENTRIES", bucket_entries)
+    chance, gaps = random.Random(2), frame.count("{}")
+    fillings = ("".join(chance.choices("abé📱", k=chance.randrange(9 // gaps))) for _ in range(250 * gaps))
+    texts = sorted({frame.format(*filling) for filling in batched(fillings, gaps)})
     entries = list(enumerate(chance.sample(texts, 30)))
     nearest = {word: min((edit_distance(word, entry), rank) for rank, entry in entries) for word in texts}
 
@@ -198,6 +199,14 @@ def test_close_entries_find_the_nearest_entry_by_patterns_and_by_segments(spark,
     assert bag(found) == bag((word, *best) for word, best in nearest.items() if best[0] <= 2)
 
 
+def test_candidates_of_long_names_under_one_prefix_grow_with_the_names_and_not_their_square(spark):
+    name = "'household_income_before_taxes_question_' || left(md5(string(id)), 8)"
+    for count in (5_000, 20_000):
+        names = spark.range(count).selectExpr(name)
+        candidates = spelling.candidate_pairs(names.toDF("word"), names.toDF("entry"), ["entry"], 2)
+        assert count <= candidates.count() < 60 * count
+
+
 def test_pivot_fills_zeros_skips_nulls_and_refuses_to_drop_columns(spark):
     pairs = [("a", "x.1"), ("a", "x.1"), ("b", "z"), ("c", None), (None, "y`")]
     rows = literal_table(spark, pairs, "k string, v string")
@@ -229,3 +238,15 @@ def test_k_means_copes_with_fewer_distinct_points_than_clusters(spark):
     found = k_means(points, "k", ["x"], 4)
     assert sorted(found.means.values()) == [[0.0], [1.0]]
     assert np.allclose([row.distance for row in found.points.collect()], 0)
+
+
+def test_k_means_finds_small_groups_beside_a_very_large_one(spark):
+    place = "if(id < 60, double(id % 3 = {}), xxhash64(id, {}) % 100 / 1e5D)"
+    points = spark.range(300_000).selectExpr("id", *(f"{place.format(n, n)} AS x{n}" for n in range(3)))
+    found = k_means(points, "id", ["x0", "x1", "x2"], 4)
+    assert found.converged and sorted(found.sizes.values()) == [20, 20, 20, 299_940]
+
+
+def test_k_means_says_when_it_was_cut_short(spark, caplog):
+    assert not k_means(spark.range(100).selectExpr("id", "sqrt(id) AS x"), "id", ["x"], 2, max_passes=1).converged
+    assert "did not converge" in caplog.text
