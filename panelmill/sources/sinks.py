@@ -1,38 +1,80 @@
-"""Publishing a result as a whole, in place of the one before it."""
+"""Publishing a result as a whole, in place of the one before it.
+
+Every run writes to a new location, and the target is switched to it only when the write has succeeded. A run that
+fails or is killed therefore leaves the last result readable, and nothing that would get in the next run's way.
+Replaced results are kept for a retention policy to expire.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from panelmill.sources.files import list_names
+from panelmill.sources.files import exists, join_path, list_names, locate, rename
 
 TABLE_PREFIX = "table:"
 
 
-def replace_folder(rows: DataFrame, folder: str, file_format: str, partition_by: Sequence[str] = (), **options) -> None:
-    """Write ``rows`` to a folder that is new or holds an earlier result.
-
-    Spark's overwrite mode would replace anything, so a mistyped target that holds other files is refused.
-    """
-    own_names = ("part-", "_", ".", *(f"{column}=" for column in partition_by))
-    foreign = [name for name in list_names(rows.sparkSession, folder) if not name.startswith(own_names)]
-    if foreign:
-        raise FileExistsError(f"{folder} holds {foreign[0]}, which is not part of an earlier result.")
-    rows.write.save(str(folder), file_format, "overwrite", list(partition_by) or None, **options)
-
-
 def publish(rows: DataFrame, target: str, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the target's whole content by ``rows`` and return a scan of what was published.
 
-    The target is a folder, or a catalog table written as ``table:<name>``. An empty result keeps its
-    columns. A rerun after a stop starts over, so no part of an unfinished write stays behind.
+    The target is a folder, or a catalog table written as ``table:<name>``. Prefer a table on object stores, where
+    renaming a folder copies it. An empty result keeps its columns.
     """
     spark, target = rows.sparkSession, str(target)
     if target.startswith(TABLE_PREFIX):
         name = target.removeprefix(TABLE_PREFIX)
-        rows.write.saveAsTable(name, file_format, "overwrite", list(partition_by) or None)
+        _replace_table(rows, name, file_format, partition_by)
         return spark.table(name)
     replace_folder(rows, target, file_format, partition_by)
     return spark.read.load(target, file_format, rows.schema)
+
+
+def replace_folder(rows: DataFrame, folder: str, file_format: str, partition_by: Sequence[str] = (), **options) -> None:
+    """Put ``rows`` in a folder that is new or holds an earlier result, which moves to ``_versions`` beside it.
+
+    A mistyped target that holds other files is refused.
+    """
+    spark, own_names = rows.sparkSession, ("part-", "_", ".", *(f"{column}=" for column in partition_by))
+    foreign = [name for name in list_names(spark, folder) if not name.startswith(own_names)]
+    if foreign:
+        raise FileExistsError(f"{folder} holds {foreign[0]}, which is not part of an earlier result.")
+    system, location = locate(spark, folder)
+    parent, _, name = system.makeQualified(location).toString().rpartition("/")
+    with _new_version(spark, parent, name) as version:
+        rows.write.save(version, file_format, partitionBy=list(partition_by) or None, **options)
+    if exists(spark, folder):
+        rename(spark, folder, f"{version}-replaced")
+    rename(spark, version, folder)
+
+
+def _replace_table(rows: DataFrame, name: str, file_format: str, partition_by: Sequence[str]) -> None:
+    """Write an external table under a draft name, then swap names, which moves no file and allows new columns."""
+    spark = rows.sparkSession
+    database, _, table = name.rpartition(".")
+    home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    draft, replaced = (f"{name}_{role}_{uuid.uuid4().hex}" for role in ("draft", "replaced"))
+    with _new_version(spark, home, table) as version:
+        rows.write.saveAsTable(draft, file_format, partitionBy=list(partition_by) or None, path=version)
+    earlier = spark.catalog.getTable(name) if spark.catalog.tableExists(name) else None
+    if earlier:
+        spark.sql(f"ALTER TABLE {name} RENAME TO {replaced}")
+    spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
+    # Dropping an external table keeps its files. Any other stays under its new name.
+    if earlier and earlier.tableType == "EXTERNAL":
+        spark.sql(f"DROP TABLE {replaced}")
+
+
+@contextmanager
+def _new_version(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
+    """A folder name that no other run has. If the block fails, what it wrote there is removed."""
+    version = join_path(parent, "_versions", name, uuid.uuid4().hex)
+    try:
+        yield version
+    except Exception:
+        system, location = locate(spark, version)
+        system.delete(location, True)
+        raise

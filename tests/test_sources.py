@@ -67,6 +67,27 @@ def test_publish_replaces_rows_and_columns(spark, tmp_path, as_table):
     assert publish(spark.range(1).toDF("other"), target).toArrow().to_pylist() == [{"other": 0}]
 
 
+@pytest.mark.parametrize("as_table", [False, True])
+def test_a_failed_write_leaves_the_last_result_readable(spark, tmp_path, as_table):
+    target = "table:kept_ids" if as_table else str(tmp_path / "ids")
+    publish(spark.range(2), target)
+    with pytest.raises(Exception, match="made-up failure"):
+        publish(spark.range(0, 9, 1, 3).selectExpr("if(id < 8, id, raise_error('made-up failure')) AS id"), target)
+    assert bag(spark.table("kept_ids") if as_table else spark.read.parquet(target)) == bag([(0,), (1,)])
+    assert not any(tmp_path.glob("_versions/*/*"))
+    assert publish(spark.range(3), target).count() == 3
+
+
+def test_a_table_is_published_after_a_killed_write_and_leaves_no_drafts(spark):
+    warehouse = Path(urlparse(spark.conf.get("spark.sql.warehouse.dir")).path)
+    for left_behind in ("killed/_temporary", "_versions/killed/0123/_temporary"):
+        (warehouse / left_behind).mkdir(parents=True)
+    for rows in (4, 6):
+        published = publish(spark.range(rows).selectExpr("id", "id % 2 AS odd"), "table:killed", partition_by=["odd"])
+        assert published.count() == rows
+    assert [table.name for table in spark.catalog.listTables(pattern="killed*")] == ["killed"]
+
+
 def test_publish_leaves_a_folder_of_other_files_alone(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     with pytest.raises(FileExistsError, match="notes.txt"):
