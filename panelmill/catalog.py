@@ -14,10 +14,11 @@ from panelmill.plans.mail import queries as mail
 from panelmill.plans.meter import queries as meter
 from panelmill.plans.models import queries as models
 from panelmill.plans.recruitment import queries as recruitment
+from panelmill.plans.run import Run
 from panelmill.plans.sharing import queries as sharing
 from panelmill.streaming import queries as streaming
 
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[..., DataFrame]
 
 
 def _queries_of(*modules) -> dict[str, Query]:
@@ -32,3 +33,9 @@ def _queries_of(*modules) -> dict[str, Query]:
 JOBS = _queries_of(recruitment, mail, meter, sharing, audit, intake, models, streaming)
 EXTRACTS = _queries_of(selections, lookups, summaries, derived, exports)
 QUERIES = {**JOBS, **EXTRACTS}
+
+
+def run_query(name: str, spark: SparkSession, folder: str, run: Run) -> DataFrame:
+    """A query under the given settings and date. One that depends on neither has no parameter for them."""
+    query = QUERIES[name]
+    return query(spark, folder, run) if "run" in inspect.signature(query).parameters else query(spark, folder)

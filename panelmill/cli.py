@@ -10,18 +10,20 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from panelmill.catalog import QUERIES
+from panelmill.catalog import QUERIES, run_query
 from panelmill.plans.audit.repair import repair_mappings
 from panelmill.plans.audit.runs import FindingsRegister, backfill_audits, run_mapping_audit
-from panelmill.plans.intake.database import extract_members, stage_table
+from panelmill.plans.intake.database import NORMALISED_TABLES, assemble_tables, extract_members, stage_table
 from panelmill.plans.intake.mail_files import Delivery, ingest_mail_lists
 from panelmill.plans.intake.validation import validate_sources
-from panelmill.plans.mail.lists import export_mail_lists, read_code_lists
+from panelmill.plans.mail.lists import export_mail_lists, read_delivered_lists
 from panelmill.plans.meter.daily_counts import DailyActivityCounts
-from panelmill.plans.recruitment.report import REPORT_SOURCES, run_recruitment_report
+from panelmill.plans.recruitment.report import run_recruitment_report
+from panelmill.plans.run import Run
+from panelmill.plans.sharing.matrix import activity_matrix
 from panelmill.plans.sharing.permissions import CurrentPermissions
 from panelmill.session import build_session
-from panelmill.settings import AUDIT, STUDY, load_settings
+from panelmill.settings import AS_OF, AUDIT, STUDY, load_settings
 from panelmill.sources.csv_files import COMMA_NA, SEMICOLON_NA
 from panelmill.sources.jdbc import Database, read_database
 from panelmill.sources.schemas import SCHEMAS
@@ -35,7 +37,7 @@ from panelmill.streaming.recruitment import InvitationMatches, RecruitmentStatus
 from panelmill.streaming.sharing import DailySharing, SharingLapses
 
 PASSWORD_VARIABLE = "PANELMILL_DB_PASSWORD"
-AUDIT_SOURCES = ("campanyas", "connector_mappings", "catalogos", "panelistas")
+DEFAULT_CONNECTIONS = 8
 
 STREAMS: dict[str, Callable[[PanelTables, Namespace], LiveTable]] = {
     "recruitment-status": lambda tables, given: RecruitmentStatus(tables, given.study, given.folder),
@@ -50,20 +52,23 @@ STREAMS: dict[str, Callable[[PanelTables, Namespace], LiveTable]] = {
 
 def report(tables: PanelTables, given: Namespace) -> None:
     """Publish the recruitment report."""
-    tables.check_schemas(REPORT_SOURCES if given.mail_lists else (*REPORT_SOURCES, "mail_log"))
-    mail = read_code_lists(tables.spark, *given.mail_lists) if given.mail_lists else None
+    mail = read_delivered_lists(tables.spark, *given.mail_lists) if given.mail_lists else None
     run_recruitment_report(tables, given.study, given.as_of, given.target, mail, given.csv_copy)
 
 
+def matrix(tables: PanelTables, given: Namespace) -> None:
+    """Publish the activity matrix, with a column per date."""
+    tables.check_schemas(["panelistas", "eventos_panelista", "catalogos", "daily_records"])
+    publish(activity_matrix(tables, given.study), given.target)
+
+
 def audit(tables: PanelTables, given: Namespace) -> DataFrame:
     """Export the mapping audit's three dated reports and show the count mismatches."""
-    tables.check_schemas(AUDIT_SOURCES)
     return run_mapping_audit(tables, given.audit, given.as_of, given.folder).count_mismatch
 
 
 def backfill(tables: PanelTables, given: Namespace) -> DataFrame:
     """Export the audits of a range of days."""
-    tables.check_schemas(AUDIT_SOURCES)
     return backfill_audits(tables, given.audit, given.first, given.last, given.folder)
 
 
@@ -87,15 +92,20 @@ def validate(tables: PanelTables, given: Namespace) -> DataFrame:
 def extract(tables: PanelTables, given: Namespace) -> None:
     """Stage the members of the study's countries from a database."""
     source = _database(given), given.source
-    extract_members(tables.spark, *source, given.study.countries, given.target, given.connections, given.split_by)
+    extract_members(tables.spark, *source, given.study.countries, given.target, _connections(given), given.split_by)
 
 
 def stage(tables: PanelTables, given: Namespace) -> None:
-    """Replace one source table by a table or query of a database."""
-    scan = read_database(tables.spark, _database(given), given.source, given.split_by, given.connections)
+    """Replace one source table, or one normalised table, by a table or query of a database."""
+    scan = read_database(tables.spark, _database(given), given.source, given.split_by, _connections(given))
     stage_table(scan, given.name, given.tables)
 
 
+def assemble(tables: PanelTables, given: Namespace) -> None:
+    """Build the member table and the catalog from staged normalised tables."""
+    assemble_tables(tables.spark, given.normalised, given.tables)
+
+
 def export_mail(tables: PanelTables, given: Namespace) -> None:
     """Export the study's opens and clicks as CSV."""
     export_mail_lists(tables, given.study, given.folder)
@@ -109,8 +119,8 @@ def ingest_mail(tables: PanelTables, given: Namespace) -> DataFrame:
 
 
 def load_activity(tables: PanelTables, given: Namespace) -> None:
-    """Merge new monthly loads into the per-device daily counts."""
-    DailyActivityCounts(tables.spark, given.folder).catch_up(tables.activity)
+    """Merge new activity files into the per-device daily counts."""
+    DailyActivityCounts(tables.spark, given.folder).catch_up(tables)
 
 
 def load_permissions(tables: PanelTables, given: Namespace) -> None:
@@ -124,11 +134,15 @@ def stream(tables: PanelTables, given: Namespace) -> None:
 
 
 def query(tables: PanelTables, given: Namespace) -> DataFrame:
-    """Run any listed query with the default settings, and show or publish it."""
-    rows = QUERIES[given.name](tables.spark, given.tables)
+    """Run any listed query, and show or publish it."""
+    rows = run_query(given.name, tables.spark, given.tables, Run(given.study, given.audit, given.as_of, given.outputs))
     return publish(rows, given.target) if given.target else rows
 
 
+def _connections(given: Namespace) -> int:
+    return given.connections or (DEFAULT_CONNECTIONS if given.split_by else 1)
+
+
 def _database(given: Namespace) -> Database:
     return Database(given.url, given.user, os.environ.get(PASSWORD_VARIABLE))
 
@@ -157,9 +171,12 @@ def build_parser() -> ArgumentParser:
             added.add_argument(option, **shared[option])
         return added
 
-    queried = command(query, "--tables")
+    queried = command(query, "--tables", "--settings")
     queried.add_argument("name", choices=QUERIES, metavar="name")
     queried.add_argument("--target", help=shared["--target"]["help"])
+    queried.add_argument("--as-of", type=date.fromisoformat, default=AS_OF, help="date that counts as today")
+    queried.add_argument("--outputs", help="folder in which to keep what the query writes besides its result")
+    command(matrix, "--tables", "--target", "--settings")
     reported = command(report, "--tables", "--as-of", "--target", "--settings")
     reported.add_argument("--mail-lists", nargs=2, metavar=("OPENS", "CLICKS"), help="CSV lists for the mail flags")
     reported.add_argument("--csv-copy", help="folder for a copy with semicolons and NA")
@@ -168,13 +185,14 @@ def build_parser() -> ArgumentParser:
     command(backfill, "--tables", "--first", "--last", "--folder", "--settings")
     command(validate, "--tables", "--quarantine")
     staged = command(stage, "--tables")
-    staged.add_argument("name", choices=SCHEMAS)
-    for reading in (staged, command(extract, "--target", "--settings")):
+    staged.add_argument("name", choices=[*SCHEMAS, *NORMALISED_TABLES])
+    for reading, split_by in ((staged, None), (command(extract, "--target", "--settings"), "p_id")):
         reading.add_argument("url", help="JDBC address without credentials")
         reading.add_argument("source", help="table name or SQL query")
         reading.add_argument("--user", help=f"the password is read from {PASSWORD_VARIABLE}")
-        reading.add_argument("--split-by", default="p_id", help="integer column whose ranges the connections share")
-        reading.add_argument("--connections", type=int, default=8)
+        reading.add_argument("--split-by", default=split_by, help="integer column whose ranges the connections share")
+        reading.add_argument("--connections", type=int, help=f"{DEFAULT_CONNECTIONS} with a column to split by, else 1")
+    command(assemble, "--tables").add_argument("normalised", help="folder with the staged normalised tables")
     command(export_mail, "--tables", "--folder", "--settings")
     ingested = command(ingest_mail, "--target", "--quarantine")
     ingested.add_argument("opens")

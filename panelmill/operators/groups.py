@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Sequence, Set
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,13 +30,15 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) ->
     return skew_join(rows, rows.groupBy(*keys).agg(*totals), keys, null_safe=True)
 
 
-def latest_with_ties(rows: DataFrame, key: str, time: str, also: Sequence[Column] = ()) -> DataFrame:
+def latest_with_ties(
+    rows: DataFrame, key: str, time: str, also: Sequence[Column] = (), hot: Set | None = None
+) -> DataFrame:
     """All rows at their key's greatest time. Null keys and null times never qualify.
 
-    ``also`` adds aggregates over all rows of the key, whether they are returned or not.
+    ``also`` adds aggregates over all rows of the key, returned or not. ``hot`` gives the hot keys, if known.
     """
     newest = rows.groupBy(key).agg(F.max(time).alias(time), *also)
-    return skew_join(rows, newest, [key, time], "inner" if also else "left_semi")
+    return skew_join(rows, newest, [key, time], "inner" if also else "left_semi", skewed_like=hot)
 
 
 def group_mode(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:

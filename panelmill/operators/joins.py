@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Sequence, Set
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelmill.operators.sizing import fits_broadcast, has_small_input
-from panelmill.operators.skew import SALT, hot_keys, is_among, skew_join, with_salt
-from panelmill.session import run_together
+from panelmill.operators.skew import SALT, hot_keys_of_tables, is_among, repeat_rows, skew_join, with_salt
 from panelmill.sources.scratch import materialize
 
+# The column that says how many rows a row stands for.
+COPIES = "copies"
+
 
 def with_lookups(base: DataFrame, key: str, *lookups: DataFrame) -> DataFrame:
     """Left-join tables on a key that has few rows in each of them and in ``base``, so that nothing can be skewed.
@@ -30,30 +30,42 @@ def left_enrich(
     lists: Sequence[DataFrame] = (),
     lookups: Sequence[DataFrame] = (),
     even_base: bool = False,
+    hot: Sequence[Set] | None = None,
+) -> DataFrame:
+    """``counted_enrich`` with the copies written out."""
+    joined = counted_enrich(base, key, lists, lookups, even_base, hot)
+    return repeat_rows(joined, COPIES) if lists else joined
+
+
+def counted_enrich(
+    base: DataFrame,
+    key: str,
+    lists: Sequence[DataFrame] = (),
+    lookups: Sequence[DataFrame] = (),
+    even_base: bool = False,
+    hot: Sequence[Set] | None = None,
 ) -> DataFrame:
     """``with_lookups`` where a key may hold any share of the base or of one of the ``lists``, which are joined first.
 
-    Several rows for a key multiply; none keeps the row, with nulls. ``lookups``, and an ``even_base``, have few
-    rows per key and are not searched for hot keys. A hot key is scattered in the first table where it is hot and
-    copied in all others. All joins thus share one salt and one partitioning, and each table is shuffled once.
+    Several rows for a key multiply; none keeps the row, with nulls. A list's repeated rows are joined as one, so a
+    flood of them is neither broadcast nor shuffled; they multiply the column ``copies``, which the base may bring.
+
+    A hot key is scattered in the first table where it is hot and copied in all others, so all joins share one salt
+    and one partitioning. One job finds the hot keys of the base and of each list, unless ``hot`` gives them; a list
+    must have rows for its own (see ``keys_present``). ``lookups``, and an ``even_base``, have few rows per key.
     """
     lists = [rows.where(F.isnotnull(key)) for rows in lists]
-    searches = [frozenset if even_base else partial(hot_keys, base, key), *(partial(hot_keys, r, key) for r in lists)]
-    scattered, *hot_in_lists = run_together(base.sparkSession, searches)
-    hot = scattered.union(*hot_in_lists)
-    if not hot:
-        return with_lookups(base, key, *lists, *lookups)
-
-    joined = with_salt(base, key, scattered, hot - scattered)
-    for rows, hot_here in zip([*lists, *lookups], hot_in_lists + [frozenset()] * len(lookups), strict=True):
-        own = hot_here - scattered
-        salted = with_salt(rows, key, own, hot - own).withColumn("join_matched", F.lit(True))
-        joined = _left_join(joined, salted, [key, SALT])
-        if own:
-            # These keys have a match under some salt, so their copies that found none are not unmatched rows.
-            joined = joined.where(F.isnotnull("join_matched") | ~is_among(key, own))
-        joined, scattered = joined.drop("join_matched"), scattered | own
-    return joined.drop(SALT)
+    if hot is None:
+        searched = lists if even_base else [base, *lists]
+        hot = [frozenset()] * even_base + hot_keys_of_tables(*(rows.select(key) for rows in searched))
+
+    counts = [f"{COPIES}_{place}" for place in range(len(lists))]
+    counted = [_distinct_with_count(rows, name) for rows, name in zip(lists, counts)]
+    joined = _salted_left_joins(base, key, [*counted, *lookups], [*hot, *[frozenset()] * len(lookups)])
+    if not lists:
+        return joined
+    factors = [f"coalesce({name}, 1L)" for name in (COPIES, *counts) if name in joined.columns]
+    return joined.withColumn(COPIES, F.expr(" * ".join(factors))).drop(*counts)
 
 
 def presence_flag(
@@ -74,17 +86,35 @@ def presence_flag(
 def dangling_flag(rows: DataFrame, key: str, known: DataFrame, name: str) -> DataFrame:
     """Add a column that is true where ``key`` is not null and not among the values of the one-column table ``known``.
 
-    If that table is too large to broadcast, only distinct keys are shuffled to find the unknown ones. These
-    are normally few, so Spark can broadcast them and the rows themselves stay where they are.
+    Only distinct keys are shuffled to find the unknown ones. These are normally few, so Spark can broadcast them
+    and the rows themselves stay where they are.
     """
     known = known.toDF(key).distinct()
-    if has_small_input(known) or fits_broadcast(known):
-        matched = rows.join(known.withColumn(name, F.lit(False)), key, "left")
-        return matched.withColumn(name, F.expr(f"coalesce({name}, {key} IS NOT NULL)"))
     unknown = materialize(rows.select(key).dropna().distinct().join(known, key, "left_anti"), "unknown-keys")
     return skew_join(rows, unknown.withColumn(name, F.lit(True)), key, "left").fillna({name: False})
 
 
+def _distinct_with_count(rows: DataFrame, name: str) -> DataFrame:
+    return rows.groupBy([f"`{column}`" for column in rows.columns]).agg(F.count("*").alias(name))
+
+
+def _salted_left_joins(base: DataFrame, key: str, others: Sequence[DataFrame], hot: Sequence[Set]) -> DataFrame:
+    """``hot`` has the hot keys of the base and of each other table, which must have rows for its own."""
+    scattered, anywhere = hot[0], frozenset().union(*hot)
+    if not anywhere:
+        return with_lookups(base, key, *others)
+    joined = with_salt(base, key, scattered, anywhere - scattered)
+    for rows, hot_here in zip(others, hot[1:], strict=True):
+        own = hot_here - scattered
+        salted = with_salt(rows, key, own, anywhere - own).withColumn("join_matched", F.lit(True))
+        joined = _left_join(joined, salted, [key, SALT])
+        if own:
+            # These keys have a match under some salt, so their copies that found none are not unmatched rows.
+            joined = joined.where(F.isnotnull("join_matched") | ~is_among(key, own))
+        joined, scattered = joined.drop("join_matched"), scattered | own
+    return joined.drop(SALT)
+
+
 def _left_join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
     clashing = set(left.columns) & set(right.columns) - set(on)
     if clashing:

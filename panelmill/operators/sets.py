@@ -22,31 +22,36 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def absent_pairs(groups: DataFrame, items: DataFrame, present: DataFrame) -> DataFrame:
     """For each distinct row of ``groups``, the ``items`` that ``present`` doesn't pair it with.
 
-    ``items`` has one column, whose nulls are ignored; ``present`` has the columns of both tables. All three
+    The last column of ``items`` is the item, whose nulls are ignored. Any columns before it are group columns, and
+    offer the item to the groups with those values only. ``present`` has the columns of both tables. All three
     may repeat rows, and null group columns equal each other.
 
     Items are numbered, and each group's present items become bits in 64-bit words. Only the unset bits turn
     into rows, so the work follows the sizes of input and output, and a group with many items spreads over
     as many tasks as it has words.
     """
-    keys, (item,) = groups.columns, items.columns
-    numbered, count = global_row_number(items.where(F.isnotnull(item)).distinct(), [], "item_number")
+    keys, (*scope, item) = groups.columns, items.columns
+    numbered, count = global_row_number(items.select(item).dropna().distinct(), [], "item_number")
     numbered = numbered.withColumn("item_number", F.expr("item_number - 1"))
 
-    known = skew_join(present.select(*keys, item), numbered, item).selectExpr(
-        *keys, f"item_number DIV {_WORD_BITS} AS word", f"shiftleft(1L, int(item_number % {_WORD_BITS})) AS bits"
-    )
-    words = f"explode(sequence(0L, {max(count - 1, 0) // _WORD_BITS}L)) AS word"
-    blank = groups.distinct().selectExpr("*", words, "0L AS bits", "true AS wanted")
-    per_word = union_all([known, blank]).groupBy(*keys, "word")
-    masks = per_word.agg(F.expr("bit_or(bits) AS bits"), F.expr("any(wanted) AS wanted"))
+    def as_bits(rows: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
+        word, bit = f"item_number DIV {_WORD_BITS} AS word", f"shiftleft(1L, int(item_number % {_WORD_BITS})) AS {name}"
+        return skew_join(rows.select(*columns, item), numbered, item).selectExpr(*columns, word, bit)
+
+    if scope:
+        per_scope = as_bits(items, scope, "offered").groupBy(*scope, "word").agg(F.expr("bit_or(offered) AS offered"))
+        offers = skew_join(groups.distinct(), per_scope, scope, null_safe=True)
+    else:
+        words = groups.distinct().selectExpr("*", f"explode(sequence(0L, {count // _WORD_BITS}L)) AS word")
+        last_word = (1 << count % _WORD_BITS) - 1
+        offers = words.selectExpr("*", f"if(word < {count // _WORD_BITS}, -1L, {last_word}L) AS offered")
+    per_word = union_all([as_bits(present, keys, "taken"), offers]).groupBy(*keys, "word")
+    masks = per_word.agg(F.expr("bit_or(offered) & ~coalesce(bit_or(taken), 0L) AS bits"))
 
-    incomplete = spread(masks.where("wanted AND bits != -1"))
     numbers = f"explode(sequence(word * {_WORD_BITS}, word * {_WORD_BITS} + {_WORD_BITS - 1})) AS item_number"
-    unset = incomplete.selectExpr(*keys, "bits", numbers).where(
-        f"item_number < {count} AND getbit(bits, int(item_number % {_WORD_BITS})) = 0"
-    )
-    return skew_join(unset.drop("bits"), numbered, "item_number").select(*keys, item)
+    numbered_bits = spread(masks.where("bits != 0")).selectExpr(*keys, "bits", numbers)
+    absent = numbered_bits.where(f"getbit(bits, int(item_number % {_WORD_BITS})) = 1")
+    return skew_join(absent.drop("bits"), numbered, "item_number").select(*keys, item)
 
 
 def set_fingerprints(rows: DataFrame, key: str, members: Sequence[str]) -> DataFrame:

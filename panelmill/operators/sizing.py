@@ -1,38 +1,16 @@
-"""Size checks that choose between a cheap plan and one that is safe for large, skewed input. They run no job."""
+"""How widely to spread work, and whether Spark will broadcast a table. Neither runs a job."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelmill.sources.scratch import materialize
-
 
 def task_count(spark: SparkSession) -> int:
-    """How many ways to split work by hand: the session's shuffle partitions if set, else the cluster's cores."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+    """How many ways to split work by hand: the session's shuffle partitions or the cluster's cores, if more."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's own size estimate is within ``spark.sql.autoBroadcastJoinThreshold``, so that it broadcasts."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) <= _broadcast_limit(rows.sparkSession)
-
-
-def has_small_input(rows: DataFrame) -> bool:
-    """Whether all files that ``rows`` is computed from, taken together, are small enough to broadcast."""
-    remaining = _broadcast_limit(rows.sparkSession)
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    for place in range(leaves.size()):
-        remaining -= int(leaves.apply(place).stats().sizeInBytes())
-        if remaining < 0:
-            return False
-    return True
-
-
-def reusable(rows: DataFrame, label: str) -> DataFrame:
-    """Prepare ``rows`` for several consumers: stored once, unless the input is so small that recomputing is cheaper."""
-    return rows if has_small_input(rows) else materialize(rows, label)
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(estimate) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame
@@ -14,20 +15,23 @@ MERGE_LANES = 512
 _ERROR_FACTOR = 3.5
 
 
-def heavy_hitters(rows: DataFrame, column: str, min_share: float, max_error: float) -> DataFrame:
+def heavy_hitters(
+    rows: DataFrame, column: str, min_share: float, max_error: float, per: Sequence[str] = ()
+) -> DataFrame:
     """The values of a column, null included, with an estimated share of at least ``min_share``.
 
     Returns the column, ``estimated_rows`` and the exact ``total_rows``. An estimate is off by at most
-    ``max_error`` of all rows, so there are never more than ``1 / (min_share - max_error)`` values.
+    ``max_error`` of all rows, so there are never more than ``1 / (min_share - max_error)`` values. With ``per``,
+    columns that have few values, each group of rows is counted apart.
     """
     most = ceil(1 / (min_share - max_error))
     tracked = max(most, ceil(_ERROR_FACTOR / max_error))
-    lanes = rows.groupBy(F.expr(f"spark_partition_id() % {MERGE_LANES} AS lane")).agg(
+    lanes = rows.groupBy(*per, F.expr(f"spark_partition_id() % {MERGE_LANES} AS lane")).agg(
         F.expr(f"approx_top_k_accumulate(`{column}`, {tracked}) AS sketch"), F.expr("count(*) AS lane_rows")
     )
     # Grouping by a constant gives no row for no input, where a global aggregate would fail to merge no sketches.
-    merged = lanes.groupBy(F.lit("all")).agg(
+    merged = lanes.groupBy(*per, F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(lane_rows) AS total_rows")
     )
-    top = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {most}))", "total_rows")
-    return top.toDF(column, "estimated_rows", "total_rows").where(f"estimated_rows >= {min_share} * total_rows")
+    top = f"inline(approx_top_k_estimate(sketch, {most})) AS (`{column}`, estimated_rows)"
+    return merged.selectExpr(*per, top, "total_rows").where(f"estimated_rows >= {min_share} * total_rows")

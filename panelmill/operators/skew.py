@@ -8,15 +8,17 @@ salt just those. Which keys are found hot changes the speed, never the rows.
 from __future__ import annotations
 
 from collections.abc import Sequence, Set
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelmill.operators.sizing import fits_broadcast, has_small_input, task_count
+from panelmill.operators.sizing import fits_broadcast, task_count
 from panelmill.operators.sketches import heavy_hitters
+from panelmill.sources.scratch import materialize
 
-# No key below this share is salted, which bounds the hot keys of a table to 2,000.
-MIN_HOT_SHARE = 0.001
+# The least share that Spark's largest sketch can tell from none. It matters only beyond 30,000 tasks.
+MIN_HOT_SHARE = 1.5e-5
 
 # The most copies of one row that are made in one go.
 COPIES_PER_CHUNK = 50_000
@@ -41,18 +43,22 @@ def skew_join(
     on: str | Sequence[str],
     how: str = "inner",
     null_safe: bool = False,
-    skewed_like: DataFrame | None = None,
+    skewed_like: DataFrame | Set | None = None,
+    costly: bool = False,
 ) -> DataFrame:
     """``equi_join`` where a key may hold any share of ``many`` and has few rows in ``few``.
 
     If ``few`` is small enough Spark broadcasts it and nothing is shuffled. Otherwise one extra pass over the
     first key column of ``many`` finds the hot keys, so list the most selective column first. If ``many`` is
-    costly, pass it through ``reusable``, or name a cheaper table with the same hot keys as ``skewed_like``.
+    ``costly``, it is then stored first. ``skewed_like`` spares that pass: it is a cheaper table with the same hot
+    keys, or those keys themselves.
     """
     on = [on] if isinstance(on, str) else list(on)
-    counted = many if skewed_like is None else skewed_like
-    cannot_skew = many.isStreaming or has_small_input(counted) or fits_broadcast(few)
-    hot = frozenset() if cannot_skew else hot_keys(counted, on[0])
+    if many.isStreaming or fits_broadcast(few):
+        return equi_join(many, few, on, how, null_safe)
+    if skewed_like is None:
+        skewed_like = many = materialize(many, "skewed") if costly else many
+    hot = skewed_like if isinstance(skewed_like, Set) else hot_keys(skewed_like, on[0])
     if not hot:
         return equi_join(many, few, on, how, null_safe)
     scattered, copied = with_salt(many, on[0], scatter=hot), with_salt(few, on[0], copy=hot)
@@ -60,11 +66,32 @@ def skew_join(
 
 
 def hot_keys(rows: DataFrame, key: str) -> frozenset:
-    """The values of ``key`` that alone would fill over half a task's fair share. Small input has none."""
-    if has_small_input(rows):
-        return frozenset()
-    share = max(MIN_HOT_SHARE, 0.5 / task_count(rows.sparkSession))
-    return frozenset(row[0] for row in heavy_hitters(rows, key, share, share / 2).collect())
+    """The values of ``key`` that alone would fill over half a task's fair share; at most four per task."""
+    return hot_keys_of_tables(rows.select(key))[0]
+
+
+def hot_keys_of_tables(*keys: DataFrame) -> list[frozenset]:
+    """The ``hot_keys`` of several one-column tables of one type, in one job."""
+    tagged = (rows.toDF("key").withColumn("origin", F.lit(origin)) for origin, rows in enumerate(keys))
+    return _hot_keys_by_origin(reduce(DataFrame.union, tagged), len(keys)) if keys else []
+
+
+def hot_keys_of_columns(rows: DataFrame, *keys: str) -> list[frozenset]:
+    """The ``hot_keys`` of several columns of one type, in one scan."""
+    return _hot_keys_by_origin(rows.select(F.posexplode(F.array(*keys)).alias("origin", "key")), len(keys))
+
+
+def keys_present(rows: DataFrame, key: str, candidates: Set) -> frozenset:
+    """Those of a whole table's hot keys, null aside, that a part of it has. Usually there are none to look for."""
+    wanted = candidates - {None}
+    found = rows.where(F.col(key).isin(*wanted)).select(key).distinct().collect() if wanted else []
+    return frozenset(row[0] for row in found)
+
+
+def _hot_keys_by_origin(tagged: DataFrame, origins: int) -> list[frozenset]:
+    share = max(MIN_HOT_SHARE, 0.5 / task_count(tagged.sparkSession))
+    found = heavy_hitters(tagged, "key", share, share / 2, per=["origin"]).collect()
+    return [frozenset(row.key for row in found if row.origin == origin) for origin in range(origins)]
 
 
 def with_salt(rows: DataFrame, key: str, scatter: Set = frozenset(), copy: Set = frozenset()) -> DataFrame:

@@ -42,10 +42,7 @@ def count_mismatch(snapshot: DataFrame, audit: AuditSettings) -> DataFrame:
 def missing_link_pairs(snapshot: DataFrame) -> DataFrame:
     """One row per variable and campaign of a snapshot that have no row together. A null target still connects."""
     scope = scope_of(snapshot)
-    absent = absent_pairs(snapshot.select(*scope, "cam_nombre"), snapshot.select(VARIABLE), snapshot)
-    if scope:
-        variables = snapshot.select(VARIABLE, *scope).distinct()
-        absent = skew_join(absent, variables, variables.columns, "left_semi")
+    absent = absent_pairs(snapshot.select(*scope, "cam_nombre"), snapshot.select(*scope, VARIABLE), snapshot)
     return absent.select(*scope, VARIABLE, "cam_nombre")
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from panelmill.operators.groups import string_collapse, top_one_per_group, with_group_totals
 from panelmill.operators.sets import set_fingerprints
-from panelmill.operators.sizing import reusable
 from panelmill.operators.skew import skew_join
 from panelmill.operators.spelling import close_entries, fold
 from panelmill.plans.audit.snapshot import VARIABLE, with_target_names
@@ -21,7 +20,7 @@ def target_collisions(tables: PanelTables) -> DataFrame:
     targets = links.groupBy("comp_co_id", "comp_destination_vd_id").agg(
         F.expr("count(*) AS source_count"), string_collapse(VARIABLE).alias("source_variables")
     )
-    collisions = with_target_names(reusable(targets.where("source_count > 1"), "collisions"), tables)
+    collisions = with_target_names(materialize(targets.where("source_count > 1"), "collisions"), tables)
     per_connector = tables.campaigns.groupBy(F.expr("cam_primera_encuesta_co_id AS comp_co_id"))
     used = skew_join(collisions, per_connector.agg(F.expr("count(*) AS campaigns")), "comp_co_id", "left")
     return used.fillna({"campaigns": 0}).select(
@@ -34,7 +33,7 @@ def connector_variants(tables: PanelTables) -> DataFrame:
     mappings = tables.mappings.where("comp_co_id IS NOT NULL")
     connectors = set_fingerprints(mappings, "comp_co_id", [VARIABLE, "comp_destination_vd_id"])
     totals = [F.expr("min(comp_co_id) AS variant_id"), F.expr("count(*) AS variant_size")]
-    variants = with_group_totals(reusable(connectors, "fingerprints"), ["fingerprint"], *totals)
+    variants = with_group_totals(materialize(connectors, "fingerprints"), ["fingerprint"], *totals)
     return variants.selectExpr("comp_co_id", "set_size AS links", "variant_id", "variant_size")
 
 

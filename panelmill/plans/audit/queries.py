@@ -1,4 +1,4 @@
-"""The audit jobs on a folder of Parquet tables, with the default audit settings and as-of date."""
+"""The audit jobs on a folder of Parquet tables."""
 
 from __future__ import annotations
 
@@ -8,88 +8,88 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelmill.functions.dates import months_before
 from panelmill.plans.audit import checks, connectors, repair, runs, snapshot
-from panelmill.settings import AS_OF, AUDIT
-from panelmill.sources.scratch import scratch_folder
+from panelmill.plans.run import DEFAULT_RUN, Run
 from panelmill.sources.tables import PanelTables
 
 
-def mapping_audit(spark: SparkSession, folder: str) -> DataFrame:
+def mapping_audit(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Run the audit, export its three dated reports and return the rows they hold."""
-    run = runs.run_mapping_audit(PanelTables(spark, folder), AUDIT, AS_OF, scratch_folder(spark, "audit"))
+    run = runs.run_mapping_audit(PanelTables(spark, folder), run.audit, run.as_of, run.output(spark, "audit"))
     return run.exported_rows()
 
 
-def mapping_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+def mapping_snapshot(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Which source variable feeds which profile variable, per panel and recently active campaign."""
-    return snapshot.mapping_snapshot(PanelTables(spark, folder), AUDIT, AS_OF)
+    return snapshot.mapping_snapshot(PanelTables(spark, folder), run.audit, run.as_of)
 
 
-def count_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+def count_mismatch(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Variables connected more or less often than the baseline variable."""
-    return checks.count_mismatch(_stored_snapshot(spark, folder), AUDIT)
+    return checks.count_mismatch(_stored_snapshot(spark, folder, run), run.audit)
 
 
-def missing_links(spark: SparkSession, folder: str) -> DataFrame:
+def missing_links(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Per variable, the list of campaigns that don't connect it."""
-    return checks.missing_links(_stored_snapshot(spark, folder))
+    return checks.missing_links(_stored_snapshot(spark, folder, run))
 
 
-def missing_link_pairs(spark: SparkSession, folder: str) -> DataFrame:
+def missing_link_pairs(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The missing links as one row per variable and campaign."""
-    return checks.missing_link_pairs(_stored_snapshot(spark, folder))
+    return checks.missing_link_pairs(_stored_snapshot(spark, folder, run))
 
 
-def majority_deviations(spark: SparkSession, folder: str) -> DataFrame:
+def majority_deviations(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Campaigns that connect a variable to another target than most do."""
-    return checks.majority_deviations(_stored_snapshot(spark, folder))
+    return checks.majority_deviations(_stored_snapshot(spark, folder, run))
 
 
-def panel_corrections(spark: SparkSession, folder: str) -> DataFrame:
+def panel_corrections(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """For each panel with a wrong target, one campaign to move to the expected panel."""
-    return checks.panel_corrections(_stored_snapshot(spark, folder), AUDIT)
+    return checks.panel_corrections(_stored_snapshot(spark, folder, run), run.audit)
 
 
-def variable_target_counts(spark: SparkSession, folder: str) -> DataFrame:
+def variable_target_counts(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """How often each variable is connected to each target."""
-    return checks.variable_target_counts(mapping_snapshot(spark, folder))
+    return checks.variable_target_counts(mapping_snapshot(spark, folder, run))
 
 
-def campaign_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+def campaign_scorecard(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """All audit checks summed up per campaign."""
-    return checks.campaign_scorecard(_stored_snapshot(spark, folder), AUDIT)
+    return checks.campaign_scorecard(_stored_snapshot(spark, folder, run), run.audit)
 
 
-def campaigns_outside_panel(spark: SparkSession, folder: str) -> DataFrame:
+def campaigns_outside_panel(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Audited campaigns whose recent sign-ups landed outside the expected panel."""
-    return checks.campaigns_outside_panel(PanelTables(spark, folder), AUDIT, AS_OF)
+    return checks.campaigns_outside_panel(PanelTables(spark, folder), run.audit, run.as_of)
 
 
-def deviations_all_countries(spark: SparkSession, folder: str) -> DataFrame:
+def deviations_all_countries(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The wrong-target check for every country, each against its own majority."""
-    return checks.deviations_all_countries(PanelTables(spark, folder), AUDIT, AS_OF)
+    return checks.deviations_all_countries(PanelTables(spark, folder), run.audit, run.as_of)
 
 
-def audit_daily_backfill(spark: SparkSession, folder: str) -> DataFrame:
+def audit_daily_backfill(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Write the exports of the last seven days and count each day's findings."""
-    exports = scratch_folder(spark, "backfill")
-    return runs.backfill_audits(PanelTables(spark, folder), AUDIT, AS_OF - timedelta(6), AS_OF, exports)
+    exports = run.output(spark, "backfill")
+    return runs.backfill_audits(PanelTables(spark, folder), run.audit, run.as_of - timedelta(6), run.as_of, exports)
 
 
-def audit_findings_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def audit_findings_upsert(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Merge the last three monthly audits into a new register of findings."""
-    register = runs.FindingsRegister(spark, scratch_folder(spark, "register"))
-    register.record_runs(PanelTables(spark, folder), AUDIT, [months_before(AS_OF, back).date() for back in range(3)])
+    register = runs.FindingsRegister(spark, run.output(spark, "register"))
+    days = [months_before(run.as_of, back).date() for back in range(3)]
+    register.record_runs(PanelTables(spark, folder), run.audit, days)
     return register.read()
 
 
-def wrong_mapping_members(spark: SparkSession, folder: str) -> DataFrame:
+def wrong_mapping_members(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The members who signed up through a wrongly connected campaign."""
-    return repair.wrong_mapping_members(PanelTables(spark, folder), AUDIT, AS_OF)
+    return repair.wrong_mapping_members(PanelTables(spark, folder), run.audit, run.as_of)
 
 
-def mapping_repair_merge(spark: SparkSession, folder: str) -> DataFrame:
+def mapping_repair_merge(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Apply the audit's findings to a new copy of the mapping table."""
-    return repair.repair_mappings(PanelTables(spark, folder), AUDIT, AS_OF, scratch_folder(spark, "mappings"))
+    return repair.repair_mappings(PanelTables(spark, folder), run.audit, run.as_of, run.output(spark, "mappings"))
 
 
 def target_collisions(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,5 +107,5 @@ def source_variable_misspellings(spark: SparkSession, folder: str) -> DataFrame:
     return connectors.source_variable_misspellings(PanelTables(spark, folder))
 
 
-def _stored_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return snapshot.stored_snapshot(PanelTables(spark, folder), AUDIT, AS_OF)
+def _stored_snapshot(spark: SparkSession, folder: str, run: Run) -> DataFrame:
+    return snapshot.stored_snapshot(PanelTables(spark, folder), run.audit, run.as_of)

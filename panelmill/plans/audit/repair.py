@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelmill.operators.sets import absent_pairs
-from panelmill.operators.sizing import reusable
 from panelmill.operators.skew import skew_join
 from panelmill.plans.audit.checks import common_variables, majority_targets
 from panelmill.plans.audit.snapshot import VARIABLE, active_campaigns, stored_snapshot, with_target_names
@@ -41,7 +40,7 @@ def wrong_mapping_members(tables: PanelTables, audit: AuditSettings, as_of: date
         "vd_nombre AS wrong_target",
         "majority_target",
     )
-    campaigns = reusable(active_campaigns(tables, audit, as_of).select("cam_id", "comp_co_id"), "campaigns")
+    campaigns = materialize(active_campaigns(tables, audit, as_of).select("cam_id", "comp_co_id"), "campaigns")
     faults = materialize(skew_join(campaigns, wrong.distinct(), "comp_co_id"), "wrong-mappings")
 
     answers = tables.answers.selectExpr("pv_p_id AS p_id", "pv_vd_id AS wrong_target_id")

@@ -24,6 +24,8 @@ from panelmill.sources.scratch import materialize, scratch_scope
 from panelmill.sources.stored_table import StoredTable, added, highest, lowest
 from panelmill.sources.tables import PanelTables
 
+AUDIT_SOURCES = ("campanyas", "connector_mappings", "catalogos", "panelistas")
+
 # The names under which the alarm mail looks for the three reports, and for the undated missing links.
 MISSING_LINKS_EXPORT = "variable_missing_campaign_df"
 DEVIATIONS_EXPORT = "output_df1"
@@ -63,8 +65,9 @@ def run_mapping_audit(tables: PanelTables, audit: AuditSettings, as_of: date, fo
     """Audit the recently active campaigns and export the three reports of exceptions under ``folder``.
 
     ``as_of`` may be a date or a time. A rerun on the same day replaces that day's exports and the undated copy
-    of the missing links, nothing else.
+    of the missing links, nothing else. Sources that don't match their declared schemas are refused first.
     """
+    tables.check_schemas(AUDIT_SOURCES)
     snapshot = stored_snapshot(tables, audit, as_of)
 
     def export(name: str, check: Check) -> DataFrame:
@@ -87,6 +90,7 @@ def backfill_audits(tables: PanelTables, audit: AuditSettings, first: date, last
     receipts = {day: join_path(folder, "_receipts", f"{day.isoformat()}.json") for day in days}
     pending = {day: receipt for day, receipt in receipts.items() if not exists(spark, receipt)}
     if pending:
+        tables.check_schemas(AUDIT_SOURCES)
         with scratch_scope(spark):
             _export_days(tables, audit, pending, folder)
     counts = {day: json.loads(read_text(spark, receipt)) for day, receipt in receipts.items()}

@@ -8,14 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelmill.functions.dates import day_literal, moment, within_trailing_months
-from panelmill.operators.joins import left_enrich
-from panelmill.operators.sizing import has_small_input, reusable
+from panelmill.operators.joins import counted_enrich
 from panelmill.operators.skew import skew_join
+from panelmill.session import run_together
 from panelmill.settings import AuditSettings
 from panelmill.sources.scratch import materialize
 from panelmill.sources.tables import PanelTables
@@ -73,13 +74,15 @@ def snapshot_of(tables: PanelTables, audit: AuditSettings, panels: DataFrame) ->
     the two meet. So neither a large campaign nor repeated mappings multiply the join.
     """
     scope = [name for name in panels.columns if name not in ("cam_id", "pa_nombre")]
-    campaigns = panels.join(audited_campaigns(tables, audit), "cam_id")
-    used = tables.mappings
-    if not has_small_input(campaigns):
-        campaigns = materialize(campaigns, "campaign-panels")
-        used = skew_join(used, campaigns.select("comp_co_id").distinct(), "comp_co_id", "left_semi")
-    links = with_target_names(used, tables).select("comp_co_id", VARIABLE, "vd_nombre").distinct()
-    linked = left_enrich(campaigns, "comp_co_id", [reusable(links, "links")])
+    steps = [
+        partial(materialize, panels.join(audited_campaigns(tables, audit), "cam_id"), "campaign-panels"),
+        partial(tables.hot_keys, "campanyas.cam_primera_encuesta_co_id", "connector_mappings.comp_co_id"),
+    ]
+    campaigns, hot = run_together(tables.spark, steps)
+    connectors = campaigns.select("comp_co_id").distinct()
+    used = skew_join(tables.mappings, connectors, "comp_co_id", "left_semi", skewed_like=hot[1])
+    links = with_target_names(used, tables).select("comp_co_id", VARIABLE, "vd_nombre")
+    linked = counted_enrich(campaigns, "comp_co_id", [links], hot=hot)
     return linked.select(*scope, *SNAPSHOT_COLUMNS).distinct()
 
 

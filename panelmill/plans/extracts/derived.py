@@ -10,7 +10,7 @@ from panelmill.functions.dates import calendar_month_diff, date_stamp, day_liter
 from panelmill.functions.members import android_version, cutoff_flags, launch_phase, seniority_tier
 from panelmill.plans.recruitment.cohort import invitations
 from panelmill.plans.recruitment.profile import with_age
-from panelmill.settings import AS_OF, STUDY
+from panelmill.plans.run import DEFAULT_RUN, Run
 from panelmill.sources.tables import PanelTables
 
 
@@ -20,19 +20,19 @@ def member_dates(spark: SparkSession, folder: str) -> DataFrame:
     return PanelTables(spark, folder).members.select("p_codigo", *dates)
 
 
-def member_ages(spark: SparkSession, folder: str) -> DataFrame:
+def member_ages(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Each member's age on the as-of date."""
-    return with_age(PanelTables(spark, folder).members, AS_OF).select("p_codigo", "p_fecha_nacimiento", "age")
+    return with_age(PanelTables(spark, folder).members, run.as_of).select("p_codigo", "p_fecha_nacimiento", "age")
 
 
-def member_age_bands(spark: SparkSession, folder: str) -> DataFrame:
+def member_age_bands(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Each member's age band on the as-of date."""
-    return with_age(PanelTables(spark, folder).members, AS_OF).select("p_codigo", "age", "age_range")
+    return with_age(PanelTables(spark, folder).members, run.as_of).select("p_codigo", "age", "age_range")
 
 
-def months_in_panel(spark: SparkSession, folder: str) -> DataFrame:
+def months_in_panel(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The month boundaries from each member's registration to the as-of date."""
-    months = calendar_month_diff("p_fecha_registro", day_literal(AS_OF)).alias("number_of_months")
+    months = calendar_month_diff("p_fecha_registro", day_literal(run.as_of)).alias("number_of_months")
     return PanelTables(spark, folder).members.select("p_codigo", "p_fecha_registro", months)
 
 
@@ -48,17 +48,17 @@ def install_android_versions(spark: SparkSession, folder: str) -> DataFrame:
     return PanelTables(spark, folder).app_devices.select("pdev_p_id", "pdev_os", version)
 
 
-def installs_at_full_launch(spark: SparkSession, folder: str) -> DataFrame:
+def installs_at_full_launch(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Whether each install was made before the study's full launch and used after it."""
     times = ["pdev_creation_timestamp", "pdev_last_login_timestamp"]
     installs = PanelTables(spark, folder).app_devices.select("pdev_p_id", *times)
-    return installs.withColumns(cutoff_flags(*times, moment(STUDY.full_launch)))
+    return installs.withColumns(cutoff_flags(*times, moment(run.study.full_launch)))
 
 
-def invitation_phases(spark: SparkSession, folder: str) -> DataFrame:
+def invitation_phases(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The launch phase of every invitation, also of erased members."""
-    phase = launch_phase("evt_fecha_creacion", STUDY.full_launch).alias("Launch")
-    return invitations(PanelTables(spark, folder), STUDY).select("p_id", "enc_nombre", "evt_fecha_creacion", phase)
+    phase = launch_phase("evt_fecha_creacion", run.study.full_launch).alias("Launch")
+    return invitations(PanelTables(spark, folder), run.study).select("p_id", "enc_nombre", "evt_fecha_creacion", phase)
 
 
 def mail_event_times(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,11 +68,11 @@ def mail_event_times(spark: SparkSession, folder: str) -> DataFrame:
     return log.select("mail_tags_panelist", "event_type", pick_by_key("event_type", times).alias("happened_at"))
 
 
-def member_flags(spark: SparkSession, folder: str) -> DataFrame:
+def member_flags(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Whether each member is ``frozen`` (0 without a status) and ``metering`` (null without a meter account)."""
     return PanelTables(spark, folder).members.select(
         "p_codigo",
-        equality_flag("p_estado", STUDY.frozen_status).alias("frozen"),
+        equality_flag("p_estado", run.study.frozen_status).alias("frozen"),
         equality_flag("meter_status", "running", null_as=None).alias("metering"),
     )
 

@@ -6,27 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelmill.plans.audit.snapshot import mapping_snapshot
 from panelmill.plans.recruitment.profile import member_region
-from panelmill.settings import AS_OF, AUDIT
+from panelmill.plans.run import DEFAULT_RUN, Run
 from panelmill.sources.csv_files import dated_export, read_csv, write_csv
-from panelmill.sources.scratch import scratch_folder
 from panelmill.sources.sinks import publish
 from panelmill.sources.tables import PanelTables
 
 
-def campaign_export(spark: SparkSession, folder: str) -> DataFrame:
+def campaign_export(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The campaigns as a headed CSV export."""
-    campaigns, target = PanelTables(spark, folder).campaigns, scratch_folder(spark, "campaigns")
+    campaigns, target = PanelTables(spark, folder).campaigns, run.output(spark, "campaigns")
     write_csv(campaigns, target)
     return read_csv(spark, target, campaigns.schema)
 
 
-def snapshot_export(spark: SparkSession, folder: str) -> DataFrame:
+def snapshot_export(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The audit's snapshot as a dated export, with the ``export_name`` under which each row was found."""
-    snapshot = mapping_snapshot(PanelTables(spark, folder), AUDIT, AS_OF)
-    exported = dated_export(snapshot, scratch_folder(spark, "exports"), "mapping_snapshot", AS_OF)
+    snapshot = mapping_snapshot(PanelTables(spark, folder), run.audit, run.as_of)
+    exported = dated_export(snapshot, run.output(spark, "exports"), "mapping_snapshot", run.as_of)
     return exported.selectExpr("split_part(_metadata.file_path, '/', -2) AS export_name", "*")
 
 
-def published_regions(spark: SparkSession, folder: str) -> DataFrame:
+def published_regions(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The members' regions, published as an ORC table."""
-    return publish(member_region(PanelTables(spark, folder)), scratch_folder(spark, "regions"), "orc")
+    return publish(member_region(PanelTables(spark, folder)), run.output(spark, "regions"), "orc")

@@ -13,44 +13,45 @@ from panelmill.plans.mail.lists import mail_lists
 from panelmill.plans.meter.devices import metered_activity_extract
 from panelmill.plans.recruitment.cohort import activations, cohort_members, member_invitations
 from panelmill.plans.recruitment.profile import profile_answers, with_region
-from panelmill.settings import AUDIT, STUDY
+from panelmill.plans.run import DEFAULT_RUN, Run
 from panelmill.sources.tables import PanelTables
 
 
-def member_states(spark: SparkSession, folder: str) -> DataFrame:
+def member_states(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Each invited member's app sessions (``state_x``) combined with their permission changes (``state_y``)."""
     tables = PanelTables(spark, folder)
     sessions = tables.app_devices.selectExpr("pdev_p_id AS p_id", "pdev_session_status AS state")
     permissions = tables.geoloc.selectExpr("panelist_code AS p_codigo", "geo_state AS state")
-    cohort = cohort_members(tables, STUDY).select("p_id", "p_codigo")
+    cohort = cohort_members(tables, run.study).select("p_id", "p_codigo")
     members = left_enrich(cohort, "p_id", [sessions], even_base=True)
     return left_enrich(members.drop("p_id"), "p_codigo", [permissions])
 
 
-def invitation_log(spark: SparkSession, folder: str) -> DataFrame:
+def invitation_log(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Who was invited to which study survey, and when."""
-    return member_invitations(PanelTables(spark, folder), STUDY).select("p_codigo", "enc_nombre", "evt_fecha_creacion")
+    invited = member_invitations(PanelTables(spark, folder), run.study)
+    return invited.select("p_codigo", "enc_nombre", "evt_fecha_creacion")
 
 
-def member_attributes(spark: SparkSession, folder: str) -> DataFrame:
+def member_attributes(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Each member's interest in the app and SEL. Several answers give several rows, none gives null."""
     tables = PanelTables(spark, folder)
-    attributes = {"interest": STUDY.interest_variables, "SEL": STUDY.sel_variables}
+    attributes = {"interest": run.study.interest_variables, "SEL": run.study.sel_variables}
     answers = [profile_answers(tables, variables, name) for name, variables in attributes.items()]
     return left_enrich(tables.members, "p_id", answers, even_base=True).select("p_codigo", *attributes)
 
 
-def cohort_permission_changes(spark: SparkSession, folder: str) -> DataFrame:
+def cohort_permission_changes(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The permission changes of the invited members."""
     tables = PanelTables(spark, folder)
-    codes = cohort_members(tables, STUDY).selectExpr("p_codigo AS panelist_code")
+    codes = cohort_members(tables, run.study).selectExpr("p_codigo AS panelist_code")
     return skew_join(tables.geoloc, codes, "panelist_code", "left_semi")
 
 
-def cohort_regions(spark: SparkSession, folder: str) -> DataFrame:
+def cohort_regions(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The region of each invited member."""
     tables = PanelTables(spark, folder)
-    return with_region(cohort_members(tables, STUDY), tables).select("p_codigo", "p_pais", "region")
+    return with_region(cohort_members(tables, run.study), tables).select("p_codigo", "p_pais", "region")
 
 
 def sharer_meter_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,25 +62,25 @@ def sharer_meter_status(spark: SparkSession, folder: str) -> DataFrame:
     return accounts.select("panelist_code", "meter_status")
 
 
-def panel_activity(spark: SparkSession, folder: str) -> DataFrame:
+def panel_activity(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The whole panel's metered activity since the study began, with member and device attributes."""
     tables = PanelTables(spark, folder)
-    return metered_activity_extract(tables, STUDY, tables.members)
+    return metered_activity_extract(tables, run.study, tables.members)
 
 
-def response_flags(spark: SparkSession, folder: str) -> DataFrame:
+def response_flags(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Each invited member once per activation (``activated`` 0 without one), and whether they ``opened`` (or null)."""
     tables = PanelTables(spark, folder)
-    members = cohort_members(tables, STUDY).select("p_id", "p_codigo")
-    opened = presence_flag(members, mail_lists(tables, STUDY).opens, "p_codigo", "opened", dedupe=True)
-    flagged = presence_flag(opened, activations(tables, STUDY), "p_id", "activated", default=0)
+    members = cohort_members(tables, run.study).select("p_id", "p_codigo")
+    opened = presence_flag(members, mail_lists(tables, run.study).opens, "p_codigo", "opened", dedupe=True)
+    flagged = presence_flag(opened, activations(tables, run.study), "p_id", "activated", default=0)
     return flagged.select("p_codigo", "activated", "opened")
 
 
-def all_time_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+def all_time_snapshot(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The audit's snapshot for every matching campaign that ever had a sign-up, of any country and status."""
     tables = PanelTables(spark, folder)
-    return snapshot_of(tables, AUDIT, campaign_panels(tables.members))
+    return snapshot_of(tables, run.audit, campaign_panels(tables.members))
 
 
 def contested_mappings(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,14 +91,15 @@ def contested_mappings(spark: SparkSession, folder: str) -> DataFrame:
     return skew_join(mappings, contested, VARIABLE, null_safe=True).drop("is_contested")
 
 
-def unsent_study_mails(spark: SparkSession, folder: str) -> DataFrame:
+def unsent_study_mails(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """For each invited member, the study mailings that went out but not to them."""
     tables = PanelTables(spark, folder)
-    sends = tables.mail_log.where("event_type = 'Send'").where(F.col("mail_tags_project").isin(*STUDY.mail_projects))
+    in_study = F.col("mail_tags_project").isin(*run.study.mail_projects)
+    sends = tables.mail_log.where("event_type = 'Send'").where(in_study)
     sent = sends.selectExpr("mail_tags_panelist AS p_codigo", "mail_tags_project")
-    return absent_pairs(cohort_members(tables, STUDY).select("p_codigo"), sent.select("mail_tags_project"), sent)
+    return absent_pairs(cohort_members(tables, run.study).select("p_codigo"), sent.select("mail_tags_project"), sent)
 
 
-def mail_responses(spark: SparkSession, folder: str) -> DataFrame:
+def mail_responses(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The open list and the click list appended, each with nulls in the other's columns."""
-    return union_all(mail_lists(PanelTables(spark, folder), STUDY))
+    return union_all(mail_lists(PanelTables(spark, folder), run.study))

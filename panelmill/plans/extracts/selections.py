@@ -14,8 +14,8 @@ from panelmill.operators.skew import skew_join
 from panelmill.plans.audit.checks import majority_deviations, majority_targets
 from panelmill.plans.audit.snapshot import SNAPSHOT_COLUMNS, VARIABLE, audited_campaigns, stored_snapshot
 from panelmill.plans.mail.lists import mail_lists
+from panelmill.plans.run import DEFAULT_RUN, Run
 from panelmill.plans.sharing.matrix import activity_matrix
-from panelmill.settings import AS_OF, AUDIT, STUDY
 from panelmill.sources.tables import PanelTables
 
 
@@ -36,42 +36,43 @@ def mail_log_without_links(spark: SparkSession, folder: str) -> DataFrame:
     return PanelTables(spark, folder).mail_log.drop("click_link", "click_link_tags")
 
 
-def flagged_opens(spark: SparkSession, folder: str) -> DataFrame:
+def flagged_opens(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The study's opens with the constant flag that the report joins."""
-    return mail_lists(PanelTables(spark, folder), STUDY).opens.withColumn("opened", F.lit(1))
+    return mail_lists(PanelTables(spark, folder), run.study).opens.withColumn("opened", F.lit(1))
 
 
-def dormant_installs(spark: SparkSession, folder: str) -> DataFrame:
+def dormant_installs(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Installs from before the study that aren't closed and haven't been used since it began, or ever."""
-    start, last_login = moment(STUDY.start), F.col("pdev_last_login_timestamp")
+    start, last_login = moment(run.study.start), F.col("pdev_last_login_timestamp")
     earlier = PanelTables(spark, folder).app_devices.where(F.col("pdev_creation_timestamp") < start)
     return earlier.where((F.col("pdev_session_status") != "CLOSED") & (last_login.isNull() | (last_login < start)))
 
 
-def completion_events(spark: SparkSession, folder: str) -> DataFrame:
+def completion_events(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The events, on any survey, whose subtype says completed."""
-    return PanelTables(spark, folder).events.where(F.col("evt_subtipo_participacion").isin(*STUDY.activation_subtypes))
+    completed = F.col("evt_subtipo_participacion").isin(*run.study.activation_subtypes)
+    return PanelTables(spark, folder).events.where(completed)
 
 
-def first_activity_campaigns(spark: SparkSession, folder: str) -> DataFrame:
+def first_activity_campaigns(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The campaigns whose title matches the audit's pattern."""
-    return audited_campaigns(PanelTables(spark, folder), AUDIT)
+    return audited_campaigns(PanelTables(spark, folder), run.audit)
 
 
-def new_members(spark: SparkSession, folder: str) -> DataFrame:
+def new_members(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The members registered since one calendar month before the as-of date."""
     members = PanelTables(spark, folder).members.select("p_codigo", "p_pais", "p_fecha_registro")
-    return members.where(within_trailing_months("p_fecha_registro", AUDIT.lookback_months, AS_OF))
+    return members.where(within_trailing_months("p_fecha_registro", run.audit.lookback_months, run.as_of))
 
 
-def activity_since_study_start(spark: SparkSession, folder: str) -> DataFrame:
+def activity_since_study_start(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """All metered activity after the study's first date key."""
-    return PanelTables(spark, folder).activity.where(F.col("activity_date_key") > STUDY.activity_after_key)
+    return PanelTables(spark, folder).activity.where(F.col("activity_date_key") > run.study.activity_after_key)
 
 
-def effective_meter_status(spark: SparkSession, folder: str) -> DataFrame:
+def effective_meter_status(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Each member's meter status, overridden for those the warehouse doesn't know and, above all, the frozen."""
-    overrides = [(F.isnull("panelist_key"), "unlinked"), (F.col("p_estado") == STUDY.frozen_status, "frozen")]
+    overrides = [(F.isnull("panelist_key"), "unlinked"), (F.col("p_estado") == run.study.frozen_status, "frozen")]
     status = conditional_update(F.col("meter_status"), overrides)
     return PanelTables(spark, folder).members.select("p_codigo", status.alias("meter_status"))
 
@@ -93,15 +94,15 @@ def complete_mappings(spark: SparkSession, folder: str) -> DataFrame:
     return PanelTables(spark, folder).mappings.dropna()
 
 
-def numeric_recent_matrix(spark: SparkSession, folder: str) -> DataFrame:
+def numeric_recent_matrix(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The activity matrix of the last three full days, with doubles for a statistics package."""
-    days = date_range(AS_OF - timedelta(3), AS_OF - timedelta(1))
-    return coerce_types(activity_matrix(PanelTables(spark, folder), STUDY, days))
+    days = date_range(run.as_of - timedelta(3), run.as_of - timedelta(1))
+    return coerce_types(activity_matrix(PanelTables(spark, folder), run.study, days))
 
 
-def deviations_after_redirect(spark: SparkSession, folder: str) -> DataFrame:
+def deviations_after_redirect(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """A dry run of the repair: the deviations left once every wrong target follows its majority. Expected: none."""
-    snapshot = stored_snapshot(PanelTables(spark, folder), AUDIT, AS_OF)
+    snapshot = stored_snapshot(PanelTables(spark, folder), run.audit, run.as_of)
     judged = skew_join(snapshot, majority_targets(snapshot), VARIABLE, "left")
     redirected = judged.withColumn("vd_nombre", F.expr("if(vd_nombre != majority_target, majority_target, vd_nombre)"))
     return majority_deviations(redirected.select(SNAPSHOT_COLUMNS).distinct())

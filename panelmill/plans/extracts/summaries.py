@@ -17,7 +17,7 @@ from panelmill.plans.audit.checks import baseline_count
 from panelmill.plans.audit.snapshot import VARIABLE, mapping_snapshot, with_target_names
 from panelmill.plans.meter.devices import study_activity
 from panelmill.plans.recruitment.cohort import is_activation
-from panelmill.settings import AS_OF, AUDIT, STUDY
+from panelmill.plans.run import DEFAULT_RUN, Run
 from panelmill.sources.tables import PanelTables
 
 # The mail log's event types and the columns that count them.
@@ -42,18 +42,18 @@ def device_users(spark: SparkSession, folder: str) -> DataFrame:
     return PanelTables(spark, folder).activity.select("panelist_key", "device_key").distinct()
 
 
-def completed_survey_count(spark: SparkSession, folder: str) -> DataFrame:
+def completed_survey_count(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """One row: how many events are completed surveys, of any name."""
-    return PanelTables(spark, folder).events.agg(F.count_if(is_activation(STUDY)).alias("completed"))
+    return PanelTables(spark, folder).events.agg(F.count_if(is_activation(run.study)).alias("completed"))
 
 
 def mail_event_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """Each recipient's mail events, with one column per type."""
+    """Each recipient's mail events, with a column for each of the five known types; others are not counted."""
     return count_pivot(PanelTables(spark, folder).mail_log, "mail_tags_panelist", "event_type", MAIL_EVENT_COLUMNS)
 
 
 def mail_event_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Each recipient's total over the columns of ``mail_event_matrix``."""
+    """Each recipient's total over the columns of ``mail_event_matrix``, so without events of unknown types."""
     total = row_total(list(MAIL_EVENT_COLUMNS.values()))
     return mail_event_matrix(spark, folder).select("mail_tags_panelist", total.alias("events"))
 
@@ -81,15 +81,16 @@ def latest_permission_changes(spark: SparkSession, folder: str) -> DataFrame:
     return latest_with_ties(PanelTables(spark, folder).geoloc, "panelist_code", "geo_date")
 
 
-def activity_with_device_totals(spark: SparkSession, folder: str) -> DataFrame:
+def activity_with_device_totals(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Each row of the study's activity with the number of such rows on its device."""
-    rows = study_activity(PanelTables(spark, folder), STUDY).select("panelist_key", "device_key", "activity_date_key")
+    activity = study_activity(PanelTables(spark, folder), run.study)
+    rows = activity.select("panelist_key", "device_key", "activity_date_key")
     return with_group_totals(rows, ["device_key"], F.expr("count(*) AS N"))
 
 
-def most_used_devices(spark: SparkSession, folder: str) -> DataFrame:
+def most_used_devices(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Each member key's device with the most of its own study activity, of any device type."""
-    rows = study_activity(PanelTables(spark, folder), STUDY).where("device_key IS NOT NULL")
+    rows = study_activity(PanelTables(spark, folder), run.study).where("device_key IS NOT NULL")
     counts = rows.groupBy("panelist_key", "device_key").agg(F.expr("count(*) AS N"))
     return top_one_per_group(counts, ["panelist_key"], ["-N", "device_key"])
 
@@ -100,9 +101,9 @@ def sorted_link_counts(spark: SparkSession, folder: str) -> DataFrame:
     return per_link.agg(F.expr("count(*) AS N")).orderBy(VARIABLE, F.desc("N"), "comp_destination_vd_id")
 
 
-def audit_baseline(spark: SparkSession, folder: str) -> DataFrame:
+def audit_baseline(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """One row: the variable that the audit takes as its baseline, and the count it expects."""
-    return baseline_count(mapping_snapshot(PanelTables(spark, folder), AUDIT, AS_OF), AUDIT)
+    return baseline_count(mapping_snapshot(PanelTables(spark, folder), run.audit, run.as_of), run.audit)
 
 
 def target_name_lists(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from panelmill.functions.dates import parse_time
 from panelmill.operators.sets import union_all
-from panelmill.operators.sizing import reusable
 from panelmill.session import run_together
 from panelmill.sources.csv_files import CsvDialect, read_csv
-from panelmill.sources.scratch import scratch_scope
+from panelmill.sources.scratch import materialize, scratch_scope
 from panelmill.sources.sinks import publish
 
 # The time is read as text, so that a record with an unreadable time keeps its other fields.
@@ -61,7 +60,7 @@ def read_delivery(spark: SparkSession, delivery: Delivery) -> DataFrame:
 def ingest_mail_lists(spark: SparkSession, deliveries: Sequence[Delivery], target: str, quarantine: str) -> Intake:
     """Replace the accepted records and the quarantine by those of the deliveries, so that a rerun doubles nothing."""
     with scratch_scope(spark):
-        records = reusable(union_all(read_delivery(spark, delivery) for delivery in deliveries), "mail-records")
+        records = materialize(union_all(read_delivery(spark, delivery) for delivery in deliveries), "mail-records")
         writes = [
             partial(publish, records.where("verdict = 'ok'").select(RECORD_COLUMNS), target),
             partial(publish, records.where("verdict != 'ok'"), quarantine),

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelmill.plans.intake import validation
-from panelmill.sources.scratch import scratch_folder
+from panelmill.plans.run import DEFAULT_RUN, Run
 from panelmill.sources.tables import PanelTables
 
 
-def source_validation(spark: SparkSession, folder: str) -> DataFrame:
+def source_validation(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Quarantine the rows with dangling keys or unreadable dates, and count them per column."""
-    return validation.validate_sources(PanelTables(spark, folder), scratch_folder(spark, "quarantine"))
+    return validation.validate_sources(PanelTables(spark, folder), run.output(spark, "quarantine"))
 
 
 def profile_coverage(spark: SparkSession, folder: str) -> DataFrame:

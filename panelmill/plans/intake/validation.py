@@ -13,7 +13,6 @@ from panelmill.functions.dates import date_from_key, parse_date
 from panelmill.operators.groups import group_mode
 from panelmill.operators.joins import dangling_flag
 from panelmill.operators.sets import union_all
-from panelmill.operators.sizing import reusable
 from panelmill.operators.skew import equi_join, skew_join
 from panelmill.session import run_together
 from panelmill.sources.csv_files import TIME_FORMAT
@@ -122,7 +121,7 @@ def _column_totals(tables: PanelTables, table: str, rules: Sequence[Rule]) -> Da
 def profile_coverage(tables: PanelTables) -> DataFrame:
     """Per country and profile variable: who answered, who contradicts themselves, and the commonest answer."""
     answers = tables.answers.dropna().withColumnRenamed("pv_p_id", "p_id")
-    given = reusable(skew_join(answers, tables.members.select("p_id", "p_pais"), "p_id").distinct(), "answers")
+    given = materialize(skew_join(answers, tables.members.select("p_id", "p_pais"), "p_id").distinct(), "answers")
 
     question = ["pv_vd_id", "p_pais"]
     per_member = given.groupBy(*question, "p_id").agg(F.expr("count(pv_valor) AS options"))
@@ -130,7 +129,7 @@ def profile_coverage(tables: PanelTables) -> DataFrame:
         F.expr("count(*) AS answered"), F.expr("count_if(options > 1) AS conflicting")
     )
     commonest = group_mode(given, question, "pv_valor").withColumnRenamed("pv_valor", "commonest_value")
-    summary = reusable(equi_join(respondents, commonest, question, null_safe=True), "coverage")
+    summary = materialize(equi_join(respondents, commonest, question, null_safe=True), "coverage")
     named = skew_join(summary, tables.names("variable", "pv_vd_id", "vd_nombre"), "pv_vd_id", "left")
     countries = tables.members.groupBy("p_pais").agg(F.expr("count(*) AS members"))
     coverage = "answered / members AS coverage"

@@ -56,13 +56,17 @@ def mail_deliverability(tables: PanelTables) -> DataFrame:
     """Per project and week of sending, the mails and the shares of them opened, clicked, bounced and complained about.
 
     A mail is a recipient, project and sending time, so repeated events count once, and a mail whose Send event
-    was lost still counts.
+    was lost still counts. Events without a recipient or a sending time belong to no mail and to no rate; they are
+    counted as ``unattributed_events``, under a null week if they have no time.
     """
     outcomes = {"Open": "open_rate", "Click": "click_rate", "Bounce": "bounce_rate", "Complaint": "complaint_rate"}
-    log = tables.mail_log.dropna(subset=["mail_tags_panelist", "mail_timestamp"])
-    mails = log.groupBy("mail_tags_panelist", "mail_tags_project", "mail_timestamp").agg(
-        *(F.expr(f"max(int(event_type <=> '{kind}')) AS {name}") for kind, name in outcomes.items())
+    mails = tables.mail_log.groupBy("mail_tags_panelist", "mail_tags_project", "mail_timestamp").agg(
+        F.expr("count(*) AS events"),
+        *(F.expr(f"max(int(event_type <=> '{kind}')) AS {name}") for kind, name in outcomes.items()),
     )
+    is_mail = "mail_tags_panelist IS NOT NULL AND mail_timestamp IS NOT NULL"
     return mails.groupBy("mail_tags_project", week_start("mail_timestamp").alias("week")).agg(
-        F.expr("count(*) AS mails"), *(F.expr(f"avg({name}) AS {name}") for name in outcomes.values())
+        F.expr(f"count_if({is_mail}) AS mails"),
+        *(F.expr(f"avg({name}) FILTER (WHERE {is_mail}) AS {name}") for name in outcomes.values()),
+        F.expr(f"sum(if({is_mail}, 0, events)) AS unattributed_events"),
     )

@@ -75,6 +75,24 @@ def read_code_lists(
     return MailLists(read_csv(spark, opens, opens_schema, dialect), read_csv(spark, clicks, clicks_schema, dialect))
 
 
+def read_delivered_lists(spark: SparkSession, opens: str, clicks: str) -> MailLists:
+    """Read two CSV lists with whatever columns their headers name, all as text.
+
+    The code's column is ``p_codigo`` or ``panelist_code``. A list is separated by commas, or by semicolons with NA
+    for null, as ``export_mail_lists`` writes it.
+    """
+
+    def read(path: str) -> DataFrame:
+        for dialect in (PLAIN, SEMICOLON_NA):
+            header = spark.read.csv(str(path), header=True, sep=dialect.separator, escape='"').schema
+            for code in ("p_codigo", "panelist_code"):
+                if code in header.names:
+                    return read_csv(spark, path, header, dialect).withColumnRenamed(code, "p_codigo")
+        raise ValueError(f"{path} has no column p_codigo or panelist_code.")
+
+    return MailLists(read(opens), read(clicks))
+
+
 def stage_code_lists(tables: PanelTables, study: StudySettings, folder: str) -> MailLists:
     """Export the mail log's study opens and clicks as the code lists that the report reads, and read them."""
     opens, clicks = (rows.select("p_codigo").where("p_codigo IS NOT NULL") for rows in mail_lists(tables, study))

@@ -1,30 +1,29 @@
-"""The mail jobs on a folder of Parquet tables, with the default study."""
+"""The mail jobs on a folder of Parquet tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from panelmill.plans.mail import engagement, lists
-from panelmill.settings import STUDY
-from panelmill.sources.scratch import scratch_folder
+from panelmill.plans.run import DEFAULT_RUN, Run
 from panelmill.sources.tables import PanelTables
 
 
-def mail_events(spark: SparkSession, folder: str) -> DataFrame:
+def mail_events(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Export the study's opens and clicks as two CSV lists, and return them with the log's own values."""
     tables = PanelTables(spark, folder)
-    lists.export_mail_lists(tables, STUDY, scratch_folder(spark, "mail-exports"))
-    return lists.mail_events(tables, STUDY)
+    lists.export_mail_lists(tables, run.study, run.output(spark, "mail-exports"))
+    return lists.mail_events(tables, run.study)
 
 
-def mail_engagement_flags(spark: SparkSession, folder: str) -> DataFrame:
+def mail_engagement_flags(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Whether each invited member opened or clicked a study mail."""
-    return engagement.mail_engagement_flags(PanelTables(spark, folder), STUDY)
+    return engagement.mail_engagement_flags(PanelTables(spark, folder), run.study)
 
 
-def cohort_mail_detail(spark: SparkSession, folder: str) -> DataFrame:
+def cohort_mail_detail(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The cohort with the open and click lists attached."""
-    return engagement.cohort_mail_detail(PanelTables(spark, folder), STUDY)
+    return engagement.cohort_mail_detail(PanelTables(spark, folder), run.study)
 
 
 def approx_open_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:

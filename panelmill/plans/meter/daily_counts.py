@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +9,17 @@ from pyspark.sql import functions as F
 
 from panelmill.functions.dates import date_from_key, day_literal, is_date_key
 from panelmill.session import run_together
-from panelmill.sources.files import create_marker, join_path, list_names
+from panelmill.sources.files import exists, join_path
 from panelmill.sources.schemas import SCHEMAS
 from panelmill.sources.scratch import materialize, scratch_scope
 from panelmill.sources.stored_table import StoredTable, added, highest
+from panelmill.sources.tables import PanelTables
 
 UNDATED_LOAD = "undated"
 
+# What stands between a load's month and the number of the delivery that brought it.
+_DELIVERY = "_delivery_"
+
 _SCHEMA = """
     device_key bigint, activity_date date, activity_rows bigint, all_rows bigint, last_load_date date,
     activity_month date"""
@@ -33,7 +36,7 @@ class DailyActivityCounts:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.quarantine_path = join_path(folder, "quarantine")
-        self.sizes_path = join_path(folder, "load-sizes")
+        self.checkpoint = join_path(folder, "checkpoint")
         keys = ["activity_date", "device_key", "activity_month"]
         self.table = StoredTable(spark, join_path(folder, "counts"), _SCHEMA, keys, partition_by="activity_month")
 
@@ -50,43 +53,28 @@ class DailyActivityCounts:
     def merge_load(self, name: str, activity: DataFrame) -> None:
         """Add one load of activity rows. A late row goes to the day it is about."""
         if name not in self.table.batches():
-            self._merge_loads([name], activity.withColumn("load_name", F.lit(name)))
+            self._merge_loads(activity.withColumn("load_name", F.lit(name)), [name])
 
-    def catch_up(self, activity: DataFrame) -> list[str]:
-        """Merge the loads of ``activity`` that are still missing and return their names.
+    def catch_up(self, tables: PanelTables, inbox: str | None = None) -> list[str]:
+        """Merge the activity files that arrived since the last run, and return the names of their loads.
 
-        There is one load per month of ``load_date``, and a last one of the rows without one. Offer a month only
-        when it is complete: a load that has grown since it was merged is an error.
+        Files are known by name, so a finished one is never opened again; add new rows as new files. Each delivery of
+        files gives one load per month of ``load_date``, and a last one of the rows without one. A month that grows
+        thus simply has a further load.
         """
-        rows_by_date = dict(activity.groupBy("load_date").count().collect())
-        finished = set(self.table.batches())
-        self._check_sizes(rows_by_date, finished)
-
-        new_dates = [day for day in rows_by_date if _load_name(day) not in finished]
-        named = activity.withColumn("load_name", F.expr(f"coalesce(left(string(load_date), 7), '{UNDATED_LOAD}')"))
-        if finished:
-            # The bound on the plain column lets the scan skip the files of finished loads.
-            since = F.col("load_date") >= day_literal(min(filter(None, new_dates), default=date.max))
-            named = named.where((since | F.isnull("load_date")) & ~F.col("load_name").isin(*finished))
-        pending = sorted(set(map(_load_name, new_dates)))
-        if pending:
-            self._merge_loads(pending, named)
-        return pending
-
-    def _check_sizes(self, rows_by_date: dict[date | None, int], finished: set[str]) -> None:
-        """Note each new load's size in a marker's name, and refuse to skip rows that a finished load didn't have."""
-        sizes = Counter()
-        for day, rows in rows_by_date.items():
-            sizes[_load_name(day)] += rows
-        noted = [marker.split(".") for marker in list_names(self.spark, self.sizes_path)]
-        for name, size in sizes.items():
-            earlier = [int(rows) for load, rows in noted if load == name]
-            if name in finished and size > max(earlier, default=size):
-                raise ValueError(f"Load {name} has grown since it was merged. Load an open month with merge_load.")
-            if name not in finished and size not in earlier:
-                create_marker(self.spark, join_path(self.sizes_path, f"{name}.{size}"))
-
-    def _merge_loads(self, names: list[str], rows: DataFrame) -> None:
+        finished = self.table.batches()
+        if any(_DELIVERY in name for name in finished) and not exists(self.spark, self.checkpoint):
+            raise RuntimeError(f"{self.checkpoint} is gone, so it is unknown which files were counted.")
+        writer = tables.arriving("behav_activity_ft", inbox).writeStream.trigger(availableNow=True)
+        writer.foreachBatch(self._merge_delivery).start(checkpointLocation=self.checkpoint).awaitTermination()
+        return self.table.batches()[len(finished) :]
+
+    def _merge_delivery(self, rows: DataFrame, number: int) -> None:
+        """After a stop, Spark offers the same files under the same number, so the loads get the same names again."""
+        name = f"coalesce(left(string(load_date), 7), '{UNDATED_LOAD}') || '{_DELIVERY}{number}'"
+        self._merge_loads(rows.withColumn("load_name", F.expr(name)))
+
+    def _merge_loads(self, rows: DataFrame, names: list[str] | None = None) -> None:
         """Count all the loads in one scan, then commit them one by one, each after its rejects are safe."""
         usable = F.coalesce(F.isnotnull("device_key") & is_date_key("activity_date_key"), F.lit(False))
         per_day = rows.where(usable).groupBy("load_name", "device_key", "activity_date_key")
@@ -104,9 +92,5 @@ class DailyActivityCounts:
         ]
         with scratch_scope(self.spark):
             staged, _ = run_together(self.spark, writes)
-            for name in names:
+            for name in names or sorted(name for (name,) in staged.select("load_name").distinct().collect()):
                 self.table.merge(name, staged.where(F.col("load_name") == name), _ADD_LOAD)
-
-
-def _load_name(load_date: date | None) -> str:
-    return load_date.isoformat()[:7] if load_date else UNDATED_LOAD

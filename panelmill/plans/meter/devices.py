@@ -11,9 +11,8 @@ from panelmill.functions.dates import date_from_key, date_key, day_literal, is_d
 from panelmill.functions.members import meter_class
 from panelmill.operators.graph import connected_components
 from panelmill.operators.groups import top_one_per_group, with_group_totals
-from panelmill.operators.sizing import reusable
 from panelmill.operators.sketches import heavy_hitters
-from panelmill.operators.skew import skew_join
+from panelmill.operators.skew import hot_keys_of_columns, skew_join
 from panelmill.plans.recruitment.cohort import cohort_members
 from panelmill.settings import StudySettings
 from panelmill.sources.scratch import materialize
@@ -37,7 +36,7 @@ def study_activity(tables: PanelTables, study: StudySettings) -> DataFrame:
 def on_smartphones(per_device: DataFrame, tables: PanelTables, study: StudySettings) -> DataFrame:
     """Keep the rows on a device of the study's type. Aggregate per device first, so that no raw rows are joined."""
     smartphones = tables.meter_devices.where(F.col("device_type") == study.device_type).select("device_key")
-    return skew_join(reusable(per_device, "device-usage"), smartphones, "device_key", "left_semi")
+    return skew_join(per_device, smartphones, "device_key", "left_semi", costly=True)
 
 
 def metered_activity_extract(tables: PanelTables, study: StudySettings, members: DataFrame | None = None) -> DataFrame:
@@ -48,8 +47,10 @@ def metered_activity_extract(tables: PanelTables, study: StudySettings, members:
     """
     members = cohort_members(tables, study) if members is None else members
     activity = study_activity(tables, study)
-    owned = skew_join(activity, members.select("panelist_key", "p_codigo", "panelist_state"), "panelist_key")
-    return skew_join(owned, tables.meter_devices, "device_key", "left", skewed_like=activity).select(EXTRACT_COLUMNS)
+    hot_members, hot_devices = hot_keys_of_columns(activity, "panelist_key", "device_key")
+    owners = members.select("panelist_key", "p_codigo", "panelist_state")
+    owned = skew_join(activity, owners, "panelist_key", skewed_like=hot_members)
+    return skew_join(owned, tables.meter_devices, "device_key", "left", skewed_like=hot_devices).select(EXTRACT_COLUMNS)
 
 
 def smartphone_usage(tables: PanelTables, study: StudySettings) -> DataFrame:
@@ -67,24 +68,24 @@ def cohort_usage(cohort: DataFrame, usage: DataFrame) -> DataFrame:
 
 def busiest_devices(usage: DataFrame) -> DataFrame:
     """Per member key, the device with the greatest ``N``: its rows from all its users. Ties go to the lowest key."""
-    totals = with_group_totals(reusable(usage, "cohort-usage"), ["device_key"], F.expr("sum(activity_rows) AS N"))
+    totals = with_group_totals(materialize(usage, "cohort-usage"), ["device_key"], F.expr("sum(activity_rows) AS N"))
     return top_one_per_group(totals.select("panelist_key", "device_key", "N"), ["panelist_key"], ["-N", "device_key"])
 
 
-def with_primary_device(cohort: DataFrame, usage: DataFrame) -> DataFrame:
-    """Add ``device_key`` and ``N`` of each cohort member's busiest smartphone, or nulls."""
-    return skew_join(cohort, busiest_devices(cohort_usage(cohort, usage)), "panelist_key", "left")
+def with_primary_device(members: DataFrame, usage: DataFrame, cohort: DataFrame) -> DataFrame:
+    """Add ``device_key`` and ``N`` of the busiest smartphone, or nulls, to a row per member of the stored cohort."""
+    return skew_join(members, busiest_devices(cohort_usage(cohort, usage)), "panelist_key", "left", skewed_like=cohort)
 
 
 def cohort_keys(tables: PanelTables, study: StudySettings) -> DataFrame:
     """``p_codigo`` and the warehouse's ``panelist_key`` of each cohort member. A key may be null or shared."""
-    return reusable(cohort_members(tables, study).select("p_codigo", "panelist_key"), "cohort")
+    return materialize(cohort_members(tables, study).select("p_codigo", "panelist_key"), "cohort")
 
 
 def cohort_devices(tables: PanelTables, study: StudySettings) -> DataFrame:
     """Every cohort member ``with_primary_device``."""
-    members = with_primary_device(cohort_keys(tables, study), smartphone_usage(tables, study))
-    return members.select("p_codigo", "device_key", "N")
+    cohort = cohort_keys(tables, study)
+    return with_primary_device(cohort, smartphone_usage(tables, study), cohort).select("p_codigo", "device_key", "N")
 
 
 def primary_device(tables: PanelTables, study: StudySettings) -> DataFrame:
@@ -120,7 +121,7 @@ def silent_meters(tables: PanelTables, as_of: date, days: int = 7) -> DataFrame:
 
     running = tables.members.where("meter_status = 'running'").select("p_codigo", "panelist_key")
     is_silent = f"last_key IS NULL OR last_key < {date_key(as_of - timedelta(days))}"
-    silent = reusable(skew_join(running, last, "panelist_key", "left").where(is_silent), "silent")
+    silent = materialize(skew_join(running, last, "panelist_key", "left").where(is_silent), "silent")
     described = skew_join(silent, tables.meter_devices, "device_key", "left")
     silent_days = (F.datediff(day_literal(as_of), "last_active") - 1).alias("silent_days")
     return described.withColumn("last_active", date_from_key("last_key")).select(
@@ -134,7 +135,7 @@ def shared_device_groups(tables: PanelTables) -> DataFrame:
     Each device links its users to the lowest of them, its anchor, which gives one edge per user instead of one
     per pair. Devices with one user, the great majority, never enter the graph.
     """
-    pairs = reusable(tables.activity.select("panelist_key", "device_key").dropna().distinct(), "device-users")
+    pairs = materialize(tables.activity.select("panelist_key", "device_key").dropna().distinct(), "device-users")
     anchor = F.expr("min(panelist_key) AS anchor")
     anchored = materialize(with_group_totals(pairs, ["device_key"], anchor), "anchored")
     components = connected_components(anchored.select("panelist_key", "anchor")).toDF("panelist_key", "component")
@@ -142,7 +143,7 @@ def shared_device_groups(tables: PanelTables) -> DataFrame:
     keys = anchored.groupBy("panelist_key").agg(F.expr("count_if(panelist_key = anchor) AS anchored_devices"))
     labelled = keys.join(components, "panelist_key", "left")
     groups = with_group_totals(
-        reusable(labelled.withColumn("component", F.coalesce("component", "panelist_key")), "labelled-keys"),
+        materialize(labelled.withColumn("component", F.coalesce("component", "panelist_key")), "labelled-keys"),
         ["component"],
         F.expr("min(panelist_key) AS group_id"),
         F.expr("count(*) AS group_members"),

@@ -1,39 +1,38 @@
-"""The meter jobs on a folder of Parquet tables, with the default study and as-of date."""
+"""The meter jobs on a folder of Parquet tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from panelmill.plans.meter import daily_counts, devices, usage
-from panelmill.settings import AS_OF, STUDY
-from panelmill.sources.scratch import scratch_folder
+from panelmill.plans.run import DEFAULT_RUN, Run
 from panelmill.sources.sinks import publish
 from panelmill.sources.tables import PanelTables
 
 
-def metered_activity_extract(spark: SparkSession, folder: str) -> DataFrame:
+def metered_activity_extract(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The cohort's metered activity since the study began, with member and device attributes."""
-    return devices.metered_activity_extract(PanelTables(spark, folder), STUDY)
+    return devices.metered_activity_extract(PanelTables(spark, folder), run.study)
 
 
-def primary_device(spark: SparkSession, folder: str) -> DataFrame:
+def primary_device(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Each invited member's busiest metered smartphone."""
-    return devices.primary_device(PanelTables(spark, folder), STUDY)
+    return devices.primary_device(PanelTables(spark, folder), run.study)
 
 
-def meter_class(spark: SparkSession, folder: str) -> DataFrame:
+def meter_class(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Whether each invited member's main smartphone was metered on about every day."""
-    return devices.meter_classes(PanelTables(spark, folder), STUDY, AS_OF)
+    return devices.meter_classes(PanelTables(spark, folder), run.study, run.as_of)
 
 
-def primary_device_by_month(spark: SparkSession, folder: str) -> DataFrame:
+def primary_device_by_month(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Each metered member's main smartphone month by month."""
-    return devices.primary_device_by_month(PanelTables(spark, folder), STUDY)
+    return devices.primary_device_by_month(PanelTables(spark, folder), run.study)
 
 
-def silent_meters(spark: SparkSession, folder: str) -> DataFrame:
+def silent_meters(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Running meters that have sent nothing for a week."""
-    return devices.silent_meters(PanelTables(spark, folder), AS_OF)
+    return devices.silent_meters(PanelTables(spark, folder), run.as_of)
 
 
 def shared_device_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,14 +50,14 @@ def meter_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return usage.meter_sessions(PanelTables(spark, folder))
 
 
-def approx_meter_reach(spark: SparkSession, folder: str) -> DataFrame:
+def approx_meter_reach(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Store daily summaries and estimate distinct members and devices per month from them."""
-    summaries = publish(usage.daily_reach_summaries(PanelTables(spark, folder)), scratch_folder(spark, "reach"))
+    summaries = publish(usage.daily_reach_summaries(PanelTables(spark, folder)), run.output(spark, "reach"))
     return usage.reach_by_period(summaries)
 
 
-def activity_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
+def activity_incremental_load(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Merge the activity load by load into new per-device daily counts."""
-    counts = daily_counts.DailyActivityCounts(spark, scratch_folder(spark, "daily-counts"))
-    counts.catch_up(PanelTables(spark, folder).activity)
+    counts = daily_counts.DailyActivityCounts(spark, run.output(spark, "daily-counts"))
+    counts.catch_up(PanelTables(spark, folder))
     return counts.read()

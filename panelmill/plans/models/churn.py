@@ -14,7 +14,6 @@ from panelmill.sources.tables import PanelTables
 
 # A member is sharing with a record in this many days before a date, and falls silent with none in as many from it.
 SPAN_DAYS = 14
-HISTORY_DAYS = 56
 
 # Days before the prediction date at which the model practises. Their outcomes all lie before that date.
 PRACTICE_OFFSETS = (14, 21, 28, 35)
@@ -31,31 +30,34 @@ FEATURES = {
 }
 
 
-def sharing_churn_risk(tables: PanelTables, prediction_date: date) -> Scored:
+def sharing_churn_risk(tables: PanelTables, prediction_date: date, history_days: int = 56) -> Scored:
     """Score each currently sharing code's probability of sending nothing in the two weeks from ``prediction_date``.
 
     Records from that date on only give the ``label``, which is complete once the two weeks are over. The quality
-    compares the scores with simply ranking by the fewest ``recent_days``.
+    compares the scores with simply ranking by the fewest ``recent_days``. The features describe the last
+    ``history_days``, which are kept as the bits of one number.
     """
-    examples = materialize(_histories(tables, prediction_date), "churn-features")
+    if not SPAN_DAYS <= history_days < 64:
+        raise ValueError(f"history_days must be from {SPAN_DAYS} to 63.")
+    examples = materialize(_histories(tables, prediction_date, history_days), "churn-features")
     model = fit_logistic(examples.where("days_earlier > 0"), FEATURES)
     current = examples.where("days_earlier = 0")
     scored = current.select("panelist_code", "recent_days", "label", model.probability().alias("score"))
     rankings = {"roc_area": "score", "roc_area_by_recent_days": f"1 - recent_days / {SPAN_DAYS}"}
-    return Scored(scored, ranking_quality(scored, rankings))
+    return Scored(scored, ranking_quality(scored, rankings) | {"iterations": model.iterations})
 
 
-def _histories(tables: PanelTables, prediction_date: date) -> DataFrame:
+def _histories(tables: PanelTables, prediction_date: date, history_days: int) -> DataFrame:
     """One row per code and date on which it was sharing. Bit n of ``history`` is a record n + 1 days before."""
     offsets = (0, *PRACTICE_OFFSETS)
-    first = prediction_date - timedelta(max(offsets) + HISTORY_DAYS)
+    first = prediction_date - timedelta(max(offsets) + history_days)
     last = prediction_date + timedelta(SPAN_DAYS - 1)
     records = tables.daily_records.where(F.col("record_date").between(day_literal(first), day_literal(last)))
     aged = records.withColumn("age", F.datediff(day_literal(prediction_date), "record_date") - 1)
 
     views = [
         f"""struct({offset} AS days_earlier,
-            bit_or(if(age - {offset} BETWEEN 0 AND {HISTORY_DAYS - 1}, shiftleft(1L, age - {offset}), 0L)) AS history,
+            bit_or(if(age - {offset} BETWEEN 0 AND {history_days - 1}, shiftleft(1L, age - {offset}), 0L)) AS history,
             int(NOT any({offset} - age BETWEEN 1 AND {SPAN_DAYS})) AS label)"""
         for offset in offsets
     ]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from math import log
 from typing import NamedTuple
@@ -11,6 +12,10 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+logger = logging.getLogger(__name__)
+
+MAX_ITERATIONS = 100
+
 # Scores that agree to this many decimals count as tied, which bounds their histogram.
 _SCORE_DECIMALS = 4
 
@@ -19,17 +24,18 @@ _COEFFICIENT_DECIMALS = 4
 
 
 class Scored(NamedTuple):
-    """A model's rows, and its quality on data that it didn't learn from."""
+    """A model's rows, and its quality on data that it didn't learn from, with any facts about the fit."""
 
     rows: DataFrame
     quality: dict[str, float | None]
 
 
 class LogisticModel(NamedTuple):
-    """An intercept and a coefficient for each feature's SQL expression."""
+    """An intercept and a coefficient for each feature's SQL expression, and the iterations that the fit took."""
 
     intercept: float
     coefficients: dict[str, float]
+    iterations: int = 0
 
     def probability(self) -> Column:
         """The predicted probability as one expression, so that scoring stays in generated code."""
@@ -47,9 +53,13 @@ def fit_logistic(examples: DataFrame, features: Mapping[str, str]) -> LogisticMo
     vectors = examples.select("label", array_to_vector(F.expr(f"array({', '.join(terms)})")).alias("features"))
     # The penalty weighs as much as a few examples: it steadies a small sample and vanishes in a large one.
     # With so few features, this estimator's Newton steps need a fifth of the passes that LogisticRegression does.
-    fitted = GeneralizedLinearRegression(family="binomial", regParam=5 / size, maxIter=12, tol=0.05).fit(vectors)
+    fitted = GeneralizedLinearRegression(family="binomial", regParam=5 / size, maxIter=MAX_ITERATIONS).fit(vectors)
+    iterations = fitted.summary.numIterations
+    if iterations >= MAX_ITERATIONS:
+        logger.warning("The logistic regression did not converge in %d iterations.", iterations)
     weights = [round(float(weight), _COEFFICIENT_DECIMALS) for weight in fitted.coefficients]
-    return LogisticModel(round(fitted.intercept, _COEFFICIENT_DECIMALS), dict(zip(terms, weights, strict=True)))
+    intercept = round(fitted.intercept, _COEFFICIENT_DECIMALS)
+    return LogisticModel(intercept, dict(zip(terms, weights, strict=True)), iterations)
 
 
 def ranking_quality(examples: DataFrame, rankings: Mapping[str, str]) -> dict[str, float | None]:

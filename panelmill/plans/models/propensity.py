@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from panelmill.functions.dates import moment
 from panelmill.operators.joins import with_lookups
-from panelmill.operators.sizing import reusable
 from panelmill.operators.skew import skew_join
 from panelmill.plans.models.logistic import Scored, fit_logistic, ranking_quality
 from panelmill.plans.recruitment.cohort import study_history, study_surveys
@@ -20,9 +19,6 @@ from panelmill.sources.tables import PanelTables
 
 HELD_OUT = "p_id % 5 = 0"
 
-# Events are counted over a fixed span, so that members invited early and never invited are measured alike.
-EVENT_LOOKBACK_DAYS = 180
-
 FEATURES = {
     "age": "if(age BETWEEN 10 AND 100, (age - 40) / 15, 0)",
     "sex": "p_sexo = 1",
@@ -35,21 +31,23 @@ FEATURES = {
 }
 
 
-def activation_propensity(tables: PanelTables, study: StudySettings, as_of: date) -> Scored:
+def activation_propensity(tables: PanelTables, study: StudySettings, as_of: date, lookback_days: int = 180) -> Scored:
     """Score every member's probability of activating. ``label`` is null for members who were never invited.
 
     The model learns from the invited members who aren't ``held_out``, and its quality is measured on the others.
+    Events are counted over ``lookback_days``, so that members invited early and never invited are measured alike.
     """
-    members = materialize(_before_invitation(tables, study, as_of), "propensity-features")
+    members = materialize(_before_invitation(tables, study, as_of, lookback_days), "propensity-features")
     countries = {f"country_{place}": f"country_place = {place}" for place in range(1, len(study.countries) + 1)}
     model = fit_logistic(members.where("label IS NOT NULL AND NOT held_out"), {**FEATURES, **countries})
     scored = members.select("p_codigo", "label", "held_out", model.probability().alias("score"))
-    return Scored(scored, ranking_quality(scored.where("label IS NOT NULL AND held_out"), {"roc_area": "score"}))
+    quality = ranking_quality(scored.where("label IS NOT NULL AND held_out"), {"roc_area": "score"})
+    return Scored(scored, quality | {"iterations": model.iterations})
 
 
-def _before_invitation(tables: PanelTables, study: StudySettings, as_of: date) -> DataFrame:
+def _before_invitation(tables: PanelTables, study: StudySettings, as_of: date, lookback_days: int) -> DataFrame:
     """Each member's label and what had happened strictly before their first dated invitation, or before ``as_of``."""
-    history = reusable(study_history(tables, study).select("p_id", "first_invited", "activations"), "history")
+    history = materialize(study_history(tables, study).select("p_id", "first_invited", "activations"), "history")
     cutoff = F.coalesce("first_invited", moment(as_of))
 
     def earlier(rows: DataFrame, time: str) -> DataFrame:
@@ -57,7 +55,7 @@ def _before_invitation(tables: PanelTables, study: StudySettings, as_of: date) -
 
     others = skew_join(tables.events, study_surveys(tables, study), "evt_enc_id", "left_anti")
     past = earlier(others.withColumnRenamed("evt_p_id", "p_id"), "evt_fecha_creacion")
-    recent = past.where(f"evt_fecha_creacion >= cutoff - INTERVAL {EVENT_LOOKBACK_DAYS} DAYS")
+    recent = past.where(f"evt_fecha_creacion >= cutoff - INTERVAL {lookback_days} DAYS")
     events = recent.groupBy("p_id").agg(
         F.expr(f"count_if(evt_tipo = {study.invitation_type}) AS other_invitations"),
         F.expr(f"count_if(evt_tipo = {study.answer_type}) AS other_answers"),

@@ -1,4 +1,4 @@
-"""The models on a folder of Parquet tables, with the default study and as-of date. Each logs its quality."""
+"""The models on a folder of Parquet tables. Each logs its quality."""
 
 from __future__ import annotations
 
@@ -10,38 +10,40 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelmill.plans.models import churn, propensity, social_level, time_segments
 from panelmill.plans.models.logistic import Scored
-from panelmill.settings import AS_OF, STUDY
+from panelmill.plans.run import DEFAULT_RUN, Run
 from panelmill.sources.files import join_path, write_text
-from panelmill.sources.scratch import scratch_folder
 from panelmill.sources.tables import PanelTables
 
 logger = logging.getLogger(__name__)
 
 
-def activation_propensity(spark: SparkSession, folder: str) -> DataFrame:
+def activation_propensity(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Every member's probability of activating when invited."""
-    return _reported("propensity", propensity.activation_propensity(PanelTables(spark, folder), STUDY, AS_OF))
+    scored = propensity.activation_propensity(PanelTables(spark, folder), run.study, run.as_of)
+    return _reported(scored, "propensity", run.output(spark, "propensity"))
 
 
-def sharing_churn_risk(spark: SparkSession, folder: str) -> DataFrame:
+def sharing_churn_risk(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Each sharing member's probability of falling silent in the two weeks before the as-of date."""
-    prediction_date = AS_OF - timedelta(churn.SPAN_DAYS)
-    return _reported("churn-risk", churn.sharing_churn_risk(PanelTables(spark, folder), prediction_date))
+    prediction_date = run.as_of - timedelta(churn.SPAN_DAYS)
+    scored = churn.sharing_churn_risk(PanelTables(spark, folder), prediction_date)
+    return _reported(scored, "churn-risk", run.output(spark, "churn-risk"))
 
 
-def sel_imputation(spark: SparkSession, folder: str) -> DataFrame:
+def sel_imputation(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Every member's predicted socio-economic level."""
-    return _reported("sel-imputation", social_level.sel_imputation(PanelTables(spark, folder), STUDY, AS_OF))
+    scored = social_level.sel_imputation(PanelTables(spark, folder), run.study, run.as_of)
+    return _reported(scored, "sel-imputation", run.output(spark, "sel-imputation"))
 
 
-def usage_time_segments(spark: SparkSession, folder: str) -> DataFrame:
+def usage_time_segments(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Four segments of metered members by their hours of use."""
-    return time_segments.usage_time_segments(PanelTables(spark, folder), scratch_folder(spark, "segment-profiles"))
+    return time_segments.usage_time_segments(PanelTables(spark, folder), run.output(spark, "segment-profiles"))
 
 
-def _reported(model: str, scored: Scored) -> DataFrame:
+def _reported(scored: Scored, model: str, output: str) -> DataFrame:
     spark = scored.rows.sparkSession
-    path = join_path(scratch_folder(spark, model), "quality.json")
+    path = join_path(output, "quality.json")
     write_text(spark, path, json.dumps(scored.quality))
     logger.info("Quality of %s on unseen data, also in %s: %s", model, path, scored.quality)
     return scored.rows

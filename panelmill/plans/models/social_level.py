@@ -12,7 +12,6 @@ from math import log
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelmill.operators.sizing import reusable
 from panelmill.operators.skew import skew_join
 from panelmill.plans.models.logistic import Scored
 from panelmill.plans.models.propensity import HELD_OUT
@@ -39,7 +38,7 @@ def sel_imputation(tables: PanelTables, study: StudySettings, as_of: date) -> Sc
     sizes = dict(training.groupBy("known_sel").count().collect())
     shares = {level: (sizes.get(level, 0) + 1) / (sum(sizes.values()) + len(LEVELS)) for level in LEVELS}
 
-    traits = reusable(_traits(tables, study, members), "traits")
+    traits = materialize(_traits(tables, study, members), "traits")
     evidence = materialize(_evidence(skew_join(traits, training, "p_id"), shares), "evidence")
     scores = ", ".join(f"{log(share)}D + coalesce(sum(for_{level}), 0)" for level, share in shares.items())
     per_member = skew_join(traits, evidence, "trait", "left").groupBy("p_id").agg(F.expr(f"array({scores}) AS scores"))

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelmill.operators.joins import left_enrich
 from panelmill.operators.skew import skew_join
 from panelmill.settings import StudySettings
 from panelmill.sources.tables import PanelTables
 
+EVENT_MEMBER = "eventos_panelista.evt_p_id"
+
 
 def is_invitation(study: StudySettings) -> Column:
     """Whether an event invites its member, on whichever survey."""
@@ -28,16 +29,9 @@ def study_surveys(tables: PanelTables, study: StudySettings) -> DataFrame:
 
 
 def study_events(tables: PanelTables, study: StudySettings, wanted: Column) -> DataFrame:
-    """The wanted events on a study survey, with ``enc_nombre`` and ``p_id``, whether or not the member still exists.
-
-    A study normally has a handful of survey ids. These become a filter, which reaches the scan as a join wouldn't.
-    """
+    """The wanted events on a study survey, with ``enc_nombre`` and ``p_id``, also of members who were erased."""
     events = tables.events.where(wanted).where("evt_p_id IS NOT NULL").withColumnRenamed("evt_p_id", "p_id")
-    names = tables.ids_named("encuesta", tuple(study.surveys))
-    if not names:
-        return skew_join(events, study_surveys(tables, study), "evt_enc_id")
-    name = F.try_element_at(F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values()))), "evt_enc_id")
-    return events.where(F.col("evt_enc_id").isin(*names)).withColumn("enc_nombre", name)
+    return skew_join(events, study_surveys(tables, study), "evt_enc_id")
 
 
 def invitations(tables: PanelTables, study: StudySettings) -> DataFrame:
@@ -55,9 +49,9 @@ def invitations_and_activations(tables: PanelTables, study: StudySettings) -> Da
     return study_events(tables, study, is_invitation(study) | is_activation(study))
 
 
-def member_invitations(tables: PanelTables, study: StudySettings, *lists: DataFrame) -> DataFrame:
-    """Every invitation of a known member, with the member's columns, left-joined to some lists by ``p_id``."""
-    return left_enrich(invitations(tables, study), "p_id", lists, [tables.members]).where("p_codigo IS NOT NULL")
+def member_invitations(tables: PanelTables, study: StudySettings) -> DataFrame:
+    """Every invitation of a known member, with the member's columns."""
+    return skew_join(invitations(tables, study), tables.members, "p_id").where("p_codigo IS NOT NULL")
 
 
 def study_activations(tables: PanelTables, study: StudySettings) -> DataFrame:

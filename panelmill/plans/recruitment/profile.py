@@ -19,11 +19,14 @@ from panelmill.functions.members import (
     wave_start,
 )
 from panelmill.operators.groups import latest_with_ties
-from panelmill.operators.skew import skew_join
-from panelmill.plans.recruitment.cohort import member_invitations
+from panelmill.operators.joins import COPIES, counted_enrich, left_enrich
+from panelmill.operators.skew import keys_present, repeat_rows, skew_join
+from panelmill.plans.recruitment.cohort import EVENT_MEMBER, invitations, member_invitations
 from panelmill.settings import StudySettings
 from panelmill.sources.tables import PanelTables
 
+ANSWER_MEMBER, DEVICE_MEMBER = "panelistas_variables_select.pv_p_id", "panelistas_devices.pdev_p_id"
+
 # The countries that have a region list in the catalog.
 REGION_COUNTRIES = ("CL", "AR", "BR", "MX", "ES")
 
@@ -52,7 +55,8 @@ def profile_answers(tables: PanelTables, variables: Sequence[int], name: str) ->
 
 def latest_devices(tables: PanelTables) -> DataFrame:
     """Each member's most recently created app devices, all ties kept, keyed by ``p_id``."""
-    latest = latest_with_ties(tables.app_devices, "pdev_p_id", "pdev_creation_timestamp")
+    (hot,) = tables.hot_keys(DEVICE_MEMBER)
+    latest = latest_with_ties(tables.app_devices, "pdev_p_id", "pdev_creation_timestamp", hot=hot)
     return latest.selectExpr("pdev_p_id AS p_id", "*")
 
 
@@ -65,12 +69,19 @@ def latest_app_device(tables: PanelTables) -> DataFrame:
 
 def invited_cohort(tables: PanelTables, study: StudySettings) -> DataFrame:
     """One row per invitation, interest answer, SEL answer and latest device of a member. Nothing is deduplicated."""
-    lists = [
+    return repeat_rows(counted_profiles(tables, study, invitations(tables, study), tables.members), COPIES)
+
+
+def counted_profiles(tables: PanelTables, study: StudySettings, invited: DataFrame, members: DataFrame) -> DataFrame:
+    """The ``invited_cohort`` of some invitations and members, with repeated answers and devices as ``copies``."""
+    in_events, in_answers, _ = tables.hot_keys(EVENT_MEMBER, ANSWER_MEMBER, DEVICE_MEMBER)
+    answers = [
         profile_answers(tables, study.interest_variables, "pv_valor"),
         profile_answers(tables, study.sel_variables, "SEL"),
-        latest_devices(tables),
     ]
-    return member_invitations(tables, study, *lists).select(INVITED_COHORT_COLUMNS)
+    hot = [in_events, *(keys_present(rows, "p_id", in_answers) for rows in answers), _hot_in_latest_devices(tables)]
+    profiles = counted_enrich(invited, "p_id", [*answers, latest_devices(tables)], [members], hot=hot)
+    return profiles.where("p_codigo IS NOT NULL").select(*INVITED_COHORT_COLUMNS, COPIES)
 
 
 def with_device_flags(rows: DataFrame, study: StudySettings) -> DataFrame:
@@ -82,7 +93,10 @@ def with_device_flags(rows: DataFrame, study: StudySettings) -> DataFrame:
 
 def invitation_devices(tables: PanelTables, study: StudySettings) -> DataFrame:
     """One row per invitation and latest device, ``with_device_flags``. An invitation without a device stays."""
-    return with_device_flags(member_invitations(tables, study, latest_devices(tables)), study)
+    in_events, _ = tables.hot_keys(EVENT_MEMBER, DEVICE_MEMBER)
+    hot = [in_events, _hot_in_latest_devices(tables)]
+    rows = left_enrich(invitations(tables, study), "p_id", [latest_devices(tables)], [tables.members], hot=hot)
+    return with_device_flags(rows.where("p_codigo IS NOT NULL"), study)
 
 
 def install_cutoff_flags(tables: PanelTables, study: StudySettings) -> DataFrame:
@@ -135,3 +149,8 @@ def with_region(members: DataFrame, tables: PanelTables) -> DataFrame:
 def member_region(tables: PanelTables) -> DataFrame:
     """Every member's region; null in countries without a region list and where a link is missing."""
     return with_region(tables.members, tables).select("p_codigo", "p_pais", "region")
+
+
+def _hot_in_latest_devices(tables: PanelTables) -> frozenset:
+    dated = tables.app_devices.where("pdev_creation_timestamp IS NOT NULL")
+    return keys_present(dated, "pdev_p_id", *tables.hot_keys(DEVICE_MEMBER))

@@ -1,50 +1,50 @@
-"""The recruitment jobs on a folder of Parquet tables, with the default study and as-of date."""
+"""The recruitment jobs on a folder of Parquet tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from panelmill.plans.recruitment import cohort, outcomes, profile, report, targeting
-from panelmill.settings import AS_OF, STUDY
-from panelmill.sources.scratch import scratch_folder
+from panelmill.plans.run import DEFAULT_RUN, Run
 from panelmill.sources.sinks import publish
 from panelmill.sources.tables import PanelTables
 
 
-def recruitment_report(spark: SparkSession, folder: str) -> DataFrame:
+def recruitment_report(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Publish the full recruitment report and return its rows without the date columns."""
-    published = report.run_recruitment_report(PanelTables(spark, folder), STUDY, AS_OF, scratch_folder(spark, "report"))
+    target = run.output(spark, "report")
+    published = report.run_recruitment_report(PanelTables(spark, folder), run.study, run.as_of, target)
     return published.selectExpr(*report.REPORT_COLUMNS, "Days")
 
 
-def recruitment_report_by_member(spark: SparkSession, folder: str) -> DataFrame:
+def recruitment_report_by_member(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Publish the report with one row per invited member."""
-    return publish(report.report_by_member(PanelTables(spark, folder), STUDY), scratch_folder(spark, "member-report"))
+    return publish(report.report_by_member(PanelTables(spark, folder), run.study), run.output(spark, "member-report"))
 
 
-def report_fanout(spark: SparkSession, folder: str) -> DataFrame:
+def report_fanout(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """How many report rows each member produces, and why."""
-    return report.report_fanout(PanelTables(spark, folder), STUDY)
+    return report.report_fanout(PanelTables(spark, folder), run.study)
 
 
-def study_activations(spark: SparkSession, folder: str) -> DataFrame:
+def study_activations(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The events with which members activated the app."""
-    return cohort.study_activations(PanelTables(spark, folder), STUDY)
+    return cohort.study_activations(PanelTables(spark, folder), run.study)
 
 
-def invited_cohort(spark: SparkSession, folder: str) -> DataFrame:
+def invited_cohort(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The invitations with each member's demographics, two profile answers and latest app device."""
-    return profile.invited_cohort(PanelTables(spark, folder), STUDY)
+    return profile.invited_cohort(PanelTables(spark, folder), run.study)
 
 
-def install_cutoff_flags(spark: SparkSession, folder: str) -> DataFrame:
+def install_cutoff_flags(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Whether the app was installed before, and used after, the start of each invitation's wave."""
-    return profile.install_cutoff_flags(PanelTables(spark, folder), STUDY)
+    return profile.install_cutoff_flags(PanelTables(spark, folder), run.study)
 
 
-def invitation_demographics(spark: SparkSession, folder: str) -> DataFrame:
+def invitation_demographics(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Age, seniority, launch phase and flags of every invitation."""
-    return profile.invitation_demographics(PanelTables(spark, folder), STUDY, AS_OF)
+    return profile.invitation_demographics(PanelTables(spark, folder), run.study, run.as_of)
 
 
 def latest_app_device(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,51 +57,51 @@ def member_region(spark: SparkSession, folder: str) -> DataFrame:
     return profile.member_region(PanelTables(spark, folder))
 
 
-def recruitment_funnel(spark: SparkSession, folder: str) -> DataFrame:
+def recruitment_funnel(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """How many invited members opened, clicked, activated and shared data."""
-    return outcomes.recruitment_funnel(PanelTables(spark, folder), STUDY)
+    return outcomes.recruitment_funnel(PanelTables(spark, folder), run.study)
 
 
-def activation_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+def activation_by_segment(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Activation rates by country, sex and age band, with every subtotal."""
-    return outcomes.activation_by_segment(PanelTables(spark, folder), STUDY, AS_OF)
+    return outcomes.activation_by_segment(PanelTables(spark, folder), run.study, run.as_of)
 
 
-def ab_test_activation(spark: SparkSession, folder: str) -> DataFrame:
+def ab_test_activation(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The A/B invitation against the usual one, on activation within two weeks."""
-    return outcomes.ab_test_activation(PanelTables(spark, folder), STUDY, AS_OF)
+    return outcomes.ab_test_activation(PanelTables(spark, folder), run.study, run.as_of)
 
 
-def time_to_activation(spark: SparkSession, folder: str) -> DataFrame:
+def time_to_activation(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """How long members take from invitation to activation."""
-    return outcomes.time_to_activation(PanelTables(spark, folder), STUDY)
+    return outcomes.time_to_activation(PanelTables(spark, folder), run.study)
 
 
-def activation_mail_attribution(spark: SparkSession, folder: str) -> DataFrame:
+def activation_mail_attribution(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The study mail that each member last opened before activating."""
-    return outcomes.activation_mail_attribution(PanelTables(spark, folder), STUDY)
+    return outcomes.activation_mail_attribution(PanelTables(spark, folder), run.study)
 
 
-def app_readiness(spark: SparkSession, folder: str) -> DataFrame:
+def app_readiness(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """How activation depends on having the app beforehand and on the Android version."""
-    return outcomes.app_readiness(PanelTables(spark, folder), STUDY)
+    return outcomes.app_readiness(PanelTables(spark, folder), run.study)
 
 
-def campaign_yield(spark: SparkSession, folder: str) -> DataFrame:
+def campaign_yield(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """How many of each sign-up campaign's members stay, activate and share data."""
-    return outcomes.campaign_yield(PanelTables(spark, folder), STUDY)
+    return outcomes.campaign_yield(PanelTables(spark, folder), run.study)
 
 
-def reminder_list(spark: SparkSession, folder: str) -> DataFrame:
+def reminder_list(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The invited members who haven't activated and can be sent a reminder."""
-    return targeting.reminder_list(PanelTables(spark, folder), STUDY, AS_OF)
+    return targeting.reminder_list(PanelTables(spark, folder), run.study, run.as_of)
 
 
-def next_wave_sample(spark: SparkSession, folder: str) -> DataFrame:
+def next_wave_sample(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """A repeatable tenth of the uninvited active members in every quota cell."""
-    return targeting.next_wave_sample(PanelTables(spark, folder), STUDY, AS_OF)
+    return targeting.next_wave_sample(PanelTables(spark, folder), run.study, run.as_of)
 
 
-def raking_weights(spark: SparkSession, folder: str) -> DataFrame:
+def raking_weights(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Weights that make the activated members match the active panel."""
-    return targeting.raking_weights(PanelTables(spark, folder), STUDY, AS_OF)
+    return targeting.raking_weights(PanelTables(spark, folder), run.study, run.as_of)

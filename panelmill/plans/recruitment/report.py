@@ -9,21 +9,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelmill.operators.groups import top_one_per_group
-from panelmill.operators.joins import left_enrich, with_lookups
-from panelmill.operators.pivot import spread_counts
-from panelmill.operators.sizing import reusable
+from panelmill.operators.joins import COPIES, counted_enrich, with_lookups
 from panelmill.operators.skew import repeat_rows
 from panelmill.plans.mail.lists import MailLists, mail_counts, stage_code_lists
 from panelmill.plans.meter.devices import smartphone_usage, with_primary_device
-from panelmill.plans.recruitment.cohort import cohort_history, invitations
+from panelmill.plans.recruitment.cohort import (
+    cohort_history,
+    event_summary,
+    invitations,
+    invitations_and_activations,
+    is_invitation,
+)
 from panelmill.plans.recruitment.profile import (
-    invited_cohort,
+    counted_profiles,
     latest_devices,
     with_demographics,
     with_device_flags,
     with_region,
 )
-from panelmill.plans.sharing.matrix import DAY_COUNTS, packed_matrix, record_totals
+from panelmill.plans.sharing.matrix import DAY_COUNTS, record_totals, sparse_matrix, with_date_columns
 from panelmill.plans.sharing.permissions import latest_permissions
 from panelmill.session import run_together
 from panelmill.settings import StudySettings
@@ -52,12 +56,13 @@ FANOUT_FACTORS = """
     invitations activations app_answers sel_answers latest_devices geoloc_rows open_rows click_rows""".split()
 
 
-def member_facts(tables: PanelTables, study: StudySettings) -> DataFrame:
-    """One row per cohort member with their study history, region and primary device."""
-    cohort = with_region(cohort_history(tables, study), tables).select(
+def member_facts(tables: PanelTables, study: StudySettings, cohort: DataFrame | None = None) -> DataFrame:
+    """One row per member of a stored ``cohort_history`` with their study history, region and primary device."""
+    cohort = materialize(cohort_history(tables, study), "cohort") if cohort is None else cohort
+    located = with_region(cohort, tables).select(
         "p_id", "p_codigo", "p_pais", "panelist_key", "meter_status", "region", "invitations", "activations"
     )
-    facts = with_primary_device(reusable(cohort, "cohort"), smartphone_usage(tables, study))
+    facts = with_primary_device(located, smartphone_usage(tables, study), cohort)
     return facts.withColumn("activated", F.expr("int(activations > 0)"))
 
 
@@ -70,28 +75,30 @@ def build_report(tables: PanelTables, study: StudySettings, as_of: date, mail: M
     ``mail`` holds the open and click lists, usually from ``read_code_lists``; their columns besides ``p_codigo``
     pass through. Without it, the lists are exported from the mail log.
     """
+    events = materialize(invitations_and_activations(tables, study), "study-events")
+    members = tables.members.drop("pa_nombres").join(event_summary(events, study).where("invitations > 0"), "p_id")
+    cohort = materialize(members, "cohort")
 
     def invitation_rows() -> DataFrame:
-        rows = with_demographics(with_device_flags(invited_cohort(tables, study), study), study, as_of)
+        profiles = counted_profiles(tables, study, events.where(is_invitation(study)), cohort)
+        rows = with_demographics(with_device_flags(profiles, study), study, as_of)
         return materialize(rows.drop("evt_fecha_creacion"), "invitations")
 
-    def facts_by_code() -> DataFrame:
-        columns = ["p_codigo", "activated", "activations", "meter_status", "region", "device_key", "N"]
-        return materialize(member_facts(tables, study).select(columns), "member-facts")
-
-    def stored_matrix() -> tuple[DataFrame, list[str]]:
-        counts, names = packed_matrix(tables, study)
-        return materialize(counts, "matrix"), names
-
-    parts = [invitation_rows, facts_by_code, stored_matrix, partial(_lists, tables, study, mail)]
-    rows, facts, (matrix, date_columns), lists = run_together(tables.spark, parts)
-    joined = left_enrich(rows, "p_codigo", list(lists.values()), lookups=[facts, matrix])
-
-    factors = ["activations", *lists]
-    own_columns = {*REPORT_COLUMNS, *factors, *matrix.columns}
+    parts = [
+        invitation_rows,
+        partial(_lists, tables, study, mail),
+        partial(member_facts, tables, study, cohort),
+        partial(sparse_matrix, tables, cohort),
+    ]
+    rows, lists, facts, (matrix, dates) = run_together(tables.spark, parts)
+    facts = facts.select("p_codigo", "activated", "activations", "meter_status", "region", "device_key", "N")
+    joined = counted_enrich(rows, "p_codigo", lists, lookups=[facts, matrix])
+
+    own_columns = {*REPORT_COLUMNS, "activations", COPIES, DAY_COUNTS}
     passed_through = [f"`{name}`" for name in joined.columns if name not in own_columns]
-    compact = joined.selectExpr(*REPORT_COLUMNS, *passed_through, DAY_COUNTS, "Days", f"{_product(factors)} AS copies")
-    return spread_counts(repeat_rows(compact, "copies"), DAY_COUNTS, date_columns)
+    copies = f"{_product([COPIES, 'activations'])} AS {COPIES}"
+    compact = joined.selectExpr(*REPORT_COLUMNS, *passed_through, DAY_COUNTS, copies)
+    return with_date_columns(repeat_rows(compact, COPIES), dates)
 
 
 def run_recruitment_report(
@@ -104,8 +111,10 @@ def run_recruitment_report(
 ) -> DataFrame:
     """Publish ``build_report`` in place of the last report, and return a scan of it.
 
-    ``csv_copy`` names a folder for a spreadsheet copy, with semicolons and NA for null.
+    Sources that don't match their declared schemas are refused first. ``csv_copy`` names a folder for a
+    spreadsheet copy, with semicolons and NA for null.
     """
+    tables.check_schemas(REPORT_SOURCES if mail else (*REPORT_SOURCES, "mail_log"))
     with scratch_scope(tables.spark):
         published = publish(build_report(tables, study, as_of, mail), target)
     if csv_copy:
@@ -139,18 +148,14 @@ def report_fanout(tables: PanelTables, study: StudySettings) -> DataFrame:
     return filled.withColumn("report_rows", F.expr(_product(FANOUT_FACTORS)))
 
 
-def _lists(tables: PanelTables, study: StudySettings, mail: MailLists | None) -> dict[str, DataFrame]:
-    """The distinct rows of the permission, open and click lists, by the name of the column that counts them."""
+def _lists(tables: PanelTables, study: StudySettings, mail: MailLists | None) -> list[DataFrame]:
+    """The permission, open and click lists."""
     opens, clicks = mail or stage_code_lists(tables, study, scratch_folder(tables.spark, "mail-lists"))
-    clashing = {*opens.columns, *clicks.columns} & {*REPORT_COLUMNS[1:], "Days"}
+    clashing = {*opens.columns, *clicks.columns} & {*REPORT_COLUMNS[1:], "Days", "activations", COPIES, DAY_COUNTS}
     if clashing:
         raise ValueError(f"The mail lists must not have report columns: {', '.join(sorted(clashing))}")
-    lists = {
-        "permission_copies": tables.geoloc.selectExpr("panelist_code AS p_codigo", "geo_state AS geoloc_state"),
-        "open_copies": opens.withColumn("opened", F.lit(1)),
-        "click_copies": clicks.withColumn("clicked", F.lit(1)),
-    }
-    return {name: rows.groupBy(rows.columns).agg(F.expr(f"count(*) AS {name}")) for name, rows in lists.items()}
+    permissions = tables.geoloc.selectExpr("panelist_code AS p_codigo", "geo_state AS geoloc_state")
+    return [permissions, opens.withColumn("opened", F.lit(1)), clicks.withColumn("clicked", F.lit(1))]
 
 
 def _product(list_sizes: list[str]) -> str:

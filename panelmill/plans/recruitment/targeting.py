@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from panelmill.functions.dates import moment
 from panelmill.functions.members import AGE_BANDS
 from panelmill.operators.ordering import bucket_offsets
-from panelmill.operators.sizing import reusable
 from panelmill.operators.skew import equi_join, skew_join
 from panelmill.plans.mail.lists import mail_counts
 from panelmill.plans.recruitment.cohort import activated_ids, cohort_history, invited_ids
 from panelmill.plans.recruitment.profile import with_age
 from panelmill.settings import StudySettings
 from panelmill.sources.literals import literal_table
+from panelmill.sources.scratch import materialize
 from panelmill.sources.tables import PanelTables
 
 QUOTA_CELL = ["p_pais", "p_sexo", "age_range"]
@@ -59,7 +59,7 @@ def next_wave_sample(
     """
     uninvited = target_population(tables, study, as_of).join(invited_ids(tables, study), "p_id", "left_anti")
     drawn = uninvited.withColumn("digest", F.sha2(F.concat(F.lit(f"{wave}:"), "p_codigo"), 256))
-    eligible = reusable(drawn.withColumn("bucket", F.substring("digest", 1, _BUCKET_DIGITS)), "eligible")
+    eligible = materialize(drawn.withColumn("bucket", F.substring("digest", 1, _BUCKET_DIGITS)), "eligible")
 
     quota = f"(group_rows + {one_in - 1}) DIV {one_in}"
     buckets = bucket_offsets(eligible, QUOTA_CELL, "bucket").where(f"rows_before < {quota}")
@@ -77,7 +77,7 @@ def raking_weights(tables: PanelTables, study: StudySettings, as_of: date, itera
     """
     population = target_population(tables, study, as_of).where(F.col("p_sexo").isin(*STATED_SEXES))
     activated = activated_ids(tables, study).withColumn("in_sample", F.lit(True))
-    members = reusable(population.join(activated, "p_id", "left"), "population")
+    members = materialize(population.join(activated, "p_id", "left"), "population")
     cells = members.groupBy(QUOTA_CELL).agg(F.expr("count(*) AS population"), F.expr("count(in_sample) AS sample"))
 
     fitted = [(*cell, weight) for cell, weight in _rake(sorted(cells.collect()), iterations).items()]

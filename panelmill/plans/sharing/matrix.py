@@ -33,7 +33,7 @@ def record_totals(tables: PanelTables) -> DataFrame:
     return dated_records(tables).groupBy("p_codigo").agg(F.expr("count(*) AS Days"))
 
 
-def daily_counts(tables: PanelTables, study: StudySettings, dates: Sequence[date] | None = None) -> DataFrame:
+def daily_counts(tables: PanelTables, cohort: DataFrame, dates: Sequence[date] | None = None) -> DataFrame:
     """The matrix in long form, which suits any number of dates: the cohort's ``count`` of records per code and ``day``.
 
     With ``dates``, a member's records on all other days are counted together under a null day.
@@ -42,22 +42,26 @@ def daily_counts(tables: PanelTables, study: StudySettings, dates: Sequence[date
     if dates is not None:
         day = F.when(day.isin([day_literal(listed) for listed in dates]), day)
     counts = dated_records(tables).groupBy("p_codigo", day.alias("day")).count()
-    return counts.join(cohort_members(tables, study), "p_codigo", "left_semi")
+    return counts.join(cohort, "p_codigo", "left_semi")
 
 
-def packed_matrix(
-    tables: PanelTables, study: StudySettings, dates: Sequence[date] | None = None
-) -> tuple[DataFrame, list[str]]:
-    """The matrix with its counts in the array ``day_counts``, and the column name of each element."""
+def sparse_matrix(
+    tables: PanelTables, cohort: DataFrame, dates: Sequence[date] | None = None
+) -> tuple[DataFrame, list[date]]:
+    """Each member's non-zero counts as a list in ``day_counts``, and the dates that become the matrix's columns."""
     # A member has one entry per day, so the calendar bounds the list.
     entries = F.expr(f"collect_list(struct(day, count)) AS {DAY_COUNTS}")
-    members = daily_counts(tables, study, dates).groupBy("p_codigo").agg(entries)
+    members = daily_counts(tables, cohort, dates).groupBy("p_codigo").agg(entries)
     if dates is None:
         members = materialize(members, "day-counts")
         dates = pivot_values(members.selectExpr(f"inline({DAY_COUNTS})"), "day")
-    dates = list(dict.fromkeys(dates))
-    matrix = with_dense_counts(members, DAY_COUNTS, dates).withColumn("Days", row_total(DAY_COUNTS))
-    return matrix, [date_column(day) for day in dates]
+    return members, list(dict.fromkeys(dates))
+
+
+def with_date_columns(rows: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """Replace the last column, a ``sparse_matrix`` list, by a count per date and their sum as ``Days``."""
+    dense = with_dense_counts(rows, DAY_COUNTS, dates).withColumn("Days", row_total(DAY_COUNTS))
+    return spread_counts(dense, DAY_COUNTS, [date_column(day) for day in dates])
 
 
 def activity_matrix(tables: PanelTables, study: StudySettings, dates: Sequence[date] | None = None) -> DataFrame:
@@ -66,8 +70,7 @@ def activity_matrix(tables: PanelTables, study: StudySettings, dates: Sequence[d
     Without ``dates`` there is a column for every date on which the cohort has a record, so the matrix widens
     every day. Given dates keep the columns fixed and save the pass that finds them.
     """
-    matrix, date_columns = packed_matrix(tables, study, dates)
-    return spread_counts(matrix, DAY_COUNTS, date_columns)
+    return with_date_columns(*sparse_matrix(tables, cohort_members(tables, study), dates))
 
 
 def fold_date_columns(matrix: DataFrame) -> DataFrame:

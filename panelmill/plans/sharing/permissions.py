@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from panelmill.operators.groups import top_one_per_group
 from panelmill.operators.sets import union_all
-from panelmill.operators.sizing import reusable
 from panelmill.operators.timelines import state_periods
-from panelmill.sources.scratch import scratch_scope
+from panelmill.sources.scratch import materialize, scratch_scope
 from panelmill.sources.stored_table import StoredTable
 from panelmill.sources.tables import PanelTables
 
@@ -40,7 +39,7 @@ class CurrentPermissions:
         """Insert the batch's new codes and update the known ones, unless a batch of this name is in already."""
         if name not in self.table.batches():
             with scratch_scope(self.table.spark):
-                self.table.merge(name, reusable(latest_permissions(changes), "permissions"), _KEEP_LATEST)
+                self.table.merge(name, materialize(latest_permissions(changes), "permissions"), _KEEP_LATEST)
 
     def catch_up(self, log: DataFrame, batches: int = 3) -> None:
         """Merge the changes that arrived after the last finished batch, in equal ranges of ``geo_id``.

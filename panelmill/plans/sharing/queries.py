@@ -1,4 +1,4 @@
-"""The data-sharing jobs on a folder of Parquet tables, with the default study and as-of date."""
+"""The data-sharing jobs on a folder of Parquet tables."""
 
 from __future__ import annotations
 
@@ -7,52 +7,52 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from panelmill.functions.dates import date_range
+from panelmill.plans.run import DEFAULT_RUN, Run
 from panelmill.plans.sharing import habits, matrix, permissions
-from panelmill.settings import AS_OF, STUDY
-from panelmill.sources.scratch import scratch_folder
 from panelmill.sources.sinks import publish
 from panelmill.sources.tables import PanelTables
 
 
-def activity_matrix(spark: SparkSession, folder: str) -> DataFrame:
+def activity_matrix(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Publish the member-by-date matrix and return it with its date columns folded into one."""
-    wide = matrix.activity_matrix(PanelTables(spark, folder), STUDY)
-    return matrix.fold_date_columns(publish(wide, scratch_folder(spark, "matrix")))
+    wide = matrix.activity_matrix(PanelTables(spark, folder), run.study)
+    return matrix.fold_date_columns(publish(wide, run.output(spark, "matrix")))
 
 
-def activity_matrix_for_dates(spark: SparkSession, folder: str) -> DataFrame:
+def activity_matrix_for_dates(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The matrix for the week that ends on the as-of date."""
-    return matrix.activity_matrix(PanelTables(spark, folder), STUDY, date_range(AS_OF - timedelta(6), AS_OF))
+    week = date_range(run.as_of - timedelta(6), run.as_of)
+    return matrix.activity_matrix(PanelTables(spark, folder), run.study, week)
 
 
-def sharing_retention(spark: SparkSession, folder: str) -> DataFrame:
+def sharing_retention(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """How many of each week's newly activated members still share data in the weeks after."""
-    return habits.sharing_retention(PanelTables(spark, folder), STUDY, AS_OF)
+    return habits.sharing_retention(PanelTables(spark, folder), run.study, run.as_of)
 
 
-def sharing_streaks(spark: SparkSession, folder: str) -> DataFrame:
+def sharing_streaks(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Each member's runs of consecutive sharing days."""
-    return habits.sharing_streaks(PanelTables(spark, folder), AS_OF)
+    return habits.sharing_streaks(PanelTables(spark, folder), run.as_of)
 
 
-def sharing_survival(spark: SparkSession, folder: str) -> DataFrame:
+def sharing_survival(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """How long members keep sharing, per country."""
-    return habits.sharing_survival(PanelTables(spark, folder), AS_OF)
+    return habits.sharing_survival(PanelTables(spark, folder), run.as_of)
 
 
-def rolling_active_members(spark: SparkSession, folder: str) -> DataFrame:
+def rolling_active_members(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The members who shared in the last 1, 7 and 28 days, per country and day of the study."""
-    return habits.rolling_active_members(PanelTables(spark, folder), STUDY.start, AS_OF - timedelta(1))
+    return habits.rolling_active_members(PanelTables(spark, folder), run.study.start, run.as_of - timedelta(1))
 
 
-def sharing_meter_agreement(spark: SparkSession, folder: str) -> DataFrame:
+def sharing_meter_agreement(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """How well each invited member's app days and meter days agree."""
-    return habits.sharing_meter_agreement(PanelTables(spark, folder), STUDY, AS_OF)
+    return habits.sharing_meter_agreement(PanelTables(spark, folder), run.study, run.as_of)
 
 
-def geoloc_current_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def geoloc_current_upsert(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Merge the permission log batch by batch into a new table of current permissions."""
-    current = permissions.CurrentPermissions(spark, scratch_folder(spark, "permissions"))
+    current = permissions.CurrentPermissions(spark, run.output(spark, "permissions"))
     current.catch_up(PanelTables(spark, folder).geoloc)
     return current.read()
 

@@ -5,17 +5,20 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Mapping, Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelmill.operators.sizing import has_small_input
 from panelmill.operators.skew import equi_join, skew_join
 from panelmill.sources.files import create_marker, join_path, list_names
 from panelmill.sources.literals import literal_table
 
+# The rows of a table without partitions are sorted into this many buckets by the hash of their first key.
+BUCKETS = 4096
+
 _BATCH_NAME = re.compile(r"[\w-]+", re.ASCII)
 
 
@@ -38,7 +41,10 @@ class StoredTable:
     Each batch writes a new folder under ``data/`` and then an empty marker under ``commits/``. Readers follow
     the markers, so a stop within a batch leaves the previous table readable, and a batch whose name has a
     marker is skipped. A batch normally writes only the rows it changes; after ``max_changes`` such batches
-    the next one writes the whole table, so that reads stay short. Null keys equal each other.
+    the next one folds them in, so that reads stay short. That rewrites the changed partitions, or the whole table
+    if it has none. Null keys equal each other.
+
+    A batch reads only the partitions that it touches or, without partitions, the buckets of its first key.
 
     One job writes to a table at a time. Nothing is deleted: see ``superseded_folders``.
     """
@@ -59,6 +65,7 @@ class StoredTable:
         self.partition_by = partition_by
         self.max_changes = max_changes
         self.columns = StructType.fromDDL(schema).names
+        self._zone = partition_by or "row_bucket"
         self.values = [name for name in self.columns if name not in self.keys]
         if partition_by and partition_by not in self.keys:
             raise ValueError("The partition column must be part of the key.")
@@ -69,24 +76,24 @@ class StoredTable:
 
     def read(self, scope: DataFrame | None = None) -> DataFrame:
         """The current rows. ``scope`` holds some of the key columns and keeps the rows that match one of its own."""
-        live = _live(self._commits())
-        if not live:
-            return literal_table(self.spark, [], self.schema)
-        versions = self._versions(live, scope)
-        if len(live) == 1:
-            return versions.select(self.columns)
-        if scope is not None or has_small_input(versions):
-            return self._newest(versions)
-        # The full version is joined, not aggregated, so that it isn't shuffled while the changes can be broadcast.
-        changes = self._versions(live[1:])
-        untouched = equi_join(self._versions(live[:1]), changes.select(self.keys), self.keys, "left_anti", True)
-        return untouched.select(self.columns).unionByName(self._newest(changes))
+        base, changed = self._live_folders(self._commits())
+        if not changed:
+            return self._present(self._versions(base, scope))
+        if scope is not None:
+            return self._present(self._newest(self._versions(base + changed, scope)))
+        # The base is joined, not aggregated, so that it isn't shuffled while the changes can be broadcast.
+        changes = self._versions(changed)
+        untouched = equi_join(self._versions(base), changes.select(self.keys), self.keys, "left_anti", True)
+        return self._present(untouched).unionByName(self._present(self._newest(changes)))
 
     def superseded_folders(self) -> list[str]:
         """Folders of old versions and unfinished writes, for a retention policy to expire while no job is writing."""
-        data = join_path(self.path, "data")
-        folders = {join_path(data, name) for name in list_names(self.spark, data)}
-        return sorted(folders - set(map(self._folder, _live(self._commits()))))
+        data, superseded = join_path(self.path, "data"), []
+        live = set().union(*self._live_folders(self._commits()))
+        for folder in {join_path(data, name) for name in list_names(self.spark, data)} - live:
+            parts = {join_path(folder, name) for name in self._partitions(folder)}
+            superseded += parts - live if parts & live else [folder]
+        return sorted(superseded)
 
     def replace(self, batch: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -103,7 +110,7 @@ class StoredTable:
     def merge(self, batch: str, rows: DataFrame, when_matched: Mapping[str, str]) -> None:
         """``upsert`` where a known key's columns become SQL expressions on both rows, like ``old.n + new.n``.
 
-        ``rows`` is read twice, so it should be cheap or stored.
+        ``rows`` is read three times, so it should be cheap or stored.
         """
         commits = self._commits()
         if not _is_new(batch, commits):
@@ -131,25 +138,51 @@ class StoredTable:
     def _folder(self, commit: Commit) -> str:
         return join_path(self.path, "data", f"commit={commit.name}")
 
-    def _versions(self, commits: list[Commit], scope: DataFrame | None = None) -> DataFrame:
-        """Every version of the rows in scope that some commits wrote, with ``row_version`` and ``row_deleted``."""
-        reader = self.spark.read.schema(f"{self.schema}, row_version int, row_deleted boolean")
-        rows = reader.option("basePath", join_path(self.path, "data")).parquet(*map(self._folder, commits))
+    def _partitions(self, folder: str) -> set[str]:
+        return {name for name in list_names(self.spark, folder) if name.startswith(f"{self.partition_by}=")}
+
+    def _live_folders(self, commits: list[Commit]) -> tuple[list[str], list[str]]:
+        """The folders that hold each key once, as of the last folding, and the folders of the changes since."""
+        changed = list(takewhile(lambda commit: commit.kind == "changes", reversed(commits)))
+        base: dict[str, str] = {}
+        for commit in reversed([commit for commit in commits if commit.kind != "changes"]):
+            folder = self._folder(commit)
+            parts = {name: join_path(folder, name) for name in self._partitions(folder)}
+            base = (parts if self.partition_by else {"": folder}) | base
+            if commit.kind == "full":
+                break
+        return list(base.values()), list(map(self._folder, changed))
+
+    def _versions(self, folders: list[str], scope: DataFrame | None = None) -> DataFrame:
+        """Every version of the rows in scope that some folders hold, with ``row_version`` and ``row_deleted``."""
+        schema = f"{self.schema}, row_bucket int, row_version int, row_deleted boolean"
+        if not folders:
+            return literal_table(self.spark, [], schema)
+        rows = self.spark.read.schema(schema).option("basePath", join_path(self.path, "data")).parquet(*folders)
         if scope is None:
             return rows
-        if self.partition_by in scope.columns and not has_small_input(rows):
-            touched = [row[0] for row in scope.select(self.partition_by).distinct().collect()]
-            rows = rows.where(F.col(self.partition_by).isin(touched) | F.isnull(self.partition_by))
+        if (self.partition_by or self.keys[0]) in scope.columns:
+            zones = self._with_bucket(scope).select(self._zone).dropna().distinct().collect()
+            rows = rows.where(_is_listed(self._zone, [zone for (zone,) in zones]) | F.isnull(self._zone))
         join = equi_join if set(scope.columns) == set(self.keys) else skew_join
         return join(rows, scope, scope.columns, "left_semi", null_safe=True)
 
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        if self.partition_by:
+            return rows
+        return rows.withColumn("row_bucket", F.expr(f"pmod(hash(string({self.keys[0]})), {BUCKETS})"))
+
     def _newest(self, versions: DataFrame) -> DataFrame:
         newest = versions.groupBy(self.keys).agg(F.expr(f"{_newest_of([*self.values, 'row_deleted'])} AS newest"))
-        return newest.where("newest.row_deleted IS NOT TRUE").select(*self.keys, "newest.*").select(self.columns)
+        return newest.select(*self.keys, "newest.*")
+
+    def _present(self, rows: DataFrame) -> DataFrame:
+        return rows.where("row_deleted IS NOT TRUE").select(self.columns)
 
     def _paired(self, commits: list[Commit], rows: DataFrame, scope: DataFrame | None) -> DataFrame:
         """Per key, the stored values as ``old`` and the given ones as ``new``. A missing side is null."""
-        both = self._versions(_live(commits), scope).unionByName(rows.selectExpr("*", "1 AS row_given"), True)
+        base, changed = self._live_folders(commits)
+        both = self._versions(base + changed, scope).unionByName(rows.selectExpr("*", "1 AS row_given"), True)
         is_stored = "max(row_version) IS NOT NULL AND max_by(row_deleted, row_version) IS NOT TRUE"
         return both.groupBy(self.keys).agg(
             F.expr(f"if({is_stored}, {_newest_of(self.values)}, NULL) AS old"),
@@ -157,18 +190,24 @@ class StoredTable:
         )
 
     def _apply(self, batch: str, commits: list[Commit], changes: DataFrame) -> None:
-        live = _live(commits)
-        if len(live) > self.max_changes:
-            versions = self._versions(live).unionByName(changes.withColumn("row_version", F.lit(len(commits))), True)
-            self._write(batch, commits, "full", self._newest(versions))
+        base, changed = self._live_folders(commits)
+        if len(changed) < self.max_changes:
+            self._write(batch, commits, "changes" if commits else "full", changes)
+            return
+        recent = self._versions(changed).unionByName(changes.withColumn("row_version", F.lit(len(commits))), True)
+        touched = recent.select(self.partition_by).distinct() if self.partition_by else None
+        folded = self._newest(self._versions(base, touched).unionByName(recent, True))
+        if self.partition_by:
+            # Deletions stay, or a partition that lost all its rows would not replace its last version.
+            self._write(batch, commits, "partitions", folded)
         else:
-            self._write(batch, commits, "changes" if live else "full", changes)
+            self._write(batch, commits, "full", self._present(folded))
 
     def _write(self, batch: str, commits: list[Commit], kind: str, rows: DataFrame) -> None:
         commit = Commit(f"{len(commits):09d}", kind, batch, uuid.uuid4().hex)
         rows = rows.withColumn("row_version", F.lit(len(commits)))
-        if self.partition_by:
-            rows = rows.sortWithinPartitions(self.partition_by, *self.keys)
+        if self.keys:
+            rows = self._with_bucket(rows).hint("rebalance", self._zone).sortWithinPartitions(self._zone, *self.keys)
         rows.write.parquet(self._folder(commit), partitionBy=self.partition_by)
         create_marker(self.spark, join_path(self.path, "commits", commit.name))
 
@@ -194,9 +233,11 @@ def _is_new(batch: str, commits: list[Commit]) -> bool:
     return all(commit.batch != batch for commit in commits)
 
 
-def _live(commits: list[Commit]) -> list[Commit]:
-    """The last full version and the changes after it."""
-    return commits[max((place for place, commit in enumerate(commits) if commit.kind == "full"), default=0) :]
+def _is_listed(column: str, values: list) -> Column:
+    """Numbers go to Spark as one text, because ``isin`` makes a call per value."""
+    if values and isinstance(values[0], int):
+        return F.expr(f"{column} IN ({', '.join(map(str, values))})")
+    return F.col(column).isin(values)
 
 
 def _newest_of(columns: Sequence[str], by: str = "row_version") -> str:

@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from panelmill.operators.skew import hot_keys_of_tables
 from panelmill.session import run_together
-from panelmill.sources.files import exists, join_path
+from panelmill.sources.files import exists, is_folder, join_path
 from panelmill.sources.schemas import SCHEMAS
 
-MAX_LISTED_IDS = 200
+# A backlog of files is worked off in batches of about this many bytes, so that a stop loses little work.
+BYTES_PER_BATCH = 64 * 2**30
 
 
 class SchemaError(ValueError):
@@ -52,7 +54,7 @@ class PanelTables:
         self.folder = folder
         self._given = frames
         self._scans: dict[str, DataFrame] = {}
-        self._ids: dict[tuple, dict[int, str] | None] = {}
+        self._hot_keys: dict[str, frozenset] = {}
 
     def replacing(self, **frames: DataFrame) -> PanelTables:
         """The same sources with some tables swapped, for example for one batch of a stream."""
@@ -76,12 +78,20 @@ class PanelTables:
         """One list of the catalog, such as ``encuesta`` or ``variable``, as an id and a name per row."""
         return self.catalog.where(F.col("cat_tipo") == kind).select("cat_id", "cat_nombre").toDF(id_column, name_column)
 
-    def ids_named(self, kind: str, names: tuple[str, ...]) -> dict[int, str] | None:
-        """The ids that have one of some names in a list of the catalog, or None if they are too many for a filter."""
-        if (kind, names) not in self._ids:
-            found = self.names(kind, "id", "name").where(F.col("name").isin(*names)).take(MAX_LISTED_IDS + 1)
-            self._ids.setdefault((kind, names), dict(found) if len(found) <= MAX_LISTED_IDS else None)
-        return self._ids[kind, names]
+    def arriving(self, name: str, inbox: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+        """A table as a stream of the Parquet files in ``inbox``, by default its own folder. Each file is read once."""
+        inbox = inbox or self.path(name)
+        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+        # The file source takes folders and patterns only, so a single file is named by a pattern for just itself.
+        path = inbox if is_folder(self.spark, inbox) else f"{inbox[:-1]}[{inbox[-1]}]"
+        return self.spark.readStream.schema(SCHEMAS[name]).options(**limit, maxFileAge="36500d").parquet(path)
+
+    def hot_keys(self, *columns: str) -> list[frozenset]:
+        """The hot keys of some source columns of one type, each written ``table.column``. None is searched twice."""
+        missing = [column for column in dict.fromkeys(columns) if column not in self._hot_keys]
+        keys = [self.read(table).select(name) for table, name in (column.split(".") for column in missing)]
+        self._hot_keys.update(zip(missing, hot_keys_of_tables(*keys)))
+        return [self._hot_keys[column] for column in columns]
 
     def check_schemas(self, names: Iterable[str] = tuple(SCHEMAS)) -> None:
         """Raise ``SchemaError`` listing every missing table, missing column and wrong type.

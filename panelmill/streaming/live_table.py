@@ -14,15 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from panelmill.sources.files import exists, is_folder, join_path
-from panelmill.sources.schemas import SCHEMAS
+from panelmill.sources.files import exists, join_path
 from panelmill.sources.scratch import scratch_scope
 from panelmill.sources.stored_table import StoredTable
 from panelmill.sources.tables import PanelTables
 
-# A backlog is worked off in batches of about this many bytes, so that a stop loses little work.
-BYTES_PER_BATCH = 64 * 2**30
-
 
 class LiveTable(ABC):
     """A stored table that follows one source table, while the other sources stand still.
@@ -72,7 +68,7 @@ class LiveTable(ABC):
         if self.result.batches() and not exists(self.tables.spark, checkpoint):
             raise RuntimeError(f"{checkpoint} is gone, so it is unknown which files were counted. Use a new folder.")
         self.prepare()
-        stream = self._arriving_files(inbox or self.tables.path(self.source), files_per_batch)
+        stream = self.tables.arriving(self.source, inbox, files_per_batch)
         writer = self.transform(self.tables.replacing(**{self.source: stream})).writeStream.outputMode("update")
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         with _local_state_partitions(self.tables.spark):
@@ -87,13 +83,6 @@ class LiveTable(ABC):
         """A table in the job's folder."""
         return StoredTable(self.tables.spark, join_path(self.folder, name), schema, keys)
 
-    def _arriving_files(self, inbox: str, files_per_batch: int | None) -> DataFrame:
-        spark = self.tables.spark
-        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
-        # The file source takes folders and patterns only, so a single file is named by a pattern for just itself.
-        path = inbox if is_folder(spark, inbox) else f"{inbox[:-1]}[{inbox[-1]}]"
-        return spark.readStream.schema(SCHEMAS[self.source]).options(**limit, maxFileAge="36500d").parquet(path)
-
     def _on_batch(self, rows: DataFrame, number: int) -> None:
         batch = f"batch_{number}"
         if batch in self.result.batches():

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from panelmill.operators.sizing import reusable
 from panelmill.operators.skew import skew_join
 from panelmill.plans.meter.devices import busiest_devices, cohort_keys, cohort_usage, smartphone_usage, study_activity
 from panelmill.settings import StudySettings
@@ -17,8 +16,9 @@ from panelmill.streaming.live_table import LiveTable
 class PrimaryDevices(LiveTable):
     """Each invited member's busiest smartphone, as ``primary_device`` would give it for the rows so far.
 
-    A working table holds the rows per member key and device. New rows on a shared device raise its count for
-    all its users, so a batch re-ranks the users of the devices it touches, and only those.
+    New rows on a shared device raise its count for all its users, so a batch re-ranks the users of the devices it
+    touches, and only those. One working table finds a device's users and their rows, and another a user's devices,
+    so that every lookup reads only the buckets of its keys.
     """
 
     source = "behav_activity_ft"
@@ -29,7 +29,8 @@ class PrimaryDevices(LiveTable):
         super().__init__(tables, folder)
         self.study = study
         schema = "panelist_key bigint, device_key bigint, activity_rows bigint"
-        self.usage = self.stored("usage", schema, ["panelist_key", "device_key"])
+        self.usage = self.stored("usage", schema, ["device_key", "panelist_key"])
+        self.devices = self.stored("devices", "panelist_key bigint, device_key bigint", ["panelist_key", "device_key"])
 
     def prepare(self) -> None:
         self.cohort = cohort_keys(self.tables, self.study)
@@ -41,11 +42,12 @@ class PrimaryDevices(LiveTable):
         arrived = smartphone_usage(self.tables.replacing(behav_activity_ft=rows), self.study)
         new = materialize(cohort_usage(self.cohort, arrived), "usage")
         self.usage.merge(batch, new, added("activity_rows"))
+        self.devices.upsert(batch, new)
         best = self._reranked(new.select("device_key")) if self.result.batches() else busiest_devices(new)
         self.result.upsert(batch, skew_join(self.cohort, best, "panelist_key"))
 
     def _reranked(self, touched: DataFrame) -> DataFrame:
         """The busiest device of each user of a touched device, among all of that user's devices."""
         users = materialize(self.usage.read(touched.distinct()).select("panelist_key").distinct(), "users")
-        their_devices = reusable(self.usage.read(users).select("device_key").distinct(), "devices")
+        their_devices = materialize(self.devices.read(users).select("device_key").distinct(), "devices")
         return busiest_devices(self.usage.read(their_devices)).join(users, "panelist_key", "left_semi")

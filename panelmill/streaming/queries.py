@@ -4,42 +4,41 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelmill.settings import AS_OF, AUDIT, STUDY
-from panelmill.sources.scratch import scratch_folder
+from panelmill.plans.run import DEFAULT_RUN, Run
 from panelmill.sources.tables import PanelTables
 from panelmill.streaming import audit, mail, meter, recruitment, sharing
 
 
-def stream_recruitment_status(spark: SparkSession, folder: str) -> DataFrame:
+def stream_recruitment_status(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Each member's invitation and activation status, from the event log as a stream."""
-    return recruitment.RecruitmentStatus(PanelTables(spark, folder), STUDY, scratch_folder(spark, "status")).catch_up()
+    return recruitment.RecruitmentStatus(PanelTables(spark, folder), run.study, run.output(spark, "status")).catch_up()
 
 
-def stream_invitation_matches(spark: SparkSession, folder: str) -> DataFrame:
+def stream_invitation_matches(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Each invitation with the activation that answers it within a week, from the event log as a stream."""
-    return recruitment.InvitationMatches(PanelTables(spark, folder), STUDY, scratch_folder(spark, "matches")).catch_up()
+    return recruitment.InvitationMatches(PanelTables(spark, folder), run.study, run.output(spark, "matches")).catch_up()
 
 
-def stream_daily_sharing(spark: SparkSession, folder: str) -> DataFrame:
+def stream_daily_sharing(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The cohort's daily totals per country, from the daily records as a stream."""
-    return sharing.DailySharing(PanelTables(spark, folder), STUDY, scratch_folder(spark, "daily-sharing")).catch_up()
+    return sharing.DailySharing(PanelTables(spark, folder), run.study, run.output(spark, "daily-sharing")).catch_up()
 
 
-def stream_sharing_lapses(spark: SparkSession, folder: str) -> DataFrame:
+def stream_sharing_lapses(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Silences of a week or more, from the daily records as a stream."""
-    return sharing.SharingLapses(PanelTables(spark, folder), AS_OF, scratch_folder(spark, "lapses")).catch_up()
+    return sharing.SharingLapses(PanelTables(spark, folder), run.as_of, run.output(spark, "lapses")).catch_up()
 
 
-def stream_primary_device(spark: SparkSession, folder: str) -> DataFrame:
+def stream_primary_device(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Each invited member's busiest smartphone, from the metered activity as a stream."""
-    return meter.PrimaryDevices(PanelTables(spark, folder), STUDY, scratch_folder(spark, "primary-devices")).catch_up()
+    return meter.PrimaryDevices(PanelTables(spark, folder), run.study, run.output(spark, "primary-devices")).catch_up()
 
 
-def stream_mail_opens_hourly(spark: SparkSession, folder: str) -> DataFrame:
+def stream_mail_opens_hourly(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Opens and openers per project and hour, from the mail log as a stream."""
-    return mail.HourlyOpens(PanelTables(spark, folder), scratch_folder(spark, "hourly-opens")).catch_up()
+    return mail.HourlyOpens(PanelTables(spark, folder), run.output(spark, "hourly-opens")).catch_up()
 
 
-def stream_signup_alarm(spark: SparkSession, folder: str) -> DataFrame:
+def stream_signup_alarm(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The open wrong-target findings, from the sign-ups as a stream."""
-    return audit.SignupAlarm(PanelTables(spark, folder), AUDIT, AS_OF, scratch_folder(spark, "alarm")).catch_up()
+    return audit.SignupAlarm(PanelTables(spark, folder), run.audit, run.as_of, run.output(spark, "alarm")).catch_up()

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelmill.operators.sizing import reusable
 from panelmill.operators.skew import skew_join
 from panelmill.operators.timelines import next_event
 from panelmill.plans.recruitment.cohort import event_summary, invitations_and_activations, is_invitation
@@ -73,8 +72,8 @@ class InvitationMatches(LiveTable):
         self.activations.upsert(batch, activated.distinct())
 
         touched = events.select(pair).distinct()
-        starts = reusable(invited.unionByName(self.result.read(touched).drop("activated_at")), "invitations")
-        answers = reusable(self.activations.read(touched), "activations")
+        starts = materialize(invited.unionByName(self.result.read(touched).drop("activated_at")), "invitations")
+        answers = materialize(self.activations.read(touched), "activations")
         in_time = F.expr(f"if(activated_at <= invited_at + INTERVAL {self.days} DAYS, activated_at, NULL)")
         matches = next_event(starts, answers, pair, "invited_at", "activated_at").withColumn("activated_at", in_time)
         self.result.sync(batch, matches, touched)

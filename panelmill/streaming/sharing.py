@@ -8,19 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelmill.functions.dates import day_literal
-from panelmill.operators.sets import union_all
-from panelmill.operators.sizing import fits_broadcast, reusable
 from panelmill.plans.recruitment.cohort import cohort_members
 from panelmill.plans.sharing.matrix import dated_records
 from panelmill.settings import StudySettings
 from panelmill.sources.scratch import materialize
 from panelmill.sources.stored_table import added
 from panelmill.sources.tables import PanelTables
-from panelmill.streaming.live_table import LiveTable, first_sightings
+from panelmill.streaming.live_table import LiveTable
 
 
 class DailySharing(LiveTable):
-    """The cohort's records, distinct members and late records per day and country."""
+    """The cohort's records, distinct members and late records per day and country.
+
+    A working table remembers which batch brought each cohort member's first record of a day.
+    """
 
     source = "daily_records"
     schema = "record_date date, p_pais string, records bigint, members bigint, late_records bigint"
@@ -29,26 +30,27 @@ class DailySharing(LiveTable):
     def __init__(self, tables: PanelTables, study: StudySettings, folder: str):
         super().__init__(tables, folder)
         self.study = study
+        schema = "p_codigo string, record_date date, first_batch string"
+        self.member_days = self.stored("member-days", schema, ["p_codigo", "record_date"])
 
     def prepare(self) -> None:
-        self.cohort = reusable(cohort_members(self.tables, self.study).select("p_codigo", "p_pais"), "cohort")
+        self.cohort = materialize(cohort_members(self.tables, self.study).select("p_codigo", "p_pais"), "cohort")
 
     def transform(self, arriving: PanelTables) -> DataFrame:
-        """Every record adds to its day's records, and a member's first record of a day adds to its members."""
-        records = dated_records(arriving)
-        late = "bigint(datediff(load_date, record_date) > 1) AS late_records"
-        member_days = first_sightings(records.select("p_codigo", "record_date")).selectExpr("*", "1L AS members")
-        return union_all([records.selectExpr("p_codigo", "record_date", "1L AS records", late), member_days])
+        return dated_records(arriving)
 
     def update(self, rows: DataFrame, batch: str) -> None:
-        counts = ("records", "members", "late_records")
-        totals = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts]
-        if not fits_broadcast(self.cohort):
-            # The join will shuffle by member, so a member's flood of records shrinks to a row per day first.
-            rows = rows.groupBy("p_codigo", "record_date").agg(*totals)
-        flagged = rows.join(self.cohort.withColumn("in_cohort", F.lit(True)), "p_codigo", "left")
-        per_day = materialize(flagged.groupBy("in_cohort", *self.keys).agg(*totals), "new-records")
-        self.result.merge(batch, per_day.where("in_cohort"), added(*counts))
+        member_day = self.member_days.keys
+        arrived = rows.groupBy(member_day).agg(
+            F.expr("count(*) AS records"), F.expr("count_if(datediff(load_date, record_date) > 1) AS late_records")
+        )
+        new = materialize(arrived.join(self.cohort, "p_codigo"), "new-records")
+        self.member_days.merge(batch, new.withColumn("first_batch", F.lit(batch)), {"first_batch": "old.first_batch"})
+
+        per_day = new.join(self.member_days.read(new.select(member_day)), member_day).groupBy(*self.keys)
+        first_seen = F.count_if(F.col("first_batch") == batch).alias("members")
+        totals = per_day.agg(F.sum("records").alias("records"), first_seen, F.sum("late_records").alias("late_records"))
+        self.result.merge(batch, materialize(totals, "new-totals"), added("records", "members", "late_records"))
 
 
 class SharingLapses(LiveTable):

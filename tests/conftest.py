@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 
 from panelmill.session import build_session
 from tests.awkward_rows import awkward_rows
-from tests.support import data_folder, write_tables
+from tests.support import LARGE_SCALE, data_folder, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -26,14 +26,10 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def large_scale(spark) -> SparkSession:
-    """A session in which nothing counts as small, so that few rows take the plans meant for many.
-
-    Its time zone has a daylight-saving gap at 02:00 on 27 March 2022, which must not move any zone-less time.
-    """
+    """A session with the ``LARGE_SCALE`` settings."""
     session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.shuffle.partitions", "4")
-    session.conf.set("spark.sql.session.timeZone", "Europe/Madrid")
+    for setting, value in LARGE_SCALE.items():
+        session.conf.set(setting, value)
     return session
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import csv
 import os
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime
 from functools import cache
 from pathlib import Path
@@ -14,6 +14,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from panelmill import PanelTables
@@ -21,6 +22,14 @@ from panelmill.sources.schemas import SCHEMAS
 
 at = datetime.fromisoformat
 
+# Nothing is broadcast, so that few rows are joined as many would be. The time zone has a daylight-saving gap at 02:00
+# on 27 March 2022, which must not move any zone-less time.
+LARGE_SCALE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "4",
+    "spark.sql.session.timeZone": "Europe/Madrid",
+}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -32,6 +41,8 @@ _ARROW_TYPES = {
 
 
 def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001, sf0.01 and sf0.1.", 4)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -115,6 +126,37 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def record_plans(monkeypatch, spark: SparkSession, plans_of: Callable[[SparkSession], list[str] | None]) -> None:
+    """Add the plan of everything that is written, collected or counted to its session's list, if it has one."""
+    frame = type(spark.range(0))
+
+    def recording(action: Callable) -> Callable:
+        def recorded(rows: DataFrame):
+            if (plans := plans_of(rows.sparkSession)) is not None:
+                plans.append(executed_plan(rows))
+            return action(rows)
+
+        return recorded
+
+    monkeypatch.setattr(frame, "write", property(recording(frame.write.fget)))
+    for name in ("collect", "count", "isEmpty", "toArrow"):
+        monkeypatch.setattr(frame, name, recording(getattr(frame, name)))
+
+
+def bytes_read(spark: SparkSession) -> int:
+    """How many bytes this process has read from tables so far."""
+    statistics = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem").getAllStatistics()
+    return sum(system.getBytesRead() for system in statistics)
+
+
+def deliver(inbox: Path, rows: pa.Table) -> str:
+    """Add a file to an inbox. It is hidden until it is whole, as a running stream needs."""
+    inbox.mkdir(exist_ok=True)
+    pq.write_table(rows, inbox / "_draft")
+    (inbox / "_draft").rename(inbox / f"delivery-{len(list(inbox.iterdir()))}.parquet")
+    return str(inbox)
+
+
 def rows_per_task(rows: DataFrame) -> list[int]:
     return [row["count"] for row in rows.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
 

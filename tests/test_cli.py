@@ -5,15 +5,17 @@ from __future__ import annotations
 from datetime import datetime
 from functools import partial
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from panelmill import Wave
+from panelmill import PanelTables, Wave, cli
 from panelmill.catalog import QUERIES
 from panelmill.cli import main
 from panelmill.plans.statements import statement
 from panelmill.session import run_together
 from panelmill.settings import load_settings
-from tests.support import assert_same_table, csv_records, run_sql, sql_rows
+from tests.support import arrow_table, assert_same_table, bag, csv_records, run_sql, sql_rows
 
 
 def test_list_describes_every_query(capsys):
@@ -28,6 +30,57 @@ def test_query_publishes_its_result(spark, sample, tmp_path):
     assert_same_table(spark.read.parquet(str(tmp_path)), run_sql(sample, statement("member_region")))
 
 
+def test_query_takes_a_date_and_settings_and_keeps_its_other_outputs(spark, sample, tmp_path):
+    (tmp_path / "spain.toml").write_text('[study]\nsurveys = ["app_ES"]\n')
+    options = ["--tables", sample, "--settings", f"{tmp_path}/spain.toml"]
+    main(["query", "activity_matrix_for_dates", *options, "--as-of", "2022-04-10", "--target", f"{tmp_path}/week"])
+    main(["query", "activity_matrix", *options, "--outputs", str(tmp_path)])
+    week, wide = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("week", "matrix"))
+    assert week.columns[-2] == "d_2022_04_10" and len(wide.columns) > 50
+    assert 0 < week.count() == wide.count() < len(sql_rows(sample, statement("activity_matrix")))
+
+
+def test_report_reads_exported_and_wider_mail_lists(spark, sample, tmp_path):
+    main(["export-mail", "--tables", sample, "--folder", str(tmp_path)])
+    (code,) = sql_rows(sample, f"SELECT min(p_codigo) FROM ({statement('invited_cohort')})")[0]
+    (tmp_path / "own.csv").write_text(f'p_codigo,link name\n{code},"top, left"\n')
+    lists = ["--mail-lists", f"{tmp_path}/open.csv", f"{tmp_path}/own.csv"]
+    main(["report", "--tables", sample, "--as-of", "2022-07-01", "--target", f"{tmp_path}/report", *lists])
+    report = spark.read.parquet(f"{tmp_path}/report")
+    assert report.where("clicked = 1").select("p_codigo", "link name").distinct().collect() == [(code, "top, left")]
+    assert report.where("opened = 1").count() == report.where("mail_tags_project IS NOT NULL").count() > 0
+
+
+def test_normalised_tables_are_staged_and_assembled(spark, tmp_path, monkeypatch):
+    members = arrow_table("panelistas", [{"p_id": 1, "p_codigo": "a", "p_pais": "MX", "p_ub_id": 5}])
+    parts = {
+        "members": members.drop_columns(["pa_nombres", "panelist_key", "panelist_state", "meter_status"]),
+        "memberships": {"ppa_p_id": [1], "ppa_pa_id": [7]},
+        "member_dimension": {"panelist_code": ["a"], "panelist_key": [70], "panelist_state": ["active"]},
+        "meter_accounts": {"public_id": ["a"], "status": ["running"]},
+        "surveys": {"enc_id": [1], "enc_nombre": ["app_MX"]},
+        "variables": {"vd_id": [1], "vd_nombre": ["age"]},
+        "locations": {"ub_id": [5], "ub_nivel_1": [1]},
+        **{f"regions_{code}": {"id": [1], "nombre": [f"north {code}"]} for code in ("CL", "AR", "BR", "MX", "ES")},
+    }
+    for name, rows in parts.items():
+        pq.write_table(pa.table(rows), tmp_path / f"{name}.parquet")
+    reads = []
+
+    def read_panels(*arguments):
+        reads.append(arguments[-2:])
+        return spark.sql("SELECT 7 AS pa_id, 'panel_MX' AS pa_nombre")
+
+    monkeypatch.setattr(cli, "read_database", read_panels)
+    for split in ([], ["--split-by", "pa_id"]):
+        main(["stage", "panels", "jdbc:made-up", "panels", "--tables", str(tmp_path), *split])
+    assert reads == [(None, 1), ("pa_id", 8)]
+
+    main(["assemble", str(tmp_path), "--tables", f"{tmp_path}/tables"])
+    assert bag(QUERIES["member_region"](spark, f"{tmp_path}/tables")) == bag([("a", "MX", "north MX")])
+    assert PanelTables(spark, f"{tmp_path}/tables").members.first().pa_nombres == ["panel_MX"]
+
+
 def test_audit_takes_its_country_from_a_settings_file(spark, awkward, tmp_path):
     (tmp_path / "mexico.toml").write_text('[audit]\ncountry = "MX"\n')
     options = ["--as-of", "2022-07-01", "--folder", str(tmp_path), "--settings", str(tmp_path / "mexico.toml")]
@@ -39,12 +92,14 @@ def test_audit_takes_its_country_from_a_settings_file(spark, awkward, tmp_path):
 def test_each_job_command_leaves_its_output(spark, sample, tmp_path):
     commands = {
         "report --as-of 2022-07-01 --target": "part-*",
+        "matrix --target": "part-*",
+        "query usage_time_segments --outputs": "segment-profiles/part-*",
         "validate --quarantine": "part-*",
         "export-mail --folder": "open.csv/part-*",
         "backfill --first 2022-06-30 --last 2022-07-01 --folder": "output_df2_2022_06_30.csv/part-*",
         "register --as-of 2022-07-01T06:00 --folder": "commits/*.2022-07-01.*",
         "repair --as-of 2022-07-01 --folder": "commits/*.repair_2022_07_01.*",
-        "load-activity --folder": "counts/commits/*.2022-06.*",
+        "load-activity --folder": "counts/commits/*.2022-06_delivery_0.*",
         "load-permissions --folder": "commits/*",
         "stream sharing-lapses --as-of 2022-07-01 --folder": "result/commits/*",
     }

@@ -6,7 +6,9 @@ import json
 import re
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from panelmill import PanelTables
 from panelmill.plans.intake.database import assemble_catalog, assemble_members, stage_table
@@ -20,7 +22,18 @@ from panelmill.sources import stored_table
 from panelmill.sources.csv_files import COMMA_NA, SEMICOLON_NA
 from panelmill.sources.literals import literal_table
 from panelmill.sources.tables import SchemaError
-from tests.support import Stopped, assert_same_table, at, bag, executed_plan, panel, run_sql, stop_at_call
+from tests.support import (
+    Stopped,
+    arrow_table,
+    assert_same_table,
+    at,
+    bag,
+    deliver,
+    executed_plan,
+    panel,
+    run_sql,
+    stop_at_call,
+)
 
 HEADER = "p_codigo,mail_tags_project,mail_timestamp,click_link,click_link_tags\n"
 
@@ -110,19 +123,31 @@ def test_late_activity_goes_to_its_own_day_and_no_load_counts_twice(spark, tmp_p
     march, april = date(2022, 3, 3), date(2022, 4, 20)
     rows = [(1, 7, 20220302, 0, "all", march), (1, 7, 20220302, 0, "web", april), (1, 7, 20220302, 0, "all", None)]
     rows += [(1, 7, 20220419, 0, "all", april), (1, None, 20220302, 0, "all", march), (1, 7, 20220431, 0, "all", april)]
-    activity, counts = panel(spark, behav_activity_ft=rows).activity, DailyActivityCounts(spark, tmp_path)
-    with monkeypatch.context() as patch, pytest.raises(Stopped):
-        stop_at_call(patch, stored_table, "create_marker", lambda _, path: ".2022-04." in path)
-        counts.catch_up(activity)
+    inbox = deliver(tmp_path / "inbox", arrow_table("behav_activity_ft", rows))
+    tables, counts = panel(spark, behav_activity_ft=rows), DailyActivityCounts(spark, tmp_path)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
+        stop_at_call(patch, stored_table, "create_marker", lambda _, path: ".2022-04_" in path)
+        counts.catch_up(tables, inbox)
     assert counts.read().collect() == [(7, date(2022, 3, 2), 1, 1, march)]
 
-    assert counts.catch_up(activity) == ["2022-04", "undated"]
-    assert counts.catch_up(activity) == []
-    counts.merge_load("2022-03", activity)
+    assert counts.catch_up(tables, inbox) == ["2022-04_delivery_0", "undated_delivery_0"]
+    assert counts.catch_up(tables, inbox) == []
+    counts.merge_load("2022-03_delivery_0", tables.activity)
     assert counts.read(last=date(2022, 3, 31)).collect() == [(7, date(2022, 3, 2), 3, 2, april)]
     from_april = counts.read(first=date(2022, 4, 19))
     assert from_april.collect() == [(7, date(2022, 4, 19), 1, 1, april)]
     assert re.search(r"PartitionFilters: [^]]*activity_month#\d+ >= 2022-04-01", executed_plan(from_april))
-    assert bag(counts.rejected().select("load_name", "device_key")) == bag([("2022-03", None), ("2022-04", 7)])
-    with pytest.raises(ValueError, match="Load 2022-04 has grown"):
-        counts.catch_up(panel(spark, behav_activity_ft=[*rows, rows[-1]]).activity)
+    rejected = [("2022-03_delivery_0", None), ("2022-04_delivery_0", 7)]
+    assert bag(counts.rejected().select("load_name", "device_key")) == bag(rejected)
+
+
+def test_grown_months_and_new_undated_rows_are_loaded_without_opening_a_finished_file(spark, awkward, tmp_path):
+    activity = pq.read_table(f"{awkward}/behav_activity_ft.parquet").sort_by("load_date")
+    first, second = (activity.take(list(range(part, len(activity), 2))) for part in range(2))
+    counts, inbox = DailyActivityCounts(spark, tmp_path), tmp_path / "inbox"
+    loads = counts.catch_up(PanelTables(spark), deliver(inbox, first))
+    # The finished file is deliberately corrupted for the test, so reading it would fail.
+    (inbox / "delivery-1.parquet").write_text("not parquet")
+    assert counts.catch_up(PanelTables(spark), deliver(inbox, second)) == [name[:-1] + "1" for name in loads]
+    assert loads[-1] == "undated_delivery_0"
+    assert_same_table(counts.read(), run_sql(awkward, statement("activity_incremental_load")))

@@ -11,40 +11,58 @@ import pytest
 
 from panelmill.catalog import JOBS, QUERIES
 from panelmill.plans.statements import statement, statement_files
-from tests.support import assert_same_table, executed_plan, run_sql
+from panelmill.sources.scratch import materialize
+from tests.support import LARGE_SCALE, assert_same_table, executed_plan, record_plans, run_sql
 
 STATED = [name for name in QUERIES if name in statement_files()]
 
-# Awkward tables take the plans for large input; the others take the plans for small input.
+# Awkward tables are joined without broadcasts, as large ones would be.
 CASES = [
     *(("sample", name) for name in STATED),
     *(("awkward", name) for name in STATED),
     *(("empty", name) for name in STATED if name in JOBS),
 ]
 
-UNPARTITIONED_WINDOW = re.compile(r"windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC) )")
+# Pairing all rows, a broadcast that no size check allowed, Python, one task for all rows, a window over all rows.
+CANNOT_SCALE = re.compile(
+    r"CartesianProduct|Broadcast\w+Join|EvalPython|InArrow|InPandas|Coalesce 1\b|SinglePartition, REPARTITION"
+    r"|windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC) )"
+)
+
+# A stream's batches run in a copy of the session, so a setting is what tells whose plan a plan is.
+QUERY_SETTING = "panelmill.tests.query"
 
 
 class Outcome(NamedTuple):
+    """A query's rows, and the plans of all its writes and actions."""
+
     rows: pa.Table
-    plan: str
+    plans: str
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, large_scale):
+def outcomes(request, spark):
     """The selected cases' results. They run side by side, because each spends most of its time being planned."""
-
-    def run(session, folder: str, name: str) -> Outcome:
-        result = QUERIES[name](session, folder)
-        return Outcome(result.toArrow(), executed_plan(result))
-
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    sessions, pool = {"awkward": large_scale}, ThreadPoolExecutor(8)
-    yield {
-        (tables, name): pool.submit(run, sessions.get(tables, spark), request.getfixturevalue(tables), name)
-        for tables, name in dict.fromkeys((case["tables"], case["name"]) for case in selected)
-    }
-    pool.shutdown(cancel_futures=True)
+    plans: dict[str, list[str]] = {}
+
+    def run(tables: str, folder: str, name: str) -> Outcome:
+        if tables != "awkward":
+            return Outcome(QUERIES[name](spark, folder).toArrow(), "")
+        session = spark.newSession()
+        for setting, value in {**LARGE_SCALE, QUERY_SETTING: name}.items():
+            session.conf.set(setting, value)
+        plans[name] = []
+        return Outcome(QUERIES[name](session, folder).toArrow(), "\n".join(plans[name]))
+
+    selected = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
+    pool = ThreadPoolExecutor(8)
+    with pytest.MonkeyPatch.context() as patch:
+        record_plans(patch, spark, lambda session: plans.get(session.conf.get(QUERY_SETTING, "")))
+        yield {
+            (tables, name): pool.submit(run, tables, request.getfixturevalue(tables), name)
+            for tables, name in dict.fromkeys((case["tables"], case["name"]) for case in selected)
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize(("tables", "name"), CASES)
@@ -60,24 +78,45 @@ def test_query_without_sql_returns_no_rows_for_none(outcomes, tables, name):
     assert outcomes[tables, name].result().rows.num_rows == 0
 
 
-@pytest.mark.parametrize(("tables", "name"), [("awkward", name) for name in STATED])
-def test_large_scale_plan_has_no_step_that_cannot_scale(outcomes, tables, name):
-    plan = outcomes[tables, name].result().plan
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BroadcastHashJoin|EvalPython", plan)
-    assert not UNPARTITIONED_WINDOW.search(plan)
+@pytest.mark.parametrize(("tables", "name"), [("awkward", name) for name in QUERIES])
+def test_no_write_or_action_has_a_step_that_cannot_scale(outcomes, tables, name):
+    assert not CANNOT_SCALE.search(outcomes[tables, name].result().plans)
+
+
+@pytest.mark.parametrize("step", [lambda rows: rows.coalesce(1), lambda rows: rows.mapInArrow(lambda b: b, "id long")])
+def test_a_step_that_cannot_scale_is_seen_behind_a_scratch_table(spark, monkeypatch, step):
+    plans: list[str] = []
+    session = spark.newSession()
+    record_plans(monkeypatch, spark, lambda running: plans if running is session else None)
+    assert not CANNOT_SCALE.search(executed_plan(materialize(step(session.range(9)), "hidden")))
+    assert CANNOT_SCALE.search("\n".join(plans))
 
 
 @pytest.mark.parametrize(
     ("tables", "name", "pushed", "unread"),
     [
-        ("sample", "primary_device", "GreaterThan(activity_date_key,20220301)", "activity_time_key"),
-        ("sample", "invited_cohort", "In(evt_enc_id, [41,", "pa_nombres"),
-        ("sample", "mapping_snapshot", "EqualTo(p_pais,ES)", "p_codigo"),
-        ("sample", "mail_engagement_flags", "In(event_type, [Click,Open])", "click_link"),
-        ("sample", "sharing_streaks", "LessThan(record_date,2022-07-01)", "load_date"),
+        ("awkward", "primary_device", "GreaterThan(activity_date_key,20220301)", "activity_time_key"),
+        ("awkward", "invited_cohort", "EqualTo(evt_tipo,20)", "pa_nombres"),
+        ("awkward", "recruitment_report", "In(event_type, [Click,Open])", "pa_nombres"),
+        ("awkward", "mapping_snapshot", "EqualTo(p_pais,ES)", "p_codigo"),
+        ("awkward", "mail_engagement_flags", "In(event_type, [Click,Open])", "click_link"),
+        ("awkward", "sharing_streaks", "LessThan(record_date,2022-07-01)", "load_date"),
     ],
 )
 def test_filters_and_projections_reach_the_scan(outcomes, tables, name, pushed, unread):
-    plan = outcomes[tables, name].result().plan
-    assert pushed in plan
-    assert unread not in plan
+    plans = outcomes[tables, name].result().plans
+    assert pushed in plans
+    assert unread not in plans
+
+
+@pytest.mark.parametrize(
+    ("tables", "name", "step"),
+    [
+        ("awkward", "invited_cohort", r"\[max\(pdev_creation_timestamp"),
+        ("awkward", "recruitment_report", r"ReadSchema: struct<evt_p_id[^>]*evt_fecha_creacion"),
+        ("awkward", "recruitment_report", r"ReadSchema: struct<p_id:bigint,p_codigo[^>]*meter_status:string>"),
+        ("awkward", "metered_activity_extract", r"posexplode\(array\(panelist_key"),
+    ],
+)
+def test_a_costly_step_runs_once(outcomes, tables, name, step):
+    assert len(re.findall(step, outcomes[tables, name].result().plans)) == 1

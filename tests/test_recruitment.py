@@ -8,6 +8,7 @@ from datetime import date
 import pytest
 
 from panelmill import PanelTables
+from panelmill.plans.audit.runs import run_mapping_audit
 from panelmill.plans.mail.lists import MailLists, export_mail_lists, read_code_lists
 from panelmill.plans.meter.devices import primary_device
 from panelmill.plans.recruitment.cohort import invitations
@@ -15,8 +16,8 @@ from panelmill.plans.recruitment.outcomes import ab_test_activation
 from panelmill.plans.recruitment.report import REPORT_COLUMNS, build_report, run_recruitment_report
 from panelmill.plans.recruitment.targeting import raking_weights
 from panelmill.plans.statements import statement
-from panelmill.settings import AS_OF, STUDY
-from panelmill.sources.tables import MAX_LISTED_IDS
+from panelmill.settings import AS_OF, AUDIT, STUDY
+from panelmill.sources.tables import SchemaError
 from tests.support import at, bag, csv_records, panel, run_sql, sql_rows
 
 SURVEYS = [(1, "encuesta", "app_MX"), (2, "encuesta", "app_MX_AB")]
@@ -68,6 +69,14 @@ def test_the_report_multiplies_lists_adds_date_columns_and_is_replaced_whole(spa
     assert spark.read.parquet(target).isEmpty()
 
 
+def test_the_report_and_the_audit_refuse_a_source_with_a_renamed_column(small_study, tmp_path):
+    tables = small_study.replacing(panelistas=small_study.members.withColumnRenamed("p_pais", "country"))
+    for run, settings in ((run_recruitment_report, STUDY), (run_mapping_audit, AUDIT)):
+        with pytest.raises(SchemaError, match="panelistas lacks column p_pais"):
+            run(tables, settings, AS_OF, str(tmp_path))
+    assert not any(tmp_path.iterdir())
+
+
 def test_delivered_mail_lists_pass_their_own_columns_into_the_report(spark, small_study, tmp_path):
     (tmp_path / "opens.csv").write_text("p_codigo,wave\nb,1\nb,1\nb,2\nunknown,1\n")
     (tmp_path / "clicks.csv").write_text("p_codigo,wave,link name\nb,2,button\n")
@@ -97,7 +106,7 @@ def test_a_shared_device_counts_all_its_cohort_users_and_ties_go_to_the_lowest_k
     assert bag(primary_device(tables, STUDY)) == bag([("a", 2, 3), ("b", 2, 3), ("c", 3, 1)])
 
 
-@pytest.mark.parametrize("ids", [MAX_LISTED_IDS, MAX_LISTED_IDS + 1])
+@pytest.mark.parametrize("ids", [200, 201])
 def test_every_id_of_a_survey_name_counts_however_many_there_are(spark, ids):
     surveys = [(2**40 + n, "encuesta", "app_MX") for n in range(ids)]
     tables = panel(spark, catalogos=surveys, eventos_panelista=[invitation(1, 2**40 + n) for n in range(ids + 5)])

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from panelmill.operators import skew
 from panelmill.operators.groups import latest_with_ties, with_group_totals
-from panelmill.operators.joins import dangling_flag, left_enrich, presence_flag, with_lookups
+from panelmill.operators.joins import counted_enrich, dangling_flag, left_enrich, presence_flag, with_lookups
+from panelmill.operators.sizing import task_count
 from panelmill.operators.sketches import heavy_hitters
-from panelmill.operators.skew import equi_join, hot_keys, repeat_rows, skew_join, with_salt
+from panelmill.operators.skew import equi_join, hot_keys, hot_keys_of_columns, repeat_rows, skew_join, with_salt
 from panelmill.sources.literals import literal_table
 from tests.support import bag, executed_plan, rows_per_task
 
@@ -46,9 +47,37 @@ def test_skew_join_spreads_a_hot_key(many_tasks, hot_key):
     assert_balanced(skew_join(facts(many_tasks, hot_key), names, "key", "left"), ROWS)
 
 
-def test_left_enrich_spreads_a_hot_list_through_later_joins(many_tasks):
+def test_left_enrich_spreads_a_hot_list_through_later_joins(many_tasks, monkeypatch):
+    monkeypatch.setattr(skew, "COPIES_PER_CHUNK", 100)
     base = many_tasks.range(5010).toDF("key")
     assert_balanced(left_enrich(base, "key", [facts(many_tasks, "7")], lookups=[base]), ROWS + 10)
+    varied = facts(many_tasks, "7").withColumn("value", F.monotonically_increasing_id())
+    assert_balanced(counted_enrich(base, "key", [varied], lookups=[base]), ROWS + 10)
+
+
+def test_a_small_file_of_millions_of_repeats_is_neither_broadcast_whole_nor_left_on_one_task(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    repeats, base = f"{tmp_path}/repeats", session.range(10**6).toDF("key").where("key < 10")
+    session.range(0, 4_000_000, 1, 1).selectExpr("if(id < 10, id, 7) AS key", "1 AS value").write.save(repeats)
+    joined = left_enrich(base, "key", [session.read.load(repeats)])
+    assert re.search(r"Join(?s:.*)HashAggregate.*count\(1\)(?s:.*)FileScan", executed_plan(joined))
+    assert_balanced(joined, 4_000_000)
+
+
+def test_given_hot_keys_that_a_list_lacks_lose_no_row(large_scale):
+    base, listed = keyed(large_scale, "a", absent=1, present=1), keyed(large_scale, "b", present=9)
+    hot = skew.keys_present(listed, "key", {"absent", "present", None})
+    joined = left_enrich(base, "key", [listed], hot=[frozenset(), hot])
+    assert bag(joined) == bag(with_lookups(base, "key", listed))
+
+
+def test_work_is_spread_over_the_shuffle_partitions_or_the_cores_if_more(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    assert task_count(session) == spark.sparkContext.defaultParallelism
+    session.conf.unset("spark.sql.shuffle.partitions")
+    assert task_count(session) == 200
 
 
 def test_group_totals_and_ties_spread_a_hot_group(many_tasks):
@@ -106,6 +135,13 @@ def test_hot_keys_are_only_those_that_would_overload_a_task(many_tasks):
     assert hot_keys(facts(many_tasks, "7"), "key") == {7}
     assert hot_keys(facts(many_tasks, "id"), "key") == set()
     assert hot_keys(facts(many_tasks, "7").where("key < 0"), "key") == set()
+    assert hot_keys_of_columns(facts(many_tasks, "NULL"), "key", "value") == [{None}, {1}]
+
+
+def test_a_key_with_a_few_tasks_worth_of_rows_is_hot_among_thousands_of_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "8000")
+    assert hot_keys(session.range(400_000).selectExpr("if(id < 100, -1, id) AS key"), "key") == {-1}
 
 
 def test_heavy_hitters_keep_their_error_bound_among_far_more_values_than_they_track(spark):

@@ -9,7 +9,7 @@ import pytest
 from panelmill.sources import stored_table
 from panelmill.sources.literals import literal_table
 from panelmill.sources.stored_table import StoredTable, added
-from tests.support import Stopped, bag, stop_at_call
+from tests.support import Stopped, bag, bytes_read, stop_at_call
 
 SCHEMA = "team string, player string, points bigint"
 ADD = added("points")
@@ -90,6 +90,29 @@ def test_a_partitioned_table_takes_empty_batches_and_is_folded_too(large_scale,
     assert bag(table.read()) == bag([("a", "x", 2), (None, "x", 6)])
 
 
+def test_folding_rewrites_only_the_changed_partitions_into_a_file_each(large_scale, rows, tmp_path):
+    table = StoredTable(large_scale, tmp_path, SCHEMA, ["player", "team"], partition_by="team", max_changes=1)
+    table.upsert("b0", rows(("quiet", "x", 1), ("emptied", "x", 1), *(("busy", player, 1) for player in "xyz")))
+    table.sync("b1", rows(), scope=rows(("emptied", "x", 1)).select("team"))
+    table.merge("b2", rows(("busy", "x", 1)), ADD)
+    assert bag(table.read()) == bag([("quiet", "x", 1), ("busy", "x", 2), ("busy", "y", 1), ("busy", "z", 1)])
+    assert sorted(file.parent.name for file in tmp_path.glob("data/*.b2.*/*/part-*")) == ["team=busy", "team=emptied"]
+    assert [Path(folder).name for folder in table.superseded_folders()[:2]] == ["team=busy", "team=emptied"]
+
+
+def test_a_one_row_batch_reads_a_small_part_of_a_large_table(spark, tmp_path):
+    session = spark.newSession()
+    # Vectored reads are not counted.
+    session.conf.set("parquet.hadoop.vectored.io.enabled", "false")
+    table = StoredTable(session, tmp_path, SCHEMA, ["team", "player"])
+    table.upsert("first", session.range(10**6).selectExpr("string(id) AS team", "'x' AS player", "id AS points"))
+    before = bytes_read(spark)
+    table.merge("second", literal_table(session, [("77", "x", 1)], SCHEMA), ADD)
+    after_batch = bytes_read(spark)
+    assert table.read().where("points != bigint(team)").collect() == [("77", "x", 78)]
+    assert after_batch - before < (bytes_read(spark) - after_batch) / 5
+
+
 def test_batch_names_must_be_usable_as_file_names(table, rows):
     with pytest.raises(ValueError, match="batch name"):
         table.upsert("../elsewhere", rows())

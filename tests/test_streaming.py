@@ -21,7 +21,7 @@ from panelmill.streaming.mail import HourlyOpens
 from panelmill.streaming.meter import PrimaryDevices
 from panelmill.streaming.recruitment import InvitationMatches, RecruitmentStatus
 from panelmill.streaming.sharing import DailySharing, SharingLapses
-from tests.support import Stopped, arrow_table, assert_same_table, at, bag, panel, run_sql
+from tests.support import Stopped, arrow_table, assert_same_table, at, bag, deliver, panel, run_sql
 
 STREAMS = {
     "stream_recruitment_status": lambda tables, folder: RecruitmentStatus(tables, STUDY, folder),
@@ -34,14 +34,6 @@ STREAMS = {
 }
 
 
-def deliver(inbox: Path, rows: pa.Table) -> str:
-    """Add a file to an inbox. It is hidden until it is whole, as a running stream needs."""
-    inbox.mkdir(exist_ok=True)
-    pq.write_table(rows, inbox / "_draft")
-    (inbox / "_draft").rename(inbox / f"delivery-{len(list(inbox.iterdir()))}.parquet")
-    return str(inbox)
-
-
 def stopping(job: LiveTable, after_result: bool) -> LiveTable:
     """Make a job stop in its next batch: after its working tables' commits, and before or after its result's."""
     write = job.result._write
@@ -151,6 +143,13 @@ def test_a_stateful_stream_goes_on_when_no_row_has_a_member(spark, awkward, tmp_
     assert len(job.result.batches()) == 2
 
 
+def test_daily_sharing_remembers_nothing_about_codes_outside_the_cohort(spark, tmp_path):
+    tables = panel(spark, catalogos=[(1, "encuesta", "app_ES")], panelistas=[(1, "a")], eventos_panelista=[(1, 1, 20)])
+    job, day = DailySharing(tables, STUDY, str(tmp_path / "job")), date(2022, 6, 1)
+    job.catch_up(deliver(tmp_path / "inbox", arrow_table("daily_records", [("a", day), ("a", day), ("other", day)])))
+    assert job.member_days.read().collect() == [("a", day, "batch_0")]
+
+
 def test_a_table_without_its_checkpoint_is_not_continued(spark, awkward, tmp_path):
     job = HourlyOpens(PanelTables(spark, awkward), str(tmp_path))
     job.result.upsert("batch_0", job.read())
