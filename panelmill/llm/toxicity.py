@@ -57,7 +57,7 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Count characters over all documents, and learn from at most ``max_rows`` with a 0/1 label ``toxic``.
 
-    A cue makes the labels of the texts that have it at least ``exp(min_evidence)`` times likelier than the overall
+    A cue's own toxic rate makes the labels of its uses at least ``exp(min_evidence)`` times likelier than the overall
     rate does; the ``max_cues`` surest are used. Labels that are null or have no document are ignored, and a document
     with both labels is toxic. Without labels, every text scores 0.
     """
@@ -97,31 +97,32 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _candidate_cues(sample: DataFrame, rate: float, max_cues: int) -> tuple[np.ndarray, np.ndarray]:
-    """The words and stems that lean most surely to toxic, and their clean and toxic texts in each fold."""
+    """The words and stems that lean most surely to toxic, and their uses in each fold's clean and toxic texts.
+
+    A text uses a word once, and a stem once for each distinct word that has it.
+    """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in chunks(batches):
             words = Words.of(texts_of(rows))
             used = SparseRows.counting(words.text_numbers(), words.ids, len(rows))
             features = _word_features(words.vocabulary)[used.columns]
-            text = np.broadcast_to(used.row_numbers()[:, None], features.shape)
-            present = SparseRows.counting(text[features >= 0], features[features >= 0], len(rows))
             cell = (rows["grade"].to_numpy() == 1) * _FOLDS + _folds(texts_of(rows), _FOLDS)
-            keys = present.columns.astype(np.int64) * 2 * _FOLDS + cell[present.row_numbers()]
-            keys, texts = np.unique(keys, return_counts=True)
-            yield pa.record_batch([*np.divmod(keys, 2 * _FOLDS), texts], names=["feature", "cell", "texts"])
-
-    cells = [F.sum(F.when(F.col("cell") == cell, F.col("texts")).otherwise(0)) for cell in range(2 * _FOLDS)]
-    toxic, texts = sum(cells[_FOLDS:]), F.sum("texts")
-    per_feature = sample.mapInArrow(tally, "feature bigint, cell bigint, texts bigint").groupBy("feature")
-    tallies = per_feature.agg(F.array(*cells).alias("cells"), ((toxic - rate * texts) / F.sqrt(texts)).alias("lean"))
+            keys = features * 2 * _FOLDS + cell[used.row_numbers(), None]
+            keys, uses = np.unique(keys[features >= 0], return_counts=True)
+            yield pa.record_batch([*np.divmod(keys, 2 * _FOLDS), uses], names=["feature", "cell", "uses"])
+
+    cells = [F.sum(F.when(F.col("cell") == cell, F.col("uses")).otherwise(0)) for cell in range(2 * _FOLDS)]
+    toxic, uses = sum(cells[_FOLDS:]), F.sum("uses")
+    per_feature = sample.mapInArrow(tally, "feature bigint, cell bigint, uses bigint").groupBy("feature")
+    tallies = per_feature.agg(F.array(*cells).alias("cells"), ((toxic - rate * uses) / F.sqrt(uses)).alias("lean"))
     surest = tallies.where("lean > 0").orderBy(F.desc("lean"), "feature").limit(max_cues).toArrow()
     counts = pc.list_flatten(surest["cells"]).to_numpy()
     return surest["feature"].to_numpy(), counts.reshape(-1, 2, _FOLDS).transpose(1, 2, 0)
 
 
 def _tiers(clean: np.ndarray, toxic: np.ndarray, rate: float, min_evidence: float) -> np.ndarray:
-    """From the numbers of texts that have a candidate, its tier from 1, or 0 if it is no cue."""
+    """From a candidate's uses in clean and in toxic texts, its tier from 1, or 0 if it is no cue."""
     share = (toxic + rate) / (toxic + clean + 1)
     for_toxic, for_clean = np.log(share / rate), np.log((1 - share) / (1 - rate))
     is_cue = toxic * for_toxic + clean * for_clean >= min_evidence
