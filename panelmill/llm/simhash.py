@@ -23,7 +23,6 @@ from panelmill.llm.identity import ROW_KEY, unused_name
 from panelmill.llm.texts import annotate, as_bytes
 from panelmill.operators.graph import connected_components
 from panelmill.operators.skew import skew_join
-from panelmill.sources.literals import literal_table
 from panelmill.sources.scratch import materialize
 
 HASH_SEED = 42
@@ -169,8 +168,8 @@ def _bounded_buckets(fingerprints: DataFrame, radius: int, bucket_rows: int) ->
     """
     crowded, masks = fingerprints.withColumn("coarse", F.lit(0).cast("bigint")), [0]
     while masks:
-        splits = [(mask, finer) for mask in masks for finer in _finer_masks(mask, radius + 1)]
-        split = crowded.join(literal_table(crowded.sparkSession, splits, "coarse bigint, mask bigint"), "coarse")
+        finer = F.map_from_arrays(F.lit(masks), F.lit([_finer_masks(mask, radius + 1) for mask in masks]))
+        split = crowded.withColumn("mask", F.explode(finer.cast("map<bigint, array<bigint>>")[F.col("coarse")]))
         keyed = split.selectExpr("fingerprint", "mask", "fingerprint & mask AS part")
         sizes = keyed.groupBy("part", "mask").count()
         large = materialize(sizes.where(F.col("count") > bucket_rows).drop("count"), "crowded-buckets")
