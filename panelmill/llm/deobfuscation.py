@@ -28,7 +28,7 @@ SEPARATORS = ".-_*"
 
 # Channel costs in nats. Dropping a character also saves its cost under the model, so a double letter needs a high one.
 # A lookalike's is low, because the model charges a literal digit or symbol for its class only.
-LOOKALIKE_COST, SPACING_COST, SEPARATOR_COST, DOUBLING_COST, STRETCHING_COST = 0.5, 0.5, 3.0, 5.0, 1.0
+LOOKALIKE_COST, SPACING_COST, SEPARATOR_COST, DOUBLING_COST, STRETCHING_COST = 0.5, 0.5, 3.0, 9.0, 1.0
 
 # The model's alphabet: a-z of either case are 0 to 25, and all other characters fall into these classes.
 _OTHER_LETTER, _DIGIT, _SYMBOL, _PUNCTUATION, _SPACE = range(26, 31)

@@ -2,8 +2,8 @@
 
 Texts are restored by ``deobfuscation`` both for training and for scoring. A few words make a long text toxic, so the
 classifier learns cues: words and word stems that are far more common in labelled toxic texts than in clean ones. No
-word list is built in. A logistic regression then weighs the number and the density of a text's weak to strong cues.
-It is fitted on cues that were learned without the text in question, so it knows how far they can be trusted.
+word list is built in. A logistic regression then weighs the weak to strong cues of a text and of its worst passage. It
+is fitted on cues that were learned without the text in question, so it knows how far they can be trusted.
 """
 
 from __future__ import annotations
@@ -33,8 +33,8 @@ TIERS = (2.0, 2.75, 3.5, 4.25, 5.0)
 _FOLDS = 8
 _FEATURES = 1 << 31
 
-# Densities are per this many words, and shorter texts count as being this long.
-_DENSITY_WORDS = 100
+# A text's worst passage is the stretch of this many words with the most cues.
+_PASSAGE_WORDS = 100
 
 
 @dataclass(frozen=True)
@@ -130,9 +130,9 @@ def _tiers(clean: np.ndarray, toxic: np.ndarray, rate: float, min_evidence: floa
 
 
 def _cue_features(texts: pa.Array, cues: np.ndarray, tiers: np.ndarray) -> SparseRows:
-    """Per tier, the damped number and density of a text's words with a cue that strong. ``tiers`` has a row per fold.
+    """Per tier, the damped number of words with a cue that strong, in each text and in its worst passage.
 
-    A word that only repeats the one before it doesn't count again.
+    ``tiers`` has a row per fold. A word that only repeats the one before it doesn't count again.
     """
     words = Words.of(texts)
     features = _word_features(words.vocabulary)
@@ -141,9 +141,13 @@ def _cue_features(texts: pa.Array, cues: np.ndarray, tiers: np.ndarray) -> Spars
     text = words.text_numbers()
     tier = word_tiers[_folds(texts, len(tiers))[text], words.ids]
     tier[1:] *= (np.diff(words.ids) != 0) | (np.diff(text) != 0)
-    counts = np.stack([np.bincount(text[tier > below], minlength=len(texts)) for below in range(len(TIERS))], axis=1)
-    densities = counts * _DENSITY_WORDS / np.maximum(words.lengths, _DENSITY_WORDS)[:, None]
-    return SparseRows.from_dense(np.log1p(np.hstack([counts, densities])))
+    counts = np.zeros((2, len(TIERS), len(texts)), np.int64)
+    for below, (overall, worst) in enumerate(zip(*counts)):
+        places = np.flatnonzero(tier > below)
+        ends = np.minimum(places + _PASSAGE_WORDS, words.offsets[text[places] + 1])
+        np.add.at(overall, text[places], 1)
+        np.maximum.at(worst, text[places], np.searchsorted(places, ends) - np.arange(len(places)))
+    return SparseRows.from_dense(np.log1p(counts.reshape(-1, len(texts)).T))
 
 
 def _word_features(vocabulary: pa.Array) -> np.ndarray:
