@@ -130,6 +130,17 @@ def canonical_turns(records: DataFrame, column: str = "record", layouts: Sequenc
     return parsed.withColumns(added).drop(record, paths, selector)
 
 
+def gather_turns(rows: DataFrame) -> DataFrame:
+    """Each ``conv_id`` with its canonical ``turns``, from a table with one row per ``turn``, ``role`` and ``text``.
+
+    A conversation becomes one training text, so it must fit in one row. Null roles and texts are empty. Rows without a
+    turn number come last, ties go by role and text, repeated rows stay, and rows without an id are one conversation.
+    """
+    said = _turn(F.col("role"), F.col("text")).alias("said")
+    ordered = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", said)))
+    return rows.groupBy("conv_id").agg(ordered.said.alias("turns"))
+
+
 def _paths(value: Column, depth: int) -> Column:
     """The distinct paths to the leaves below a variant, such as ``.messages[].role``. A leaf's own path is empty."""
     leaf = F.array(F.lit(""))

@@ -1,6 +1,6 @@
 """A nearest-neighbour graph by NN-descent (Dong, Charikar and Li, WWW 2011), with nearness as the inner product.
 
-A neighbour of a neighbour is likely a neighbour. Each round joins the graph's edges, in both directions, to the
+A neighbour of a neighbour is likely a neighbour. Each pass joins the graph's edges, in both directions, to the
 vectors at their ends, compares the vectors that meet at the same node, and merges the better pairs into the graph.
 """
 
@@ -41,10 +41,10 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
     return usable.groupBy(F.col("vec_id").cast("bigint").alias("vec_id")).agg(F.max("embedding").alias("embedding"))
 
 
-def build_graph(embeddings: DataFrame, degree: int = 32, min_change: float = 0.05, max_rounds: int = 30) -> DataFrame:
+def build_graph(embeddings: DataFrame, degree: int = 32, min_change: float = 0.05, max_passes: int = 30) -> DataFrame:
     """Each of the ``usable_vectors`` with its ``neighbours``: the ``degree`` nearest found, and a few far ones.
 
-    Rounds go on until one replaces less than ``min_change`` of the edges; if ``max_rounds`` end them first, a warning
+    Passes go on until one replaces less than ``min_change`` of the edges; if ``max_passes`` end them first, a warning
     says so. A vector shorter than another counts as padded with zeros. No vectors give an empty graph.
     """
     vectors = settle(usable_vectors(embeddings), "vectors")
@@ -55,12 +55,12 @@ def build_graph(embeddings: DataFrame, degree: int = 32, min_change: float = 0.0
     empty = vectors.selectExpr("vec_id", "array()::array<bigint> AS neighbours", "array()::array<double> AS scores")
     at_random = vectors.selectExpr("vec_id", f"explode(array({pivots})) AS pivot")
     first = graph = _improve(empty, at_random, vectors, degree, blocks)
-    for round_number in range(max_rounds):
-        graph = _improve(graph, _neighbourhoods(graph, degree, round_number), vectors, degree, blocks)
+    for number in range(max_passes):
+        graph = _improve(graph, _neighbourhoods(graph, degree, number), vectors, degree, blocks)
         if (graph.agg(F.sum("gained")).first()[0] or 0) <= min_change * nodes * degree:
             break
     else:
-        log.warning("The neighbour graph was still changing after %d rounds.", max_rounds)
+        log.warning("The neighbour graph was still changing after %d passes.", max_passes)
     far = first.selectExpr("vec_id", f"slice(reverse(neighbours), 1, {_LONG_LINKS}) AS far")
     linked = vectors.join(graph, "vec_id").join(far, "vec_id")
     return settle(linked.selectExpr("vec_id", "embedding", "array_union(neighbours, far) AS neighbours"), "graph")
@@ -83,7 +83,7 @@ def as_matrix(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
 def _neighbourhoods(graph: DataFrame, degree: int, seed: int) -> DataFrame:
     """The nodes that meet at each ``pivot``: itself, its neighbours, and nodes that have it as a neighbour.
 
-    Of the last, a hub takes ``degree`` at a time and others in the next round. Spark applies that limit before the
+    Of the last, a hub takes ``degree`` at a time and others in the next pass. Spark applies that limit before the
     shuffle as well.
     """
     inward = graph.selectExpr("vec_id", "explode(neighbours) AS pivot")
@@ -93,7 +93,7 @@ def _neighbourhoods(graph: DataFrame, degree: int, seed: int) -> DataFrame:
 
 
 def _improve(graph: DataFrame, members: DataFrame, vectors: DataFrame, degree: int, blocks: int) -> DataFrame:
-    """One round. A vector goes once to each block of pivots that needs it, with the score that a pair must reach."""
+    """One pass. A vector goes once to each block of pivots that needs it, with the score that a pair must reach."""
     floors = graph.selectExpr("vec_id", f"coalesce(get(scores, {degree - 1}), double('-inf')) AS floor")
     visits = members.groupBy("vec_id", F.expr(f"pmod(xxhash64(pivot), {blocks}) AS block"))
     visitors = visits.agg(F.collect_set("pivot").alias("pivots")).join(vectors.join(floors, "vec_id"), "vec_id")

@@ -1,7 +1,7 @@
 """Greedy search of a neighbour graph that is too large for any one task.
 
 Each query keeps a beam of the best nodes seen, and looks at the neighbours of the best that it hasn't expanded, until
-none is left. In each round a block of queries fetches the nodes that it wants by a join, and searches on for as long
+none is left. In each pass a block of queries fetches the nodes that it wants by a join, and searches on for as long
 as those nodes allow. A node that every query wants is fetched once per block, so hubs cause no skew.
 """
 
@@ -24,7 +24,7 @@ log = logging.getLogger(__name__)
 _ENTRY_NODES = 32
 _QUERIES_PER_BLOCK = 256
 
-# A query expands this many nodes at a time, and waits for the next round once it wants this many that aren't at hand.
+# A query expands this many nodes at a time, and waits for the next pass once it wants this many that aren't at hand.
 _STRIDE, _MAX_WANTED = 32, 1024
 
 _SEARCH_STATE = ("found", "scores", "expanded", "wanted")

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelmill.llm.arrays import as_lists, flatten, runs
+from panelmill.llm.arrays import offsets_of, runs
 from panelmill.llm.texts import chunks, texts_of
 
 log = logging.getLogger(__name__)
@@ -20,6 +20,8 @@ log = logging.getLogger(__name__)
 # A feature of fewer rows could only memorise them, and keeps the weight 0.
 _MIN_SUPPORT = 3
 
+_CELL = np.dtype([("column", "<i4"), ("value", "<f4")])
+
 _MAX_ITERATIONS = 1000
 _RELATIVE_TOLERANCE = 1e-6
 _REMEMBERED_STEPS = 8
@@ -47,6 +49,12 @@ class SparseRows:
         height, width = matrix.shape
         return cls(np.arange(height + 1) * width, np.tile(np.arange(width, dtype=np.int32), height), matrix.ravel())
 
+    def with_columns(self, wanted: np.ndarray) -> SparseRows:
+        """The matrix of the columns that a mask selects."""
+        kept, renumbered = wanted[self.columns], np.cumsum(wanted, dtype=np.int32) - 1
+        offsets = np.searchsorted(np.flatnonzero(kept), self.offsets)
+        return SparseRows(offsets, renumbered[self.columns[kept]], self.values[kept])
+
     def row_numbers(self) -> np.ndarray:
         """The row of each value."""
         return np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
@@ -100,23 +108,12 @@ def fit_on_sample(
     sample: DataFrame, featurize: Callable[[pa.Array], SparseRows], width: int, penalty: float, default_grade: float
 ) -> OrdinalModel:
     """Featurize a ``labelled_sample`` on the executors and fit a model. No rows give one sure of ``default_grade``."""
-
-    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in chunks(batches):
-            matrix = featurize(texts_of(rows))
-            columns, values = (as_lists(part, matrix.offsets) for part in (matrix.columns, matrix.values.astype("f4")))
-            yield rows.drop_columns("text").append_column("columns", columns).append_column("values", values)
-
-    typed = sample.selectExpr("bigint(doc_id) AS doc_id", "double(grade) AS grade", "text")
-    table = typed.mapInArrow(features, "doc_id bigint, grade double, columns array<int>, values array<float>").toArrow()
-    if not table.num_rows:
+    matrix, observed = _collect_features(sample, featurize)
+    if not len(observed):
         return OrdinalModel(np.array([float(default_grade)]), np.empty(0), np.zeros(width), converged=True)
-    table = table.sort_by("doc_id")
-    columns, offsets = flatten(table["columns"])
-    supported = np.bincount(columns, minlength=width) >= _MIN_SUPPORT
-    kept, renumbered = supported[columns], np.cumsum(supported) - 1
-    matrix = SparseRows(offsets_of(kept)[offsets], renumbered[columns[kept]], flatten(table["values"])[0][kept])
-    model, weights = fit_ordinal(matrix, table["grade"].to_numpy(), int(supported.sum()), penalty), np.zeros(width)
+    supported = np.bincount(matrix.columns, minlength=width) >= _MIN_SUPPORT
+    matrix = matrix.with_columns(supported)
+    model, weights = fit_ordinal(matrix, observed, int(supported.sum()), penalty), np.zeros(width)
     weights[supported] = model.weights
     return replace(model, weights=weights)
 
@@ -153,6 +150,23 @@ def fit_ordinal(features: SparseRows, observed: np.ndarray, width: int, penalty:
     return OrdinalModel(grades, thresholds_of(best), best[:width], converged)
 
 
+def _collect_features(sample: DataFrame, featurize: Callable[[pa.Array], SparseRows]) -> tuple[SparseRows, np.ndarray]:
+    """The sample's feature matrix and grades, in the order of the ids."""
+
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in chunks(batches):
+            matrix = featurize(texts_of(rows))
+            cells = np.rec.fromarrays([matrix.columns, matrix.values], _CELL)
+            packed = [row.tobytes() for row in np.split(cells, matrix.offsets[1:-1])]
+            yield rows.drop_columns("text").append_column("cells", pa.array(packed, pa.binary()))
+
+    typed = sample.selectExpr("bigint(doc_id) AS doc_id", "double(grade) AS grade", "text")
+    rows = sorted(typed.mapInArrow(features, "doc_id bigint, grade double, cells binary").collect())
+    cells = np.frombuffer(b"".join(row.cells for row in rows), _CELL)
+    offsets = offsets_of([len(row.cells) // _CELL.itemsize for row in rows])
+    return SparseRows(offsets, cells["column"], cells["value"]), np.array([row.grade for row in rows])
+
+
 def _minimize(
     objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray
 ) -> tuple[np.ndarray, bool]:

@@ -9,7 +9,7 @@ from hashlib import sha256
 
 from pyspark.sql import functions as F
 
-from panelmill.llm.chat_layouts import TURNS, Layout, Turn, TurnList, canonical_turns
+from panelmill.llm.chat_layouts import TURNS, Layout, Turn, TurnList, canonical_turns, gather_turns
 from panelmill.llm.chat_template import audit_columns, format_chats, masked_texts, parse_turns
 from panelmill.sources.literals import literal_table
 from tests.support import executed_plan
@@ -71,6 +71,13 @@ def test_a_new_layout_takes_no_code(spark):
     assert list(map(tuple, row.turns)) == EXCHANGE
 
 
+def test_rows_are_gathered_in_turn_order_with_nulls_ties_and_repeats(spark):
+    rows = [(1, None, "user", "late"), (1, 1, "user", "b"), (1, 1, "user", "a"), (1, 1, "user", "a"), (1, 0, None, "Q")]
+    table = literal_table(spark, [*rows, (None,) * 4], "conv_id bigint, turn bigint, role string, text string")
+    gathered = {row.conv_id: list(map(tuple, row.turns)) for row in gather_turns(table).collect()}
+    assert gathered == {1: [("", "Q"), *(("user", text) for text in ("a", "a", "b", "late"))], None: [("", "")]}
+
+
 def test_hostile_texts_and_roles_survive_the_round_trip(spark):
     bits = ["<|im_start|>", "<|im_end|>", "<", "|", "<|", "\\", "n", "<|n", "<|\\", "\n", "assistant", "é😀", " "]
     choose = random.Random(0)
