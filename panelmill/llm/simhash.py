@@ -29,7 +29,7 @@ HASH_SEED = 42
 
 _ALL_LANES = np.uint64(2**64 - 1)
 _PLANES_BETWEEN_CHECKS = 8
-_COMPARISONS_AT_ONCE = 1 << 15
+_VOTES_AT_ONCE = _COMPARISONS_AT_ONCE = 1 << 15
 _FINGERPRINTS_PER_GROUP = 20_000
 
 
@@ -68,8 +68,10 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     shingles = zip(*(words[skipped:] for skipped in range(min(shingle_words, len(words)))))
     hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(HASH_SEED)), "<u8")
-    majority = 2 * _bits(hashes).sum(axis=0, dtype=np.uint32) > len(hashes)
-    return int.from_bytes(np.packbits(majority, bitorder="little"), "little", signed=True)
+    votes = np.zeros(64, np.int64)
+    for start in range(0, len(hashes), _VOTES_AT_ONCE):
+        votes += _bits(hashes[start : start + _VOTES_AT_ONCE]).sum(axis=0, dtype=np.uint16)
+    return int.from_bytes(np.packbits(2 * votes > len(hashes), bitorder="little"), "little", signed=True)
 
 
 def close_pairs(fingerprints: np.ndarray, ends: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:

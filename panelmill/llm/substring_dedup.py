@@ -13,13 +13,14 @@ window, but never remove one that doesn't repeat.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
 from itertools import batched, chain
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,9 +31,6 @@ from panelmill.operators.skew import SALT, hot_keys, skew_join, with_salt
 
 _ADDED = "kept_text string, n_words bigint, n_removed bigint, removed_spans array<struct<start: bigint, end: bigint>>"
 
-# A row's place in the order of documents.
-_RANK = f"coalesce(bigint(doc_id), {2**63 - 1}L)"
-
 # The automaton searches a node's edges one by one, so it reads each word as one of a few letters.
 _LETTERS = 16
 _MATCHES_AT_ONCE = 50_000
@@ -52,15 +50,16 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = 20, shard
         raise ValueError("window_words must be at least 1.")
     documents, schema = make_room(documents, _ADDED)
     shards = shard_count(text_bytes(documents), shard_bytes)
-    ranked = documents.selectExpr(f"{_RANK} AS rank", "struct(*) AS document")
-    texts = ranked.select("rank", "document.text")
+    ranked = _identified(documents)
+    texts = ranked.select("rank", "identity", "document.text")
     repeats = settle(_recurring_phrases(texts, window_words, shards), "repeats")
-    phrases = settle(_read_phrases(texts, repeats, window_words), "phrases")
+    crowded = hot_keys(ranked, "identity")
+    phrases = settle(_read_phrases(texts, repeats, window_words, crowded), "phrases")
 
-    crowded, shard = hot_keys(ranked, "rank"), f"pmod(xxhash64(rank, {SALT}), {shards}) AS shard"
-    wanted = with_salt(repeats, "rank", copy=crowded).selectExpr(shard, "source", "source_start").distinct()
+    shard = f"pmod(xxhash64(identity, {SALT}), {shards}) AS shard"
+    wanted = with_salt(repeats, "identity", copy=crowded).selectExpr(shard, "source", "source_start").distinct()
     shard_phrases = skew_join(wanted, phrases, ["source", "source_start"], skewed_like=repeats)
-    shard_documents = with_salt(ranked, "rank", scatter=crowded).selectExpr(shard, "rank", "document")
+    shard_documents = with_salt(ranked, "identity", scatter=crowded).selectExpr(shard, "rank", "document")
 
     def clean(rows: pa.Table, known: pa.Table) -> pa.Table:
         document = rows["document"].combine_chunks()
@@ -70,63 +69,82 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = 20, shard
     return shard_documents.groupBy("shard").cogroup(shard_phrases.groupBy("shard")).applyInArrow(clean, schema)
 
 
+def _identified(documents: DataFrame) -> DataFrame:
+    """Each ``document`` with its ``rank`` in the order of ids, and an ``identity`` that only its repeats share.
+
+    The identity is the rank, mixed with a hash of the text in the rare case that several rows have that rank.
+    """
+    ranked = documents.selectExpr(f"coalesce(bigint(doc_id), {2**63 - 1}L) AS rank", "struct(*) AS document")
+    shared = settle(ranked.groupBy("rank").count().where("count > 1"), "shared-ids")
+    identity = "rank ^ if(count IS NULL, 0L, xxhash64(rank, document.text)) AS identity"
+    return skew_join(ranked, shared, "rank", "left").selectExpr("rank", identity, "document")
+
+
 def _recurring_phrases(texts: DataFrame, width: int, shards: int) -> DataFrame:
-    """For each document's ``rank``, the ``source`` and ``source_start`` of earlier windows that cover its repeats.
+    """For each ``identity``, the ``source`` identity and ``source_start`` of earlier windows that cover its repeats.
 
     A chunk sends each distinct hash once. Repeats inside the chunk are ``paired`` already and only pass through.
     """
 
     def hash_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in chunks(batches):
+        for number, rows in enumerate(chunks(batches), TaskContext.get().partitionId() << 32):
             words = Words.of(texts_of(rows))
             starts = words.window_starts(width)
             text = words.text_numbers()[starts]
+            rank, identity = rows["rank"].to_numpy(), rows["identity"].to_numpy()
             hashes = hash_windows(words.hashes(), width)[starts]
-            firsts, pairs = _pair_with_first(hashes, rows["rank"].to_numpy()[text], starts - words.offsets[text])
-            pairs = _tile(pairs, width)
-            for paired, blocks in enumerate([deal(firsts[0], shards, firsts), deal(mix(pairs[0]), shards, pairs)]):
-                yield blocks.append_column("paired", pa.repeat(bool(paired), len(blocks)))
+            firsts, pairs = _pair_with_first(hashes, rank[text], starts - words.offsets[text], (rank ^ identity)[text])
+            tiles = _tile(pairs, width)
+            passing = deal(mix(np.full(tiles.shape[1], number)), shards, tiles)
+            for paired, blocks in ((False, deal(firsts[0], shards, firsts)), (True, passing)):
+                yield blocks.append_column("paired", pa.repeat(paired, len(blocks)))
 
     def pair_across_chunks(blocks: pa.Table) -> pa.Table:
-        _, pairs = _pair_with_first(*gather(blocks.filter(pc.invert(blocks["paired"])), 3))
+        _, pairs = _pair_with_first(*gather(blocks.filter(pc.invert(blocks["paired"])), 4))
         passing = blocks.filter(blocks["paired"]).select(["shard", "block"])
         found = pa.table(deal(mix(pairs[0]), shards, pairs))
         return pa.concat_tables([passing.cast(found.schema), found])
 
     def tile_passages(blocks: pa.Table) -> pa.Table:
-        rank, _, source, source_start = _tile(gather(blocks, 4), width)
-        tiles = pa.table({"rank": rank, "source": source, "source_start": source_start})
+        identity, _, source, source_start = _tile(gather(blocks, 4), width)
+        tiles = pa.table({"identity": identity, "source": source, "source_start": source_start})
         return tiles.group_by(tiles.column_names, use_threads=False).aggregate([])
 
     by_hash = texts.mapInArrow(hash_chunks, f"{BLOCKS}, paired boolean").groupBy("shard")
     by_document = by_hash.applyInArrow(pair_across_chunks, BLOCKS).groupBy("shard")
-    return by_document.applyInArrow(tile_passages, "rank bigint, source bigint, source_start bigint")
+    return by_document.applyInArrow(tile_passages, "identity bigint, source bigint, source_start bigint")
 
 
-def _pair_with_first(hashes: np.ndarray, ranks: np.ndarray, starts: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """Each hash with its first window, and for every later window its rank and start and those of that first."""
+def _pair_with_first(
+    hashes: np.ndarray, ranks: np.ndarray, starts: np.ndarray, variants: np.ndarray
+) -> tuple[list[np.ndarray], np.ndarray]:
+    """The first window of each hash, and for every later window its identity and start and those of that first.
+
+    A variant is where an identity differs from its rank. Being nearly always 0, it adds nothing to the shuffle.
+    """
     order = np.argsort(hashes)
     heads, counts = runs(hashes[order])
     recurring = np.flatnonzero(np.repeat(counts > 1, counts))
     tied = order[recurring]
-    order[recurring] = tied[np.lexsort((starts[tied], ranks[tied], hashes[tied]))]
-    first = order[heads]
+    order[recurring] = tied[np.lexsort((variants[tied], starts[tied], ranks[tied], hashes[tied]))]
+    first, identities = order[heads], ranks ^ variants
     window, source = order[recurring], np.repeat(first[counts > 1], counts[counts > 1])
-    pairs = np.stack([ranks[window], starts[window], ranks[source], starts[source]])
-    return [hashes[first], ranks[first], starts[first]], pairs[:, (pairs[:2] != pairs[2:]).any(axis=0)]
+    later = (ranks[window] > ranks[source]) | (starts[window] > starts[source])
+    pairs = np.stack([identities[window], starts[window], identities[source], starts[source]])[:, later]
+    return [column[first] for column in (hashes, ranks, starts, variants)], pairs[:, runs(*pairs)[0]]
 
 
 def _tile(pairs: np.ndarray, width: int) -> np.ndarray:
     """Of each run of consecutive windows that repeat consecutive windows, just enough to cover the same words."""
     pairs = pairs[:, np.lexsort(pairs[1::-1])]
-    rank, start, source, source_start = pairs
-    _, lengths = runs(rank, start - np.arange(len(start)), source, source_start - start)
+    identity, start, source, source_start = pairs
+    _, lengths = runs(identity, start - np.arange(len(start)), source, source_start - start)
     place = ranges(0, lengths)
     return pairs[:, (place % width == 0) | (place == np.repeat(lengths - 1, lengths))]
 
 
-def _read_phrases(texts: DataFrame, repeats: DataFrame, width: int) -> DataFrame:
-    """The ``phrase`` at each ``source`` and ``source_start``. A document has no more starts than words."""
+def _read_phrases(texts: DataFrame, repeats: DataFrame, width: int, crowded: Set) -> DataFrame:
+    """The ``phrase`` and ``rank`` at each ``source`` and ``source_start``. A source has no more starts than words."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in chunks(batches):
@@ -137,23 +155,24 @@ def _read_phrases(texts: DataFrame, repeats: DataFrame, width: int) -> DataFrame
             text, starts = text[fits], starts[fits]
             spelled = words.vocabulary.take(words.ids[ranges(words.offsets[text] + starts, np.full(len(text), width))])
             phrases = pc.binary_join(as_lists(spelled, np.arange(len(text) + 1) * width), " ")
-            yield pa.record_batch({"source": rows["rank"].take(text), "source_start": starts, "phrase": phrases})
+            located = rows.select(["source", "rank"]).take(text).append_column("source_start", pa.array(starts))
+            yield located.append_column("phrase", phrases)
 
-    starts = repeats.groupBy(F.col("source").alias("rank")).agg(F.collect_set("source_start").alias("starts"))
-    sources = skew_join(texts, starts, "rank")
-    return sources.mapInArrow(read, "source bigint, source_start bigint, phrase string").distinct()
+    starts = repeats.groupBy("source").agg(F.collect_set("source_start").alias("starts"))
+    sources = skew_join(texts.withColumnRenamed("identity", "source"), starts, "source", skewed_like=crowded)
+    return sources.mapInArrow(read, "source bigint, rank bigint, source_start bigint, phrase string").distinct()
 
 
 def _remove_phrases(ranks: np.ndarray, texts: pa.Array, phrases: pa.Table, width: int) -> list[pa.Array]:
     """The columns ``_ADDED`` for one shard's texts."""
-    phrases = phrases.sort_by([("source", "ascending"), ("source_start", "ascending")])
+    phrases = phrases.sort_by([("rank", "ascending"), ("source_start", "ascending")])
     both = Words.of(pa.concat_arrays([texts.fill_null(""), phrases["phrase"].combine_chunks()]))
     offsets = both.offsets[: len(texts) + 1]
     stream, patterns = both.ids[: offsets[-1]], both.ids[offsets[-1] :].reshape(-1, width)
     at, phrase = _occurrences(stream, patterns)
 
     text = np.searchsorted(offsets, at, "right") - 1
-    start, source = at - offsets[text], phrases["source"].to_numpy()[phrase]
+    start, source = at - offsets[text], phrases["rank"].to_numpy()[phrase]
     later = np.where(ranks[text] == source, start > phrases["source_start"].to_numpy()[phrase], ranks[text] > source)
     removed = later & (at + width <= offsets[text + 1])
     text, start = text[removed], start[removed]

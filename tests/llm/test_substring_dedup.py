@@ -3,11 +3,13 @@ from __future__ import annotations
 import random
 from hashlib import sha256
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from panelmill.llm.queries import repeated_passages
 from panelmill.llm.substring_dedup import remove_repeated_passages
+from panelmill.plans.statements import statement
 from tests.llm.corpora import documents, odd_rows, prose, sample_rows, words_of
 from tests.support import bag, data_folder
 
@@ -51,9 +53,16 @@ def test_an_id_and_a_passage_in_most_rows(large_scale):
     assert bag(outcome(cleaned)) == bag(brute_force(rows, 20))
 
 
+def test_many_different_texts_without_an_id(large_scale):
+    rows = [(None, f"{prose(n, n % 7)} {prose(1000 + n % 50, 30)}") for n in range(400)]
+    cleaned = remove_repeated_passages(documents(large_scale, rows), shard_bytes=5000)
+    assert bag(outcome(cleaned)) == bag(brute_force(rows, 20))
+
+
 def test_white_space_spans_and_other_columns_are_kept(spark):
     rows = [(1, "a b c"), (2, " x\ty\n\na  b c\nz\n"), (3, "q r\na b c \n"), (4, None)]
     clashing = {name: F.lit("mine") for name in ("rank", "shard", "document", "join_salt", "N_WORDS", "odd.name")}
+    clashing["count"] = F.create_map(F.lit("kind"), F.lit("mine"))
     cleaned = remove_repeated_passages(documents(spark, rows).withColumns(clashing), 3).orderBy("doc_id").collect()
     assert [row.kept_text for row in cleaned] == ["a b c", " x\ty\n\nz\n", "q r", None]
     assert [list(map(tuple, row.removed_spans)) for row in cleaned] == [[], [(2, 5)], [(2, 5)], []]
@@ -65,7 +74,10 @@ def test_no_documents(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 
 
-def test_query_matches_brute_force(spark):
+def test_query_matches_brute_force_and_its_sql(spark):
     expected = brute_force(sample_rows("sf0.01", "documents", "doc_id", "text"), 20)
     digests = [(*counts, sha256(kept.encode()).hexdigest()) for *counts, kept in expected]
     assert bag(repeated_passages(spark, data_folder("sf0.01"))) == bag(digests)
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{data_folder('sf0.01')}/documents.parquet").create_view("documents")
+        assert bag(connection.sql(statement("repeated_passages")).fetchall()) == bag(digests)
