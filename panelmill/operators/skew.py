@@ -101,7 +101,7 @@ def with_salt(rows: DataFrame, key: str, scatter: Set = frozenset(), copy: Set =
     row the salt it had before, which a random number would not.
     """
     salts = task_count(rows.sparkSession)
-    scattered = F.expr(f"int(pmod(bigint(hash(*)) + spark_partition_id(), {salts}))")
+    scattered = F.expr(f"int(pmod(bigint(hash({_hashable(rows)})) + spark_partition_id(), {salts}))")
     salt = F.when(is_among(key, scatter), scattered).otherwise(0) if scatter else F.lit(0)
     if copy:
         salt = F.explode(F.when(is_among(key, copy), F.expr(f"sequence(0, {salts - 1})")).otherwise(F.array(salt)))
@@ -120,7 +120,7 @@ def spread(rows: DataFrame) -> DataFrame:
     The partition count is fixed, because adaptive execution would see only the rows' few bytes and put
     them together again.
     """
-    hashed = rows.selectExpr("*", "xxhash64(spark_partition_id(), *) AS row_hash")
+    hashed = rows.selectExpr("*", f"xxhash64(spark_partition_id(), {_hashable(rows)}) AS row_hash")
     return hashed.repartition(task_count(rows.sparkSession), "row_hash").drop("row_hash")
 
 
@@ -134,3 +134,9 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     chunk_size = f"CAST(least({copies} - first_copy, {COPIES_PER_CHUNK}) AS int)"
     repeated = spread(chunks).selectExpr("*", f"explode(array_repeat(true, {chunk_size})) AS is_copy")
     return repeated.drop(copies, "first_copy", "is_copy")
+
+
+def _hashable(rows: DataFrame) -> str:
+    """All columns as SQL, less those with a map or a variant, which Spark refuses to hash."""
+    refused = [f"`{name}`" for name, kind in rows.dtypes if "map<" in kind or "variant" in kind]
+    return f"* EXCEPT ({', '.join(refused)})" if refused else "*"

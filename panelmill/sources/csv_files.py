@@ -54,13 +54,18 @@ def write_csv(rows: DataFrame, folder: str, dialect: CsvDialect = PLAIN) -> None
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str, dialect: CsvDialect = PLAIN, unparsed: str | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    dialect: CsvDialect = PLAIN,
+    unparsed: str | None = None,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Read headed CSV files, whose header must match the declared schema.
 
     A record that doesn't fit the schema stops the read, unless ``unparsed`` names a string column of the
-    schema to receive its raw text. Values may hold line breaks, so each file is read by one task: deliver
-    large lists as many files.
+    schema to receive its raw text. If values may hold ``line_breaks``, each file is read by one task;
+    otherwise large files are split.
     """
     return spark.read.csv(
         str(path),
@@ -70,7 +75,7 @@ def read_csv(
         sep=dialect.separator,
         nullValue=dialect.null_text or _UNUSED_NULL_TEXT,
         escape='"',
-        multiLine=True,
+        multiLine=line_breaks,
         mode="PERMISSIVE" if unparsed else "FAILFAST",
         columnNameOfCorruptRecord=unparsed,
     )

@@ -22,7 +22,7 @@ from panelmill.sources.scratch import materialize, scratch_scope, shared_root
 from panelmill.sources.sinks import publish
 from panelmill.sources.tables import SchemaError
 from tests.awkward_rows import TEXTS
-from tests.support import at, bag, csv_records, executed_plan, write_tables
+from tests.support import at, bag, csv_records, executed_plan, rows_per_task, write_tables
 
 HARD_TEXTS = [*TEXTS, '"', '""', '\\"', "#comment", "\r", "\t", "x" * 7000]
 
@@ -52,6 +52,14 @@ def test_csv_from_other_writers_is_read_and_a_wrong_header_is_refused(spark, tmp
         read_csv(spark, tmp_path, "n string, code string").collect()
 
 
+def test_a_large_csv_without_line_breaks_is_read_by_several_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "10k")
+    (tmp_path / "codes.csv").write_text("code\n" + "abcdefghi\n" * 5000)
+    sizes = rows_per_task(read_csv(session, tmp_path, "code string", line_breaks=False))
+    assert sum(sizes) == 5000 and len(sizes) > 1
+
+
 def test_a_dated_export_replaces_only_its_own_day_and_keeps_its_header_when_empty(spark, tmp_path):
     dated_export(spark.range(2), tmp_path, "ids", date(2022, 6, 30))
     dated_export(spark.range(3), tmp_path, "ids", date(2022, 7, 1))
