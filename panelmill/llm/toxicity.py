@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelmill.llm.arrays import mix, offsets_of
+from panelmill.llm.arrays import mix, offsets_of, ranges, runs
 from panelmill.llm.blocks import settle
 from panelmill.llm.deobfuscation import restore, train_character_model
 from panelmill.llm.ordinal import OrdinalModel, SparseRows, fit_on_sample, labelled_sample
@@ -132,7 +132,7 @@ def _tiers(clean: np.ndarray, toxic: np.ndarray, rate: float, min_evidence: floa
 def _cue_features(texts: pa.Array, cues: np.ndarray, tiers: np.ndarray) -> SparseRows:
     """Per tier, the damped number of words with a cue that strong, in each text and in its worst passage.
 
-    ``tiers`` has a row per fold. A word that only repeats the one before it doesn't count again.
+    ``tiers`` has a row per fold. A run of one word counts twice at most.
     """
     words = Words.of(texts)
     features = _word_features(words.vocabulary)
@@ -140,7 +140,7 @@ def _cue_features(texts: pa.Array, cues: np.ndarray, tiers: np.ndarray) -> Spars
     word_tiers = np.pad(tiers, ((0, 0), (0, 1)))[:, cue].max(axis=2)
     text = words.text_numbers()
     tier = word_tiers[_folds(texts, len(tiers))[text], words.ids]
-    tier[1:] *= (np.diff(words.ids) != 0) | (np.diff(text) != 0)
+    tier[ranges(0, runs(text, words.ids)[1]) >= 2] = 0
     counts = np.zeros((2, len(TIERS), len(texts)), np.int64)
     for below, (overall, worst) in enumerate(zip(*counts)):
         places = np.flatnonzero(tier > below)

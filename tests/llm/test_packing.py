@@ -4,12 +4,17 @@ import os
 import random
 import zlib
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from panelmill.llm import tokenization
 from panelmill.llm.packing import assemble_sequences, best_fit_decreasing, pack_pieces
 from panelmill.llm.queries import TOKENIZER_FILE, packed_sequences
 from panelmill.llm.tokenization import token_pieces
@@ -55,6 +60,18 @@ def test_pieces_hold_the_tokenizers_ids_for_whole_texts(spark, name):
     assert bag(pieces) == bag(plain_pieces(rows, tokenizer_path(name), 64))
 
 
+@pytest.fixture(scope="module")
+def encoder():
+    return tokenization._Encoder(Path(tokenizer_path()).read_text(encoding="utf-8"))
+
+
+@settings(deadline=None, max_examples=500)
+@given(texts=st.lists(st.text(st.characters(codec="utf-8") | st.sampled_from("aSé's.,!<|> \n\x7f\u0301")), min_size=1))
+def test_encoding_each_word_once_gives_the_ids_of_the_whole_text(encoder, texts):
+    assert encoder._by_word
+    assert encoder.encode(pa.array(texts)) == encoder._encode_whole(texts)
+
+
 def test_merging_residues_beats_packing_each_group_alone(large_scale):
     choose = random.Random(1)
     lengths = [(choose.randint(1, 70), "mine", 1) for _ in range(2000)]
