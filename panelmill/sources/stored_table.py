@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Mapping, Sequence
-from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,12 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelmill.operators.skew import equi_join, skew_join
-from panelmill.sources.files import create_marker, join_path, list_names
+from panelmill.sources.files import create_marker, join_path, list_names, size_of
 from panelmill.sources.literals import literal_table
 
 # The rows of a table without partitions are sorted into this many buckets by the hash of their first key.
 BUCKETS = 4096
 
+# Such a table is rewritten only when its changes have reached this share of its size.
+REWRITE_SHARE = 0.1
+
 _BATCH_NAME = re.compile(r"[\w-]+", re.ASCII)
 
 
@@ -41,10 +43,11 @@ class StoredTable:
     Each batch writes a new folder under ``data/`` and then an empty marker under ``commits/``. Readers follow
     the markers, so a stop within a batch leaves the previous table readable, and a batch whose name has a
     marker is skipped. A batch normally writes only the rows it changes; after ``max_changes`` such batches
-    the next one folds them in, so that reads stay short. That rewrites the changed partitions, or the whole table
-    if it has none. Null keys equal each other.
+    the next one folds them in, so that reads stay short. That rewrites the changed partitions. Without partitions
+    it merges the changes into one, until they are large enough to be worth rewriting the table.
 
     A batch reads only the partitions that it touches or, without partitions, the buckets of its first key.
+    Null keys equal each other.
 
     One job writes to a table at a time. Nothing is deleted: see ``superseded_folders``.
     """
@@ -143,15 +146,19 @@ class StoredTable:
 
     def _live_folders(self, commits: list[Commit]) -> tuple[list[str], list[str]]:
         """The folders that hold each key once, as of the last folding, and the folders of the changes since."""
-        changed = list(takewhile(lambda commit: commit.kind == "changes", reversed(commits)))
-        base: dict[str, str] = {}
-        for commit in reversed([commit for commit in commits if commit.kind != "changes"]):
+        base, changed, is_folded = {}, [], False
+        for commit in reversed(commits):
             folder = self._folder(commit)
-            parts = {name: join_path(folder, name) for name in self._partitions(folder)}
-            base = (parts if self.partition_by else {"": folder}) | base
+            if commit.kind in ("changes", "merged"):
+                changed += [] if is_folded else [folder]
+            elif self.partition_by:
+                base = {name: join_path(folder, name) for name in self._partitions(folder)} | base
+            else:
+                base = {"": folder}
+            is_folded |= commit.kind != "changes"
             if commit.kind == "full":
                 break
-        return list(base.values()), list(map(self._folder, changed))
+        return list(base.values()), changed
 
     def _versions(self, folders: list[str], scope: DataFrame | None = None) -> DataFrame:
         """Every version of the rows in scope that some folders hold, with ``row_version`` and ``row_deleted``."""
@@ -200,9 +207,14 @@ class StoredTable:
         if self.partition_by:
             # Deletions stay, or a partition that lost all its rows would not replace its last version.
             self._write(batch, commits, "partitions", folded)
+        elif self._size(changed) < REWRITE_SHARE * self._size(base):
+            self._write(batch, commits, "merged", self._newest(recent))
         else:
             self._write(batch, commits, "full", self._present(folded))
 
+    def _size(self, folders: list[str]) -> int:
+        return sum(size_of(self.spark, folder) for folder in folders)
+
     def _write(self, batch: str, commits: list[Commit], kind: str, rows: DataFrame) -> None:
         commit = Commit(f"{len(commits):09d}", kind, batch, uuid.uuid4().hex)
         rows = rows.withColumn("row_version", F.lit(len(commits)))

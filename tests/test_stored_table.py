@@ -113,6 +113,15 @@ def test_a_one_row_batch_reads_a_small_part_of_a_large_table(spark, tmp_path):
     assert after_batch - before < (bytes_read(spark) - after_batch) / 5
 
 
+def test_small_changes_to_a_large_table_are_merged_without_rewriting_it(large_scale, table, rows):
+    table.upsert("b0", large_scale.range(50_000).selectExpr("string(id) AS team", "'x' AS player", "0L AS points"))
+    table.sync("b1", rows(), scope=rows(("1", "x", 0)).select("team"))
+    for batch in ("b2", "b3", "b4"):
+        table.merge(batch, rows(("2", "x", 1)), ADD)
+    assert table.read().where("team IN ('1', '2')").collect() == [("2", "x", 3)]
+    assert {Path(file).parent.name.split(".")[2] for file in table.read().inputFiles()} == {"b0", "b3", "b4"}
+
+
 def test_batch_names_must_be_usable_as_file_names(table, rows):
     with pytest.raises(ValueError, match="batch name"):
         table.upsert("../elsewhere", rows())
