@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import logging
 from datetime import timedelta
 
@@ -11,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from panelmill.plans.models import churn, propensity, social_level, time_segments
 from panelmill.plans.models.logistic import Scored
 from panelmill.plans.run import DEFAULT_RUN, Run
-from panelmill.sources.files import join_path, write_text
+from panelmill.sources.literals import literal_table
+from panelmill.sources.sinks import publish
 from panelmill.sources.tables import PanelTables
 
 logger = logging.getLogger(__name__)
@@ -42,8 +42,7 @@ def usage_time_segments(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN
 
 
 def _reported(scored: Scored, model: str, output: str) -> DataFrame:
-    spark = scored.rows.sparkSession
-    path = join_path(output, "quality.json")
-    write_text(spark, path, json.dumps(scored.quality))
-    logger.info("Quality of %s on unseen data, also in %s: %s", model, path, scored.quality)
+    schema = ", ".join(f"{name} double" for name in scored.quality)
+    publish(literal_table(scored.rows.sparkSession, [list(scored.quality.values())], schema), output, "json")
+    logger.info("Quality of %s on unseen data, also in %s: %s", model, output, scored.quality)
     return scored.rows

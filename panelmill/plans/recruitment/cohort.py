@@ -9,8 +9,6 @@ from panelmill.operators.skew import skew_join
 from panelmill.settings import StudySettings
 from panelmill.sources.tables import PanelTables
 
-EVENT_MEMBER = "eventos_panelista.evt_p_id"
-
 
 def is_invitation(study: StudySettings) -> Column:
     """Whether an event invites its member, on whichever survey."""

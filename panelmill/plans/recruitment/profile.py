@@ -21,11 +21,15 @@ from panelmill.functions.members import (
 from panelmill.operators.groups import latest_with_ties
 from panelmill.operators.joins import COPIES, counted_enrich, left_enrich
 from panelmill.operators.skew import keys_present, repeat_rows, skew_join
-from panelmill.plans.recruitment.cohort import EVENT_MEMBER, invitations, member_invitations
+from panelmill.plans.recruitment.cohort import invitations, member_invitations
 from panelmill.settings import StudySettings
 from panelmill.sources.tables import PanelTables
 
-ANSWER_MEMBER, DEVICE_MEMBER = "panelistas_variables_select.pv_p_id", "panelistas_devices.pdev_p_id"
+# The source columns on which invitations, answers and devices meet.
+EVENT_MEMBER = "eventos_panelista.evt_p_id"
+ANSWER_MEMBER = "panelistas_variables_select.pv_p_id"
+DEVICE_MEMBER = "panelistas_devices.pdev_p_id"
+PROFILE_KEYS = (EVENT_MEMBER, ANSWER_MEMBER, DEVICE_MEMBER)
 
 # The countries that have a region list in the catalog.
 REGION_COUNTRIES = ("CL", "AR", "BR", "MX", "ES")
@@ -74,7 +78,7 @@ def invited_cohort(tables: PanelTables, study: StudySettings) -> DataFrame:
 
 def counted_profiles(tables: PanelTables, study: StudySettings, invited: DataFrame, members: DataFrame) -> DataFrame:
     """The ``invited_cohort`` of some invitations and members, with repeated answers and devices as ``copies``."""
-    in_events, in_answers, _ = tables.hot_keys(EVENT_MEMBER, ANSWER_MEMBER, DEVICE_MEMBER)
+    in_events, in_answers, _ = tables.hot_keys(*PROFILE_KEYS)
     answers = [
         profile_answers(tables, study.interest_variables, "pv_valor"),
         profile_answers(tables, study.sel_variables, "SEL"),

@@ -21,6 +21,7 @@ from panelmill.plans.recruitment.cohort import (
     is_invitation,
 )
 from panelmill.plans.recruitment.profile import (
+    PROFILE_KEYS,
     counted_profiles,
     latest_devices,
     with_demographics,
@@ -75,22 +76,22 @@ def build_report(tables: PanelTables, study: StudySettings, as_of: date, mail: M
     ``mail`` holds the open and click lists, usually from ``read_code_lists``; their columns besides ``p_codigo``
     pass through. Without it, the lists are exported from the mail log.
     """
-    events = materialize(invitations_and_activations(tables, study), "study-events")
-    members = tables.members.drop("pa_nombres").join(event_summary(events, study).where("invitations > 0"), "p_id")
-    cohort = materialize(members, "cohort")
+
+    def stored_study() -> tuple[DataFrame, DataFrame]:
+        stored = materialize(invitations_and_activations(tables, study), "study-events")
+        history = event_summary(stored, study).where("invitations > 0")
+        return stored, materialize(tables.members.drop("pa_nombres").join(history, "p_id"), "cohort")
+
+    sources = [stored_study, partial(_lists, tables, study, mail), partial(tables.hot_keys, *PROFILE_KEYS)]
+    (events, cohort), lists, _ = run_together(tables.spark, sources)
 
     def invitation_rows() -> DataFrame:
         profiles = counted_profiles(tables, study, events.where(is_invitation(study)), cohort)
         rows = with_demographics(with_device_flags(profiles, study), study, as_of)
         return materialize(rows.drop("evt_fecha_creacion"), "invitations")
 
-    parts = [
-        invitation_rows,
-        partial(_lists, tables, study, mail),
-        partial(member_facts, tables, study, cohort),
-        partial(sparse_matrix, tables, cohort),
-    ]
-    rows, lists, facts, (matrix, dates) = run_together(tables.spark, parts)
+    parts = [invitation_rows, partial(member_facts, tables, study, cohort), partial(sparse_matrix, tables, cohort)]
+    rows, facts, (matrix, dates) = run_together(tables.spark, parts)
     facts = facts.select("p_codigo", "activated", "activations", "meter_status", "region", "device_key", "N")
     joined = counted_enrich(rows, "p_codigo", lists, lookups=[facts, matrix])
 

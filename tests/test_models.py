@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from panelmill import PanelTables
 from panelmill.functions.dates import moment
 from panelmill.plans.models.churn import sharing_churn_risk
+from panelmill.plans.models.logistic import MAX_ITERATIONS
 from panelmill.plans.models.propensity import activation_propensity
 from panelmill.plans.models.social_level import sel_imputation
 from panelmill.plans.models.time_segments import usage_time_segments
@@ -35,6 +36,7 @@ def small(spark, awkward) -> PanelTables:
 def test_propensity_ranks_held_out_members(full):
     rows, quality = activation_propensity(full, STUDY, AS_OF)
     held_out = rows.where("held_out AND label IS NOT NULL").select("label", "score").collect()
+    assert 1 < quality.pop("iterations") < MAX_ITERATIONS
     assert quality == {"examples": len(held_out), "roc_area": pytest.approx(roc_area(held_out), abs=1e-3)}
     assert quality["roc_area"] > 0.68
 
