@@ -45,7 +45,7 @@ def write_shard(folder: str, hashes: np.ndarray, counts: np.ndarray, stored_bits
     }
     shard = pa.record_batch({name: as_lists(array, np.array([0, len(array)])) for name, array in arrays.items()})
     address = f"{folder}/{uuid.uuid4().hex}.arrow"
-    system, path = (fs.LocalFileSystem(), _path(address)) if _is_mounted(address) else fs.FileSystem.from_uri(address)
+    system, path = _file_system(address)
     with system.open_output_stream(path) as stream, pa.ipc.new_file(stream, shard.schema) as writer:
         writer.write_batch(shard)
     return address
@@ -110,6 +110,13 @@ def _map_shard(address: str) -> dict[str, np.ndarray]:
     return {name: shard[name].values.to_numpy() for name in shard.schema.names}
 
 
+def _file_system(address: str) -> tuple[fs.FileSystem, str]:
+    if _is_mounted(address):
+        return fs.LocalFileSystem(), _path(address)
+    # Arrow knows Hadoop's schemes, except for its name for S3.
+    return fs.FileSystem.from_uri(address.replace("s3a://", "s3://", 1))
+
+
 def _is_mounted(address: str) -> bool:
     return urlparse(address).scheme == "file"
 

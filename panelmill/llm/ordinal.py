@@ -51,7 +51,7 @@ class SparseRows:
 
     def with_columns(self, wanted: np.ndarray) -> SparseRows:
         """The matrix of the columns that a mask selects."""
-        kept, renumbered = wanted[self.columns], np.cumsum(wanted, dtype=np.int32) - 1
+        kept, renumbered = wanted[self.columns], np.cumsum(wanted) - 1
         offsets = np.searchsorted(np.flatnonzero(kept), self.offsets)
         return SparseRows(offsets, renumbered[self.columns[kept]], self.values[kept])
 
@@ -61,12 +61,16 @@ class SparseRows:
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         """The product with a vector."""
-        sums = np.add.reduceat(np.append(weights[self.columns] * self.values, 0), self.offsets[:-1])
-        return np.where(np.diff(self.offsets) > 0, sums, 0.0)
+        terms, sums, filled = weights[self.columns], np.zeros(len(self.offsets) - 1), np.diff(self.offsets) > 0
+        terms *= self.values
+        sums[filled] = np.add.reduceat(terms, self.offsets[:-1][filled])
+        return sums
 
     def transposed_times(self, per_row: np.ndarray, width: int) -> np.ndarray:
         """The product of the transposed matrix with a vector."""
-        return np.bincount(self.columns, np.repeat(per_row, np.diff(self.offsets)) * self.values, width)
+        terms = np.repeat(per_row, np.diff(self.offsets))
+        terms *= self.values
+        return np.bincount(self.columns, terms, width)
 
 
 @dataclass(frozen=True)

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from panelmill.llm import hash_arrays
 from panelmill.llm.ngram_model import estimate_discounts, load_ngram_model, score_documents, train_ngram_model
 from panelmill.llm.queries import language_model_scores
 from tests.llm.corpora import VOCABULARY, ascii_lower, documents, odd_rows, prose, sample_rows, words_of
@@ -72,6 +73,13 @@ def test_scores_match_a_textbook_model_that_sums_to_one(large_scale, tmp_path, o
     assert [row.perplexity for row in rows] == pytest.approx([10 ** (-row.score / row.n_tokens) for row in rows])
 
 
+def test_a_model_in_a_store_that_cannot_be_mapped_is_fetched_by_spark(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(hash_arrays, "_is_mounted", lambda address: False)
+    rows = documents(spark, [(1, prose(1, 300))])
+    score = score_documents(rows, train_ngram_model(rows, folder=str(tmp_path))).first().score
+    assert score == pytest.approx(TextbookModel([prose(1, 300)], 3).score(prose(1, 300)))
+
+
 def test_model_of_no_documents_knows_only_the_unknown_token(spark):
     model = train_ngram_model(documents(spark, []))
     assert tuple(score_documents(documents(spark, [(1, "a b")]), model).first()) == (1, "a b", 3, 0, 0.0, 0.0, 1.0)
