@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from panelmill.functions.dates import date_from_key, day_literal, is_date_key
 from panelmill.session import run_together
-from panelmill.sources.files import exists, join_path
+from panelmill.sources.files import create_marker, exists, join_path, list_names
 from panelmill.sources.schemas import SCHEMAS
 from panelmill.sources.scratch import materialize, scratch_scope
+from panelmill.sources.sinks import replace_folder
 from panelmill.sources.stored_table import StoredTable, added, highest
 from panelmill.sources.tables import PanelTables
 
@@ -37,6 +38,7 @@ class DailyActivityCounts:
         self.spark = spark
         self.quarantine_path = join_path(folder, "quarantine")
         self.checkpoint = join_path(folder, "checkpoint")
+        self.witnesses = join_path(folder, "source-files")
         keys = ["activity_date", "device_key", "activity_month"]
         self.table = StoredTable(spark, join_path(folder, "counts"), _SCHEMA, keys, partition_by="activity_month")
 
@@ -48,12 +50,13 @@ class DailyActivityCounts:
 
     def rejected(self) -> DataFrame:
         """The rows without a device or a real date, with the ``load_name`` that brought them."""
-        return self.spark.read.schema(f"{SCHEMAS['behav_activity_ft']}, load_name string").parquet(self.quarantine_path)
+        reader = self.spark.read.schema(f"{SCHEMAS['behav_activity_ft']}, load_name string")
+        return reader.parquet(self.quarantine_path, recursiveFileLookup=True)
 
     def merge_load(self, name: str, activity: DataFrame) -> None:
         """Add one load of activity rows. A late row goes to the day it is about."""
         if name not in self.table.batches():
-            self._merge_loads(activity.withColumn("load_name", F.lit(name)), [name])
+            self._merge_loads(activity.withColumn("load_name", F.lit(name)), f"load_{name}")
 
     def catch_up(self, tables: PanelTables, inbox: str | None = None) -> list[str]:
         """Merge the activity files that arrived since the last run, and return the names of their loads.
@@ -65,17 +68,28 @@ class DailyActivityCounts:
         finished = self.table.batches()
         if any(_DELIVERY in name for name in finished) and not exists(self.spark, self.checkpoint):
             raise RuntimeError(f"{self.checkpoint} is gone, so it is unknown which files were counted.")
+        if inbox is None:
+            self._refuse_rewritten(tables.path("behav_activity_ft"))
         writer = tables.arriving("behav_activity_ft", inbox).writeStream.trigger(availableNow=True)
         writer.foreachBatch(self._merge_delivery).start(checkpointLocation=self.checkpoint).awaitTermination()
         return self.table.batches()[len(finished) :]
 
+    def _refuse_rewritten(self, source: str) -> None:
+        """Each run notes a file of the source. If all those are gone, it was staged anew and would count twice."""
+        files = [name for name in list_names(self.spark, source) if not name.startswith(("_", "."))]
+        noted = list_names(self.spark, self.witnesses)
+        if noted and set(noted).isdisjoint(files):
+            raise RuntimeError(f"{source} was rewritten since it was counted. Use a new folder.")
+        if files and files[-1] not in noted:
+            create_marker(self.spark, join_path(self.witnesses, files[-1]))
+
     def _merge_delivery(self, rows: DataFrame, number: int) -> None:
         """After a stop, Spark offers the same files under the same number, so the loads get the same names again."""
         name = f"coalesce(left(string(load_date), 7), '{UNDATED_LOAD}') || '{_DELIVERY}{number}'"
-        self._merge_loads(rows.withColumn("load_name", F.expr(name)))
+        self._merge_loads(rows.withColumn("load_name", F.expr(name)), f"delivery_{number}")
 
-    def _merge_loads(self, rows: DataFrame, names: list[str] | None = None) -> None:
-        """Count all the loads in one scan, then commit them one by one, each after its rejects are safe."""
+    def _merge_loads(self, rows: DataFrame, delivery: str) -> None:
+        """Count all the loads in one scan, then commit them one by one, after their rejects are safe."""
         usable = F.coalesce(F.isnotnull("device_key") & is_date_key("activity_date_key"), F.lit(False))
         per_day = rows.where(usable).groupBy("load_name", "device_key", "activity_date_key")
         counts = per_day.agg(
@@ -85,12 +99,11 @@ class DailyActivityCounts:
         )
         dated = counts.withColumn("activity_date", date_from_key("activity_date_key")).drop("activity_date_key")
         increments = dated.withColumn("activity_month", F.trunc("activity_date", "month"))
-        rejects = rows.where(~usable).write.option("partitionOverwriteMode", "dynamic")
         writes = [
             lambda: materialize(increments.sortWithinPartitions("load_name"), "load-counts"),
-            lambda: rejects.parquet(self.quarantine_path, mode="overwrite", partitionBy="load_name"),
+            lambda: replace_folder(rows.where(~usable), join_path(self.quarantine_path, delivery), "parquet"),
         ]
         with scratch_scope(self.spark):
             staged, _ = run_together(self.spark, writes)
-            for name in names or sorted(name for (name,) in staged.select("load_name").distinct().collect()):
+            for name in sorted(name for (name,) in staged.select("load_name").distinct().collect()):
                 self.table.merge(name, staged.where(F.col("load_name") == name), _ADD_LOAD)

@@ -151,3 +151,13 @@ def test_grown_months_and_new_undated_rows_are_loaded_without_opening_a_finished
     assert counts.catch_up(PanelTables(spark), deliver(inbox, second)) == [name[:-1] + "1" for name in loads]
     assert loads[-1] == "undated_delivery_0"
     assert_same_table(counts.read(), run_sql(awkward, statement("activity_incremental_load")))
+
+
+def test_a_source_that_was_staged_anew_is_not_counted_twice(spark, tmp_path):
+    activity = panel(spark, behav_activity_ft=[(1, 7, 20220302)]).activity
+    tables, counts = PanelTables(spark, tmp_path), DailyActivityCounts(spark, tmp_path / "job")
+    stage_table(activity, "behav_activity_ft", tmp_path)
+    assert counts.catch_up(tables) == ["undated_delivery_0"]
+    stage_table(activity, "behav_activity_ft", tmp_path)
+    with pytest.raises(RuntimeError, match="was rewritten"):
+        counts.catch_up(tables)
