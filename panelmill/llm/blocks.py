@@ -11,12 +11,15 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from panelmill.llm.arrays import runs
 from panelmill.sources.scratch import materialize
 
-BLOCKS = "shard bigint, block binary"
+BLOCKS = "shard int, block binary"
+
+# Beyond this many shards, a task takes several, one after the other.
+MAX_TASKS = 200_000
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -26,9 +29,17 @@ def shard_count(amount: int, per_shard: int) -> int:
     return max(1, -(-amount // per_shard))
 
 
+def by_shard(rows: DataFrame, shards: int) -> GroupedData:
+    """Group by the int column ``shard`` with a task for each, so that tasks are equal and don't grow with the input.
+
+    Hashing the shard numbers would give some tasks several shards and others none.
+    """
+    return rows.repartitionById(min(shards, MAX_TASKS), "shard").groupBy("shard")
+
+
 def block_rows(shards: Sequence[int], blocks: Sequence[bytes]) -> pa.RecordBatch:
     """Rows of the schema ``BLOCKS``."""
-    return pa.record_batch({"shard": pa.array(shards, pa.int64()), "block": pa.array(blocks, pa.binary())})
+    return pa.record_batch({"shard": pa.array(shards, pa.int32()), "block": pa.array(blocks, pa.binary())})
 
 
 def deal(keys: np.ndarray, shards: int, columns: Sequence[np.ndarray]) -> pa.RecordBatch:

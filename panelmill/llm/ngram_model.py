@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from panelmill.llm.arrays import hash_rows, ranges, runs
-from panelmill.llm.blocks import BLOCKS, block_rows, deal, gather, settle, shard_count
+from panelmill.llm.blocks import BLOCKS, block_rows, by_shard, deal, gather, settle, shard_count
 from panelmill.llm.hash_arrays import MappedTable, distribute, write_shard
 from panelmill.llm.texts import Words, chunks, hash_strings, make_room, text_bytes, texts_of
 from panelmill.sources.files import join_path, make_folder, read_text, write_text
@@ -159,14 +159,14 @@ def _probabilities(ngrams: list[np.ndarray], tables: list[MappedTable], model: N
     probability = np.full(len(ngrams[0]), 1 / (model.distinct_tokens + 1))
     context, opens_text = np.array(model.empty_context)[:, None], ngrams[-2] == _START
     for length, (table, discounts) in enumerate(zip(tables, model.discounts), start=1):
-        _, statistics = table.find(hash_rows(ngrams[-length:]))
+        statistics = table.find(hash_rows(ngrams[-length:]))
         count, (total, in_repeats, twice, more) = statistics[0], context
         own = count - np.array([0, *discounts])[np.minimum(count, 3)]
         freed = discounts[0] * (total - in_repeats) + discounts[1] * twice + discounts[2] * more
         np.divide(own + freed * probability, total, out=probability, where=total > 0)
         if length < len(tables):
             context = np.roll(statistics[1:], 1, axis=1)
-            context[:, opens_text] = table.find(hash_rows(np.full((length, 1), _START)))[1][1:]
+            context[:, opens_text] = table.find(hash_rows(np.full((length, 1), _START)))[1:]
     return probability
 
 
@@ -185,7 +185,7 @@ def _count_words(texts: DataFrame, shards: int, folder: str) -> DataFrame:
         address = write_shard(folder, hashes, np.stack([ids, counts]), stored_bits=64)
         return pa.table(_receipt(blocks, address, tokens=[int(counts.sum()), len(hashes)]))
 
-    return texts.mapInArrow(count, BLOCKS).groupBy("shard").applyInArrow(store, BLOCKS)
+    return by_shard(texts.mapInArrow(count, BLOCKS), shards).applyInArrow(store, BLOCKS)
 
 
 def _count_longest(texts: DataFrame, vocabulary: list[str | None], order: int, shards: int) -> DataFrame:
@@ -218,7 +218,7 @@ def _store_order(blocks: DataFrame, length: int, is_top: bool, shards: int, fold
         lower = _lower_order([word[count > 0] for word in words], count[count > 0], is_top, shards)
         return pa.Table.from_batches([receipt, *(lower if length > 1 else ())])
 
-    return blocks.groupBy("shard").applyInArrow(store, BLOCKS)
+    return by_shard(blocks, shards).applyInArrow(store, BLOCKS)
 
 
 def _lower_order(words: list[np.ndarray], count: np.ndarray, is_top: bool, shards: int) -> Iterator[pa.RecordBatch]:

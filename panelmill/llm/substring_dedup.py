@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelmill.llm.arrays import as_lists, hash_windows, mix, ranges, runs
-from panelmill.llm.blocks import BLOCKS, deal, gather, settle, shard_count
+from panelmill.llm.blocks import BLOCKS, by_shard, deal, gather, settle, shard_count
 from panelmill.llm.texts import Words, as_bytes, chunks, make_room, text_bytes, texts_of
 from panelmill.operators.skew import SALT, hot_keys, skew_join, with_salt
 
@@ -56,7 +56,7 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = 20, shard
     crowded = hot_keys(ranked, "identity")
     phrases = settle(_read_phrases(texts, repeats, window_words, crowded), "phrases")
 
-    shard = f"pmod(xxhash64(identity, {SALT}), {shards}) AS shard"
+    shard = f"int(pmod(xxhash64(identity, {SALT}), {shards})) AS shard"
     wanted = with_salt(repeats, "identity", copy=crowded).selectExpr(shard, "source", "source_start").distinct()
     shard_phrases = skew_join(wanted, phrases, ["source", "source_start"], skewed_like=repeats)
     shard_documents = with_salt(ranked, "identity", scatter=crowded).selectExpr(shard, "rank", "document")
@@ -66,7 +66,7 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = 20, shard
         added = _remove_phrases(rows["rank"].to_numpy(), document.field("text"), known, window_words)
         return pa.table([*document.flatten(), *added], names=schema.names)
 
-    return shard_documents.groupBy("shard").cogroup(shard_phrases.groupBy("shard")).applyInArrow(clean, schema)
+    return by_shard(shard_documents, shards).cogroup(by_shard(shard_phrases, shards)).applyInArrow(clean, schema)
 
 
 def _identified(documents: DataFrame) -> DataFrame:
@@ -110,8 +110,8 @@ def _recurring_phrases(texts: DataFrame, width: int, shards: int) -> DataFrame:
         tiles = pa.table({"identity": identity, "source": source, "source_start": source_start})
         return tiles.group_by(tiles.column_names, use_threads=False).aggregate([])
 
-    by_hash = texts.mapInArrow(hash_chunks, f"{BLOCKS}, paired boolean").groupBy("shard")
-    by_document = by_hash.applyInArrow(pair_across_chunks, BLOCKS).groupBy("shard")
+    by_hash = by_shard(texts.mapInArrow(hash_chunks, f"{BLOCKS}, paired boolean"), shards)
+    by_document = by_shard(by_hash.applyInArrow(pair_across_chunks, BLOCKS), shards)
     return by_document.applyInArrow(tile_passages, "identity bigint, source bigint, source_start bigint")
 
 

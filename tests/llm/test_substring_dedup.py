@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import re
 from hashlib import sha256
 
 import duckdb
@@ -11,7 +12,7 @@ from panelmill.llm.queries import repeated_passages
 from panelmill.llm.substring_dedup import remove_repeated_passages
 from panelmill.plans.statements import statement
 from tests.llm.corpora import documents, odd_rows, prose, sample_rows, words_of
-from tests.support import bag, data_folder
+from tests.support import bag, data_folder, executed_plan
 
 
 def brute_force(rows: list[tuple], width: int) -> list[tuple]:
@@ -51,6 +52,7 @@ def test_an_id_and_a_passage_in_most_rows(large_scale):
     rows = [(0, prose(0, 50)), *[(7, f"{prose(n % 40 + 1, 25)} {prose(0, 50)}") for n in range(300)]]
     cleaned = remove_repeated_passages(documents(large_scale, rows), shard_bytes=5000)
     assert bag(outcome(cleaned)) == bag(brute_force(rows, 20))
+    assert not re.search(r"hashpartitioning\(shard#\d+, \d+\)", executed_plan(cleaned))
 
 
 def test_many_different_texts_without_an_id(large_scale):
