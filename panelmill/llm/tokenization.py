@@ -61,8 +61,8 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, piece_tokens: int =
 class _Encoder:
     """A task's tokenizer.
 
-    One that drops white space and parts letters from punctuation gives a word the same ids anywhere. If a probe
-    shows that, each distinct word is encoded once. Any other tokenizer is given the whole texts.
+    One that ignores case and white space and parts letters from punctuation gives a word the same ids anywhere. If a
+    probe shows that, each distinct word is encoded once. Any other tokenizer is given the whole texts.
     """
 
     def __init__(self, definition: str):
@@ -81,24 +81,32 @@ class _Encoder:
         return [self._ids(text).tobytes() for text in texts]
 
     def _encode_by_word(self, texts: pa.Array) -> list[bytes]:
-        words = Words.of(texts)
+        words = Words.of(pc.ascii_lower(texts))
         parts = Words.of(pc.replace_substring_regex(words.vocabulary, _TRAILING_MARKS, r"\1 \2"))
-        encoded = self._remembered(parts.vocabulary.to_numpy(zero_copy_only=False))
+        encoded = self._remembered(parts.vocabulary)
         for level in (parts, words):
             encoded = pc.binary_join(as_lists(encoded.take(level.ids), level.offsets), pa.scalar(b"", encoded.type))
         return encoded.to_pylist()
 
-    def _remembered(self, vocabulary: np.ndarray) -> pa.Array:
+    def _remembered(self, vocabulary: pa.Array) -> pa.Array:
+        """Each word's ids. Words of the letters a-z need no normalising or splitting, and go straight to the model."""
         if len(self._known) > _REMEMBERED_WORDS:
             self._known.clear()
-        encoded = np.fromiter(map(self._known.get, vocabulary), object, len(vocabulary))
-        unknown = np.flatnonzero(np.equal(encoded, None))
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            places = unknown[start : start + _WORDS_PER_CALL]
-            encoded[places] = self._encode_words(vocabulary[places].tolist())
-        self._known.update(zip(vocabulary[unknown], encoded[unknown]))
+        words, is_plain = (part.to_numpy(zero_copy_only=False) for part in (vocabulary, pc.ascii_is_alpha(vocabulary)))
+        encoded = np.fromiter(map(self._known.get, words), object, len(words))
+        is_new = np.equal(encoded, None)
+        for new, encode in ((is_new & is_plain, self._encode_plain), (is_new & ~is_plain, self._encode_words)):
+            places = np.flatnonzero(new)
+            for start in range(0, len(places), _WORDS_PER_CALL):
+                call = places[start : start + _WORDS_PER_CALL]
+                encoded[call] = encode(words[call].tolist())
+        self._known.update(zip(words[is_new], encoded[is_new]))
         return pa.array(encoded, pa.large_binary())
 
+    def _encode_plain(self, words: list[str]) -> list[bytes]:
+        tokenized = map(self._tokenizer.model.tokenize, words)
+        return [b"".join([token.id.to_bytes(ID_TYPE.itemsize, "little") for token in tokens]) for tokens in tokenized]
+
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
 
