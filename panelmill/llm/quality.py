@@ -26,7 +26,7 @@ JUNK, OFFENSIVE, CLEAN = 0, 1, 2
 _LONGEST_WORD_CLASS = 16
 
 # Shares count this many neutral words on top of a text's own, so that one word can't decide about a short text.
-_PRIOR_WORDS = 20
+_PRIOR_WORDS = 5
 
 # Repetition is one feature among thousands of words. It is scaled up, so that the penalty holds it back less.
 _REPEAT_COLUMN, _REPEAT_SCALE = 0, 3.0
@@ -79,25 +79,27 @@ def select_documents(
 def text_features(texts: pa.Array) -> SparseRows:
     """The square root of each hashed feature's share of a text's words.
 
-    A word has up to three features: itself, its shape, and its repeating the word before. The last two carry over
-    to words and languages that the ratings lack.
+    A word's features are itself, its exact and its rough shape, and its repeating the word before. All but the first
+    carry over to words and languages that the ratings lack.
     """
     words = Words.of(texts)
-    spelling, shape = hash_strings(pc.utf8_lower(words.vocabulary)), _shapes(words.vocabulary)
+    per_word = [hash_strings(pc.utf8_lower(words.vocabulary)), *_shapes(words.vocabulary)]
     text = words.text_numbers()
     repeats = np.flatnonzero((words.ids == np.roll(words.ids, 1)) & (ranges(0, words.lengths) > 0))
-    columns = [_column(spelling)[words.ids], _column(shape)[words.ids], np.full(len(repeats), _REPEAT_COLUMN)]
-    counts = SparseRows.counting(np.concatenate([text, text, text[repeats]]), np.concatenate(columns), len(texts))
+    rows = [text] * len(per_word) + [text[repeats]]
+    columns = [_column(hashes)[words.ids] for hashes in per_word] + [np.full(len(repeats), _REPEAT_COLUMN, np.int32)]
+    counts = SparseRows.counting(np.concatenate(rows), np.concatenate(columns), len(texts))
     shares = counts.values / (words.lengths + _PRIOR_WORDS)[counts.row_numbers()]
     scale = np.where(counts.columns == _REPEAT_COLUMN, _REPEAT_SCALE, 1.0)
     return SparseRows(counts.offsets, counts.columns, scale * np.sqrt(shares))
 
 
-def _shapes(vocabulary: pa.Array) -> np.ndarray:
-    """A hash of a word's case, its length up to a limit, and its characters other than letters."""
-    others = hash_strings(pc.replace_substring_regex(vocabulary, r"\pL+", ""))
-    length = np.minimum(pc.utf8_length(vocabulary).to_numpy(), _LONGEST_WORD_CLASS) // 4
-    return hash_rows([others, pc.utf8_is_upper(vocabulary).to_numpy(zero_copy_only=False), length])
+def _shapes(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of a word's case: with its length and its characters other than letters, and with just their number."""
+    others = pc.replace_substring_regex(vocabulary, r"\pL+", "")
+    length, marks = (np.minimum(pc.utf8_length(part).to_numpy(), _LONGEST_WORD_CLASS) for part in (vocabulary, others))
+    is_upper = pc.utf8_is_upper(vocabulary).to_numpy(zero_copy_only=False)
+    return hash_rows([hash_strings(others), is_upper, length // 4]), hash_rows([marks, is_upper])
 
 
 def _column(hashes: np.ndarray) -> np.ndarray:
