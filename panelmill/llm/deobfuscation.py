@@ -27,9 +27,11 @@ LOOKALIKES = {
 SEPARATORS = ".-_*"
 
 # Channel costs in nats. Dropping a character also saves its cost under the model, so a double letter needs a high one.
-# A lookalike's is low, because the model charges a literal digit or symbol for its class only.
 LOOKALIKE_COST, SPACING_COST, SEPARATOR_COST, DOUBLING_COST, STRETCHING_COST = 0.5, 0.5, 3.0, 9.0, 1.0
 
+# The model knows all symbols as one, so reading a symbol literally also pays for which one it is.
+SYMBOL_COST = 1.0
+
 # The model's alphabet: a-z of either case are 0 to 25, and all other characters fall into these classes.
 _OTHER_LETTER, _DIGIT, _SYMBOL, _PUNCTUATION, _SPACE = range(26, 31)
 _SYMBOL_BITS, _CONTEXT = 5, 3
@@ -48,25 +50,12 @@ def train_character_model(documents: DataFrame) -> np.ndarray:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(_GRAMS, np.int64)
-        for rows in chunks(batches):
-            symbols = _symbols(_code_points(texts_of(rows))[0])
-            grams = np.zeros(len(symbols) - _CONTEXT, np.int32)
-            for place in range(_CONTEXT + 1):
-                grams = grams << _SYMBOL_BITS | symbols[place : place + len(grams)]
-            counts += np.bincount(grams, minlength=_GRAMS)
+        counts = sum((_gram_counts(texts_of(rows)) for rows in chunks(batches)), np.zeros(_GRAMS, np.int64))
         yield pa.record_batch({"gram": np.flatnonzero(counts), "seen": counts[counts > 0]})
 
     totals = documents.select("text").mapInArrow(count, "gram bigint, seen bigint").groupBy("gram").sum("seen")
     grams, seen = (column.to_numpy() for column in totals.toArrow().columns)
-    alphabet = 1 << _SYMBOL_BITS
-    counts = np.bincount(grams, seen, _GRAMS).reshape([alphabet] * (_CONTEXT + 1))
-    probability = np.full(alphabet, 1 / alphabet)
-    for forgotten in range(_CONTEXT, -1, -1):
-        own = counts.sum(axis=tuple(range(forgotten)))
-        novelty = np.maximum((own > 0).sum(axis=-1, keepdims=True), 1)
-        probability = (own + novelty * probability) / (own.sum(axis=-1, keepdims=True) + novelty)
-    return -np.log(probability).astype(np.float32).ravel()
+    return _smoothed_costs(np.bincount(grams, seen, _GRAMS))
 
 
 def restore(texts: pa.Array, model: np.ndarray) -> pa.Array:
@@ -95,6 +84,25 @@ def restore(texts: pa.Array, model: np.ndarray) -> pa.Array:
     return pa.array([restored[low : high - _CONTEXT] for low, high in pairwise(bounds)], pa.string())
 
 
+def _gram_counts(texts: pa.Array) -> np.ndarray:
+    symbols = _symbols(_code_points(texts)[0])
+    grams = np.zeros(len(symbols) - _CONTEXT, np.int32)
+    for place in range(_CONTEXT + 1):
+        grams = grams << _SYMBOL_BITS | symbols[place : place + len(grams)]
+    return np.bincount(grams, minlength=_GRAMS)
+
+
+def _smoothed_costs(counts: np.ndarray) -> np.ndarray:
+    alphabet = 1 << _SYMBOL_BITS
+    counts = counts.reshape([alphabet] * (_CONTEXT + 1))
+    probability = np.full(alphabet, 1 / alphabet)
+    for forgotten in range(_CONTEXT, -1, -1):
+        own = counts.sum(axis=tuple(range(forgotten)))
+        novelty = np.maximum((own > 0).sum(axis=-1, keepdims=True), 1)
+        probability = (own + novelty * probability) / (own.sum(axis=-1, keepdims=True) + novelty)
+    return -np.log(probability).astype(np.float32).ravel()
+
+
 def _viterbi(
     first: np.ndarray,
     end: np.ndarray,
@@ -114,7 +122,8 @@ def _viterbi(
     steps = []
     while len(place):
         written = points[place]
-        arcs = [(np.arange(len(place)), written.astype(np.int32), symbols[place], 0.0)]
+        literal_cost = np.float32(SYMBOL_COST) * (symbols[place] == _SYMBOL)
+        arcs = [(np.arange(len(place)), written.astype(np.int32), symbols[place], literal_cost)]
         for letter in letters[:, written]:
             paths = np.flatnonzero(letter)
             arcs.append((paths, letter[paths], letter[paths] - ord("a"), LOOKALIKE_COST))

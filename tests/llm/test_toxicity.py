@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelmill.llm import deobfuscation
-from panelmill.llm.deobfuscation import LOOKALIKE_COST, LOOKALIKES, restore
+from panelmill.llm.deobfuscation import LOOKALIKES, LOOKALIKE_COST, SYMBOL_COST, restore
 from panelmill.llm.queries import toxicity_scores
 from panelmill.llm.tables import read_table
 from panelmill.llm.toxicity import score_toxicity, train_toxicity_model
@@ -49,6 +49,7 @@ def path_costs(text: str, characters: np.ndarray) -> dict[str, float]:
         reading = "".join(letter for letter, _ in path)
         symbols = deobfuscation._symbols(deobfuscation._code_points(pa.array([reading]))[0])
         modelled = characters.reshape([32] * 4)[symbols[:-3], symbols[1:-2], symbols[2:-1], symbols[3:]].sum()
+        modelled += SYMBOL_COST * reading.count("$")
         costs[reading] = min(costs.get(reading, np.inf), modelled + sum(cost for _, cost in path))
     return costs
 
