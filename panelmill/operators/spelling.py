@@ -114,7 +114,9 @@ def _match_patterns(rows: DataFrame, preference: Sequence[str], edits: int) -> D
     probes = _patterns(_side(rows, "asker", "bucket", "rest"), [deletion, replacement, insertion], edits)
     masks = _patterns(_side(rows, "listing", "bucket", "rest"), [replacement], edits)
     keys = ["pattern", "bucket"]
-    return skew_join(probes, top_one_per_group(masks, keys, preference), keys).drop(*keys).distinct()
+    # Spark's size estimate ignores that a text has hundreds of patterns. Stored, they are not broadcast by mistake.
+    best = materialize(top_one_per_group(masks, keys, preference), "entry-patterns")
+    return skew_join(materialize(probes, "word-patterns"), best, keys).drop(*keys).distinct()
 
 
 def _patterns(rows: DataFrame, kinds: Sequence[tuple[str, int]], edits: int) -> DataFrame:
