@@ -25,8 +25,12 @@ JUNK, OFFENSIVE, CLEAN = 0, 1, 2
 
 _LONGEST_WORD_CLASS = 16
 
-# Shares count this many neutral words on top of a text's own, so that one word can't decide about a short text.
-_PRIOR_WORDS = 5
+# Shapes are hashed into the columns below this one, and words into the others.
+_FIRST_WORD_COLUMN = 1 << 15
+
+# Shares count so many neutral words on top of a text's own. A short text is thus judged by its shapes, which every
+# word has, and not by one or two of its words.
+_PRIOR_FOR_SHAPES, _PRIOR_FOR_WORDS = 5, 100
 
 # Repetition is one feature among thousands of words. It is scaled up, so that the penalty holds it back less.
 _REPEAT_COLUMN, _REPEAT_SCALE = 0, 3.0
@@ -83,13 +87,15 @@ def text_features(texts: pa.Array) -> SparseRows:
     carry over to words and languages that the ratings lack.
     """
     words = Words.of(texts)
-    per_word = [hash_strings(pc.utf8_lower(words.vocabulary)), *_shapes(words.vocabulary)]
+    per_word = [_column(shape, _REPEAT_COLUMN + 1, _FIRST_WORD_COLUMN) for shape in _shapes(words.vocabulary)]
+    per_word.append(_column(hash_strings(pc.utf8_lower(words.vocabulary)), _FIRST_WORD_COLUMN, FEATURES))
     text = words.text_numbers()
     repeats = np.flatnonzero((words.ids == np.roll(words.ids, 1)) & (ranges(0, words.lengths) > 0))
     rows = [text] * len(per_word) + [text[repeats]]
-    columns = [_column(hashes)[words.ids] for hashes in per_word] + [np.full(len(repeats), _REPEAT_COLUMN, np.int32)]
+    columns = [column[words.ids] for column in per_word] + [np.full(len(repeats), _REPEAT_COLUMN, np.int32)]
     counts = SparseRows.counting(np.concatenate(rows), np.concatenate(columns), len(texts))
-    shares = counts.values / (words.lengths + _PRIOR_WORDS)[counts.row_numbers()]
+    prior = np.where(counts.columns < _FIRST_WORD_COLUMN, _PRIOR_FOR_SHAPES, _PRIOR_FOR_WORDS)
+    shares = counts.values / (words.lengths[counts.row_numbers()] + prior)
     scale = np.where(counts.columns == _REPEAT_COLUMN, _REPEAT_SCALE, 1.0)
     return SparseRows(counts.offsets, counts.columns, scale * np.sqrt(shares))
 
@@ -102,5 +108,5 @@ def _shapes(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hash_rows([hash_strings(others), is_upper, length // 4]), hash_rows([marks, is_upper])
 
 
-def _column(hashes: np.ndarray) -> np.ndarray:
-    return (hashes % np.uint64(FEATURES - 1)).astype(np.int32) + 1
+def _column(hashes: np.ndarray, low: int, high: int) -> np.ndarray:
+    return (hashes % np.uint64(high - low)).astype(np.int32) + low
