@@ -30,6 +30,8 @@ def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offsets = offsets_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())
         for start, rows in zip(*runs(offsets[:-1] // CHUNK_BYTES)):
             yield batch.slice(start, rows)
+            # Arrow and NumPy allocate apart, so memory that Arrow kept for itself would add to the worker's peak.
+            pa.default_memory_pool().release_unused()
 
 
 def texts_of(rows: pa.RecordBatch) -> pa.Array:
