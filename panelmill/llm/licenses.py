@@ -78,18 +78,25 @@ def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataF
 
 
 def _pieces(known: DataFrame, min_containment: float) -> DataFrame:
-    """Tile each template. A text that holds a share of all shingles holds that share, ``needed``, of some piece."""
-    last = f"greatest(size(shingles) - {PIECE_SHINGLES}, 0)"
-    offsets = f"array_union(sequence(0, {last}, {PIECE_SHINGLES}), array({last}))"
-    tiles = known.selectExpr("*", f"explode({offsets}) AS offset")
-    piece = f"array_distinct(slice(shingles, offset + 1, {PIECE_SHINGLES}))"
-    return tiles.selectExpr(
+    """Cut each template into pieces that share no shingle, so that one missing shingle spoils only one of them.
+
+    A match holds some share of all the pieces' shingles, and so that share, ``needed``, of at least one piece. Pieces
+    of one shingle would take many bands. They are ``skipped``, unless they could make up a match by themselves.
+    """
+    offsets = f"sequence(0, greatest(size(shingles) - 1, 0), {PIECE_SHINGLES})"
+    piece = f"array_except(slice(shingles, at + 1, {PIECE_SHINGLES}), slice(shingles, 1, at))"
+    tiled = known.selectExpr(
         "template",
-        "offset",
         "size(shingles) + 1 AS template_words",
-        f"{piece} AS piece",
-        f"int(ceil(size({piece}) * {min_containment})) AS needed",
+        f"transform({offsets}, at -> struct(at AS offset, {piece} AS piece)) AS tiles",
+        "size(array_distinct(shingles)) AS total",
+        f"ceil(total * {min_containment}) AS required",
+        "size(filter(tiles, tile -> size(tile.piece) = 1)) AS singles",
+        "if(singles < required, singles, 0) AS skipped",
     )
+    pieces = tiled.selectExpr("*", "inline(tiles)").where("size(piece) > least(skipped, 1) OR total = 0")
+    needed = "int(ceil(try_divide(size(piece) * (required - skipped), total - skipped))) AS needed"
+    return pieces.selectExpr("template", "offset", "template_words", "piece", needed)
 
 
 def _windows(documents: DataFrame) -> DataFrame:

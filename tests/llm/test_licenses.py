@@ -37,6 +37,18 @@ def test_containment_is_exact_and_must_be_met_in_one_place(spark):
     assert bag(found.select("doc_id", "containment")) == bag([(1, 0.9), (2, 0.95), (3, 0.8)])
 
 
+def test_a_word_inserted_anywhere_does_not_hide_a_template(spark):
+    templates, rows, expected = [], [], []
+    for length in range(6, 16):
+        words = [f"clause{length}x{n}" for n in range(length)]
+        templates.append(Template(f"Made-Up-{length}", "restricted", " ".join(words)))
+        for at in range(1, length):
+            expected.append((len(rows), templates[-1].license, (length - 2) / (length - 1)))
+            rows.append((len(rows), " ".join([prose(at, at), *words[:at], "extra", *words[at:], prose(length, 7)])))
+    found = scan_licenses(documents(spark, rows), templates)
+    assert bag(found.select("doc_id", "license", "containment")) == bag(expected)
+
+
 def test_odd_rows_and_several_notices_without_python(large_scale):
     both = "Released under the MIT License. All rights reserved. All rights reserved."
     rows = [(1, both), (1, both), (None, f"{prose(1, 60_000)} CC BY-SA 4.0"), *odd_rows()]
