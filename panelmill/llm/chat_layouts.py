@@ -18,7 +18,7 @@ from panelmill.llm.identity import unused_name
 TURNS = "array<struct<role: string, text: string>>"
 
 # How many levels of objects and arrays are searched for field paths.
-PATH_DEPTH = 4
+PATH_DEPTH = 5
 
 
 @dataclass(frozen=True)
@@ -38,22 +38,28 @@ class Turn:
     def turns(self, record: Column) -> Column:
         """This part's canonical turns."""
         values = F.array_compact(F.array(*(_text_at(record, name) for name in self.fields)))
-        turn = _turn(F.lit(self.role), F.array_join(F.array_remove(values, ""), "\n\n"))
+        turn = _turn(F.lit(self.role), _paragraphs(values))
         return F.slice(F.array(turn), 1, F.least(F.size(values), F.lit(1)))
 
 
 @dataclass(frozen=True)
 class TurnList:
-    """An array with one object per turn. ``roles`` translates the layout's own names for the speakers."""
+    """An array with one object per turn. ``roles`` translates the layout's own names for the speakers.
+
+    With a ``part_text``, a turn's text may also be an array of objects. Their non-empty fields of that name are joined
+    with a blank line between them, and objects without one, such as images, add nothing.
+    """
 
     array: str
     role: str
     text: str
     roles: Mapping[str, str] = field(default_factory=dict)
+    part_text: str | None = None
 
     def paths(self) -> list[str]:
         """The field paths that this part reads."""
-        return [f"{self.array}[].{self.role}", f"{self.array}[].{self.text}"]
+        in_parts = [f"{self.text}[].{self.part_text}"] if self.part_text else []
+        return [f"{self.array}[].{path}" for path in (self.role, self.text, *in_parts)]
 
     def turns(self, record: Column) -> Column:
         """This part's canonical turns."""
@@ -62,9 +68,16 @@ class TurnList:
             written = role = _text_at(element, self.role)
             for own, canonical in self.roles.items():
                 role = F.when(written == own, canonical).otherwise(role)
-            return _turn(role, _text_at(element, self.text))
+            return _turn(role, self._text_of(element))
+
+        return F.transform(_array_at(record, self.array), convert)
 
-        return F.transform(F.try_variant_get(record, f"$.{self.array}", "array<variant>"), convert)
+    def _text_of(self, element: Column) -> Column:
+        whole = _text_at(element, self.text)
+        if not self.part_text:
+            return whole
+        parts = F.transform(_array_at(element, self.text), lambda part: _text_at(part, self.part_text))
+        return F.coalesce(_paragraphs(parts), whole)
 
 
 @dataclass(frozen=True)
@@ -86,6 +99,11 @@ _SYSTEM = Turn("system", ("system",))
 
 LAYOUTS = (
     Layout("messages", (_SYSTEM, TurnList("messages", "role", "content")), ("system",)),
+    Layout(
+        "message_parts",
+        (_SYSTEM, TurnList("messages", "role", "content", part_text="text")),
+        ("system", "messages[].content"),
+    ),
     Layout(
         "speakers",
         (_SYSTEM, TurnList("conversations", "from", "value", {"human": "user", "gpt": "assistant"})),
@@ -170,5 +188,13 @@ def _text_at(value: Column, path: str) -> Column:
     return F.try_variant_get(value, f"$.{path}", "string")
 
 
+def _array_at(value: Column, path: str) -> Column:
+    return F.try_variant_get(value, f"$.{path}", "array<variant>")
+
+
+def _paragraphs(texts: Column) -> Column:
+    return F.array_join(F.array_remove(texts, ""), "\n\n")
+
+
 def _turn(role: Column, text: Column) -> Column:
     return F.struct(F.coalesce(role, F.lit("")).alias("role"), F.coalesce(text, F.lit("")).alias("text"))

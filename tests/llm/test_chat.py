@@ -51,6 +51,14 @@ def test_optional_joined_and_null_fields(spark):
     ]
 
 
+def test_content_given_in_parts_is_read_as_their_texts(spark):
+    parts = [{"type": "text", "text": "Look"}, {"type": "image", "file": "a.png"}, {"type": "text", "text": "here"}]
+    asked = {"role": "user", "content": parts}
+    records = [{"messages": [asked, {"role": "assistant", "content": answer}]} for answer in ("A", [{"text": "A"}])]
+    converted = [(row.layout, row.turns and list(map(tuple, row.turns))) for row in convert(spark, records)]
+    assert converted == [("message_parts", [("user", "Look\n\nhere"), ("assistant", "A")])] * 2
+
+
 def test_fingerprint_depends_on_nested_paths_only(spark):
     same = [{"a": [{"b": 1}, {"c": 2}], "d": "x"}, {"d": None, "a": [{"c": "y", "b": False}]}]
     others = [{"a": {"b": 1, "c": 2}, "d": "x"}, {"a": [{"b": 1}], "d": "x"}]
