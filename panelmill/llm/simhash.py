@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import repeat
+from itertools import batched, repeat, zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -102,20 +102,29 @@ def _lanes_within(
     head_start = 2**digits - 1 - radius
     counters = [np.full(len(blocks), _ALL_LANES if head_start >> d & 1 else 0, np.uint64) for d in range(digits)]
     comparisons = np.arange(len(blocks))
-    for bit, plane in enumerate(planes):
-        carry = plane[blocks] ^ (probes >> np.uint64(bit) & np.uint64(1)) * _ALL_LANES
+    for bits in batched(range(len(planes)), _PLANES_BETWEEN_CHECKS):
+        carries = [planes[bit][blocks] ^ (probes >> np.uint64(bit) & np.uint64(1)) * _ALL_LANES for bit in bits]
         for digit, counter in enumerate(counters):
-            counters[digit], carry = counter ^ carry, counter & carry
-        lanes = lanes & ~carry
-        if (bit + 1) % _PLANES_BETWEEN_CHECKS == 0:
-            alive = np.flatnonzero(lanes)
-            state = (comparisons, blocks, probes, lanes, *counters)
-            comparisons, blocks, probes, lanes, *counters = (column[alive] for column in state)
-            if not len(alive):
-                break
+            counters[digit], carries = _carry_save(counter, carries)
+        lanes = lanes & ~reduce(np.bitwise_or, carries)
+        alive = np.flatnonzero(lanes)
+        state = (comparisons, blocks, probes, lanes, *counters)
+        comparisons, blocks, probes, lanes, *counters = (column[alive] for column in state)
+        if not len(alive):
+            break
     return comparisons, lanes
 
 
+def _carry_save(counter: np.ndarray, addends: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Add bits to one binary digit, two per full adder. Returns the digit, and the carries saved for the next one."""
+    carries = []
+    for first, second in zip_longest(addends[::2], addends[1::2], fillvalue=np.uint64(0)):
+        odd = first ^ second
+        carries.append(first & second | odd & counter)
+        counter = counter ^ odd
+    return counter, carries
+
+
 def _bits(words: np.ndarray) -> np.ndarray:
     return np.unpackbits(words.view(np.uint8), bitorder="little").reshape(-1, 64)
 
