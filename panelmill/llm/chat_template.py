@@ -7,6 +7,7 @@ A turn is ``<|im_start|>role``, a line break, its text, ``<|im_end|>`` and a lin
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +18,6 @@ TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 
 _OPENER, _ESCAPED_OPENER, _ESCAPED_LINE_BREAK = "<|", "<|\\", "<|n"
 
-_NO_SPANS = "array<struct<start: int, length: int, byte_start: int, byte_length: int>>"
-
 
 def format_chats(conversations: DataFrame, trained_role: str = "assistant") -> DataFrame:
     """Add the ``formatted`` text of each row's ``turns``, and ``loss_spans``: where the texts of one role lie in it.
@@ -35,18 +34,10 @@ def format_chats(conversations: DataFrame, trained_role: str = "assistant") -> D
         trained = turn.role.eqNullSafe(trained_role)
         return F.struct(header.alias("header"), _escape(turn.text).alias("body"), trained.alias("trained"))
 
-    def advance(so_far: Column, turn: Column) -> Column:
-        start, byte_start = so_far.characters + F.length(turn.header), so_far.bytes + F.octet_length(turn.header)
-        length, byte_length = F.length(turn.body), F.octet_length(turn.body)
-        span = F.array(F.struct(start, length, byte_start, byte_length)).cast(_NO_SPANS)
-        spans = F.when(turn.trained, F.concat(so_far.spans, span)).otherwise(so_far.spans)
-        return _progress(start + length + len(TURN_END), byte_start + byte_length + len(TURN_END), spans)
-
     parts = unused_name(conversations, "parts")
     formatted = F.array_join(F.transform(parts, lambda turn: F.concat(turn.header, turn.body, F.lit(TURN_END))), "")
-    spans = F.aggregate(parts, _progress(F.lit(0), F.lit(0), F.array().cast(_NO_SPANS)), advance).spans
     rendered = conversations.withColumn(parts, F.transform("turns", render))
-    return rendered.withColumns({"formatted": formatted, "loss_spans": spans}).drop(parts)
+    return rendered.withColumns({"formatted": formatted, "loss_spans": _loss_spans(F.col(parts))}).drop(parts)
 
 
 def parse_turns(formatted: Column) -> Column:
@@ -87,8 +78,37 @@ def audit_columns() -> list[Column]:
     ]
 
 
-def _progress(characters: Column, size: Column, spans: Column) -> Column:
-    return F.struct(characters.alias("characters"), size.alias("bytes"), spans.alias("spans"))
+def _loss_spans(parts: Column) -> Column:
+    """Where the body of each trained turn lies once all rendered turns are joined."""
+
+    def ends(measure: Callable[[Column], Column]) -> Column:
+        sizes = F.transform(parts, lambda turn: measure(turn.header) + measure(turn.body) + len(TURN_END))
+        return _running_totals(sizes)
+
+    def span(placed: Column) -> Column:
+        length, byte_length = F.length(placed.turn.body), F.octet_length(placed.turn.body)
+        return F.struct(
+            (placed.end - len(TURN_END) - length).alias("start"),
+            length.alias("length"),
+            (placed.byte_end - len(TURN_END) - byte_length).alias("byte_start"),
+            byte_length.alias("byte_length"),
+        )
+
+    turns = F.arrays_zip(parts.alias("turn"), ends(F.length).alias("end"), ends(F.octet_length).alias("byte_end"))
+    return F.transform(F.filter(turns, lambda placed: placed.turn.trained), span)
+
+
+def _running_totals(sizes: Column) -> Column:
+    """Each size plus all before it, in passes that double the sums' reach.
+
+    Appending one total at a time would copy the array for every element, which is quadratic in a long conversation.
+    """
+
+    def widen(totals: Column, reach: Column) -> Column:
+        return F.transform(totals, lambda total, place: total + F.coalesce(F.get(totals, place - reach), F.lit(0)))
+
+    passes = F.sequence(F.lit(0), F.log2(F.greatest(F.size(sizes), F.lit(1))).cast("int"))
+    return F.aggregate(F.transform(passes, lambda number: F.pow(2, number).cast("int")), sizes, widen)
 
 
 def _escape(text: Column) -> Column:

@@ -106,6 +106,14 @@ def test_hostile_texts_and_roles_survive_the_round_trip(spark):
         assert under_mask == [text.replace("<|", "<|\\") for text in trained]
 
 
+def test_a_very_long_conversation_is_masked_whole(spark):
+    role = "if(id % 2 = 0, 'user', 'assistant') AS role"
+    rows = spark.range(100_000).selectExpr("1 AS conv_id", "id AS turn", role, "concat('é ', id) AS text")
+    audited = format_chats(gather_turns(rows)).select(*audit_columns()).first()
+    trained = "".join(f"é {turn}" for turn in range(1, 100_000, 2))
+    assert (audited.n_turns, audited.loss_sha256) == (100_000, sha256(trained.encode()).hexdigest())
+
+
 def test_nulls_and_no_rows(spark):
     rows = format_chats(conversations(spark, [None, [], [(None, "Q"), ("assistant", None)]])).collect()
     with_holes = "<|im_start|>\nQ<|im_end|>\n<|im_start|>assistant\n<|im_end|>\n"
