@@ -4,6 +4,9 @@ Items are grouped into a few window sizes. Windows of those sizes, at every word
 hashed as in ``edit_distance``, with as many walks as the target recall needs. Each collision with an item is checked
 by the exact edit distance to the whole item. Windows with too few of the benchmark's word pairs to be within that
 distance of any item are skipped beforehand, which loses nothing.
+
+A copy at either end of a text, or in a text shorter than the window, may have no window that lines up with it. So the
+ends are compared exactly with every item of which they hold enough word pairs.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelmill.llm.arrays import offsets_of, ranges
+from panelmill.llm.arrays import offsets_of, ranges, runs
 from panelmill.llm.edit_distance import KEYS_PER_WALK, infix_distance, lsh_keys, walks_for_recall
 from panelmill.llm.identity import ROW_KEY, unused_name
 from panelmill.llm.texts import Words, chunks, texts_of
@@ -36,6 +39,7 @@ _WINDOW_SIZES = (1, 2, 3, 4, 5, 6, 8, 10, 12, 15, 19, 24, 30, 38, 48, 60, 75, 95
 
 _PAIR_FILTER_BITS = 22
 _WORDS_EMBEDDED_AT_ONCE = 1 << 19
+_PAIRS_COUNTED_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -67,12 +71,24 @@ class _SizeClass(NamedTuple):
     windows: np.ndarray
 
 
+class _PairIndex(NamedTuple):
+    """The items' distinct word pairs as sorted keys and their items, and per item its length and the pairs a copy keeps.
+
+    A key holds the pair's slot, and in its low 32 bits the number of pairs in the longest possible copy of the item.
+    """
+
+    keys: np.ndarray
+    items: np.ndarray
+    lengths: np.ndarray
+    needed: np.ndarray
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
     """One row for each document and each item of the benchmark (``item_id``, ``text``) that it holds.
 
     Columns: ``doc_id``, ``item_id``, ``item_words``, the least ``edit_distance`` in words, and the ``end_word`` of the
-    first stretch at that distance. Case, punctuation and white space are ignored. No match is false, and no exact
-    copy is missed.
+    first stretch at that distance. Case, punctuation and white space are ignored. No match is false. No exact
+    copy is missed, nor an edited one that begins or ends a text, however short the text is.
 
     Null and empty texts match nothing. Repeated documents are each reported, and repeated items once. Null ids are
     reported as null. Other columns are ignored.
@@ -114,15 +130,19 @@ def _search(texts: DataFrame, ids: list[int], items: list[np.ndarray], settings:
     for item in items:
         known_pairs[_pair_slots(item)] = True
     classes = [tuple(size_class) for size_class in _index(items, settings)]
-    shared = texts.sparkSession.sparkContext.broadcast((pa.array(ids, pa.int64()), items, known_pairs, classes))
+    by_pair = tuple(_pair_index(items, settings))
+    shared = texts.sparkSession.sparkContext.broadcast(
+        (pa.array(ids, pa.int64()), items, known_pairs, classes, by_pair)
+    )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        item_ids, item_words, pairs, indexed = shared.value
+        item_ids, item_words, pairs, indexed, paired = shared.value
         for rows in chunks(batches):
             words = Words.of(texts_of(rows)).folded()
             hashes = words.hashes()
             known_before = offsets_of(pairs[_pair_slots(hashes)])
             collisions = [_collisions(words, hashes, known_before, _SizeClass(*fields)) for fields in indexed]
+            collisions.append(_end_candidates(words, hashes, pairs, _PairIndex(*paired)))
             verified = _verify(np.concatenate(collisions), words, hashes, item_words, settings)
             text, item, *figures = np.array(list(verified), np.int64).reshape(-1, 5).T
             columns = [rows["doc_id"].take(text), rows["row_key"].take(text), item_ids.take(item), *figures]
@@ -172,6 +192,40 @@ def _collisions(words: Words, hashes: np.ndarray, known_before: np.ndarray, inde
     return np.concatenate(found)
 
 
+def _pair_index(items: list[np.ndarray], settings: LeakSettings) -> _PairIndex:
+    lengths, allowed = np.array([(len(item), settings.allowed_edits(len(item))) for item in items]).T
+    slots = [np.unique(_pair_slots(item)) for item in items]
+    owners = np.repeat(np.arange(len(items)), [len(own) for own in slots])
+    keys = np.concatenate(slots) << 32 | (lengths + allowed - 1)[owners]
+    order = np.argsort(keys)
+    return _PairIndex(keys[order], owners[order], lengths, lengths - 1 - 2 * allowed)
+
+
+def _end_candidates(words: Words, hashes: np.ndarray, known_pairs: np.ndarray, indexed: _PairIndex) -> np.ndarray:
+    """Rows like those of ``_collisions`` for both ends of a text, if they hold as many pairs as a copy must keep."""
+    slots = _pair_slots(hashes)
+    places = np.flatnonzero(known_pairs[slots])
+    texts = np.searchsorted(words.offsets, places, "right") - 1
+    # The pairs between this one and the nearer end of its text, or -1 if it spans two texts.
+    depths = np.minimum(places - words.offsets[texts], words.offsets[texts + 1] - places - 2)
+    near = np.flatnonzero((depths >= 0) & (depths < (indexed.keys & 2**32 - 1).max(initial=0)))
+    texts, asked = texts[near], slots[places[near]]
+    first = np.searchsorted(indexed.keys, asked << 32 | depths[near], "right")
+    counts = np.searchsorted(indexed.keys, asked + 1 << 32) - first
+
+    # So many edits may be allowed that a copy keeps no pair. Such an item is compared with every text.
+    found = [(np.flatnonzero(words.lengths)[:, None] << 32 | np.flatnonzero(indexed.needed <= 0)).ravel()]
+    before_text = offsets_of(counts)[np.repeat(*runs(texts))]
+    for start, length in zip(*runs(before_text // _PAIRS_COUNTED_AT_ONCE)):
+        batch = slice(start, start + length)
+        hits = np.repeat(texts[batch], counts[batch]) << 32 | indexed.items[ranges(first[batch], counts[batch])]
+        hits, shared = np.unique(hits, return_counts=True)
+        found.append(hits[shared >= indexed.needed[hits & 2**32 - 1]])
+    text, item = np.divmod(np.concatenate(found), 1 << 32)
+    starts = (words.offsets[text], words.offsets[text + 1] - indexed.lengths[item])
+    return np.concatenate([np.column_stack([text, item, start]) for start in starts])
+
+
 def _verify(
     collisions: np.ndarray, words: Words, hashes: np.ndarray, items: list[np.ndarray], settings: LeakSettings
 ) -> Iterator[tuple[int, int, int, int, int]]:

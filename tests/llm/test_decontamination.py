@@ -64,6 +64,30 @@ def test_copies_at_the_edit_limit_reach_the_recall_with_exact_distances(spark, w
     assert 400 <= len(expected) < 500 and len(found) >= 0.98 * len(expected)
 
 
+@pytest.mark.parametrize(("before", "after"), [(0, 0), (200, 0), (0, 200)])
+def test_no_shortened_copy_is_missed_alone_or_at_either_end_of_a_text(spark, before, after):
+    choose = random.Random(5)
+    items = [(n, prose(n, length)) for n, length in enumerate([5, 6, 10, 15, 24, 30, 50, 59, 130])]
+    rows, expected = [], []
+    for item_id, text in items:
+        words = text.split()
+        for deleted in range(1, len(words) // 5 + 1):
+            scattered = [words[at] for at in sorted(choose.sample(range(len(words)), len(words) - deleted))]
+            for copy in (scattered, words[deleted:], words[:-deleted]):
+                whole = [*prose(100, before).split(), *copy, *prose(101, after).split()]
+                expected.append((len(rows), item_id, len(words), *table_distance(words, whole)))
+                rows.append((len(rows), " ".join(whole)))
+    corpus, benchmark = documents(spark, rows), documents(spark, items, "item_id")
+    found = find_leaks(corpus, benchmark).collect()
+    assert len(found) == len(expected) and bag(found) == bag(expected)
+    assert drop_contaminated(corpus, benchmark).count() == 0
+
+
+def test_a_short_copy_is_found_even_if_the_edits_break_all_its_word_pairs(spark):
+    rows, items = documents(spark, [(1, "a c e"), (2, "a e"), (3, "")]), documents(spark, [(7, "a b c d e")], "item_id")
+    assert bag(find_leaks(rows, items, LeakSettings(edit_rate=0.4))) == bag([(1, 7, 5, 2, 3)])
+
+
 def test_odd_rows_and_changed_case_and_punctuation(large_scale):
     item = prose(1, 30)
     listed = [(1, item), (1, item), (None, prose(2, 8)), (3, None), (4, ""), (5, "one")]
