@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelmill.llm.identity import ROW_KEY
@@ -140,11 +140,13 @@ def _verified(regions: DataFrame, min_containment: float) -> DataFrame:
 
 
 def _best_matches(matches: DataFrame) -> DataFrame:
-    """A text's best match per licence, unless a better one overlaps it. A text has no more of them than licences."""
-    best = F.expr("max(struct(containment, -start_word AS earliness, start_word, end_word)) AS best")
-    per_license = matches.groupBy("doc_id", "row_key", "license", "category").agg(best)
-    found = F.expr("collect_list(struct(license, category, best.containment, best.start_word, best.end_word)) AS found")
-    overlaps = "other.start_word < own.end_word AND own.start_word < other.end_word"
-    beats = f"other.containment > own.containment AND {overlaps}"
-    unbeaten = f"inline(filter(found, own -> NOT exists(found, other -> {beats})))"
-    return per_license.groupBy("doc_id", "row_key").agg(found).selectExpr("doc_id", unbeaten).drop("end_word")
+    """A text's best match per licence, among those that no better one overlaps.
+
+    Overlaps are found word by word, so that a text with many notices doesn't have them all compared in pairs.
+    """
+    keys, match = ["doc_id", "row_key", "license", "category"], ["containment", "start_word", "end_word"]
+    covered = matches.selectExpr(*keys, *match, "explode(sequence(start_word, end_word - 1)) AS word")
+    rivalled = covered.withColumn("rival", F.max("containment").over(Window.partitionBy("doc_id", "row_key", "word")))
+    unbeaten = rivalled.groupBy(*keys, *match).agg(F.max("rival").alias("rival")).where("rival <= containment")
+    best = unbeaten.groupBy(*keys).agg(F.expr("max(struct(containment, -start_word AS earliness, start_word)) AS best"))
+    return best.select("doc_id", "license", "category", "best.containment", "best.start_word")

@@ -49,6 +49,16 @@ def test_a_word_inserted_anywhere_does_not_hide_a_template(spark):
     assert bag(found.select("doc_id", "license", "containment")) == bag(expected)
 
 
+def test_a_licence_beaten_in_one_place_is_still_reported_from_another(spark):
+    # Notices made up for the test.
+    exact = "licensed under the GNU General Public License, version 3"
+    reworded = "distributed under the GNU General Public License, version 2"
+    notices = [(exact, reworded), (reworded, exact), (exact, exact)]
+    rows = [(n, f"{first} {prose(n, 100)} {second}") for n, (first, second) in enumerate(notices)]
+    expected = [(0, "GPL-3.0", 1.0, 0), (0, "GPL-2.0", 7 / 8, 110), (1, "GPL-2.0", 7 / 8, 1), (1, "GPL-3.0", 1.0, 109)]
+    assert bag(scan_licenses(documents(spark, rows)).drop("category")) == bag([*expected, (2, "GPL-3.0", 1.0, 0)])
+
+
 def test_odd_rows_and_several_notices_without_python(large_scale):
     both = "Released under the MIT License. All rights reserved. All rights reserved."
     rows = [(1, both), (1, both), (None, f"{prose(1, 60_000)} CC BY-SA 4.0"), *odd_rows()]
