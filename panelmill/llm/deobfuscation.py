@@ -9,14 +9,15 @@ are independent, and all those of a chunk are decoded side by side.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 from string import ascii_lowercase
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from panelmill.llm.arrays import offsets_of, ranges, runs
+from panelmill.llm.arrays import offsets_of, runs
 from panelmill.llm.texts import chunks, texts_of
 
 # The letters that a character may stand for.
@@ -38,11 +39,20 @@ _SYMBOL_BITS, _CONTEXT = 5, 3
 _STATES = 1 << _SYMBOL_BITS * _CONTEXT
 _GRAMS = _STATES << _SYMBOL_BITS
 
-# A stretch that stays ambiguous for longer is decoded in parts of this length.
-_LONGEST_STRETCH = 128
+# A stretch that stays ambiguous for longer is walked in parts of this length, each going on from the last one's paths.
+_STEPS_AT_ONCE = 128
 _CHARACTERS_AT_ONCE = 1 << 17
 
 
+class _Paths(NamedTuple):
+    """Unfinished paths: the place that each reads next, where its stretch ends, its last three symbols and its cost."""
+
+    place: np.ndarray
+    stop: np.ndarray
+    state: np.ndarray
+    cost: np.ndarray
+
+
 def train_character_model(documents: DataFrame) -> np.ndarray:
     """The cost in nats of each symbol after each three others, by Witten-Bell interpolation of counts over all texts.
 
@@ -69,9 +79,9 @@ def restore(texts: pa.Array, model: np.ndarray) -> pa.Array:
     ambiguous = np.flatnonzero((letters[0] > 0)[points] | np.isfinite(drop_costs))
     heads, counts = runs(np.cumsum(np.diff(ambiguous, prepend=0) > _CONTEXT))
     first, end = ambiguous[heads], ambiguous[heads + counts - 1] + _CONTEXT + 1
-    parts = -((first - end) // _LONGEST_STRETCH)
-    first = np.repeat(first, parts) + ranges(0, parts) * _LONGEST_STRETCH
-    end = np.minimum(np.repeat(end, parts), first + _LONGEST_STRETCH)
+    # A batch takes as many steps as its longest stretch, so long stretches go together.
+    order = np.argsort((end - first) // _STEPS_AT_ONCE, kind="stable")
+    first, end = first[order], end[order]
 
     readings = points.astype(np.int32)
     for start, length in zip(*runs(offsets_of(end - first)[:-1] // _CHARACTERS_AT_ONCE)):
@@ -114,13 +124,44 @@ def _viterbi(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The best path through each stretch, backwards: places, and the code points read there, -1 for none.
 
-    A path's state is its last three symbols. Of the paths that reach one state of one stretch, the cheapest goes on.
+    To save memory, each part after the first keeps only the paths that enter it, and is walked again on the way back.
     """
-    place, stop, cost, state = first, end, np.zeros(len(first), np.float32), np.zeros(len(first), np.int64)
+    lattice = (points, symbols, letters, drop_costs, model)
+    state = np.zeros(len(first), np.int64)
     for back in range(_CONTEXT, 0, -1):
         state = state << _SYMBOL_BITS | symbols[first - back]
+    opening, alive = _advance(_Paths(first, end, state, np.zeros(len(first), np.float32)), *lattice)
+    entering = []
+    while len(alive.place):
+        entering.append(alive)
+        _, alive = _advance(alive, *lattice)
+
+    paths = np.empty(0, np.int64)
+    for steps in chain((_advance(part, *lattice)[0] for part in reversed(entering)), [opening]):
+        for place, reading, parent, unfinished in reversed(steps):
+            paths = np.append(paths, np.arange(unfinished, len(place)))
+            yield place[paths], reading[paths]
+            paths = parent[paths]
+
+
+def _advance(
+    entering: _Paths,
+    points: np.ndarray,
+    symbols: np.ndarray,
+    letters: np.ndarray,
+    drop_costs: np.ndarray,
+    model: np.ndarray,
+) -> tuple[list[tuple[np.ndarray, np.ndarray, np.ndarray, int]], _Paths]:
+    """Walk one part. Returns each step's places, readings, parents and number of unfinished paths, and the paths left.
+
+    A path's state is its last three symbols. Of the paths that reach one state of one stretch, the cheapest goes on.
+    """
+    place, stop, state, cost = entering
+    # Only differences within a stretch matter, and ever larger sums would round them away.
+    heads, counts = runs(place)
+    cost = cost - np.repeat(np.minimum.reduceat(cost, heads), counts)
     steps = []
-    while len(place):
+    while len(place) and len(steps) < _STEPS_AT_ONCE:
         written = points[place]
         literal_cost = np.float32(SYMBOL_COST) * (symbols[place] == _SYMBOL)
         arcs = [(np.arange(len(place)), written.astype(np.int32), symbols[place], literal_cost)]
@@ -141,12 +182,7 @@ def _viterbi(
         alive = best[: np.count_nonzero(going_on)]
         steps.append((place[best], reading[best], parent[best], len(alive)))
         place, stop, state, cost = place[alive] + 1, stop[alive], state[alive], cost[alive]
-
-    paths = np.empty(0, np.int64)
-    for place, reading, parent, unfinished in reversed(steps):
-        paths = np.append(paths, np.arange(unfinished, len(place)))
-        yield place[paths], reading[paths]
-        paths = parent[paths]
+    return steps, _Paths(place, stop, state, cost)
 
 
 def _cheapest(keys: np.ndarray, costs: np.ndarray) -> np.ndarray:

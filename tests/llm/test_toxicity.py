@@ -61,6 +61,22 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model):
         assert costs[restored] == pytest.approx(min(costs.values()), abs=1e-3)
 
 
+def test_a_long_disguised_stretch_reads_the_same_all_along(model):
+    # Spaced-out insults, made up for the test.
+    phrase = " ".join("stup1d1d10tw0rthl3$$m0r0n") + " "
+    counts = [2, 3, 7, 60, 400]
+    once, twice, *restored = restore(pa.array([phrase * count for count in [1, *counts]]), model.characters).to_pylist()
+    middle = len(once) // 2
+    period = twice[middle : middle + len(twice) - len(once)]
+    assert restored == [once[:middle] + period * (count - 1) + once[middle:] for count in counts[1:]]
+
+
+@pytest.mark.parametrize("steps", [1, 2, 5])
+def test_paths_carried_from_part_to_part_end_in_the_cheapest(model, monkeypatch, steps):
+    monkeypatch.setattr(deobfuscation, "_STEPS_AT_ONCE", steps)
+    test_viterbi_finds_the_cheapest_of_all_paths(model)
+
+
 def test_disguised_insults_are_restored_and_flagged(spark, model):
     rows = [(n, f"The {written} of that {written} is {written} and") for n, written in enumerate(DISGUISES)]
     scored = score_toxicity(documents(spark, rows), model).collect()
