@@ -20,16 +20,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelmill.llm.arrays import offsets_of, ranges, runs
+from panelmill.llm.arrays import as_lists, flatten, offsets_of, ranges, runs
+from panelmill.llm.blocks import by_shard, shard_count
 from panelmill.llm.edit_distance import KEYS_PER_WALK, infix_distance, lsh_keys, walks_for_recall
+from panelmill.llm.hash_arrays import distribute, map_arrays, write_arrays
 from panelmill.llm.identity import ROW_KEY, unused_name
 from panelmill.llm.texts import Words, chunks, texts_of
+from panelmill.operators.ordering import bucket_offsets
 from panelmill.operators.skew import skew_join
+from panelmill.sources.files import make_folder
 from panelmill.sources.literals import literal_table
-from panelmill.sources.scratch import materialize
+from panelmill.sources.scratch import materialize, scratch_folder
 
 _LEAKS = "doc_id bigint, row_key string, item_id bigint, item_words bigint, edit_distance bigint, end_word bigint"
 
@@ -37,6 +41,7 @@ _LEAKS = "doc_id bigint, row_key string, item_id bigint, item_words bigint, edit
 # size that fits into it.
 _WINDOW_SIZES = (1, 2, 3, 4, 5, 6, 8, 10, 12, 15, 19, 24, 30, 38, 48, 60, 75, 95, 120)
 
+_ITEM_BUCKETS = 1024
 _PAIR_FILTER_BITS = 22
 _WORDS_EMBEDDED_AT_ONCE = 1 << 19
 _PAIRS_COUNTED_AT_ONCE = 1 << 20
@@ -52,7 +57,7 @@ class LeakSettings:
     recall: float = 0.99
     # Shorter items are ignored, because clean texts hold them by chance.
     min_item_words: int = 5
-    # The benchmark is indexed and broadcast in blocks of this many words, each with its own pass over the corpus.
+    # The benchmark is indexed in blocks of this many words, each with its own pass over the corpus.
     words_per_index: int = 250_000
 
     def allowed_edits(self, item_words: int) -> int:
@@ -72,7 +77,7 @@ class _SizeClass(NamedTuple):
 
 
 class _PairIndex(NamedTuple):
-    """The items' distinct word pairs as sorted keys and their items, and per item its length and the pairs a copy keeps.
+    """The items' distinct word pairs as sorted keys and their items; per item, its length and the pairs a copy keeps.
 
     A key holds the pair's slot, and in its low 32 bits the number of pairs in the longest possible copy of the item.
     """
@@ -105,44 +110,83 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, settings: Leak
 
 def _leaks(documents: DataFrame, benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", f"{ROW_KEY} AS row_key", "text")
-    passes = [_search(texts, ids, items, settings) for ids, items in _item_blocks(benchmark, settings)]
+    passes = [_search(texts, address, settings) for address in _index_blocks(benchmark, settings)]
     return reduce(DataFrame.unionByName, passes, literal_table(documents.sparkSession, [], _LEAKS))
 
 
-def _item_blocks(benchmark: DataFrame, settings: LeakSettings) -> Iterator[tuple[list[int], list[np.ndarray]]]:
-    """The items' ids and word hashes, ``words_per_index`` words and the rest of one item at a time."""
-    ids, items, words = [], [], 0
-    for item_id, text in benchmark.select("item_id", "text").dropna(subset="text").distinct().toLocalIterator():
-        hashes = Words.of(pa.array([text])).folded().hashes()
-        if len(hashes) >= max(1, settings.min_item_words):
-            ids.append(item_id)
-            items.append(hashes)
-            words += len(hashes)
-        if words >= settings.words_per_index:
-            yield ids, items
-            ids, items, words = [], [], 0
-    if items:
-        yield ids, items
-
-
-def _search(texts: DataFrame, ids: list[int], items: list[np.ndarray], settings: LeakSettings) -> DataFrame:
-    known_pairs = np.zeros(1 << _PAIR_FILTER_BITS, bool)
-    for item in items:
-        known_pairs[_pair_slots(item)] = True
-    classes = [tuple(size_class) for size_class in _index(items, settings)]
-    by_pair = tuple(_pair_index(items, settings))
-    shared = texts.sparkSession.sparkContext.broadcast(
-        (pa.array(ids, pa.int64()), items, known_pairs, classes, by_pair)
-    )
+def _hashed_items(benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
+    """The ``item_id``, number of ``words`` and word ``hashes`` of each distinct item that is long enough."""
 
+    def hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in chunks(batches):
+            words = Words.of(texts_of(rows)).folded()
+            hashes = as_lists(words.hashes().view(np.int64), words.offsets)
+            yield pa.record_batch({"item_id": rows["item_id"], "words": words.lengths, "hashes": hashes})
+
+    items = benchmark.selectExpr("bigint(item_id) AS item_id", "text").distinct()
+    hashed = items.mapInArrow(hash_words, "item_id bigint, words bigint, hashes array<bigint>")
+    return materialize(hashed.where(F.col("words") >= max(1, settings.min_item_words)), "benchmark-items")
+
+
+def _index_blocks(benchmark: DataFrame, settings: LeakSettings) -> list[str]:
+    """Have tasks index ``words_per_index`` words and the rest of one item each. Returns their files' addresses."""
+    spark = benchmark.sparkSession
+    folder = make_folder(spark, scratch_folder(spark, "benchmark-index"))
+    bucket = F.pmod(F.xxhash64("item_id", "hashes"), _ITEM_BUCKETS)
+    items = _hashed_items(benchmark, settings).withColumn("bucket", bucket)
+    placed = items.join(F.broadcast(bucket_offsets(items, [], "bucket", "words")), "bucket")
+    so_far = Window.partitionBy("bucket").orderBy("item_id", "hashes").rowsBetween(Window.unboundedPreceding, 0)
+    words_before = F.col("rows_before") + F.sum("words").over(so_far) - F.col("words")
+    blocks = placed.select("item_id", "hashes", (words_before / settings.words_per_index).cast("int").alias("shard"))
+
+    def write(block: pa.Table) -> pa.Table:
+        return pa.table({"address": [_write_block(folder, block, settings)]})
+
+    shards = shard_count(items.agg(F.sum("words")).first()[0] or 0, settings.words_per_index)
+    addresses = [address for (address,) in by_shard(blocks, shards).applyInArrow(write, "address string").collect()]
+    distribute(spark, addresses)
+    return addresses
+
+
+def _write_block(folder: str, block: pa.Table, settings: LeakSettings) -> str:
+    hashes, offsets = flatten(block["hashes"])
+    items = np.split(hashes.view(np.uint64), offsets[1:-1])
+    classes = list(_index(items, settings))
+    arrays = {
+        "ids": block["item_id"].fill_null(0).to_numpy(),
+        "null_ids": block["item_id"].is_null().to_numpy().view(np.uint8),
+        "hashes": hashes.view(np.uint64),
+        "offsets": offsets,
+        "sizes": np.array([size_class.size for size_class in classes]),
+        **{f"pair_{name}": array for name, array in _pair_index(items, settings)._asdict().items()},
+    }
+    for size_class in classes:
+        arrays |= {f"{name}_{size_class.size}": np.ravel(value) for name, value in size_class._asdict().items()}
+    return write_arrays(folder, arrays)
+
+
+def _size_classes(block: dict[str, np.ndarray]) -> Iterator[_SizeClass]:
+    for size in block["sizes"].tolist():
+        _, edits, items, offsets, *per_walk = (block[f"{name}_{size}"] for name in _SizeClass._fields)
+        keys, windows = (array.reshape(-1, len(items) * KEYS_PER_WALK) for array in per_walk)
+        yield _SizeClass(size, edits.item(), items, offsets, keys, windows)
+
+
+def _search(texts: DataFrame, address: str, settings: LeakSettings) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        item_ids, item_words, pairs, indexed, paired = shared.value
+        block = map_arrays(address)
+        item_ids = pa.array(block["ids"], mask=block["null_ids"].view(bool))
+        item_words = np.split(block["hashes"], block["offsets"][1:-1])
+        classes = list(_size_classes(block))
+        by_pair = _PairIndex(*(block[f"pair_{name}"] for name in _PairIndex._fields))
+        known_pairs = np.zeros(1 << _PAIR_FILTER_BITS, bool)
+        known_pairs[by_pair.keys >> 32] = True
         for rows in chunks(batches):
             words = Words.of(texts_of(rows)).folded()
             hashes = words.hashes()
-            known_before = offsets_of(pairs[_pair_slots(hashes)])
-            collisions = [_collisions(words, hashes, known_before, _SizeClass(*fields)) for fields in indexed]
-            collisions.append(_end_candidates(words, hashes, pairs, _PairIndex(*paired)))
+            known_before = offsets_of(known_pairs[_pair_slots(hashes)])
+            collisions = [_collisions(words, hashes, known_before, size_class) for size_class in classes]
+            collisions.append(_end_candidates(words, hashes, known_pairs, by_pair))
             verified = _verify(np.concatenate(collisions), words, hashes, item_words, settings)
             text, item, *figures = np.array(list(verified), np.int64).reshape(-1, 5).T
             columns = [rows["doc_id"].take(text), rows["row_key"].take(text), item_ids.take(item), *figures]

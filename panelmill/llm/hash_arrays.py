@@ -51,6 +51,21 @@ def write_shard(folder: str, hashes: np.ndarray, counts: np.ndarray, stored_bits
     return address
 
 
+def write_arrays(folder: str, arrays: dict[str, np.ndarray]) -> str:
+    """Write any flat arrays to a new file that is distributed and mapped like a shard, and return its address."""
+    row = pa.record_batch({name: as_lists(array, np.array([0, len(array)])) for name, array in arrays.items()})
+    address = f"{folder}/{uuid.uuid4().hex}.arrow"
+    system, path = _file_system(address)
+    with system.open_output_stream(path) as stream, pa.ipc.new_file(stream, row.schema) as writer:
+        writer.write_batch(row)
+    return address
+
+
+def map_arrays(address: str) -> dict[str, np.ndarray]:
+    """The arrays that ``write_arrays`` wrote, read-only."""
+    return _map_shard(address)
+
+
 def distribute(spark: SparkSession, addresses: Sequence[str | None]) -> None:
     """Only a mounted file can be mapped, so have Spark fetch the shards of any other store to the executors."""
     for address in addresses:

@@ -101,6 +101,24 @@ def test_odd_rows_and_changed_case_and_punctuation(large_scale):
     assert bag(drop_contaminated(rows, items)) == bag((*row, "mine") for row in [*halves, *odd_rows()])
 
 
+def test_items_are_indexed_in_blocks_without_leaving_the_executors(spark, monkeypatch):
+    rows = [(n, prose(n, 20)) for n in range(100)]
+    corpus, benchmark = documents(spark, rows), documents(spark, rows, "item_id")
+    collect, fetched = type(benchmark).collect, []
+
+    def recorded(frame):
+        result = collect(frame)
+        fetched.append(len(result))
+        return result
+
+    with monkeypatch.context() as patch:
+        for action in ("collect", "toLocalIterator", "toArrow", "toPandas"):
+            patch.setattr(type(benchmark), action, recorded)
+        leaks = find_leaks(corpus, benchmark, LeakSettings(words_per_index=500))
+    assert max(fetched) == 100 * 20 // 500
+    assert bag(leaks) == bag((n, n, 20, 0, 20) for n in range(100))
+
+
 def test_no_documents_no_words_or_no_items(spark):
     items = documents(spark, [(1, prose(1, 20))], "item_id")
     assert find_leaks(documents(spark, []), items).collect() == []
