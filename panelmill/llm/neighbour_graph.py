@@ -1,35 +1,47 @@
 """A nearest-neighbour graph by NN-descent (Dong, Charikar and Li, WWW 2011), with nearness as the inner product.
 
-A neighbour of a neighbour is likely a neighbour. Each pass joins the graph's edges, in both directions, to the
-vectors at their ends, compares the vectors that meet at the same node, and merges the better pairs into the graph.
+A neighbour of a neighbour is likely a neighbour. Each pass groups the graph's edges, in both directions, by the node
+where they meet, compares the vectors at their other ends, and sends the better pairs to their nodes to be merged.
+Edges and pairs are shuffled as packed node numbers. Vectors are written once, and tasks look up those that they need.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelmill.llm.arrays import as_lists, flatten, offsets_of, ranges, runs
-from panelmill.llm.blocks import settle, shard_count
+from panelmill.llm.arrays import as_lists, hash_rows, mix, offsets_of, ranges, runs
+from panelmill.llm.blocks import BLOCKS, by_shard, deal, gather, settle, shard_count
+from panelmill.llm.hash_arrays import distribute, write_arrays
+from panelmill.llm.mapped_nodes import MappedNodes, NodeFiles, node_folder, store_vectors
+from panelmill.sources.scratch import scratch_relay
 
 log = logging.getLogger(__name__)
 
-_LISTS = "vec_id bigint, neighbours array<bigint>, scores array<double>"
+# Between passes, a row has a block of edges in one direction, or the address of a shard's floors and its gain.
+_EDGES = f"{BLOCKS}, inward boolean, floors string, gained bigint"
+_EDGE_SCHEMA = pa.schema(
+    {"shard": pa.int32(), "block": pa.binary(), "inward": pa.bool_(), "floors": pa.string(), "gained": pa.int64()}
+)
 
-_NODES_PER_BLOCK = 4096
-_NEIGHBOURHOODS_AT_ONCE = 128
-_PENDING_PAIRS = 1 << 20
+_NODES_PER_SHARD = 16_384
+_SCORES_AT_ONCE = 1 << 18
+_PENDING_PAIRS = 1 << 19
 
-# The first graph comes from this many random groupings of the nodes.
-_RANDOM_GROUPINGS = 2
+# The first graph comes from this many random groupings of the nodes, into groups of this many times the degree.
+_RANDOM_GROUPINGS, _GROUP_DEGREES = 2, 32
 
-# Each node keeps this many of its first, random neighbours, so that a search can get from any cluster to any other.
+# Each node gets this many random neighbours, so that a search can get from any cluster to any other.
 _LONG_LINKS = 4
 
+# Columns of equal length: a node, another node, and their score.
+Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
     """``vec_id`` and ``embedding`` of the rows that have an id and a finite, non-zero vector without nulls.
@@ -47,111 +59,208 @@ def build_graph(embeddings: DataFrame, degree: int = 32, min_change: float = 0.0
     Passes go on until one replaces less than ``min_change`` of the edges; if ``max_passes`` end them first, a warning
     says so. A vector shorter than another counts as padded with zeros. No vectors give an empty graph.
     """
+    spark = embeddings.sparkSession
     vectors = settle(usable_vectors(embeddings), "vectors")
-    nodes = vectors.count()
-    blocks = block_count(vectors, nodes, _NODES_PER_BLOCK)
-    groups = shard_count(nodes, 2 * degree)
-    pivots = ", ".join(f"pmod(xxhash64({n}, vec_id), {groups}) + {n * groups}" for n in range(_RANDOM_GROUPINGS))
-    empty = vectors.selectExpr("vec_id", "array()::array<bigint> AS neighbours", "array()::array<double> AS scores")
-    at_random = vectors.selectExpr("vec_id", f"explode(array({pivots})) AS pivot")
-    first = graph = _improve(empty, at_random, vectors, degree, blocks)
-    for number in range(max_passes):
-        graph = _improve(graph, _neighbourhoods(graph, degree, number), vectors, degree, blocks)
-        if (graph.agg(F.sum("gained")).first()[0] or 0) <= min_change * nodes * degree:
-            break
-    else:
-        log.warning("The neighbour graph was still changing after %d passes.", max_passes)
-    far = first.selectExpr("vec_id", f"slice(reverse(neighbours), 1, {_LONG_LINKS}) AS far")
-    linked = vectors.join(graph, "vec_id").join(far, "vec_id")
-    return settle(linked.selectExpr("vec_id", "embedding", "array_union(neighbours, far) AS neighbours"), "graph")
+    files = store_vectors(vectors)
+    if files.nodes < 2:
+        return vectors.selectExpr("*", "array()::array<bigint> AS neighbours")
+    shards = min(block_count(vectors, files.nodes, _NODES_PER_SHARD), files.nodes)
+    bounds, folder = np.arange(shards + 1) * files.nodes // shards, node_folder(spark)
+
+    def merged(offers: DataFrame, seed: int) -> DataFrame:
+        def merge(rows: pa.Table) -> pa.Table:
+            return _merge(rows, bounds, degree, seed, folder)
+
+        return settle(by_shard(offers, shards).applyInArrow(merge, _EDGES), "edges")
+
+    def offered(edges: DataFrame, floors: NodeFiles, seed: int) -> DataFrame:
+        def compare(rows: pa.Table) -> pa.Table:
+            return _compare(rows, files, floors, degree, seed)
+
+        distribute(spark, floors.addresses)
+        offers = by_shard(edges.where("block IS NOT NULL"), shards).applyInArrow(compare, BLOCKS)
+        return offers.union(edges.where("NOT inward").select(offers.columns))
+
+    with scratch_relay(spark) as drop_older:
+        edges = merged(_random_offers(vectors, files, bounds, degree), 0)
+        for passes in range(max_passes + 1):
+            reports = sorted(edges.where("floors IS NOT NULL").select("shard", "floors", "gained").collect())
+            change = sum(report.gained for report in reports) / (files.nodes * degree)
+            log.info("After %d passes, %.3f of the edges are new.", passes, change)
+            if passes and change <= min_change:
+                break
+            if passes < max_passes:
+                floors = NodeFiles([report.floors for report in reports], bounds)
+                edges = merged(offered(edges, floors, passes), passes + 1)
+                drop_older()
+        else:
+            log.warning("The neighbour graph was still changing after %d passes.", max_passes)
+    schema = "vec_id bigint, near array<bigint>, far array<bigint>"
+    links = by_shard(edges.where("NOT inward"), shards).applyInArrow(lambda rows: _links(rows, files), schema)
+    linked = vectors.join(links, "vec_id")
+    return settle(linked.selectExpr("vec_id", "embedding", "array_union(near, far) AS neighbours"), "graph")
 
 
 def block_count(frame: DataFrame, rows: int, rows_per_block: int) -> int:
-    """Enough blocks to bound each one's rows and to give every core work."""
-    return max(shard_count(rows, rows_per_block), 2 * frame.sparkSession.sparkContext.defaultParallelism)
-
-
-def as_matrix(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    """Vectors as the rows of a matrix of their own precision, the shorter ones padded with zeros."""
-    values, offsets = flatten(vectors)
-    lengths = np.diff(offsets)
-    matrix = np.zeros((len(lengths), lengths.max(initial=0)), values.dtype)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
-    return matrix
+    """Enough blocks to bound each one's rows, and equally many for every core."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return cores * shard_count(rows, cores * rows_per_block)
+
+
+def _random_offers(vectors: DataFrame, files: NodeFiles, bounds: np.ndarray, degree: int) -> DataFrame:
+    """Each node's best others in each of the random groups that it is put into."""
+
+    def compare(rows: pa.Table) -> pa.Table:
+        rows, stored = rows.sort_by([("pivot", "ascending"), ("id", "ascending")]), MappedNodes(files)
+        found = []
+        for members in np.split(rows["id"].to_numpy(), runs(rows["pivot"].to_numpy())[0][1:]):
+            points = stored.vectors(members)
+            scores = points @ points.T
+            np.fill_diagonal(scores, -np.inf)
+            keep = min(degree, len(members) - 1)
+            others = np.argpartition(scores, -keep, axis=1)[:, len(members) - keep :]
+            best = np.take_along_axis(scores, others, axis=1)
+            found.append((np.repeat(members, keep), members[others].ravel(), best.ravel()))
+        return pa.table(_offer_rows(_joined(found), bounds))
+
+    groups, tasks = shard_count(files.nodes, _GROUP_DEGREES * degree), len(bounds) - 1
+    pivots = ", ".join(f"pmod(xxhash64({n}, id), {groups}) + {n * groups}" for n in range(_RANDOM_GROUPINGS))
+    members = vectors.sparkSession.range(files.nodes).selectExpr("id", f"explode(array({pivots})) AS pivot")
+    return by_shard(members.selectExpr("*", f"int(pivot % {tasks}) AS shard"), tasks).applyInArrow(compare, BLOCKS)
+
+
+def _neighbourhoods(edges: pa.Table, degree: int, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The nodes that meet at each pivot: itself, its neighbours, and nodes that have it as a neighbour.
+
+    Returns the pivots in order, the members, and whether each may be new there. A hub takes ``degree`` of the nodes
+    that point to it at a time and others in the next pass, so those always count as new.
+    """
+    owner, neighbour, _, is_new = gather(edges.filter(~edges["inward"].to_numpy()), 4)
+    target, source, came = gather(edges.filter(edges["inward"]), 3)
+    taken, crowded = _take_turns(target, source, degree, seed)
+    selves = owner[runs(owner)[0]]
+    pivot, member = np.concatenate([owner, target[taken], selves]), np.concatenate([neighbour, source[taken], selves])
+    is_old = 1 - np.concatenate([is_new, came[taken] | crowded, np.zeros_like(selves)])
+    seats = np.sort((pivot - selves[0]) << 41 | member << 1 | is_old)
+    seats = seats[runs(seats >> 1)[0]]
+    return seats >> 41, seats >> 1 & (1 << 40) - 1, seats & 1 == 0
+
+
+def _take_turns(target: np.ndarray, source: np.ndarray, degree: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of up to ``degree`` random edges into each target, and whether that target has more."""
+    lots = (hash_rows([target + (seed << 40), source]) >> np.uint64(41)).astype(np.int64)
+    order = np.argsort(target << 23 | lots)
+    counts = runs(target[order])[1]
+    taken = ranges(0, counts) < degree
+    return order[taken], np.repeat(counts > degree, counts)[taken]
+
+
+def _compare(edges: pa.Table, files: NodeFiles, floors: NodeFiles, degree: int, seed: int) -> pa.Table:
+    """The pairs that meet for the first time at a shard's pivots and beat the last neighbour of their first node."""
+    stored, lasts = MappedNodes(files), MappedNodes(floors)
+    pivots, members, is_new = _neighbourhoods(edges, degree, seed)
+    starts, sizes = runs(pivots)
+    changed = np.flatnonzero(np.logical_or.reduceat(is_new, starts))
+    changed = changed[np.argsort(sizes[changed], kind="stable")]
+    visitors, members = np.unique(members, return_inverse=True)
+    floor, last = lasts.take("floors", visitors), lasts.take("lasts", visitors)
+
+    at_once = max(1, _SCORES_AT_ONCE // sizes.max() ** 2)
+    blocks, pending = [_offer_rows(_joined([]), floors.offsets)], []
+    for first in range(0, len(changed), at_once):
+        batch = changed[first : first + at_once]
+        width = sizes[batch[-1]]
+        present = np.arange(width) < sizes[batch, None]
+        places = starts[batch, None] + np.arange(width) * present
+        seated, new = members[places].ravel(), is_new[places].ravel()
+        distinct, rows = np.unique(seated, return_inverse=True)
+        points = stored.vectors(visitors[distinct]).take(rows.reshape(places.shape), axis=0)
+        scores = points @ points.transpose(0, 2, 1)
+        cells = np.flatnonzero(scores >= np.where(present, floor[members[places]], np.inf)[:, :, None])
+        own, other = cells // width, cells // width**2 * width + cells % width
+        meet = (own != other) & present.ravel()[other] & (new[own] | new[other])
+        own, other, score = seated[own[meet]], visitors[seated[other[meet]]], scores.ravel()[cells[meet]]
+        better = (score > floor[own]) | (other < last[own])
+        pending.append((visitors[own[better]], other[better], score[better]))
+        if first + at_once >= len(changed) or sum(len(part[0]) for part in pending) > _PENDING_PAIRS:
+            pairs, pending = _joined(pending), []
+            best = _best_pairs(*pairs, degree)
+            blocks.append(_offer_rows(tuple(column[best] for column in pairs), floors.offsets))
+    return pa.Table.from_batches(blocks)
 
 
-def _neighbourhoods(graph: DataFrame, degree: int, seed: int) -> DataFrame:
-    """The nodes that meet at each ``pivot``: itself, its neighbours, and nodes that have it as a neighbour.
+def _merge(blocks: pa.Table, bounds: np.ndarray, degree: int, seed: int, folder: str) -> pa.Table:
+    """The best of the edges that a shard's nodes hold and are offered, as rows of ``_EDGES``.
 
-    Of the last, a hub takes ``degree`` at a time and others in the next pass. Spark applies that limit before the
-    shuffle as well.
+    A node's floor is the score of its last neighbour, once it has ``degree`` of them.
     """
-    inward = graph.selectExpr("vec_id", "explode(neighbours) AS pivot")
-    turn = F.row_number().over(Window.partitionBy("pivot").orderBy(F.hash(F.lit(seed), "vec_id", "pivot"), "vec_id"))
-    outward = graph.selectExpr("explode(array_append(neighbours, vec_id)) AS member", "vec_id AS pivot")
-    return inward.withColumn("turn", turn).where(F.col("turn") <= degree).drop("turn").union(outward)
-
-
-def _improve(graph: DataFrame, members: DataFrame, vectors: DataFrame, degree: int, blocks: int) -> DataFrame:
-    """One pass. A vector goes once to each block of pivots that needs it, with the score that a pair must reach."""
-    floors = graph.selectExpr("vec_id", f"coalesce(get(scores, {degree - 1}), double('-inf')) AS floor")
-    visits = members.groupBy("vec_id", F.expr(f"pmod(xxhash64(pivot), {blocks}) AS block"))
-    visitors = visits.agg(F.collect_set("pivot").alias("pivots")).join(vectors.join(floors, "vec_id"), "vec_id")
-    offers = visitors.groupBy("block").applyInArrow(lambda rows: _compare(rows, degree), _LISTS)
-
-    held = graph.select(*offers.columns, F.lit(False).alias("is_offer"))
-    both = held.union(offers.withColumn("is_offer", F.lit(True)))
-    by_owner = both.withColumn("block", F.expr(f"pmod(xxhash64(vec_id), {blocks})")).groupBy("block")
-    return settle(by_owner.applyInArrow(lambda rows: _merge(rows, degree), f"{_LISTS}, gained bigint"), "graph")
-
-
-def _compare(visitors: pa.Table, degree: int) -> pa.Table:
-    """For each visitor of a block, the best of the others that it meets at any of the block's pivots."""
-    visitors = visitors.sort_by("vec_id")
-    ids, matrix = visitors["vec_id"].to_numpy(), as_matrix(visitors["embedding"])
-    floors = visitors["floor"].to_numpy()
-    pivots, offsets = flatten(visitors["pivots"])
-    order = np.argsort(pivots, kind="stable")
-    _, sizes = runs(pivots[order])
-    taken = np.arange(sizes.max()) < sizes[:, None]
-    seats = np.zeros(taken.shape, np.int64)
-    seats[taken] = np.repeat(np.arange(len(ids)), np.diff(offsets))[order]
-
-    pending: list[tuple[np.ndarray, ...]] = []
-    for start in range(0, len(seats), _NEIGHBOURHOODS_AT_ONCE):
-        seated, present = (part[start : start + _NEIGHBOURHOODS_AT_ONCE] for part in (seats, taken))
-        points = matrix[seated].astype(np.float64)
-        scores = points @ points.transpose(0, 2, 1)
-        good = (scores >= np.where(present, floors[seated], np.inf)[:, :, None]) & present[:, None, :]
-        group, own, other = np.nonzero(good & ~np.eye(seats.shape[1], dtype=bool))
-        pending.append((seated[group, own], seated[group, other], scores[group, own, other]))
-        if start + _NEIGHBOURHOODS_AT_ONCE >= len(seats) or sum(len(part[0]) for part in pending[1:]) > _PENDING_PAIRS:
-            pairs = tuple(map(np.concatenate, zip(*pending)))
-            best = _best_pairs(*pairs, degree)
-            pending = [tuple(column[best] for column in pairs)]
-    owner, other, scores = pending[0]
+    pending = [np.empty((4, 0), np.int64)]
+    for row in range(len(blocks)):
+        pending.append(gather(blocks.slice(row, 1), 4))
+        if row == len(blocks) - 1 or sum(part.shape[1] for part in pending[1:]) > 2 * _PENDING_PAIRS:
+            records, pending = np.concatenate(pending, axis=1), []
+            pending.append(records[:, _best_pairs(*records[:2], records[2].view(np.float64), degree, records[3])])
+    owner, other, bits, age = pending[0]
+    scores, is_new, (starts, counts) = bits.view(np.float64), age >> 1, runs(owner)
+    floors = np.minimum.reduceat(scores, starts)
+    lasts = np.maximum.reduceat(np.where(scores == np.repeat(floors, counts), other, -1), starts)
+
+    shard = blocks["shard"][0].as_py()
+    nodes = bounds[shard + 1] - bounds[shard]
+    limits = {"floors": np.full(nodes, -np.inf), "lasts": np.zeros(nodes, np.int64)}
+    full = counts == degree
+    rows = owner[starts[full]] - bounds[shard]
+    limits["floors"][rows], limits["lasts"][rows] = floors[full], lasts[full]
+
+    taken, crowded = _take_turns(other, owner, degree, seed)
+    directions = {False: [owner, other, bits, is_new], True: [other[taken], owner[taken], is_new[taken] | crowded]}
+    edges = [{"shard": shard, "floors": write_arrays(folder, limits), "gained": is_new.sum()}]
+    for inward, columns in directions.items():
+        edges += [block | {"inward": inward} for block in _to_shards(columns, bounds).to_pylist()]
+    return pa.Table.from_pylist(edges, _EDGE_SCHEMA)
+
+
+def _links(edges: pa.Table, files: NodeFiles) -> pa.Table:
+    """The ids of a shard's nodes, of their neighbours from the nearest on, and of their random far ones."""
+    stored, (owner, other, bits, _) = MappedNodes(files), gather(edges, 4)
     starts, counts = runs(owner)
-    lists = {"neighbours": as_lists(ids[other], offsets_of(counts)), "scores": as_lists(scores, offsets_of(counts))}
-    return pa.table({"vec_id": ids[owner[starts]], **lists})
+    near = other[np.lexsort((-bits.view(np.float64), owner))]
+    nodes = owner[starts, None]
+    steps = mix(nodes * _LONG_LINKS + np.arange(_LONG_LINKS)) % np.uint64(files.nodes - 1)
+    far = ((nodes + 1 + steps.astype(np.int64)) % files.nodes).ravel()
+    near_ids = as_lists(stored.ids(near), offsets_of(counts))
+    far_ids = as_lists(stored.ids(far), np.arange(len(nodes) + 1) * _LONG_LINKS)
+    return pa.table({"vec_id": stored.ids(owner[starts]), "near": near_ids, "far": far_ids})
+
+
+def _joined(parts: Sequence[Pairs]) -> Pairs:
+    none = np.empty(0, np.int64)
+    return tuple(map(np.concatenate, zip((none, none, np.empty(0)), *parts)))
+
 
+def _offer_rows(pairs: Pairs, bounds: np.ndarray) -> pa.RecordBatch:
+    """Pairs packed like held edges. The last column is 0 for an old edge, 1 for a new one and 2 for an offer."""
+    owner, other, scores = pairs
+    return _to_shards([owner, other, scores.view(np.int64), np.full(len(owner), 2)], bounds)
 
-def _merge(lists: pa.Table, degree: int) -> pa.Table:
-    """Each node's best neighbours among those held and offered, and how many of them it ``gained``."""
-    lists = lists.sort_by("is_offer")
-    ids, list_owner = np.unique(lists["vec_id"].to_numpy(), return_inverse=True)
-    (neighbours, offsets), (scores, _) = flatten(lists["neighbours"]), flatten(lists["scores"])
-    owner, is_offer = (np.repeat(column, np.diff(offsets)) for column in (list_owner, lists["is_offer"].to_numpy()))
-    best = _best_pairs(owner, np.unique(neighbours, return_inverse=True)[1], scores, degree)
-    offsets = np.searchsorted(owner[best], np.arange(len(ids) + 1))
-    merged = {"neighbours": as_lists(neighbours[best], offsets), "scores": as_lists(scores[best], offsets)}
-    return pa.table({"vec_id": ids, **merged, "gained": np.diff(offsets_of(is_offer[best])[offsets])})
 
+def _to_shards(columns: Sequence[np.ndarray], bounds: np.ndarray) -> pa.RecordBatch:
+    """Send records to the shard of the node in their first column."""
+    return deal((np.searchsorted(bounds, columns[0], "right") - 1).astype(np.uint64), len(bounds) - 1, columns)
 
-def _best_pairs(owner: np.ndarray, other: np.ndarray, scores: np.ndarray, keep: int) -> np.ndarray:
-    """The first positions of each owner's best distinct others, by owner and falling score, ties to the lower other."""
-    pairs = owner << 32 | other
+
+def _best_pairs(
+    owner: np.ndarray, other: np.ndarray, scores: np.ndarray, keep: int, age: np.ndarray | int = 0
+) -> np.ndarray:
+    """The positions of each owner's best distinct others, by owner and other. Ties go to the lower other.
+
+    Of a repeated pair, the position with the lowest ``age``, which is below 4, counts.
+    """
+    pairs = (owner << 32 | other).astype(np.uint64) << np.uint64(2) | np.uint64(age)
     order = np.argsort(pairs)
-    distinct = np.minimum.reduceat(order, runs(pairs[order])[0])
-    _, standing = np.unique(-scores[distinct], return_inverse=True)
-    ranked = distinct[np.argsort(owner[distinct] << 32 | standing, kind="stable")]
-    return ranked[ranges(0, runs(owner[ranked])[1]) < keep]
+    distinct = order[runs(pairs[order] >> np.uint64(2))[0]]
+    counts = runs(owner[distinct])[1]
+    crowded = np.flatnonzero(np.repeat(counts > keep, counts))
+    _, standing = np.unique(-scores[distinct[crowded]], return_inverse=True)
+    ranked = crowded[np.argsort(owner[distinct[crowded]] << 32 | standing, kind="stable")]
+    return np.delete(distinct, ranked[ranges(0, counts[counts > keep]) >= keep])

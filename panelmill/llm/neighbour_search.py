@@ -1,33 +1,48 @@
 """Greedy search of a neighbour graph that is too large for any one task.
 
 Each query keeps a beam of the best nodes seen, and looks at the neighbours of the best that it hasn't expanded, until
-none is left. In each pass a block of queries fetches the nodes that it wants by a join, and searches on for as long
-as those nodes allow. A node that every query wants is fetched once per block, so hubs cause no skew.
+none is left. Tasks write the graph once, as files that workers map into memory. The queries are dealt out in blocks,
+and each reads just the nodes that it reaches, so a step of the search needs no shuffle and hubs cause no skew.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelmill.llm.arrays import flatten, ranges, runs
-from panelmill.llm.blocks import settle
-from panelmill.llm.neighbour_graph import as_matrix, block_count, usable_vectors
+from panelmill.llm.arrays import flatten, mix, offsets_of, ranges, runs
+from panelmill.llm.blocks import by_shard, settle
+from panelmill.llm.hash_arrays import distribute, write_arrays
+from panelmill.llm.mapped_nodes import MappedNodes, NodeFiles, as_matrix, node_folder, store_vectors, stored_matrix
+from panelmill.llm.neighbour_graph import block_count, usable_vectors
 
 log = logging.getLogger(__name__)
 
 _ENTRY_NODES = 32
 _QUERIES_PER_BLOCK = 256
+_LISTS_PER_TASK = 1 << 16
 
-# A query expands this many nodes at a time, and waits for the next pass once it wants this many that aren't at hand.
-_STRIDE, _MAX_WANTED = 32, 1024
+# The queries of a block search side by side, two to this power at a time.
+_QUERY_BITS = 6
 
-_SEARCH_STATE = ("found", "scores", "expanded", "wanted")
+# A query expands one of this many parts of its beam at a time, within these bounds on the number of nodes.
+_STRIDES_PER_BEAM, _STRIDE_BOUNDS = 8, (32, 512)
+
+# Few enough components for the processor's cache.
+_COMPONENTS_AT_ONCE = 1 << 15
+
+
+class _Index(NamedTuple):
+    """A graph's vectors, and its lists of neighbours as node numbers."""
+
+    vectors: NodeFiles
+    links: NodeFiles
 
 
 def nearest_neighbours(
@@ -39,28 +54,25 @@ def nearest_neighbours(
     lower id. Queries have a ``vec_id`` and an ``embedding``; only ``usable_vectors`` take part, and a node with the
     query's own id is not a result. With fewer than ``k`` candidates, all are returned.
 
-    The recall of up to ``probes`` queries is measured against brute force. While it is below ``min_recall``, all
-    queries go on with a beam twice as wide; a warning says so if that stops helping.
+    The recall of up to ``probes`` queries is measured against brute force. While it is below ``min_recall``, the beam
+    is doubled; a warning says so if that stops helping. All queries then search with that beam.
     """
     queries = settle(usable_vectors(queries), "queries")
-    blocks = block_count(queries, queries.count(), _QUERIES_PER_BLOCK)
-    exact = settle(exact_neighbours(graph, _by_hash(queries, probes).toArrow(), k), "exact-neighbours")
-    entries = F.lit([row.vec_id for row in _by_hash(graph.select("vec_id"), _ENTRY_NODES).collect()])
-    beams = queries.withColumn("found", F.array_append(entries.cast("array<bigint>"), F.col("vec_id")))
+    probed = settle(_by_hash(queries, probes), "probes")
+    exact = settle(exact_neighbours(graph, probed.toArrow(), k), "exact-neighbours")
+    index = _store_graph(graph)
     beam = max(beam, k + 1)
     while True:
-        beams = _search(graph, beams, beam, blocks)
-        others = f"slice(filter(arrays_zip(found, scores), node -> node.found != vec_id), 1, {k})"
-        ranked = beams.selectExpr("vec_id AS query_id", f"posexplode({others}) AS (place, node)")
-        result = ranked.selectExpr("query_id", "place + 1 AS rank", "node.found AS vec_id", "node.scores AS score")
-        measured = recall(result, exact)
+        found = _search(index, probed, k, beam)
+        measured = recall(found, exact)
         log.info("Recall %.3f with a beam of %d.", measured, beam)
         if measured >= min_recall:
-            return result
-        if beams.where(F.size("found") >= beam).isEmpty():
+            break
+        if found.where("beam_is_full").isEmpty():
             log.warning("Recall stays at %.3f: the searches have seen all nodes that they can reach.", measured)
-            return result
+            break
         beam *= 2
+    return _search(index, queries, k, beam).drop("beam_is_full")
 
 
 def exact_neighbours(vectors: DataFrame, queries: pa.Table, k: int) -> DataFrame:
@@ -94,62 +106,122 @@ def _by_hash(rows: DataFrame, count: int) -> DataFrame:
     return rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(count)
 
 
-def _search(graph: DataFrame, starts: DataFrame, beam: int, blocks: int) -> DataFrame:
-    """Run every query's search from the nodes in its ``found`` to the end."""
-    none, no_scores = "array()::array<bigint>", "array()::array<double>"
-    state = [f"{start} AS {name}" for start, name in zip((none, no_scores, none, "found"), _SEARCH_STATE)]
-    active = starts.selectExpr(f"pmod(xxhash64(vec_id), {blocks}) AS block", "vec_id", "embedding", *state)
-    active = settle(active, "beams")
-    finished = active.limit(0)
-
-    def advance(queries: pa.Table, nodes: pa.Table) -> pa.Table:
-        return _advance_block(queries, nodes, beam)
-
-    while not active.isEmpty():
-        fetched = active.selectExpr("block", "explode(wanted) AS vec_id").distinct().join(graph, "vec_id")
-        both = active.groupBy("block").cogroup(fetched.withColumnRenamed("block", "asker").groupBy("asker"))
-        advanced = settle(both.applyInArrow(advance, active.schema), "beams")
-        active, finished = advanced.where("size(wanted) > 0"), finished.union(advanced.where("size(wanted) = 0"))
-    return finished
-
-
-def _advance_block(queries: pa.Table, nodes: pa.Table, beam: int) -> pa.Table:
-    nodes = nodes.sort_by("vec_id")
-    ids, matrix = nodes["vec_id"].to_numpy(), as_matrix(nodes["embedding"])
-    neighbours, offsets = flatten(nodes["neighbours"])
-
-    def locate(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rows of the wanted nodes that are at hand, and the ids of the others."""
-        rows = np.searchsorted(ids, wanted)
-        at_hand = rows < len(ids)
-        at_hand[at_hand] = ids[rows[at_hand]] == wanted[at_hand]
-        return rows[at_hand], wanted[~at_hand]
-
-    def search(point, found, scores, expanded, wanted) -> tuple[np.ndarray, ...]:
-        # Whatever was wanted and didn't come is not in the graph.
-        rows, waiting = locate(_new_among(wanted, found))[0], wanted[:0]
-        while True:
-            found, scores = np.append(found, ids[rows]), np.append(scores, _inner_products(matrix[rows], point))
-            best = _best(found, scores, beam)
-            found, scores = found[best], scores[best]
-            is_open = ~np.isin(found, expanded, assume_unique=True)
-            frontier, expanded = found[is_open][:_STRIDE], found[~is_open]
-            ready, _ = locate(frontier)
-            if not len(ready) or len(waiting) >= _MAX_WANTED:
-                return found, scores, expanded, np.append(waiting, frontier)
-            expanded = np.append(expanded, ids[ready])
-            reached = neighbours[ranges(offsets[ready], offsets[ready + 1] - offsets[ready])]
-            rows, waiting = locate(_new_among(np.append(waiting, reached), found))
-
-    columns = [queries[name].to_numpy() for name in ("embedding", *_SEARCH_STATE)]
-    states = zip(*(search(*query) for query in zip(*columns)))
-    advanced = [pa.array(state, queries[name].type) for name, state in zip(_SEARCH_STATE, states)]
-    return pa.table([*queries.drop_columns(list(_SEARCH_STATE)).columns, *advanced], names=queries.column_names)
-
-
-def _new_among(candidates: np.ndarray, known: np.ndarray) -> np.ndarray:
-    candidates = np.sort(candidates)
-    return np.setdiff1d(candidates[runs(candidates)[0]], known, assume_unique=True)
+def _store_graph(graph: DataFrame) -> _Index:
+    """Have tasks write the graph's files. Links to ids that are not in the graph are left out."""
+    vectors, folder = store_vectors(graph), node_folder(graph.sparkSession)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stored = MappedNodes(vectors)
+        for rows in batches:
+            ids, offsets = flatten(rows["neighbours"])
+            numbers = stored.numbers(ids)
+            links = numbers[numbers >= 0].astype(np.min_scalar_type(vectors.nodes))
+            address = write_arrays(folder, {"links": links, "offsets": offsets_of(numbers >= 0)[offsets]})
+            yield pa.record_batch({"first": stored.numbers(rows["vec_id"].to_numpy()[:1]), "address": [address]})
+
+    tasks = block_count(graph, vectors.nodes, _LISTS_PER_TASK)
+    lists = graph.select("vec_id", "neighbours").repartitionByRange(tasks, "vec_id").sortWithinPartitions("vec_id")
+    files = sorted(settle(lists.mapInArrow(write, "first bigint, address string"), "link-files").collect())
+    links = NodeFiles([file.address for file in files], np.array([*(file.first for file in files), vectors.nodes]))
+    distribute(graph.sparkSession, links.addresses)
+    return _Index(vectors, links)
+
+
+def _search(index: _Index, queries: DataFrame, k: int, beam: int) -> DataFrame:
+    """Run every query's search to the end. Its results say whether it saw enough nodes to fill its beam."""
+    blocks = block_count(queries, queries.count(), _QUERIES_PER_BLOCK)
+    dealt = by_shard(queries.selectExpr("*", f"int(pmod(xxhash64(vec_id), {blocks})) AS shard"), blocks)
+    schema = "query_id bigint, rank int, vec_id bigint, score double, beam_is_full boolean"
+    return settle(dealt.applyInArrow(lambda rows: _search_block(index, rows, k, beam), schema), "neighbours")
+
+
+def _search_block(index: _Index, queries: pa.Table, k: int, beam: int) -> pa.Table:
+    vectors, links, nodes = MappedNodes(index.vectors), MappedNodes(index.links), index.vectors.nodes
+    ids, points = queries["vec_id"].to_numpy(), as_matrix(queries["embedding"]).astype(np.float64)
+    entries = np.arange(min(nodes, _ENTRY_NODES))
+    if nodes > _ENTRY_NODES:
+        entries = (mix(entries) % np.uint64(nodes)).astype(np.int64)
+    selves, results = vectors.numbers(ids), []
+    for first in range(0, len(ids), 1 << _QUERY_BITS):
+        batch = slice(first, first + (1 << _QUERY_BITS))
+        starts = [np.append(entries, own) if own >= 0 else entries for own in selves[batch]]
+        for own, (found, scores) in zip(selves[batch], _beams(vectors, links, points[batch], starts, beam)):
+            best = _best(found, scores, k + 1)
+            best = best[found[best] != own][:k]
+            results.append((found[best], scores[best], len(best), len(found) >= beam))
+    found, scores, counts, is_full = zip(*results)
+    return pa.table(
+        {
+            "query_id": np.repeat(ids, counts),
+            "rank": ranges(1, np.array(counts)).astype(np.int32),
+            "vec_id": vectors.ids(np.concatenate(found)),
+            "score": np.concatenate(scores),
+            "beam_is_full": np.repeat(is_full, counts),
+        }
+    )
+
+
+def _beams(
+    vectors: MappedNodes, links: MappedNodes, points: np.ndarray, starts: list[np.ndarray], beam: int
+) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The nodes and scores in the last beam of each of a few queries.
+
+    A visit is a node's number with a query's in its last bits, so that sorting visits orders them by file.
+    """
+    stride, mask = np.clip(beam // _STRIDES_PER_BEAM, *_STRIDE_BOUNDS), (1 << _QUERY_BITS) - 1
+    beams = [(np.empty(0, np.int64), np.empty(0), np.empty(0, bool))] * len(points)
+    floors = np.full(len(points), -np.inf)
+    visits = [nodes << _QUERY_BITS | query for query, nodes in enumerate(starts)]
+    while visits:
+        reached = np.sort(np.concatenate(visits))
+        reached = reached[np.diff(reached, prepend=-1) > 0]
+        nodes, askers = reached >> _QUERY_BITS, reached & mask
+        products = _pair_products(vectors, nodes, points, askers)
+        good = np.flatnonzero(products >= floors[askers])
+        good = good[np.argsort(askers[good].astype(np.uint8), kind="stable")]
+        cuts, frontier = np.searchsorted(askers[good], np.arange(1, len(points))), []
+        for query, offered in enumerate(np.split(good, cuts)):
+            held, scores, is_open = beams[query]
+            if not len(offered) and not is_open.any():
+                continue
+            found, first = np.unique(np.append(held, nodes[offered]), return_index=True)
+            scores = np.append(scores, products[offered])[first]
+            kept = _highest(scores, beam)
+            found, scores = found[kept], scores[kept]
+            is_open = np.append(is_open, np.ones(len(offered), bool))[first[kept]]
+            expanded = np.flatnonzero(is_open)[_highest(scores[is_open], stride)]
+            is_open[expanded] = False
+            beams[query], floors[query] = (found, scores, is_open), scores.min() if len(kept) == beam else -np.inf
+            frontier.append(found[expanded] << _QUERY_BITS | query)
+        frontier, visits = np.sort(np.concatenate([reached[:0], *frontier])), []
+        for arrays, part, rows in links.parts(frontier >> _QUERY_BITS):
+            lengths = arrays["offsets"][rows + 1] - arrays["offsets"][rows]
+            neighbours = arrays["links"][ranges(arrays["offsets"][rows], lengths)].astype(np.int64)
+            visits.append(neighbours << _QUERY_BITS | np.repeat(frontier[part] & mask, lengths))
+    return [(found, scores) for found, scores, _ in beams]
+
+
+def _pair_products(vectors: MappedNodes, nodes: np.ndarray, points: np.ndarray, askers: np.ndarray) -> np.ndarray:
+    """The inner product of each of the sorted ``nodes`` with its asker's point, row by row in double precision."""
+    products = np.empty(len(nodes))
+    for arrays, part, rows in vectors.parts(nodes):
+        matrix, asking, scores = stored_matrix(arrays), askers[part], products[part]
+        shared, at_once = min(matrix.shape[1], points.shape[1]), max(1, _COMPONENTS_AT_ONCE // matrix.shape[1])
+        for start in range(0, len(rows), at_once):
+            some = slice(start, start + at_once)
+            left, right = matrix.take(rows[some], axis=0).astype(np.float64), points.take(asking[some], axis=0)
+            np.vecdot(left[:, :shared], right[:, :shared], out=scores[some])
+    return products
+
+
+def _highest(scores: np.ndarray, keep: int) -> np.ndarray:
+    """The rising positions of the highest scores, ties to the earlier."""
+    if len(scores) <= keep:
+        return np.arange(len(scores))
+    floor = np.partition(scores, -keep)[-keep]
+    chosen = scores > floor
+    chosen[np.flatnonzero(scores == floor)[: keep - np.count_nonzero(chosen)]] = True
+    return np.flatnonzero(chosen)
 
 
 def _inner_products(matrix: np.ndarray, point: np.ndarray) -> np.ndarray:

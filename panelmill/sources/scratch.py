@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -58,6 +58,32 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             system.delete(location, True)
 
 
+@contextmanager
+def scratch_relay(spark: SparkSession) -> Iterator[Callable[[], None]]:
+    """For iterations: yields a function that removes the scratch folders made inside the block, except the newest.
+
+    Those that are left at the end last as long as if they had been made outside the block.
+    """
+    made: list[str] = []
+
+    def drop_older() -> None:
+        while len(made) > 1:
+            system, location = locate(spark, made.pop(0))
+            system.delete(location, True)
+
+    outer, token = _made_in_scope.get(), _made_in_scope.set(made)
+    try:
+        yield drop_older
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            if outer is None:
+                system, location = locate(spark, folder)
+                system.deleteOnExit(location)
+            else:
+                outer.append(folder)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read them from there.
 

@@ -6,12 +6,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from panelmill.llm import blocks
 from panelmill.llm.neighbour_graph import build_graph
 from panelmill.llm.neighbour_search import exact_neighbours, nearest_neighbours
 from panelmill.llm.queries import embedding_neighbours
 from panelmill.sources.literals import literal_table
+from panelmill.sources.scratch import materialize
 from tests.llm.corpora import sample_rows
-from tests.support import bag, data_folder
+from tests.support import bag, data_folder, record_plans
 
 VECTORS = "vec_id bigint, embedding array<double>"
 
@@ -73,6 +75,36 @@ def test_no_vectors_or_no_queries(spark):
     assert nearest_neighbours(graph, none).collect() == nearest_neighbours(graph, one).collect() == []
 
 
+def test_passes_of_the_descent_shuffle_no_vectors(spark, monkeypatch):
+    points = np.random.default_rng(2).normal(size=(600, 8))
+    table, plans = literal_table(spark, enumerate(points.tolist()), VECTORS), []
+    record_plans(monkeypatch, spark, lambda _: plans)
+
+    def jobs_on_vectors(passes: int) -> int:
+        plans.clear()
+        graph = build_graph(table, degree=4, min_change=0, max_passes=passes)
+        assert graph.where("size(neighbours) >= 4 AND NOT array_contains(neighbours, vec_id)").count() == 600
+        return sum("embedding" in plan for plan in plans)
+
+    assert jobs_on_vectors(2) == jobs_on_vectors(1)
+
+
+def test_a_longer_walk_takes_no_more_tables(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(blocks, "materialize", lambda rows, label: written.append(label) or materialize(rows, label))
+
+    def tables_written(nodes: int) -> int:
+        # Each node links to the next, which is nearer to the query, and to an id that is not in the graph.
+        chain = [(7 * node, [node + 1.0], [7 * node + 7, -1]) for node in range(nodes)]
+        graph = literal_table(spark, chain, f"{VECTORS}, neighbours array<bigint>")
+        written.clear()
+        found = nearest_neighbours(graph, graph.where("vec_id = 0"), k=1, beam=2)
+        assert bag(found) == bag([(0, 1, 7 * nodes - 7, nodes)])
+        return len(written)
+
+    assert tables_written(600) == tables_written(3)
+
+
 def test_query_reaches_its_recall(spark):
     vectors = dict(sample_rows("sf0.1", "embeddings", "vec_id", "embedding"))
     found = embedding_neighbours(spark, data_folder("sf0.1"))

@@ -18,7 +18,7 @@ from panelmill.session import run_together
 from panelmill.sources.csv_files import PLAIN, SEMICOLON_NA, dated_export, read_csv, write_csv
 from panelmill.sources.jdbc import Database, read_database
 from panelmill.sources.literals import literal_table
-from panelmill.sources.scratch import materialize, scratch_scope, shared_root
+from panelmill.sources.scratch import materialize, scratch_relay, scratch_scope, shared_root
 from panelmill.sources.sinks import publish
 from panelmill.sources.tables import SchemaError
 from tests.awkward_rows import TEXTS
@@ -126,6 +126,19 @@ def test_a_scratch_scope_removes_its_own_tables_only(spark):
     assert not inside.exists()
 
 
+def test_a_scratch_relay_leaves_its_newest_table_to_the_scope_around_it(spark):
+    def table() -> Path:
+        return Path(urlparse(materialize(spark.range(3), "step").inputFiles()[0]).path)
+
+    with scratch_scope(spark):
+        earlier = table()
+        with scratch_relay(spark) as drop_older:
+            older, newest = table(), table()
+            drop_older()
+        assert [path.exists() for path in (earlier, older, newest)] == [True, False, True]
+    assert not newest.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
