@@ -1,15 +1,27 @@
-"""How widely to spread work, and whether Spark will broadcast a table. Neither runs a job."""
+"""How widely to spread work, and whether Spark will broadcast a table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Sorting or grouping this many narrow rows takes about 100 MB.
+ROWS_PER_TASK = 750_000
+
 
 def task_count(spark: SparkSession) -> int:
     """How many ways to split work by hand: the session's shuffle partitions or the cluster's cores, if more."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def bounded_task_count(rows: DataFrame) -> int:
+    """Count ``rows`` and return enough tasks for ``ROWS_PER_TASK`` each, and one per core at least.
+
+    Adaptive execution sizes tasks by compressed bytes and never adds partitions. Rows of a few keys take over ten times
+    those bytes in every sort and hash table of a task, so steps with several of them are better sized by rows.
+    """
+    return max(-(-rows.count() // ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's own size estimate is within ``spark.sql.autoBroadcastJoinThreshold``, so that it broadcasts."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

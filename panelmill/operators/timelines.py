@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelmill.operators.sizing import bounded_task_count
 from panelmill.sources.scratch import materialize
 
 SECONDS_PER_DAY = 86_400
@@ -23,21 +24,26 @@ _ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 _DAYS_PER_WORD = 62
 
 
-def sessionize(rows: DataFrame, key: str, second: str, item: str, gap: int) -> DataFrame:
+def sessionize(rows: DataFrame, key: str, second: str, item: str, gap: int, tasks: int | None = None) -> DataFrame:
     """Cut each key's rows into sessions wherever more than ``gap`` seconds pass between two of them.
 
     ``second`` holds non-null whole seconds since 1970. Returns the key, ``first_second``, ``last_second``,
     ``row_count`` and ``item_count``, the exact number of distinct non-null items. A session may last any
-    number of days.
+    number of days. The work is split into ``tasks``, by default the ``bounded_task_count`` of the rows.
     """
-    # Rows in one slot are at most a gap apart, so each slot can shrink to one row per item before the shuffle.
-    day = F.expr(f"floor({second} / {SECONDS_PER_DAY}) AS day")
-    slots = rows.groupBy(key, item, day, F.expr(f"floor({second} / {gap + 1}) AS slot")).agg(
+    tasks = tasks or bounded_task_count(rows)
+
+    # Rows in one slot are at most a gap apart, so each slot can shrink to one row per item before a day is sorted.
+    # Until then the rows of different input partitions stay apart, which keeps a hot key's day spread out.
+    day = f"floor({second} / {SECONDS_PER_DAY}) AS day"
+    dated = rows.selectExpr(key, item, second, day, "spark_partition_id() AS input_part")
+    dealt = dated.repartition(tasks, key, "day", "input_part")
+    slots = dealt.groupBy(key, item, "day", "input_part", F.expr(f"floor({second} / {gap + 1}) AS slot")).agg(
         F.expr(f"min({second}) AS first_second"),
         F.expr(f"max({second}) AS last_second"),
         F.expr("count(*) AS row_count"),
     )
-    in_day = _with_runs(slots, f"{key}, day", gap)
+    in_day = _with_runs(slots.drop("input_part").repartition(tasks, key, "day"), f"{key}, day", gap)
     at_midnight = f"""run_start - day * {SECONDS_PER_DAY} < {gap}
         OR (run_start = last_run_start AND (day + 1) * {SECONDS_PER_DAY} - last_run_end <= {gap})"""
 
