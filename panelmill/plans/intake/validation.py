@@ -13,6 +13,7 @@ from panelmill.functions.dates import date_from_key, parse_date
 from panelmill.operators.groups import group_mode
 from panelmill.operators.joins import dangling_flag
 from panelmill.operators.sets import union_all
+from panelmill.operators.sizing import bounded_task_count
 from panelmill.operators.skew import equi_join, skew_join
 from panelmill.session import run_together
 from panelmill.sources.csv_files import TIME_FORMAT
@@ -158,15 +159,28 @@ def load_lateness(tables: PanelTables) -> DataFrame:
 
 def erased_member_residue(tables: PanelTables) -> DataFrame:
     """The work list for completing erasures: per table and member identifier that is gone, the rows still there."""
+    identity = ["identifier_kind", "identifier"]
 
-    def residue(rule: KeyRule) -> DataFrame:
-        counts = tables.read(rule.table).where(F.isnotnull(rule.column)).groupBy(rule.column).count()
-        known = tables.members.select(rule.parent_column).toDF(rule.column).distinct()
-        return counts.join(known, rule.column, "left_anti").selectExpr(
+    def identifiers(table: str, column: str) -> DataFrame:
+        return tables.read(table).select(column).toDF("id").dropna()
+
+    def mentioned(rule: KeyRule) -> DataFrame:
+        counts = identifiers(rule.table, rule.column).groupBy("id").count()
+        return counts.selectExpr(
             f"'{rule.table}' AS table_name",
             f"'{rule.parent_column}' AS identifier_kind",
-            f"string({rule.column}) AS identifier",
+            "string(id) AS identifier",
             "count AS remaining_rows",
         )
 
-    return union_all(map(residue, MEMBER_LINKS))
+    def known(kind: str) -> DataFrame:
+        return identifiers("panelistas", kind).distinct().selectExpr(f"'{kind}'", "string(id)").toDF(*identity)
+
+    # Counting first shrinks hot identifiers. One join for all tables, sized by their rows, then keeps its sorts small.
+    sources = ["panelistas", *(rule.table for rule in MEMBER_LINKS)]
+    tasks = bounded_task_count(union_all(tables.read(table).selectExpr("true AS row") for table in sources))
+    kinds = dict.fromkeys(rule.parent_column for rule in MEMBER_LINKS)
+    mentions = union_all(map(mentioned, MEMBER_LINKS)).repartition(tasks, *identity)
+    members = union_all(map(known, kinds)).repartition(tasks, *identity).withColumn("is_member", F.lit(True))
+    # Spark would move an anti join in front of the repartitioning.
+    return mentions.join(members, identity, "left").where("is_member IS NULL").select(mentions.columns)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from panelmill.operators import sizing, timelines
+from panelmill.plans.intake import validation
 from panelmill.plans.meter.usage import meter_sessions
 from panelmill.sources.scratch import materialize
 from tests.support import at, bag, panel, rows_per_task
@@ -37,3 +38,16 @@ def test_sessions_are_cut_in_tasks_of_bounded_size(large_scale, monkeypatch):
     noon = at("2022-03-01 12:00")
     assert bag(sessions) == bag((key, noon, noon, 1 if key else 1000, 1) for key in range(1001))
     assert max(sizes["session-pieces"]) <= TASK_ROWS
+
+
+def test_residue_is_found_in_tasks_of_bounded_size(large_scale):
+    tables = panel(
+        large_scale,
+        panelistas=[{"p_id": 0, "p_codigo": "1", "panelist_key": 2}],
+        eventos_panelista=[{"evt_p_id": member} for member in range(1500)],
+        daily_records=[{"panelist_code": code} for code in ("0", "0", "1")],
+    )
+    residue = validation.erased_member_residue(tables)
+    events = [("eventos_panelista", "p_id", str(member), 1) for member in range(1, 1500)]
+    assert bag(residue) == bag([*events, ("daily_records", "p_codigo", "0", 2)])
+    assert max(rows_per_task(residue)) <= 2 * TASK_ROWS
