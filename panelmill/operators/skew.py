@@ -45,13 +45,14 @@ def skew_join(
     null_safe: bool = False,
     skewed_like: DataFrame | Set | None = None,
     costly: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """``equi_join`` where a key may hold any share of ``many`` and has few rows in ``few``.
 
     If ``few`` is small enough Spark broadcasts it and nothing is shuffled. Otherwise one extra pass over the
     first key column of ``many`` finds the hot keys, so list the most selective column first. If ``many`` is
     ``costly``, it is then stored first. ``skewed_like`` spares that pass: it is a cheaper table with the same hot
-    keys, or those keys themselves.
+    keys, or those keys themselves. A shuffled join that is not ``null_safe`` gets at least ``tasks`` tasks.
     """
     on = [on] if isinstance(on, str) else list(on)
     if many.isStreaming or fits_broadcast(few):
@@ -59,10 +60,12 @@ def skew_join(
     if skewed_like is None:
         skewed_like = many = materialize(many, "skewed") if costly else many
     hot = skewed_like if isinstance(skewed_like, Set) else hot_keys(skewed_like, on[0])
-    if not hot:
-        return equi_join(many, few, on, how, null_safe)
-    scattered, copied = with_salt(many, on[0], scatter=hot), with_salt(few, on[0], copy=hot)
-    return equi_join(scattered, copied, [*on, SALT], how, null_safe).drop(SALT)
+    if hot:
+        many, few, on = with_salt(many, on[0], scatter=hot), with_salt(few, on[0], copy=hot), [*on, SALT]
+    if tasks:
+        many, few = many.repartition(tasks, *on), few.repartition(tasks, *on)
+    joined = equi_join(many, few, on, how, null_safe)
+    return joined.drop(SALT) if hot else joined
 
 
 def hot_keys(rows: DataFrame, key: str) -> frozenset:

@@ -122,12 +122,18 @@ def _column_totals(tables: PanelTables, table: str, rules: Sequence[Rule]) -> Da
 def profile_coverage(tables: PanelTables) -> DataFrame:
     """Per country and profile variable: who answered, who contradicts themselves, and the commonest answer."""
     answers = tables.answers.dropna().withColumnRenamed("pv_p_id", "p_id")
-    given = materialize(skew_join(answers, tables.members.select("p_id", "p_pais"), "p_id").distinct(), "answers")
+    tasks = bounded_task_count(tables.answers)
+    located = skew_join(answers, tables.members.select("p_id", "p_pais"), "p_id", tasks=tasks)
 
+    # Repeats go within each of the join's partitions first, so that copies of one row never all meet in one task.
+    parts = located.withColumn("part", F.spark_partition_id()).repartition(tasks, "p_id", "part").distinct()
+    distinct = parts.drop("part").repartition(tasks, "p_id", "pv_vd_id").distinct()
+    option = "row_number() OVER (PARTITION BY p_id, pv_vd_id ORDER BY pv_valor) AS option"
     question = ["pv_vd_id", "p_pais"]
-    per_member = given.groupBy(*question, "p_id").agg(F.expr("count(pv_valor) AS options"))
-    respondents = per_member.groupBy(question).agg(
-        F.expr("count(*) AS answered"), F.expr("count_if(options > 1) AS conflicting")
+    given = materialize(distinct.selectExpr(*question, "pv_valor", option), "answers")
+
+    respondents = given.groupBy(question).agg(
+        F.expr("count_if(option = 1) AS answered"), F.expr("count_if(option = 2) AS conflicting")
     )
     commonest = group_mode(given, question, "pv_valor").withColumnRenamed("pv_valor", "commonest_value")
     summary = materialize(equi_join(respondents, commonest, question, null_safe=True), "coverage")

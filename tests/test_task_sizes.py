@@ -51,3 +51,15 @@ def test_residue_is_found_in_tasks_of_bounded_size(large_scale):
     events = [("eventos_panelista", "p_id", str(member), 1) for member in range(1, 1500)]
     assert bag(residue) == bag([*events, ("daily_records", "p_codigo", "0", 2)])
     assert max(rows_per_task(residue)) <= 2 * TASK_ROWS
+
+
+@pytest.mark.parametrize("copies", [1, 700])
+def test_answers_are_joined_in_tasks_of_bounded_size(large_scale, monkeypatch, copies):
+    sizes = watch_tasks(monkeypatch, validation)
+    tables = panel(
+        large_scale,
+        panelistas=[{"p_id": member, "p_pais": "ES"} for member in range(1500)],
+        panelistas_variables_select=[(member, 101, 1) for member in range(1500)] + [(0, 101, 2)] * copies,
+    )
+    assert bag(validation.profile_coverage(tables)) == bag([("ES", 101, None, 1500, 1, 1.0, 1)])
+    assert max(sizes["answers"]) <= 2 * TASK_ROWS
