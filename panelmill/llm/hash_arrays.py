@@ -84,33 +84,40 @@ class MappedTable:
         self._mapped = lru_cache(_MAPPED_SHARDS)(_map_shard)
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
-        """The columns of counts of some hashes, with zeros for those that are absent."""
+        """The columns of counts of some hashes, with zeros for those that are absent.
+
+        The hashes are answered in shard order, so that each shard reads and fills one slice, and put back at the end.
+        """
         shards = len(self._addresses)
         targets = (hashes % np.uint64(shards)).astype(np.min_scalar_type(shards))
         order = np.argsort(targets, kind="stable")
-        counts = np.zeros((len(hashes), self._width), np.int64)
-        for start, length in zip(*runs(targets[order])):
-            asked = order[start : start + length]
-            address = self._addresses[targets[asked[0]]]
+        targets, hashes = targets.take(order), hashes.take(order)
+        counts = np.zeros((self._width, len(hashes)), np.int64)
+        for start, length in zip(*runs(targets)):
+            address, asked = self._addresses[targets[start]], slice(start, start + length)
             if address is None:
                 continue
             arrays = self._mapped(address)
             found, entries = _search(arrays["bounds"], arrays["hashes"], hashes[asked])
-            counts[asked[found]] = arrays["counts"].reshape(self._width, -1).T[arrays["codes"][entries]]
-        return counts.T
+            codes = arrays["codes"].take(entries, mode="clip")
+            np.multiply(arrays["counts"].reshape(self._width, -1).take(codes, axis=1), found, out=counts[:, asked])
+        places = np.empty_like(order)
+        places[order] = np.arange(len(order))
+        for column in counts:
+            column[:] = column.take(places)
+        return counts
 
 
 def _search(bounds: np.ndarray, stored: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Binary search of all hashes at once, each in its stretch. Returns which were found, and where."""
+    """Binary search of all hashes at once, each in its stretch. Returns whether each was found and, if so, where."""
     stretch, rest = _split(hashes, len(bounds) - 1, stored.dtype)
-    low = bounds[stretch].astype(np.int64)
-    size = bounds[stretch + 1] - low
+    low = bounds.take(stretch)
+    size = bounds.take(stretch + 1) - low
     for _ in range(int(size.max() - 1).bit_length()):
         half = size >> 1
         low += half * (stored.take(low + half, mode="clip") <= rest)
         size -= half
-    found = np.flatnonzero((size > 0) & (stored.take(low, mode="clip") == rest))
-    return found, low[found]
+    return (size > 0) & (stored.take(low, mode="clip") == rest), low
 
 
 def _split(hashes: np.ndarray, stretches: int, stored: np.dtype) -> tuple[np.ndarray, np.ndarray]:

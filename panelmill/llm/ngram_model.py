@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from panelmill.llm.arrays import hash_rows, ranges, runs
+from panelmill.llm.arrays import hash_rows, mix, ranges, runs
 from panelmill.llm.blocks import BLOCKS, block_rows, by_shard, deal, gather, settle, shard_count
 from panelmill.llm.hash_arrays import MappedTable, distribute, write_shard
 from panelmill.llm.texts import Words, chunks, hash_strings, make_room, text_bytes, texts_of
@@ -116,8 +116,9 @@ def score_documents(documents: DataFrame, model: NgramModel) -> DataFrame:
         for rows in chunks(batches):
             tokens = _tokens(rows)
             ids, counts = _look_up(tokens, vocabulary)
-            probabilities = _probabilities(_ngrams(ids, tokens, len(tables)), tables, model)
-            per_token = (np.sign(counts), np.log10((counts + _BASE_PSEUDOCOUNT) / base_total), np.log10(probabilities))
+            per_word = (np.sign(counts), np.log10((counts + _BASE_PSEUDOCOUNT) / base_total))
+            log_probabilities = np.log10(_probabilities(tokens, ids, tables, model))
+            per_token = (*(values.take(tokens.ids) for values in per_word), log_probabilities)
             known, base, total = (np.add.reduceat(values, tokens.offsets[:-1]) for values in per_token)
             added = [tokens.lengths, known, base, total, 10 ** (-total / tokens.lengths)]
             yield pa.record_batch([*rows.columns, *added], names=schema.names)
@@ -143,9 +144,9 @@ def _tokens(rows: pa.RecordBatch) -> Words:
 
 
 def _look_up(tokens: Words, vocabulary: MappedTable) -> tuple[np.ndarray, np.ndarray]:
-    """Each token's id in the model, and its count in training."""
+    """For each distinct word of the tokens, its id in the model and its count in training."""
     ids, counts = vocabulary.find(hash_strings(tokens.vocabulary))
-    return np.where(counts > 0, ids, _UNKNOWN)[tokens.ids], counts[tokens.ids]
+    return np.where(counts > 0, ids, _UNKNOWN), counts
 
 
 def _ngrams(ids: np.ndarray, tokens: Words, order: int) -> list[np.ndarray]:
@@ -154,22 +155,51 @@ def _ngrams(ids: np.ndarray, tokens: Words, order: int) -> list[np.ndarray]:
     return [np.where(place < back, _START, np.roll(ids, back)) for back in reversed(range(order))]
 
 
-def _probabilities(ngrams: list[np.ndarray], tables: list[MappedTable], model: NgramModel) -> np.ndarray:
-    """Interpolate upwards from the uniform distribution. An unseen context leaves the lower order's value."""
-    probability = np.full(len(ngrams[0]), 1 / (model.distinct_tokens + 1))
-    context, opens_text = np.array(model.empty_context)[:, None], ngrams[-2] == _START
-    for length, (table, discounts) in enumerate(zip(tables, model.discounts), start=1):
-        statistics = table.find(hash_rows(ngrams[-length:]))
-        count, (total, in_repeats, twice, more) = statistics[0], context
-        own = count - np.array([0, *discounts])[np.minimum(count, 3)]
-        freed = discounts[0] * (total - in_repeats) + discounts[1] * twice + discounts[2] * more
-        np.divide(own + freed * probability, total, out=probability, where=total > 0)
-        if length < len(tables):
-            context = np.roll(statistics[1:], 1, axis=1)
-            context[:, opens_text] = table.find(hash_rows(np.full((length, 1), _START)))[1:]
+def _probabilities(tokens: Words, word_ids: np.ndarray, tables: list[MappedTable], model: NgramModel) -> np.ndarray:
+    """Each token's probability, interpolated upwards from the uniform distribution.
+
+    Unigrams are worked out once per distinct word. From there on, the n-gram that ends at a token is the next
+    token's context, so its hash and its weights are handed on.
+    """
+    hashes = hash_rows([word_ids])
+    probability = np.full(len(hashes), 1 / (model.distinct_tokens + 1))
+    weights = _context_weights(model.empty_context, model.discounts[0])
+    for length, table in enumerate(tables[:-1], start=1):
+        statistics = table.find(hashes)
+        _interpolate(probability, statistics[0], *weights, model.discounts[length - 1])
+        context = [hashes, *_context_weights(statistics[1:], model.discounts[length])]
+        if length == 1:
+            probability, *context = (values.take(tokens.ids) for values in (probability, *context))
+        start = hash_rows(np.full((length, 1), _START))
+        opening = [start, *_context_weights(table.find(start)[1:], model.discounts[length])]
+        hashes, *weights = (_previous(values, tokens, first) for values, first in zip(context, opening))
+        del statistics, context
+        hashes = mix(hashes ^ word_ids.astype(np.uint64).take(tokens.ids))
+    _interpolate(probability, tables[-1].find(hashes)[0], *weights, model.discounts[-1])
     return probability
 
 
+def _previous(values: np.ndarray, tokens: Words, first: np.ndarray | int) -> np.ndarray:
+    """For each token, the value of the one before it, or ``first`` where it opens a text."""
+    shifted = np.roll(values, 1)
+    shifted[tokens.offsets[:-1]] = first
+    return shifted
+
+
+def _context_weights(sums: np.ndarray | list[int], discounts: list[float]) -> tuple[np.ndarray, np.ndarray]:
+    """From a context's four sums, its total count and the part of it that discounting frees for the lower order."""
+    total, in_repeats, twice, more = sums
+    return total, discounts[0] * (total - in_repeats) + discounts[1] * twice + discounts[2] * more
+
+
+def _interpolate(
+    probability: np.ndarray, count: np.ndarray, total: np.ndarray, freed: np.ndarray, discounts: list[float]
+) -> None:
+    """Raise ``probability`` by one order, in place. An unseen context leaves the lower order's value."""
+    own = count - np.array([0, *discounts]).take(np.minimum(count, 3))
+    np.divide(own + freed * probability, total, out=probability, where=total > 0)
+
+
 def _count_words(texts: DataFrame, shards: int, folder: str) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tokens in map(_tokens, chunks(batches)):
@@ -192,7 +222,7 @@ def _count_longest(texts: DataFrame, vocabulary: list[str | None], order: int, s
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = MappedTable(vocabulary, 2)
         for tokens in map(_tokens, chunks(batches)):
-            ids, _ = _look_up(tokens, table)
+            ids = _look_up(tokens, table)[0][tokens.ids]
             yield _deal_sums(_ngrams(ids, tokens, order), [np.ones_like(ids)], shards)
 
     return texts.mapInArrow(count, BLOCKS)

@@ -4,6 +4,7 @@ import math
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,6 +74,25 @@ def test_scores_match_a_textbook_model_that_sums_to_one(large_scale, tmp_path, o
     assert [row.perplexity for row in rows] == pytest.approx([10 ** (-row.score / row.n_tokens) for row in rows])
 
 
+def test_unigrams_are_looked_up_per_distinct_word_and_no_context_crosses_texts(spark, monkeypatch):
+    texts = [None, "a b c " * 1000, "", " \n", "b a", "b a", None, "c"]
+    rows = documents(spark, [(1, text) for text in texts])
+    model, textbook = train_ngram_model(rows), TextbookModel(texts, 3)
+    find, asked = hash_arrays.MappedTable.find, []
+
+    def counting(table, hashes):
+        asked.append(len(hashes))
+        return find(table, hashes)
+
+    # The task's function runs in this process, where its lookups can be counted.
+    monkeypatch.setattr(hash_arrays.MappedTable, "find", counting)
+    monkeypatch.setattr(type(rows), "mapInArrow", lambda rows, task, schema: task)
+    texts += ["unseen a b unseen"]
+    (scored,) = score_documents(rows, model)([pa.record_batch({"doc_id": [1] * len(texts), "text": texts})])
+    assert scored["score"].to_pylist() == pytest.approx([textbook.score(text) for text in texts], rel=1e-9)
+    assert sum(asked) < 2.1 * sum(scored["n_tokens"].to_pylist())
+
+
 def test_a_model_in_a_store_that_cannot_be_mapped_is_fetched_by_spark(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(hash_arrays, "_is_mounted", lambda address: False)
     rows = documents(spark, [(1, prose(1, 300))])
