stream_daily_sharing: stop reading back the days just stored

Symptom: The stream wrote and read 202 MB of shuffle for 0.04 GB of input.
Evidence: After storing a batch's member-days it read them back and joined them to the batch twice to learn which were new. Those four shuffles took 96 MB.
Fix: Take the known days from the table as it stood before the merge, and count the unmatched ones as new. A code that several members share is no longer multiplied in the first batch; it counts as it always did in later ones.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 510 -> 347 s, shuffle 2.57 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.41 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 403 -> 206 MB; at 6 GB of input CPU 1758 -> 1040 s, shuffle 15.64 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 2.47 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 872 -> 872 MB.

@@ -45,10 +45,12 @@ class DailySharing(LiveTable):
             F.expr("count(*) AS records"), F.expr("count_if(datediff(load_date, record_date) > 1) AS late_records")
         )
         new = materialize(arrived.join(self.cohort, "p_codigo"), "new-records")
+        # Read before the merge, the table lacks this batch's own rows, unless the batch is a replay.
+        known = self.member_days.read(new.select(member_day)).where(F.col("first_batch") != batch)
         self.member_days.merge(batch, new.withColumn("first_batch", F.lit(batch)), {"first_batch": "old.first_batch"})
 
-        per_day = new.join(self.member_days.read(new.select(member_day)), member_day).groupBy(*self.keys)
-        first_seen = F.count_if(F.col("first_batch") == batch).alias("members")
+        per_day = new.join(known, member_day, "left").groupBy(*self.keys)
+        first_seen = F.expr("count_if(first_batch IS NULL) AS members")
         totals = per_day.agg(F.sum("records").alias("records"), first_seen, F.sum("late_records").alias("late_records"))
         self.result.merge(batch, materialize(totals, "new-totals"), added("records", "members", "late_records"))
 

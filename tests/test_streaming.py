@@ -21,7 +21,7 @@ from panelmill.streaming.mail import HourlyOpens
 from panelmill.streaming.meter import PrimaryDevices
 from panelmill.streaming.recruitment import InvitationMatches, RecruitmentStatus
 from panelmill.streaming.sharing import DailySharing, SharingLapses
-from tests.support import Stopped, arrow_table, assert_same_table, at, bag, deliver, panel, run_sql
+from tests.support import Stopped, arrow_table, assert_same_table, at, bag, deliver, panel, record_plans, run_sql
 
 STREAMS = {
     "stream_recruitment_status": lambda tables, folder: RecruitmentStatus(tables, STUDY, folder),
@@ -150,6 +150,48 @@ def test_daily_sharing_remembers_nothing_about_codes_outside_the_cohort(spark, t
     assert job.member_days.read().collect() == [("a", day, "batch_0")]
 
 
+def daily_sharing(spark, folder: Path, *members: tuple) -> DailySharing:
+    """The job for a cohort of members, each given as a code and a country."""
+    tables = panel(
+        spark,
+        catalogos=[(1, "encuesta", "app_ES")],
+        panelistas=[(number, *member) for number, member in enumerate(members)],
+        eventos_panelista=[(number, 1, 20) for number in range(len(members))],
+    )
+    return DailySharing(tables, STUDY, str(folder / "job"))
+
+
+def test_daily_sharing_does_not_read_back_the_days_it_has_just_stored(large_scale, tmp_path, monkeypatch):
+    job, day, plans = daily_sharing(large_scale, tmp_path, ("a", "ES")), date(2022, 6, 1), []
+    record_plans(monkeypatch, large_scale, lambda session: plans)
+    totals = job.catch_up(deliver(tmp_path / "inbox", arrow_table("daily_records", [("a", day)] * 2)))
+    assert totals.collect() == [(day, "ES", 2, 1, 0)]
+    assert not any("member-days" in plan for plan in plans)
+
+
+def test_daily_sharing_counts_odd_rows_once_when_every_batch_is_replayed(large_scale, tmp_path):
+    members, day, late = [("a", "ES"), ("b", None), ("", "es"), (None, "ES")], date(2022, 6, 1), date(2022, 6, 3)
+
+    def after(*records: tuple):
+        inbox = deliver(tmp_path / "inbox", arrow_table("daily_records", records))
+        with pytest.raises(StreamingQueryException, match="Stopped"):
+            stopping(daily_sharing(large_scale, tmp_path, *members), after_result=False).catch_up(inbox)
+        return bag(daily_sharing(large_scale, tmp_path, *members).catch_up(inbox))
+
+    assert after(("a", day), ("a", day, late), ("a", None), (None, day), ("x", day)) == bag([(day, "ES", 2, 1, 1)])
+    totals = bag([(day, "ES", 3, 1, 1), (day, None, 2, 1, 0), (day, "es", 1, 1, 1)])
+    assert after(("a", day), ("b", day), ("b", day), ("", day, late)) == totals
+    assert after() == totals
+
+
+@pytest.mark.parametrize("earlier_batches", [0, 1])
+def test_daily_sharing_counts_each_member_of_a_shared_code_in_any_batch(large_scale, tmp_path, earlier_batches):
+    job, day = daily_sharing(large_scale, tmp_path, ("a", "ES"), ("a", "ES"), ("a", "MX")), date(2022, 6, 1)
+    for records in [[]] * earlier_batches + [[("a", day)]]:
+        totals = job.catch_up(deliver(tmp_path / "inbox", arrow_table("daily_records", records)))
+    assert bag(totals) == bag([(day, "ES", 2, 2, 0), (day, "MX", 1, 1, 0)])
+
+
 def test_a_table_without_its_checkpoint_is_not_continued(spark, awkward, tmp_path):
     job = HourlyOpens(PanelTables(spark, awkward), str(tmp_path))
     job.result.upsert("batch_0", job.read())
