sharing_by_geoloc_state: shuffle stretches of days, not single days

Symptom: The query wrote and read 83 MB of shuffle for 0.01 GB of input.
Evidence: Each member-day crossed two shuffles: 37 MB to drop repeats, which removed only 3% of the rows, and 39 MB to sort the timeline.
Fix: Reduce each code's records to stretches of consecutive days, sort those with the permission changes, and expand them to days only where they are counted. Nothing is broadcast.
Effect: at 1 GB of input CPU 236 -> 170 s, shuffle 0.84 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 235 -> 118 MB; at 6 GB of input CPU 942 -> 398 s, shuffle 5.34 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 28 -> 9 s, peak JVM execution memory of a task 671 -> 302 MB; with hot keys, at 1 GB of input CPU 235 -> 147 s, shuffle 0.72 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 202 -> 118 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from panelmill.operators.groups import top_one_per_group
 from panelmill.operators.sets import union_all
-from panelmill.operators.timelines import state_periods
+from panelmill.operators.timelines import day_stretches, state_periods
 from panelmill.sources.scratch import materialize, scratch_scope
 from panelmill.sources.stored_table import StoredTable
 from panelmill.sources.tables import PanelTables
@@ -66,15 +66,26 @@ def permission_periods(tables: PanelTables) -> DataFrame:
 def sharing_by_permission(tables: PanelTables) -> DataFrame:
     """Each day's sharing members by the permission in force at its end, which reveals data sent after a withdrawal.
 
-    Both logs are reduced to one row per code and day and sorted into one timeline, so no range join is needed.
+    Each day's last change and the stretches of consecutive sharing days are sorted into one timeline per code, so no
+    range join is needed. A stretch becomes single days only where they are counted, so those are never shuffled.
     """
     day = ["panelist_code", "record_date"]
     changes = tables.geoloc.where("geo_date IS NOT NULL").selectExpr("*", "date(geo_date) AS record_date")
     closing = top_one_per_group(changes, day, ["geo_date", "geo_id"], last=True)
-    shared = tables.daily_records.where("record_date IS NOT NULL").select(day).distinct()
+    stretches = day_stretches(tables.daily_records.where("record_date IS NOT NULL").select(day), *day)
+    shared = stretches.selectExpr("panelist_code", "first_day AS record_date", "first_day + days AS stretch_end")
     timeline = union_all([closing.selectExpr(*day, "struct(geo_state) AS change"), shared])
 
-    in_force = "last(change, true) OVER (PARTITION BY panelist_code ORDER BY record_date, change IS NULL) AS in_force"
-    states = timeline.selectExpr("record_date", "change", in_force).where("change IS NULL")
-    described = states.selectExpr("record_date", "in_force IS NOT NULL AS has_state", "in_force.geo_state")
+    # A row stands for the sharing days from its date until the next row or the end of the stretch, both exclusive.
+    in_code = "PARTITION BY panelist_code ORDER BY record_date, change IS NULL"
+    spans = timeline.selectExpr(
+        "record_date AS first_day",
+        f"last(change, true) OVER ({in_code} ROWS UNBOUNDED PRECEDING) AS in_force",
+        f"max(stretch_end) OVER ({in_code} ROWS UNBOUNDED PRECEDING) AS stretch_end",
+        f"lead(record_date) OVER ({in_code}) AS next_date",
+    ).withColumn("days", F.expr("datediff(least(stretch_end, next_date), first_day)"))
+    states = spans.where("stretch_end IS NOT NULL AND days > 0").selectExpr("*", "explode(sequence(0, days - 1)) AS n")
+    described = states.selectExpr(
+        "first_day + n AS record_date", "in_force IS NOT NULL AS has_state", "in_force.geo_state"
+    )
     return described.groupBy("record_date", "has_state", "geo_state").agg(F.expr("count(*) AS members"))
