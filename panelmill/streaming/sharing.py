stream_daily_sharing: shuffle records once on the way to the cohort

Symptom: The stream still wrote and read 107 MB of shuffle for 0.04 GB of input.
Evidence: Records crossed one shuffle to be grouped by code and date (38 MB, removing 3% of the rows) and another to meet the cohort by code (38 MB).
Fix: Mark each member-day's first record with a window that shares the join's shuffle and sort. Only hot codes are grouped first. The cohort grows with the panel, so it gets no broadcast hint.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 510 -> 347 s, shuffle 2.57 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.41 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 403 -> 206 MB; at 6 GB of input CPU 1758 -> 1040 s, shuffle 15.64 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 2.47 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 872 -> 872 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelmill.functions.dates import day_literal
+from panelmill.operators.skew import hot_keys, is_among
 from panelmill.plans.recruitment.cohort import cohort_members
 from panelmill.plans.sharing.matrix import dated_records
 from panelmill.settings import StudySettings
@@ -41,16 +42,14 @@ class DailySharing(LiveTable):
 
     def update(self, rows: DataFrame, batch: str) -> None:
         member_day = self.member_days.keys
-        arrived = rows.groupBy(member_day).agg(
-            F.expr("count(*) AS records"), F.expr("count_if(datediff(load_date, record_date) > 1) AS late_records")
-        )
-        new = materialize(arrived.join(self.cohort, "p_codigo"), "new-records")
+        new = materialize(_records_by_code(rows).join(self.cohort, "p_codigo"), "new-records")
+        days = new.where("opens_day").select(member_day)
         # Read before the merge, the table lacks this batch's own rows, unless the batch is a replay.
-        known = self.member_days.read(new.select(member_day)).where(F.col("first_batch") != batch)
-        self.member_days.merge(batch, new.withColumn("first_batch", F.lit(batch)), {"first_batch": "old.first_batch"})
+        known = self.member_days.read(days).where(F.col("first_batch") != batch)
+        self.member_days.merge(batch, days.withColumn("first_batch", F.lit(batch)), {"first_batch": "old.first_batch"})
 
         per_day = new.join(known, member_day, "left").groupBy(*self.keys)
-        first_seen = F.expr("count_if(first_batch IS NULL) AS members")
+        first_seen = F.expr("count_if(opens_day AND first_batch IS NULL) AS members")
         totals = per_day.agg(F.sum("records").alias("records"), first_seen, F.sum("late_records").alias("late_records"))
         self.result.merge(batch, materialize(totals, "new-totals"), added("records", "members", "late_records"))
 
@@ -94,3 +93,20 @@ class SharingLapses(LiveTable):
             }
         )
         return lapses.where(f"silent_days >= {self.days}")
+
+
+def _records_by_code(rows: DataFrame) -> DataFrame:
+    """Counts of ``records`` and ``late_records``, where exactly one row of each code and date ``opens_day``.
+
+    A member sends about one record a day, so grouping by code and date would cost a shuffle and save next to
+    nothing. The window shares its shuffle and its sort with a join on the code. Only hot codes are grouped first,
+    which leaves each of them a row a day.
+    """
+    late = "if(datediff(load_date, record_date) > 1, 1L, 0L) AS late_records"
+    counted = rows.selectExpr("p_codigo", "record_date", "1L AS records", late)
+    if hot := hot_keys(rows, "p_codigo"):
+        is_hot = is_among("p_codigo", hot)
+        summed = counted.where(is_hot).groupBy("p_codigo", "record_date").sum("records", "late_records")
+        counted = counted.where(~is_hot).union(summed)
+    previous_date = "lag(record_date) OVER (PARTITION BY p_codigo ORDER BY record_date)"
+    return counted.selectExpr("*", f"NOT record_date <=> {previous_date} AS opens_day")

@@ -20,7 +20,7 @@ from panelmill.streaming.live_table import LiveTable
 from panelmill.streaming.mail import HourlyOpens
 from panelmill.streaming.meter import PrimaryDevices
 from panelmill.streaming.recruitment import InvitationMatches, RecruitmentStatus
-from panelmill.streaming.sharing import DailySharing, SharingLapses
+from panelmill.streaming.sharing import DailySharing, SharingLapses, _records_by_code
 from tests.support import Stopped, arrow_table, assert_same_table, at, bag, deliver, panel, record_plans, run_sql
 
 STREAMS = {
@@ -169,6 +169,25 @@ def test_daily_sharing_does_not_read_back_the_days_it_has_just_stored(large_scal
     assert not any("member-days" in plan for plan in plans)
 
 
+def test_daily_sharing_shuffles_records_once_on_their_way_to_the_cohort(large_scale, tmp_path, monkeypatch):
+    codes, day, plans = [str(number) for number in range(100)], date(2022, 6, 1), []
+    job = daily_sharing(large_scale, tmp_path, *((code, "ES") for code in codes))
+    record_plans(monkeypatch, large_scale, lambda session: plans)
+    records = arrow_table("daily_records", [(code, day, load) for load in (None, date(2022, 6, 3)) for code in codes])
+    assert job.catch_up(deliver(tmp_path / "inbox", records)).collect() == [(day, "ES", 200, 100, 100)]
+    (joined,) = (plan for plan in plans if "load_date" in plan and "p_pais" in plan)
+    assert joined.count("Exchange") == 2
+
+
+def test_a_flood_of_one_codes_records_shrinks_to_a_row_a_day_before_the_join(large_scale):
+    first, second, late = date(2022, 6, 1), date(2022, 6, 2), date(2022, 6, 3)
+    others = [(str(number), first) for number in range(100)]
+    records = panel(large_scale, daily_records=[("hot", first, late), ("hot", second, late)] * 500 + others)
+    counted = _records_by_code(records.daily_records.withColumnRenamed("panelist_code", "p_codigo"))
+    hot_days = [("hot", first, 500, 500, True), ("hot", second, 500, 0, True)]
+    assert bag(counted) == bag([*hot_days, *((*other, 1, 0, True) for other in others)])
+
+
 def test_daily_sharing_counts_odd_rows_once_when_every_batch_is_replayed(large_scale, tmp_path):
     members, day, late = [("a", "ES"), ("b", None), ("", "es"), (None, "ES")], date(2022, 6, 1), date(2022, 6, 3)
 
