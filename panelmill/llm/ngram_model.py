@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from panelmill.llm.arrays import hash_rows, mix, ranges, runs
+from panelmill.llm.arrays import hash_rows, mix, runs
 from panelmill.llm.blocks import BLOCKS, block_rows, by_shard, deal, gather, settle, shard_count
 from panelmill.llm.hash_arrays import MappedTable, distribute, write_shard
 from panelmill.llm.texts import Words, chunks, hash_strings, make_room, text_bytes, texts_of
@@ -151,8 +151,10 @@ def _look_up(tokens: Words, vocabulary: MappedTable) -> tuple[np.ndarray, np.nda
 
 def _ngrams(ids: np.ndarray, tokens: Words, order: int) -> list[np.ndarray]:
     """The n-gram that ends at each token, as one column per position."""
-    place = ranges(0, tokens.lengths)
-    return [np.where(place < back, _START, np.roll(ids, back)) for back in reversed(range(order))]
+    columns = [ids]
+    while len(columns) < order:
+        columns.insert(0, _previous(columns[0], tokens, _START))
+    return columns
 
 
 def _probabilities(tokens: Words, word_ids: np.ndarray, tables: list[MappedTable], model: NgramModel) -> np.ndarray:
@@ -273,15 +275,25 @@ def _as_extensions(count: np.ndarray) -> list[np.ndarray]:
 
 
 def _deal_sums(words: list[np.ndarray], statistics: list[np.ndarray | None], shards: int) -> pa.RecordBatch:
-    """Sum the statistics of equal n-grams, with None for zeros, and deal them to their shards."""
-    hashes, words, sums = _sum_by(hash_rows(words), words, statistics)
-    order = np.argsort(words[0])
-    return deal(hashes[order], shards, [column[order] for column in (*words, *sums)])
+    """Sum the statistics of equal n-grams, with None for zeros, and deal them to their shards.
+
+    One sort serves both steps: by the first word, which packs tightest, and then by the hash as a fraction. Where
+    rounding ties two n-grams, each may be sent as several partial sums, which its shard adds up like any others.
+    """
+    hashes = hash_rows(words)
+    hashes, words, sums = _sum_runs(np.argsort(words[0] + hashes / 2.0**64), hashes, words, statistics)
+    return deal(hashes, shards, [*words, *sums])
 
 
 def _sum_by(hashes: np.ndarray, keys, values) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
     """The sorted distinct hashes, the key columns of each, and its sums of the value columns."""
-    order = np.argsort(hashes)
+    return _sum_runs(np.argsort(hashes), hashes, keys, values)
+
+
+def _sum_runs(
+    order: np.ndarray, hashes: np.ndarray, keys, values
+) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+    """With the rows taken in ``order``, the hash, the key columns and the sums of each run of equal hashes."""
     starts, _ = runs(hashes[order])
     first, zeros = order[starts], np.zeros(len(starts), np.int8)
     sums = [zeros if column is None else np.add.reduceat(column[order], starts, dtype=np.int64) for column in values]

@@ -4,11 +4,13 @@ import math
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from panelmill.llm import hash_arrays
+from panelmill.llm import hash_arrays, ngram_model
+from panelmill.llm.blocks import gather
 from panelmill.llm.ngram_model import estimate_discounts, load_ngram_model, score_documents, train_ngram_model
 from panelmill.llm.queries import language_model_scores
 from tests.llm.corpora import VOCABULARY, ascii_lower, documents, odd_rows, prose, sample_rows, words_of
@@ -93,6 +95,20 @@ def test_unigrams_are_looked_up_per_distinct_word_and_no_context_crosses_texts(s
     assert sum(asked) < 2.1 * sum(scored["n_tokens"].to_pylist())
 
 
+@pytest.mark.parametrize("first_id", [0, 2**60])
+def test_ngrams_are_summed_and_ordered_by_one_sort_and_ties_lose_nothing(monkeypatch, first_id):
+    words = list(np.random.default_rng(1).integers(0, 6, (3, 5000)) + first_id)
+    argsort, sorted_keys = np.argsort, []
+    monkeypatch.setattr(np, "argsort", lambda keys, **how: sorted_keys.append(keys) or argsort(keys, **how))
+    records = gather(pa.table(ngram_model._deal_sums(words, [np.ones(5000, np.int64)], 4)), 4)
+    counts = Counter()
+    for *gram, count in records.T.tolist():
+        counts[tuple(gram)] += count
+    assert counts == Counter(zip(*words))
+    assert first_id or records.shape[1] == len(counts)
+    assert sum(keys.itemsize == 8 for keys in sorted_keys) == 1
+
+
 def test_a_model_in_a_store_that_cannot_be_mapped_is_fetched_by_spark(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(hash_arrays, "_is_mounted", lambda address: False)
     rows = documents(spark, [(1, prose(1, 300))])
