@@ -224,8 +224,9 @@ def _count_longest(texts: DataFrame, vocabulary: list[str | None], order: int, s
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = MappedTable(vocabulary, 2)
         for tokens in map(_tokens, chunks(batches)):
-            ids = _look_up(tokens, table)[0][tokens.ids]
-            yield _deal_sums(_ngrams(ids, tokens, order), [np.ones_like(ids)], shards)
+            word_ids, _ = _look_up(tokens, table)
+            ids = _narrow(word_ids).take(tokens.ids)
+            yield _deal_sums(_ngrams(ids, tokens, order), [np.ones(len(ids), np.int8)], shards)
 
     return texts.mapInArrow(count, BLOCKS)
 
@@ -294,10 +295,21 @@ def _sum_runs(
     order: np.ndarray, hashes: np.ndarray, keys, values
 ) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
     """With the rows taken in ``order``, the hash, the key columns and the sums of each run of equal hashes."""
-    starts, _ = runs(hashes[order])
-    first, zeros = order[starts], np.zeros(len(starts), np.int8)
-    sums = [zeros if column is None else np.add.reduceat(column[order], starts, dtype=np.int64) for column in values]
-    return hashes[first], [column[first] for column in keys], sums
+    hashes = hashes.take(order)
+    starts, _ = runs(hashes)
+    hashes, first = hashes.take(starts), order.take(starts)
+
+    def summed(column: np.ndarray | None) -> np.ndarray:
+        if column is None:
+            return np.zeros(len(starts), np.int8)
+        return _narrow(np.add.reduceat(_narrow(column).take(order), starts, dtype=np.int64))
+
+    return hashes, [_narrow(column).take(first) for column in keys], [summed(column) for column in values]
+
+
+def _narrow(column: np.ndarray) -> np.ndarray:
+    """Ids or counts, which are never negative, in the smallest signed type that holds them: it reorders faster."""
+    return column.astype(np.min_scalar_type(-1 - int(column.max(initial=0))), copy=False)
 
 
 def _receipt(blocks: pa.Table, address: str, **facts) -> pa.RecordBatch:

@@ -109,6 +109,14 @@ def test_ngrams_are_summed_and_ordered_by_one_sort_and_ties_lose_nothing(monkeyp
     assert sum(keys.itemsize == 8 for keys in sorted_keys) == 1
 
 
+@pytest.mark.parametrize(("largest", "size"), [(0, 1), (127, 1), (128, 2), (2**15, 4), (2**31 - 1, 4), (2**61 + 1, 8)])
+def test_ids_and_counts_take_few_bytes_and_their_sums_never_overflow(largest, size):
+    column = np.array([largest, 0, largest, largest])
+    _, (ids,), (sums,) = ngram_model._sum_by(np.array([7, 9, 7, 7], np.uint64), [column], [column])
+    assert np.stack([ids, sums]).tolist() == [[largest, 0], [3 * largest, 0]]
+    assert ids.itemsize == size
+
+
 def test_a_model_in_a_store_that_cannot_be_mapped_is_fetched_by_spark(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(hash_arrays, "_is_mounted", lambda address: False)
     rows = documents(spark, [(1, prose(1, 300))])
